@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pulseloom.functions.time import DAY, HOUR, MICROS, MINUTE
 
 SPACE = r"\p{IsWhite_Space}"
-NOT_SPACE = r"\P{IsWhite_Space}"
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 # Groups: date, hour, minute, second, fraction, offset sign, offset hours, offset minutes.
@@ -28,14 +27,25 @@ def strip(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
-def text_lines(content: Column | str) -> Column:
-    """The lines of a text in order, without those that hold only white space."""
-    return F.regexp_extract_all(content, F.lit(rf"{NOT_SPACE}[^\n]*+"), 0)
+def without_blank_lines(text: Column | str) -> Column:
+    """``text`` without the lines that hold only white space, and with a line feed after every other line."""
+    padded = F.concat(F.lit("\n"), text, F.lit("\n"))
+    return F.ltrim(F.regexp_replace(padded, rf"\n{SPACE}++", "\n"), F.lit("\n"))
+
+
+def line_count(text: Column | str) -> Column:
+    """The number of lines in a text from ``without_blank_lines``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text from ``without_blank_lines``; null if it has none."""
+    return F.when(F.octet_length(text) > 0, F.split(F.rtrim(text, F.lit("\n")), "\n"))
 
 
 def field(line: Column, position: Column | int) -> Column:
-    """The comma-separated field at ``position``, counted from 1; empty if the line is shorter."""
-    return F.split_part(line, F.lit(","), F.lit(position))
+    """The comma-separated field at ``position``, counted from 1; null if the line is shorter."""
+    return F.try_element_at(F.split(line, ","), F.lit(position))
 
 
 def _padded(text: Column | str, pattern: str) -> Column:
@@ -54,6 +64,11 @@ def parse_number(text: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def parse_checked_number(text: Column) -> Column:
+    """``parse_number`` at a third of the cost, for text that is known to be a number, empty or ``nan``."""
+    return F.coalesce(F.nanvl(text.try_cast("double"), F.lit(None)), parse_number(text))
+
+
 def _decimal_micros(seconds: Column) -> Column:
     """Decimal seconds, given as text, to the nearest microsecond and without a double's rounding."""
     size = F.abs(seconds.try_cast("double"))

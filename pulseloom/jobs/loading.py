@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseloom.domain import FOLDER_KEY, SERIES_KEY
@@ -41,20 +41,13 @@ class Delivery:
 
 
 def prepare_delivery(
-    uploads: DataFrame,
-    issues: DataFrame,
-    include_problematic: bool = False,
-    session_types: Sequence[str] | None = None,
-    subjects: Sequence[str] | None = None,
+    uploads: DataFrame, issues: DataFrame, include_problematic: bool = False, keep_first_beat: bool = False
 ) -> Delivery:
-    """Admit session folders by their known issues and validate their files, for some or all of the uploads."""
-    uploads = inventory.in_session_folders(uploads)
-    for name, wanted in (("session_type", session_types), ("subject_id", subjects)):
-        if wanted is not None:
-            uploads = uploads.where(F.col(name).isin(list(wanted)))
+    """Admit session folders by their known issues and validate the files of those admitted."""
     admissions = materialize(inventory.session_admission(inventory.session_folders(uploads), issues))
     admitted = inventory.admitted(admissions, include_problematic)
-    files = materialize(check_files(uploads.join(admitted, list(FOLDER_KEY), "left_semi")))
+    wanted = inventory.in_session_folders(uploads).join(admitted, list(FOLDER_KEY), "left_semi")
+    files = materialize(check_files(wanted, keep_first_beat=keep_first_beat))
     return Delivery(admissions.select(*FOLDER_KEY), admitted, files)
 
 
@@ -65,10 +58,15 @@ def report_rejected_files(warehouse: Warehouse, statuses: DataFrame) -> None:
         log.warning("Files skipped: %s. They are listed in %s.", counts, warehouse.root / REJECTED_FILES.name)
 
 
-def _report_delivery(warehouse: Warehouse, delivery: Delivery, loaded_files: DataFrame) -> None:
+def _take_stock(warehouse: Warehouse, delivery: Delivery, taken_files: DataFrame) -> list[Row]:
+    """Report the rejected files, and count the sessions taken and skipped per session type."""
     report_rejected_files(warehouse, sensor_file_status(delivery.admitted, delivery.files))
-    for counts in inventory.load_summary(delivery.folders, loaded_files).collect():
-        log.info("%(session_type)s: %(loaded)d sessions to load, %(skipped)d skipped.", counts.asDict())
+    return inventory.load_summary(delivery.folders, taken_files).collect()
+
+
+def _log_counts(counts: list[Row]) -> None:
+    for row in counts:
+        log.info("%s: %d sessions loaded, %d skipped.", row.session_type, row.loaded, row.skipped)
 
 
 def load_sessions(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -81,13 +79,14 @@ def load_sessions(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     )
     files = delivery.files.join(pending, list(FOLDER_KEY), "left_semi")
     samples = expand_samples(files)
-    _, register_rows, _ = concurrently(
+    _, register_rows, counts = concurrently(
         warehouse.spark,
         lambda: warehouse.upsert(MEASUREMENTS, samples, pending.select("session_id"), gathered=True),
         lambda: materialize(session_dimension(samples, delivery.admitted)),
-        lambda: _report_delivery(warehouse, delivery, files),
+        lambda: _take_stock(warehouse, delivery, files),
     )
     warehouse.append(SESSIONS, register_rows)
+    _log_counts(counts)
     return files
 
 
@@ -122,11 +121,12 @@ def resume_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 def upsert_series(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Replace every redelivered series whole, add the new ones, and describe all series afterwards."""
     delivered = delivered_series(delivery.files)
-    replaced, _ = concurrently(
+    replaced, counts = concurrently(
         warehouse.spark,
         lambda: warehouse.upsert(MEASUREMENTS, expand_samples(delivery.files), delivered, gathered=True),
-        lambda: _report_delivery(warehouse, delivery, delivery.files),
+        lambda: _take_stock(warehouse, delivery, delivery.files),
     )
+    _log_counts(counts)
     overview = series_overview(warehouse.read(MEASUREMENTS))
     action = first_match([(F.col("replaced"), "REPLACED"), (F.col("delivered"), "INSERTED")], "KEPT")
     return (

@@ -12,7 +12,7 @@ from pulseloom.jobs.star_schema import create_star_schema, load_roster
 from pulseloom.operators import recovery, segments, stress, zones
 from pulseloom.operators.cohorts import cohort_comparison
 from pulseloom.operators.hrv import hrv_metrics
-from pulseloom.operators.performance import session_performance
+from pulseloom.operators.performance import registered_effort, session_performance
 from pulseloom.operators.quality import quality_report_sql
 from pulseloom.operators.stress_patterns import stress_patterns, stress_timeline
 from pulseloom.plans.concurrency import concurrently
@@ -57,7 +57,9 @@ def _rebuild_analytics(warehouse: Warehouse, fact: DataFrame, subjects: DataFram
             segments.subject_profiles(subjects, zone_summary, hrv, scores)
         ),
         derived.COHORTS: lambda: cohort_comparison(fact, subjects, scores, hrv),
-        derived.PERFORMANCE: lambda: session_performance(sessions, subjects, fact, zone_summary, scores, hrv),
+        derived.PERFORMANCE: lambda: session_performance(
+            registered_effort(sessions, subjects, zone_summary), scores, hrv, fact
+        ),
     }
     concurrently(warehouse.spark, *(lambda t=table: warehouse.replace(t, plans[t]()) for table in plans))
 

@@ -143,8 +143,8 @@ def refresh_stress_indicators(warehouse: Warehouse, measurements: DataFrame, ses
         changed = subjects.where(~F.col("fingerprint").eqNullSafe(F.col("scored"))).select("subject_id")
         if not changed.isEmpty():
             figures = minutes.select(*stress.MINUTE_KEY, *stress.MINUTE_FIGURES)
-            affected = materialize(attach(figures, changed, ["subject_id"], "time_window", "left_semi"))
+            affected = attach(figures, changed, ["subject_id"], "time_window", "left_semi")
             scores = stress.stress_indicators(affected, stress.subject_baselines(affected, sessions))
-            warehouse.upsert(STRESS_INDICATORS, scores, changed)
+            warehouse.upsert(STRESS_INDICATORS, materialize(scores), changed)
             warehouse.replace(SCORED_SUBJECTS, subjects.dropna(subset="fingerprint"))
     return warehouse.read(STRESS_INDICATORS)

@@ -71,7 +71,8 @@ def subject_clusters(profiles: DataFrame, clusters: int = 6) -> DataFrame:
     if complete.isEmpty():
         assigned = _assigned(points, [[0.0] * len(FIGURES)])
     else:
-        means = KMeans(k=clusters, seed=1, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT / 2)
+        # The block solver fails when there are fewer distinct points than clusters.
+        means = KMeans(k=clusters, seed=1, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT / 2, solver="row")
         model = means.fit(points.select(array_to_vector("point").alias("features")))
         assigned = _settle(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
     return assigned.select("subject_id", "user_segment", "cluster", "distance")

@@ -24,7 +24,7 @@ FEATURES = {
 }
 
 
-def labelled_minutes(stress: DataFrame, rated_stages: DataFrame) -> DataFrame:
+def labelled_minutes(rated_stages: DataFrame, stress: DataFrame) -> DataFrame:
     """The indexed minutes of stress sessions that lie wholly in a rated stage, with its rating as ``label``."""
     minutes = stress.where((F.col("session_type") == STRESS) & F.col("stress_index").isNotNull())
     labels = rated_stages.select(

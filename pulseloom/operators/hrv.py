@@ -1,6 +1,6 @@
 """Heart-rate variability from the intervals between beats."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.domain import EXERCISE_TYPES, SESSION_KEY, TIMESTAMP
@@ -13,6 +13,7 @@ from pulseloom.plans.skew import with_neighbours
 BEAT_SERIES_KEY = ("subject_id", "session_id")
 MILLISECONDS_PER_UNIT = {"s": 1000, "ms": 1}
 PLAUSIBLE_INTERVAL_MS = (300, 2000)
+LARGE_STEP_MS = 50
 MIN_BEATS = 5
 
 # Labels and the SDNN or RMSSD, in milliseconds, at which each ends.
@@ -39,29 +40,77 @@ def beat_pairs(beats: DataFrame) -> DataFrame:
     )
 
 
+def _step() -> Column:
+    return F.col("ibi_ms") - F.col("prev_ibi_ms")
+
+
 def variability() -> list[Column]:
-    """Aggregates over beat pairs: ``beat_count``, ``sdnn``, ``rmssd`` and ``pnn50``."""
-    step = F.col("ibi_ms") - F.col("prev_ibi_ms")
+    """Aggregates over any group of beat pairs: ``beat_count``, ``sdnn``, ``rmssd`` and ``pnn50``."""
     return [
         F.count("ibi_ms").alias("beat_count"),
         F.stddev_samp("ibi_ms").alias("sdnn"),
-        F.sqrt(F.avg(step * step)).alias("rmssd"),
-        percentage(F.count_if(F.abs(step) > 50), F.count("ibi_ms")).alias("pnn50"),
+        F.sqrt(F.avg(_step() * _step())).alias("rmssd"),
+        percentage(F.count_if(F.abs(_step()) > LARGE_STEP_MS), F.count("ibi_ms")).alias("pnn50"),
     ]
 
 
-def hrv_windows(pairs: DataFrame, minutes: int = 1, min_beats: int = MIN_BEATS) -> DataFrame:
-    """Variability and interval statistics per session and clock window that has enough beats."""
+def _window_totals(beats: DataFrame, seconds: int) -> DataFrame:
+    """Each window on its own: the steps inside it, its opening and closing beat, and its interval
+    statistics both with and without the opening beat."""
+    interval, opens = F.col("ibi_ms"), F.col("prev_ibi_ms").isNull()
+
+    def statistics(values: Column) -> Column:
+        figures = {"count": F.count, "deviation": F.stddev_samp, "mean": F.avg, "min": F.min, "max": F.max}
+        return F.struct(*(aggregate(values).alias(name) for name, aggregate in figures.items()))
+
+    in_window = Window.partitionBy("window_start", *BEAT_SERIES_KEY).orderBy(TIMESTAMP, "ibi_ms")
+    links = {"prev_ibi_ms": F.lag(interval).over(in_window), "closes": F.lead(interval).over(in_window).isNull()}
     return (
-        pairs.groupBy(*SESSION_KEY, floor_time(TIMESTAMP, minutes * MINUTE).alias("window_start"))
+        beats.withColumn("window_start", floor_time(TIMESTAMP, seconds))
+        .withColumns(links)
+        .groupBy(*SESSION_KEY, "window_start")
         .agg(
-            *variability(),
-            F.avg("ibi_ms").alias("mean_ibi_ms"),
-            (60_000 / F.avg("ibi_ms")).alias("avg_hr_bpm"),
-            F.min("ibi_ms").alias("min_ibi_ms"),
-            F.max("ibi_ms").alias("max_ibi_ms"),
+            statistics(interval).alias("with_opening"),
+            statistics(F.when(~opens, interval)).alias("without_opening"),
+            F.sum(F.when(opens, 0.0).otherwise(_step() * _step())).alias("squared_steps"),
+            F.count_if(F.abs(_step()) > LARGE_STEP_MS).alias("large_steps"),
+            F.max(F.when(opens, interval)).alias("opening_ms"),
+            F.max(F.when(F.col("closes"), interval)).alias("closing_ms"),
+        )
+    )
+
+
+def hrv_windows(beats: DataFrame, minutes: int = 1, min_beats: int = MIN_BEATS) -> DataFrame:
+    """The ``variability`` and interval statistics of the ``beat_pairs`` in each window that has enough of them.
+
+    Beats are sorted only within their window. The step into a window from the beat before it is added
+    afterwards, when a session is down to one row per window however many beats it has.
+    """
+    earlier = (
+        Window.partitionBy(*BEAT_SERIES_KEY)
+        .orderBy(F.unix_seconds("window_start"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    entry = F.col("opening_ms") - F.last("closing_ms", ignorenulls=True).over(earlier)
+    counted = F.when(F.col("entry").isNull(), F.col("without_opening")).otherwise(F.col("with_opening"))
+    step, count = F.coalesce("entry", F.lit(0.0)), F.col("beats.count")
+    return (
+        _window_totals(beats, minutes * MINUTE)
+        .withColumn("entry", entry)
+        .withColumn("beats", counted)
+        .where(count >= min_beats)
+        .select(
+            *SESSION_KEY,
+            "window_start",
+            count.alias("beat_count"),
+            F.col("beats.deviation").alias("sdnn"),
+            F.sqrt(F.try_divide(F.col("squared_steps") + step * step, count)).alias("rmssd"),
+            percentage(F.col("large_steps") + (F.abs(step) > LARGE_STEP_MS).cast("int"), count).alias("pnn50"),
+            F.col("beats.mean").alias("mean_ibi_ms"),
+            (60_000 / F.col("beats.mean")).alias("avg_hr_bpm"),
+            F.col("beats.min").alias("min_ibi_ms"),
+            F.col("beats.max").alias("max_ibi_ms"),
         )
-        .where(F.col("beat_count") >= min_beats)
     )
 
 
@@ -77,7 +126,7 @@ def with_hrv_labels(windows: DataFrame) -> DataFrame:
 
 def hrv_metrics(measurements: DataFrame, ibi_unit: str = "s") -> DataFrame:
     """Labelled heart-rate variability per session and clock minute."""
-    return with_hrv_labels(hrv_windows(beat_pairs(plausible_beats(measurements, ibi_unit))))
+    return with_hrv_labels(hrv_windows(plausible_beats(measurements, ibi_unit)))
 
 
 def is_well_recovered() -> Column:

@@ -15,9 +15,23 @@ _KEY = ("session_id", "subject_id", "session_type")
 _EFFORT = ["total_meps", "active_minutes", "max_zone_minutes"]
 
 
-def _session_figures(
-    measurements: DataFrame, zone_summary: DataFrame, stress: DataFrame, hrv: DataFrame
-) -> list[DataFrame]:
+def registered_effort(sessions: DataFrame, subjects: DataFrame, zone_summary: DataFrame) -> DataFrame:
+    """Each registered session of a known subject, once, with its effort; that is zero without exercise."""
+    effort = zone_summary.groupBy("session_id").agg(
+        total_points().alias("total_meps"),
+        total_minutes().alias("active_minutes"),
+        total_minutes(F.col("training_zone") == TOP_ZONE).alias("max_zone_minutes"),
+    )
+    return (
+        sessions.groupBy(*_KEY)
+        .agg(F.min("session_date").alias("session_date"), F.max("duration_minutes").alias("duration_minutes"))
+        .join(subjects.select("subject_id", "age", "gender"), "subject_id")
+        .join(effort, "session_id", "left")
+        .fillna(0.0, _EFFORT)
+    )
+
+
+def _session_figures(stress: DataFrame, hrv: DataFrame, measurements: DataFrame) -> list[DataFrame]:
     """Each source reduced to one row per session before anything is joined."""
     heart_rate = valid_samples(measurements, "HR")
     return [
@@ -26,11 +40,6 @@ def _session_figures(
             F.max("value").alias("max_hr"),
             F.stddev_samp("value").alias("hr_variability"),
         ),
-        zone_summary.groupBy("session_id").agg(
-            total_points().alias("total_meps"),
-            total_minutes().alias("active_minutes"),
-            total_minutes(F.col("training_zone") == TOP_ZONE).alias("max_zone_minutes"),
-        ),
         stress.groupBy("session_id").agg(
             F.avg("stress_index").alias("avg_stress_index"),
             F.max("stress_index").alias("peak_stress_index"),
@@ -40,25 +49,14 @@ def _session_figures(
     ]
 
 
-def session_performance(
-    sessions: DataFrame,
-    subjects: DataFrame,
-    measurements: DataFrame,
-    zone_summary: DataFrame,
-    stress: DataFrame,
-    hrv: DataFrame,
-) -> DataFrame:
-    """Heart-rate, effort, stress and variability figures and a score per registered session of a known subject.
+def session_performance(effort: DataFrame, stress: DataFrame, hrv: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The sessions of ``registered_effort`` with heart-rate, stress and variability figures and a score.
 
     Exercise scores the mean of its effort points and its peak intensity, 100 at most. A stress session
     scores 100 less its mean stress index in percent, without bounds.
     """
-    rows = (
-        sessions.groupBy(*_KEY)
-        .agg(F.min("session_date").alias("session_date"), F.max("duration_minutes").alias("duration_minutes"))
-        .join(subjects.select("subject_id", "age", "gender"), "subject_id")
-    )
-    for figures in _session_figures(measurements, zone_summary, stress, hrv):
+    rows = effort
+    for figures in _session_figures(stress, hrv, measurements):
         rows = rows.join(figures, "session_id", "left")
 
     max_hr_pct = percentage(F.col("max_hr"), age_predicted_max_hr())
@@ -67,7 +65,7 @@ def session_performance(
         (F.col("session_type").isin(*EXERCISE_TYPES), F.when(exertion > 100, 100.0).otherwise(exertion)),
         (F.col("session_type") == STRESS, 100 - 100 * F.coalesce("avg_stress_index", F.lit(0.0))),
     ]
-    return rows.fillna(0.0, _EFFORT).select(
+    return rows.select(
         *_KEY,
         "session_date",
         "duration_minutes",

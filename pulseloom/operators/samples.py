@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.domain import ACCELERATION_AXES, FOLDER_KEY, TIMESTAMP
 from pulseloom.functions.rules import protocol_version, session_id
-from pulseloom.functions.text import field, parse_number
+from pulseloom.functions.text import field, parse_checked_number, split_lines
 from pulseloom.functions.time import MICROS, MINUTE, seconds_between, utc_date
 from pulseloom.plans.sizing import gather_by
 
@@ -20,13 +20,11 @@ _LAST_MICROS = int(datetime(9999, 12, 30, tzinfo=UTC).timestamp()) * MICROS
 
 
 def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Cut ``data`` into pieces that know their ``first_line``, so that a long file can go to many tasks."""
-    first_lines = F.sequence(F.lit(0), F.greatest(F.size("data") - 1, F.lit(0)), F.lit(lines_per_chunk))
-    pieces = F.transform(
-        first_lines,
-        lambda first: F.struct(first.alias("first_line"), F.slice("data", first + 1, lines_per_chunk).alias("data")),
-    )
-    return files.select(*(name for name in files.columns if name != "data"), F.inline(pieces))
+    """Cut ``data`` into pieces, numbered by ``chunk``, so that a long file can go to many tasks."""
+    is_short = F.octet_length("data") <= lines_per_chunk
+    cut = F.regexp_extract_all("data", F.lit(rf"(?:[^\n]*+\n){{1,{lines_per_chunk}}}+"), 0)
+    pieces = F.posexplode(F.when(is_short, F.array("data")).otherwise(cut)).alias("chunk", "data")
+    return files.select(*(name for name in files.columns if name != "data"), pieces)
 
 
 def _sample_time(offset_seconds: Column) -> Column:
@@ -53,14 +51,15 @@ def expand_samples(
     The text is shuffled by date before it is expanded, while it is some twenty times smaller than its
     rows. The result can be written by date without another shuffle.
     """
-    chunks = gather_by(_chunks(files, lines_per_chunk), utc_date("start_time"), "first_line")
-    line, index, signal = F.col("line"), F.col("first_line") + F.col("place"), F.col("signal")
+    chunks = _chunks(files.withColumn("start_date", utc_date("start_time")), lines_per_chunk)
+    line, index, signal = F.col("line"), F.col("chunk") * lines_per_chunk + F.col("place"), F.col("signal")
     is_beat = signal == "IBI"
-    offset = F.when(is_beat, parse_number(field(line, 1))).otherwise(index / F.col("sample_rate_hz"))
-    reading = parse_number(field(line, F.when(is_beat, 2).otherwise(F.col("axis") + 1)))
+    offset = F.when(is_beat, parse_checked_number(field(line, 1))).otherwise(index / F.col("sample_rate_hz"))
+    reading = parse_checked_number(field(line, F.when(is_beat, 2).otherwise(F.col("axis") + 1)))
     return (
-        chunks.withColumn("session_id", session_id())
-        .select("*", F.posexplode("data").alias("place", "line"))
+        gather_by(chunks, "start_date", "chunk")
+        .withColumn("session_id", session_id())
+        .select("*", F.posexplode(split_lines("data")).alias("place", "line"))
         .withColumn(TIMESTAMP, _sample_time(offset))
         .select("*", F.posexplode(signal_types()).alias("axis", "signal_type"))
         .select(
@@ -89,10 +88,10 @@ def signal_summary(files: DataFrame) -> DataFrame:
     """Rate, length and value statistics of each valid file among checked single-value files."""
     valid = files.where(F.col("status") == "OK").withColumnRenamed("signal", "signal_type")
     file_key = [*FOLDER_KEY, "signal_type", "sample_rate_hz"]
-    chunks = gather_by(_chunks(valid.select(*file_key, "data"), LINES_PER_CHUNK), *file_key, "first_line")
+    chunks = gather_by(_chunks(valid.select(*file_key, "data"), LINES_PER_CHUNK), *file_key, "chunk")
     return (
-        chunks.select(*file_key, F.explode_outer("data").alias("line"))
-        .withColumn("value", parse_number(field(F.col("line"), 1)))
+        chunks.select(*file_key, F.explode_outer(split_lines("data")).alias("line"))
+        .withColumn("value", parse_checked_number(field(F.col("line"), 1)))
         .groupBy(*file_key)
         .agg(
             F.count("line").alias("total_samples"),

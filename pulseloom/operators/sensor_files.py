@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from pulseloom.domain import ACCELERATION_AXES, FOLDER_KEY, NOMINAL_RATES_HZ
 from pulseloom.functions.rules import first_match, mapped
-from pulseloom.functions.text import SPACE, field, parse_number, parse_time, text_lines
+from pulseloom.functions.text import (
+    SPACE,
+    field,
+    line_count,
+    parse_number,
+    parse_time,
+    split_lines,
+    without_blank_lines,
+)
 from pulseloom.functions.time import MINUTE, seconds_between
 from pulseloom.operators.inventory import in_session_folders
 from pulseloom.plans.sizing import on_all_cores
@@ -25,7 +33,7 @@ _LARGEST_SAMPLE = 1e6
 
 _NO_VALUE = rf"(?i)\A{SPACE}*+(?:nan)?{SPACE}*+\z"
 _PLAIN_NUMBER = r"-?\d{1,20}+(?:\.\d++)?+"
-_PLAIN_LINE = rf"\A{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{0,2}}+\r?\z"
+_UNUSUAL_LINE = rf"(?md)^(?!{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{0,%d}}+\r?$).+"
 
 
 def files_of(files: DataFrame, signals: Sequence[str]) -> DataFrame:
@@ -34,69 +42,81 @@ def files_of(files: DataFrame, signals: Sequence[str]) -> DataFrame:
     return wanted.withColumn("signal", F.substring_index("file_name", ".", 1))
 
 
-def _with_lines(files: DataFrame, signals: Sequence[str]) -> DataFrame:
-    lines = text_lines("content").alias("lines")
-    return on_all_cores(files_of(files, signals)).select("path", *FOLDER_KEY, "signal", "modified_at", lines)
+def _with_text(files: DataFrame, signals: Sequence[str]) -> DataFrame:
+    text = without_blank_lines("content").alias("text")
+    return on_all_cores(files_of(files, signals)).select("path", *FOLDER_KEY, "signal", "modified_at", text)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    first_fields = {"start_text": field(F.get("lines", 0), 1), "rate_text": field(F.get("lines", 1), 1)}
+def _with_header(files: DataFrame, signals: Sequence[str] = FILE_SIGNALS) -> DataFrame:
+    """Sensor files cut into their two header lines, which are read, and the ``body`` after them."""
+    first, second, body = (F.get("parts", place) for place in range(3))
+    parts = {"first_line": first, "start_text": field(first, 1), "rate_text": field(second, 1), "body": body}
     header = {"start_time": parse_time("start_text"), "sample_rate_hz": parse_number("rate_text")}
-    return files.withColumns(first_fields).withColumns(header)
+    split = _with_text(files, signals).withColumn("parts", F.split("text", "\n", 3))
+    return split.withColumns(parts).withColumns(header)
 
 
 def _is_beat_file() -> Column:
     return F.col("signal") == "IBI"
 
 
-def _all_readable(lines: Column) -> Column:
+def _commas(line: Column) -> Column:
+    return F.size(F.split(line, ",")) - 1
+
+
+def _all_readable(lines: str) -> Column:
     """Whether each line has no more fields than the file's first, and all are numbers, empty or ``nan``.
 
-    A beat also needs its offset. Nearly all lines are a few plain numbers, which one match settles.
+    A beat also needs its offset. Nearly all lines are a few plain numbers, so one pass over the text
+    picks out the others, and only those are checked field by field.
     """
+    allowed_commas = _commas(F.col("first_line"))
 
-    def commas(line: Column) -> Column:
-        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    def is_sample(text: Column) -> Column:
+        return text.rlike(_NO_VALUE) | parse_number(text).isNotNull()
 
-    def readable(line: Column) -> Column:
-        fields = F.forall(F.split(line, ","), lambda text: text.rlike(_NO_VALUE) | parse_number(text).isNotNull())
-        timed = ~_is_beat_file() | parse_number(field(line, 1)).isNotNull()
-        return (commas(line) <= commas(F.get("lines", 0))) & (line.rlike(_PLAIN_LINE) | (fields & timed))
+    def is_readable(line: Column) -> Column:
+        timed = ~_is_beat_file() | ~field(line, 1).rlike(_NO_VALUE)
+        return (_commas(line) <= allowed_commas) & F.forall(F.split(line, ","), is_sample) & timed
 
-    return F.forall(lines, readable)
+    unusual = F.format_string(_UNUSUAL_LINE, F.least(allowed_commas, F.lit(len(ACCELERATION_AXES) - 1)))
+    return F.forall(F.regexp_extract_all(lines, unusual, 0), is_readable)
 
 
 def sensor_headers(files: DataFrame) -> DataFrame:
     """Start time and rate of every sensor file; null where absent or unreadable. Beats have no rate."""
     rate = F.when(~_is_beat_file(), F.col("sample_rate_hz")).alias("sample_rate_hz")
-    return _with_header(_with_lines(files, FILE_SIGNALS)).select("path", *FOLDER_KEY, "signal", "start_time", rate)
+    return _with_header(files).select("path", *FOLDER_KEY, "signal", "start_time", rate)
+
 
+def check_files(files: DataFrame, signals: Sequence[str] = FILE_SIGNALS, keep_first_beat: bool = False) -> DataFrame:
+    """Every sensor file with its header and ``status`` and, if that is OK, its ``sample_count`` and ``data``.
 
-def check_files(files: DataFrame, signals: Sequence[str] = FILE_SIGNALS) -> DataFrame:
-    """Every sensor file with its header and ``status`` and, if that is OK, its ``sample_count`` and ``data``."""
-    rate, data = F.col("sample_rate_hz"), F.slice("lines", 3, F.size("lines"))
+    Line 2 counts as header in every file. Beats have no rate, so ``keep_first_beat`` reads theirs as data.
+    """
+    headed = _with_header(files, signals)
+    if keep_first_beat:
+        from_line_two = F.concat(F.get("parts", 1), F.lit("\n"), "body")
+        headed = headed.withColumn("body", F.when(_is_beat_file(), from_line_two).otherwise(F.col("body")))
+    rate = F.col("sample_rate_hz")
     faults = [
-        (F.size("lines") < 2, "TOO_SHORT"),
+        (F.col("body").isNull(), "TOO_SHORT"),
         (F.col("start_time").isNull(), "BAD_START"),
         (rate.isNull() | (~_is_beat_file() & (rate <= 0)), "BAD_RATE"),
-        (~_all_readable(data), "BAD_DATA"),
+        (~_all_readable("body"), "BAD_DATA"),
     ]
     ok = F.col("status") == "OK"
     samples_per_line = F.when(F.col("signal") == "ACC", len(ACCELERATION_AXES)).otherwise(1).cast("long")
-    return (
-        _with_header(_with_lines(files, signals))
-        .withColumn("status", first_match(faults, "OK"))
-        .select(
-            "path",
-            *FOLDER_KEY,
-            "signal",
-            "modified_at",
-            "start_time",
-            "sample_rate_hz",
-            "status",
-            F.when(ok, (F.size("lines") - 2) * samples_per_line).otherwise(0).alias("sample_count"),
-            F.when(ok, data).alias("data"),
-        )
+    return headed.withColumn("status", first_match(faults, "OK")).select(
+        "path",
+        *FOLDER_KEY,
+        "signal",
+        "modified_at",
+        "start_time",
+        "sample_rate_hz",
+        "status",
+        F.when(ok, line_count("body") * samples_per_line).otherwise(0).alias("sample_count"),
+        F.when(ok, F.col("body")).alias("data"),
     )
 
 
@@ -114,7 +134,7 @@ def headerless_files(files: DataFrame, fallback_start: datetime | None = None) -
     The rate is the signal's nominal one. ``start_source`` tells where the start comes from: the earliest
     of the file's SIBLINGS, else the FALLBACK start if one is given, else the file's ARRIVAL.
     """
-    headed = _with_header(_with_lines(files, FILE_SIGNALS))
+    headed = _with_header(files)
     opens_with_sample = F.col("start_text").rlike(_NO_VALUE) | F.coalesce(
         F.abs(parse_number("start_text")) < _LARGEST_SAMPLE, F.lit(False)
     )
@@ -127,7 +147,7 @@ def headerless_files(files: DataFrame, fallback_start: datetime | None = None) -
         "ARRIVAL": F.col("modified_at"),
     }
     return (
-        headed.where(F.when((F.size("lines") > 0) & opens_with_sample, _all_readable(F.col("lines"))))
+        headed.where(F.when(opens_with_sample, _all_readable("text")))
         .join(sibling_starts, list(FOLDER_KEY))
         .select(
             *FOLDER_KEY,
@@ -136,7 +156,7 @@ def headerless_files(files: DataFrame, fallback_start: datetime | None = None) -
             F.coalesce(*starts.values()).alias("start_time"),
             first_match((start.isNotNull(), source) for source, start in starts.items()).alias("start_source"),
             mapped("signal", {**NOMINAL_RATES_HZ, "ACC": NOMINAL_RATES_HZ["ACC_X"]}).alias("sample_rate_hz"),
-            F.col("lines").alias("data"),
+            F.col("text").alias("data"),
         )
     )
 
@@ -145,8 +165,8 @@ def check_tag_files(files: DataFrame) -> DataFrame:
     """Every ``tags.csv`` with its button-press ``times`` in file order; BAD_DATA if a line is no time."""
     unreadable = F.exists("times", lambda time: time.isNull())
     return (
-        _with_lines(files, ["tags"])
-        .select(*FOLDER_KEY, "signal", F.transform("lines", lambda line: parse_time(line)).alias("times"))
+        _with_text(files, ["tags"])
+        .select(*FOLDER_KEY, "signal", F.transform(split_lines("text"), parse_time).alias("times"))
         .withColumn("status", F.when(unreadable, "BAD_DATA").otherwise("OK"))
     )
 

@@ -24,7 +24,7 @@ def _indexed_minutes(stress: DataFrame) -> DataFrame:
 
 
 def session_stage_metrics(
-    stages: DataFrame, measurements: DataFrame, stress: DataFrame, baselines: DataFrame
+    stages: DataFrame, stress: DataFrame, measurements: DataFrame, baselines: DataFrame
 ) -> DataFrame:
     """Add heart-rate, variability, skin, temperature and stress figures to every stage.
 

@@ -1,15 +1,22 @@
 """Decisions that depend on how large a relation is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+
+def _input_bytes(plan) -> int:
+    inputs = plan.collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate is the file size for a stored table and errs upwards for filters, aggregates and joins.
+    The size is Spark's estimate, which is the file size for a stored table. For a join Spark multiplies
+    the sizes of its sides; since joins here only look rows up, the size of all inputs counts if that is less.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(plan.stats().sizeInBytes()) <= threshold or _input_bytes(plan) <= threshold
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -19,12 +26,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def gather_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
+def gather_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring equal ``columns`` together ahead of a write, so that each partition gets few files.
 
     Rebalancing splits a value that holds too many rows over several tasks. It would also give all of a
     small input to one task, which then opens every file in turn; such an input uses every core instead.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+        return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)

@@ -51,7 +51,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     This is ``lag`` and ``lead`` over the key. The first ``order`` column must be a timestamp.
     """
     this_row = F.struct(*order)
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     linked = rows.withColumn(_BLOCK, time_block(order[0])).withColumns(
         {"previous": F.lag(this_row).over(in_block), "following": F.lead(this_row).over(in_block)}
     )

@@ -1,11 +1,12 @@
 """The graph of relations that follow from the measurements and the two dimensions."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.operators import cohorts, hrv, performance, recovery, segments, stages, stress, zones
 from pulseloom.operators.stress_patterns import stress_patterns, stress_timeline
+from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
 from pulseloom.sources.inputs import read_table
 
@@ -20,6 +21,10 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Relations that do not depend on each other, built side by side."""
+        return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def measurements(self) -> DataFrame:
         return self.table("measurements")
@@ -43,7 +48,7 @@ class Study:
 
     @cached_property
     def baselines(self) -> DataFrame:
-        return materialize(stress.subject_baselines(self.minutes, self.sessions))
+        return stress.subject_baselines(self.minutes, self.sessions)
 
     @cached_property
     def stress(self) -> DataFrame:
@@ -79,7 +84,7 @@ class Study:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return segments.subject_profiles(self.subjects, self.zone_summary, self.hrv, self.stress)
+        return segments.subject_profiles(self.subjects, *self.together("zone_summary", "hrv", "stress"))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -87,13 +92,15 @@ class Study:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return cohorts.cohort_comparison(self.measurements, self.subjects, self.stress, self.hrv)
+        return cohorts.cohort_comparison(self.measurements, self.subjects, *self.together("stress", "hrv"))
+
+    @cached_property
+    def registered_effort(self) -> DataFrame:
+        return performance.registered_effort(self.sessions, self.subjects, self.zone_summary)
 
     @cached_property
     def performance(self) -> DataFrame:
-        return performance.session_performance(
-            self.sessions, self.subjects, self.measurements, self.zone_summary, self.stress, self.hrv
-        )
+        return performance.session_performance(*self.together("registered_effort", "stress", "hrv"), self.measurements)
 
     @cached_property
     def stage_bounds(self) -> DataFrame:

@@ -124,7 +124,7 @@ def top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effort_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subjects by their lifetime effort points."""
-    return performance.effort_leaderboard(Study(spark, data_dir).performance)
+    return performance.effort_leaderboard(Study(spark, data_dir).registered_effort)
 
 
 def session_effort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def beat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hrv_windows(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     """Unlabelled heart-rate variability per session and window of ``minutes``."""
-    return hrv.hrv_windows(beat_pairs(spark, data_dir), minutes)
+    return hrv.hrv_windows(hrv.plausible_beats(Study(spark, data_dir).measurements), minutes)
 
 
 def hrv_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def session_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_metrics(study: Study) -> DataFrame:
-    return stage_metrics.session_stage_metrics(study.rated_stages, study.measurements, study.stress, study.baselines)
+    return stage_metrics.session_stage_metrics(*study.together("rated_stages", "stress"), study.measurements, study.baselines)
 
 
 def session_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -108,5 +108,4 @@ def full_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def stress_index_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stress index agrees with self-reported stress, per protocol version and overall."""
-    study = Study(spark, data_dir)
-    return stage_metrics.stress_index_validation(study.rated_stages, study.stress)
+    return stage_metrics.stress_index_validation(*Study(spark, data_dir).together("rated_stages", "stress"))

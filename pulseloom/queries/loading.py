@@ -17,7 +17,7 @@ from pulseloom.operators.timeseries import DAILY_KEY, SAMPLE_COLUMNS, latest_ver
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
 from pulseloom.queries import AS_OF
-from pulseloom.sources.inputs import read_known_issues, read_roster, read_sensor_files, read_table
+from pulseloom.sources.inputs import read_known_issues, read_roster, read_sensor_files, read_table, sql_name
 from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse.base_tables import BASE_TABLES, MEASUREMENTS, PROTOCOL_STAGES, SESSIONS, SUBJECTS
 from pulseloom.warehouse.derived_tables import PERFORMANCE
@@ -38,9 +38,8 @@ def _filled(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tabl
     return warehouse
 
 
-def _delivery(spark: SparkSession, data_dir: str, *selection) -> loading.Delivery:
-    uploads, issues = read_sensor_files(spark, data_dir), read_known_issues(spark, data_dir)
-    return loading.prepare_delivery(uploads, issues, *selection)
+def _delivery(spark: SparkSession, data_dir: str) -> loading.Delivery:
+    return loading.prepare_delivery(read_sensor_files(spark, data_dir), read_known_issues(spark, data_dir))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,10 +62,12 @@ def load_sensor_files(
     include_problematic: bool = False,
     session_types: Sequence[str] | None = None,
     subjects: Sequence[str] | None = None,
+    keep_first_beat: bool = False,
 ) -> DataFrame:
     """Load and register the admitted sessions, of some or all subjects, and return the fact."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loading.load_sessions(warehouse, _delivery(spark, data_dir, include_problematic, session_types, subjects))
+    uploads, issues = read_sensor_files(spark, data_dir, session_types, subjects), read_known_issues(spark, data_dir)
+    loading.load_sessions(warehouse, loading.prepare_delivery(uploads, issues, include_problematic, keep_first_beat))
     return warehouse.read(MEASUREMENTS).select(*SAMPLE_COLUMNS)
 
 
@@ -112,7 +113,7 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Rebuild the nine derived tables and the quality view from the data folder, and count their rows."""
     warehouse = Warehouse(spark, warehouse_dir)
     subjects, sessions = (read_table(spark, data_dir, name) for name in ("dim_subjects", "dim_sessions"))
-    rebuild.rebuild_from(warehouse, warehouse.link_input(data_dir, "measurements"), subjects, sessions)
+    rebuild.rebuild_from(warehouse, sql_name(spark, data_dir, "measurements"), subjects, sessions)
     return rebuild.derived_counts(warehouse)
 
 

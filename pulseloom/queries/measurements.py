@@ -10,7 +10,7 @@ from pulseloom.jobs.rebuild import create_quality_view
 from pulseloom.jobs.refresh import refresh_daily_summaries
 from pulseloom.operators import outliers, profiling, quality, timeseries
 from pulseloom.queries import AS_OF
-from pulseloom.sources.inputs import read_table
+from pulseloom.sources.inputs import read_table, sql_name
 from pulseloom.warehouse import Warehouse
 
 YEAR_START = datetime(AS_OF.year, 1, 1, tzinfo=UTC)
@@ -110,8 +110,7 @@ def clipped_signal_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create or replace the view of volume, nulls, outliers and completeness per series, and read it."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return create_quality_view(warehouse, warehouse.link_input(data_dir, "measurements"))
+    return create_quality_view(Warehouse(spark, warehouse_dir), sql_name(spark, data_dir, "measurements"))
 
 
 def load_verification(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -12,8 +12,8 @@ from pulseloom.warehouse import Warehouse
 
 def stress_classifier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn to recognise self-reported stress from a minute's physiology, and score the rated minutes."""
-    study = Study(spark, data_dir)
-    return stress.train(Warehouse(spark, warehouse_dir), stress.labelled_minutes(study.stress, study.rated_stages))
+    minutes = stress.labelled_minutes(*Study(spark, data_dir).together("rated_stages", "stress"))
+    return stress.train(Warehouse(spark, warehouse_dir), minutes)
 
 
 def activity_classifier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ FROM (
         try_cast(regexp_extract(replace(age, '*', ''), '^\s*([+-]?\d+)\s*$', 1) AS BIGINT) AS age,
         try_cast(regexp_extract(replace(COLUMNS(['weight_kg', 'height_cm']), '*', ''),
             '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE),
-        nullif(upper(regexp_replace(gender, '^\s+|\s+$', '', 'g')), '') AS gender
+        -- DuckDB upper-cases letter for letter, whereas Unicode turns the sharp s into two.
+        nullif(upper(replace(regexp_replace(gender, '^\s+|\s+$', '', 'g'), 'ß', 'SS')), '') AS gender
     FROM subject_info
 )
 WHERE subject_id <> '' AND age IS NOT NULL AND isfinite(weight_kg) AND isfinite(height_cm)

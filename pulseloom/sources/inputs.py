@@ -1,28 +1,42 @@
 """A data folder: input tables as ``<name>.parquet``, each a file or a folder of files.
 
 Raw inputs may instead lie in the folder as they were delivered: sensor files in their session folders,
-the roster as ``subject-info.csv`` and the known issues as ``known_issues.csv``.
+the roster as ``subject-info.csv`` and the known issues as ``known_issues.csv``. A warehouse's root
+serves as a data folder too, for the tables of its star schema.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.sources import uploads
 from pulseloom.sources.literals import literal_table
-from pulseloom.sources.paths import SharedPath
+from pulseloom.sources.paths import SharedPath, literal_pattern
 from pulseloom.sources.roster_csv import read_roster_sheet
 from pulseloom.sources.schemas import SCHEMAS
 
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
+_WAREHOUSE_NAMES = {"measurements": "fact_physiological_measurements", "protocol_stages": "dim_protocol_stages"}
+
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    exported = SharedPath(spark, f"{data_dir}/{name}.parquet")
+    if exported.exists():
+        return exported
+    stored = exported.parent / _WAREHOUSE_NAMES.get(name, name)
+    return stored if stored.exists() else exported
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return SharedPath(spark, table_path(data_dir, name)).exists()
+    return _table_path(spark, data_dir, name).exists()
+
+
+def sql_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    """What an input table is called in Spark SQL, so that a view can refer to it."""
+    return "parquet.`{}`".format(str(_table_path(spark, data_dir, name)).replace("`", "``"))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -32,21 +46,30 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(str(_table_path(spark, data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream of its files. ``options`` replace the default limit on a batch."""
     # The file source wants a folder or a pattern; the braces make a pattern that also fits a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    pattern = f"{literal_pattern(data_dir)}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).options(**(options or BATCH_LIMIT)).parquet(pattern)
 
 
-def read_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded files as ``path``, ``modified_at`` and ``content``."""
-    if has_table(spark, data_dir, "sensor_files"):
-        return read_table(spark, data_dir, "sensor_files")
-    return uploads.read_uploads(spark, data_dir)
+def read_sensor_files(
+    spark: SparkSession,
+    data_dir: str,
+    session_types: Sequence[str] | None = None,
+    subjects: Sequence[str] | None = None,
+) -> DataFrame:
+    """The uploaded files of some or all session types and subjects, as ``path``, ``modified_at`` and ``content``."""
+    if not has_table(spark, data_dir, "sensor_files"):
+        return uploads.read_uploads(spark, data_dir, session_types, subjects)
+    files = read_table(spark, data_dir, "sensor_files")
+    for depth, wanted in enumerate((session_types, subjects)):
+        if wanted:
+            files = files.where(F.get(F.split("path", "/"), depth).isin(*wanted))
+    return files
 
 
 def list_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:

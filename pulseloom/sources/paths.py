@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: local disk, HDFS or an object store."""
 
+import re
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -11,12 +12,17 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:12]}"
 
 
+def literal_pattern(path: str) -> str:
+    """The Hadoop path pattern that matches just ``path``."""
+    return re.sub(r"[\\\[\]{}*?,]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A file or folder that every executor can reach. Only for markers and listings, never for rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(hadoop_path)
 

@@ -3,11 +3,14 @@
 A sample's time follows from its line number, so each file is read whole, as one row.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.sources.paths import SharedPath
+from pulseloom.domain import SESSION_TYPES
+from pulseloom.sources.paths import SharedPath, literal_pattern
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -26,8 +29,18 @@ def _as_text(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True)
+def _folders(root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None) -> str:
+    """The path pattern of the wanted session folders, so that no others are listed or read."""
+
+    def one_of(names: Sequence[str]) -> str:
+        return "{" + ",".join(map(literal_pattern, names)) + "}"
+
+    pattern = f"{literal_pattern(root)}/{one_of(session_types or SESSION_TYPES)}"
+    return f"{pattern}/{one_of(subjects)}" if subjects else pattern
+
+
+def _scan(spark: SparkSession, folders: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folders, recursiveFileLookup=True)
 
 
 def _empty_files(spark: SparkSession, root: str, scan: DataFrame) -> DataFrame:
@@ -39,20 +52,22 @@ def _empty_files(spark: SparkSession, root: str, scan: DataFrame) -> DataFrame:
 
 
 def list_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` and ``size_bytes`` of every file under ``root``, empty ones included. No file is opened."""
-    scan = _scan(spark, root)
+    """``path`` and ``size_bytes`` of every uploaded file, empty ones included. No file is opened."""
+    scan = _scan(spark, _folders(root))
     sized = scan.select(_relative_path(spark, root, F.col("path")), F.col("length").alias("size_bytes"))
     return sized.unionByName(_empty_files(spark, root, scan).withColumn("size_bytes", F.lit(0)))
 
 
-def read_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of every file under ``root``, empty ones included."""
-    scan = _scan(spark, root)
+def read_uploads(
+    spark: SparkSession, root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None
+) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of the files of some or all sessions, empty ones included."""
+    scan = _scan(spark, _folders(root, session_types, subjects))
     empty = _empty_files(spark, root, scan).withColumn("content", F.lit(""))
     return _as_text(spark, root, scan).unionByName(empty, allowMissingColumns=True)
 
 
 def stream_uploads(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The non-empty files under ``root`` as they arrive. Each must be complete when it appears."""
+    """The non-empty files as they arrive. Each must be complete when it appears."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_text(spark, root, reader.load(root, recursiveFileLookup=True, **options))
+    return _as_text(spark, root, reader.load(_folders(root), recursiveFileLookup=True, **options))

@@ -52,13 +52,15 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
 def fold_batch(
     warehouse: Warehouse, table: Table, totals: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Merge a batch's ``totals`` into the stored ones, unless they hold it already. Returns the batch's totals.
+    """Merge a batch's ``totals`` into the stored rows that do not hold it yet. Returns the batch's totals.
 
-    ``merge`` reduces totals to the table's rows and must keep the greatest ``batch_id`` of each.
+    The table's ``sort_by`` is its key. ``merge`` reduces totals to one row per key with the greatest ``batch_id``.
     """
     totals = _numbered(totals, batch_id)
-    if partitions := table.partition.values_in(totals):
-        stored = warehouse.scan(table, partitions)
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
-            warehouse.rewrite(table, merge(stored.select(*totals.columns).union(totals)))
+    stored = warehouse.scan(table, table.partition.values_in(totals)).selectExpr(*totals.columns)
+    if stored.isEmpty():
+        warehouse.append(table, merge(totals))
+    else:
+        pending = totals.join(stored.where(F.col("batch_id") == batch_id), list(table.sort_by), "left_anti")
+        warehouse.rewrite(table, merge(stored.unionByName(pending)))
     return totals

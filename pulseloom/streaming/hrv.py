@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.domain import SESSION_KEY, TIMESTAMP
-from pulseloom.operators.hrv import BEAT_SERIES_KEY, beat_pairs, hrv_windows, plausible_beats, with_hrv_labels
+from pulseloom.operators.hrv import BEAT_SERIES_KEY, hrv_windows, plausible_beats, with_hrv_labels
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.skew import time_block
 from pulseloom.streaming.batches import append_batch, start_stream
@@ -77,7 +77,7 @@ def stream_hrv_metrics(warehouse: Warehouse, measurements: DataFrame, interval:
         blocks = materialize(_blocks_to_read(warehouse.read(BEAT_BLOCKS), batch_id))
         dates = BEATS.partition.values_in(blocks.withColumnRenamed("block", TIMESTAMP))
         nearby = _in_blocks(warehouse.scan(BEATS, dates), TIMESTAMP, blocks)
-        windows = with_hrv_labels(hrv_windows(beat_pairs(nearby)))
+        windows = with_hrv_labels(hrv_windows(nearby))
         fresh = materialize(_in_blocks(windows, "window_start", blocks.where("stale")))
         warehouse.upsert(LIVE_HRV, fresh, fresh.select(*SESSION_KEY, "window_start"), within=dates)
 

@@ -17,7 +17,7 @@ LIVE_REJECTED_FILES = Table(
     "live_rejected_files",
     "The arriving sensor files that could not be read, with the reason",
     "path STRING, session_type STRING, subject_id STRING, signal STRING, modified_at TIMESTAMP, status STRING",
-    Partition("status"),
+    Partition("status", "STRING"),
 )
 
 

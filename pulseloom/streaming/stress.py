@@ -56,14 +56,16 @@ def _reaching(alerts: DataFrame, days: DataFrame) -> DataFrame:
 def _update_alerts(warehouse: Warehouse, changed_days: DataFrame) -> None:
     """Replace the alerts that reach a changed day of their session, reading just the days that they cover."""
     stale = materialize(_reaching(warehouse.read(LIVE_ALERTS), changed_days))
-    days = materialize(changed_days.union(stale.select(*SESSION_KEY, _days_reached())).distinct())
+    days = changed_days.union(stale.select(*SESSION_KEY, _days_reached()))
     dates = Partition("day").values_in(days)
     minutes = warehouse.scan(ALERT_MINUTES, dates).withColumnRenamed("minute_date", "day")
     scores = stress_indicators(minutes.join(days, _DAY_KEY, "left_semi"), warehouse.read(BASELINES))
     fresh = _reaching(stress_alerts(scores), changed_days)
-    kept = warehouse.scan(LIVE_ALERTS, dates).join(stale, [*SESSION_KEY, "alert_start"], "left_anti")
-    rows = kept.drop("alert_date").unionByName(fresh)
-    warehouse.rewrite(LIVE_ALERTS, rows, LIVE_ALERTS.partition.values_in(stale))
+    if stale_dates := LIVE_ALERTS.partition.values_in(stale):
+        kept = warehouse.scan(LIVE_ALERTS, dates).join(stale, [*SESSION_KEY, "alert_start"], "left_anti")
+        warehouse.rewrite(LIVE_ALERTS, kept.drop("alert_date").unionByName(fresh), stale_dates)
+    else:
+        warehouse.append(LIVE_ALERTS, fresh)
 
 
 def stream_stress_alerts(

@@ -4,29 +4,25 @@ import json
 import logging
 from collections.abc import Collection
 from hashlib import sha256
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseloom.plans.scratch import materialize, shared_folder
 from pulseloom.plans.sizing import gather_by
 from pulseloom.plans.skew import attach
-from pulseloom.sources.inputs import table_path
+from pulseloom.sources.literals import literal_table
 from pulseloom.sources.paths import OwnFolder, SharedPath, unique_name
-from pulseloom.sources.schemas import SCHEMAS
-from pulseloom.warehouse.table import Table
+from pulseloom.warehouse.table import Table, quoted
 
 log = logging.getLogger(__name__)
 
-_APPEND = "INSERT INTO {table}"
+# Under Spark's constant attempt number, an append would also commit the task output that a killed one left.
+_APPEND = "INSERT INTO {table} WITH ('mapreduce.job.application.attempt.id' = '{attempt}')"
 _OVERWRITE_ALL = "INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
 _OVERWRITE_PARTITIONS = "INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic')"
 
 
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _digest(path: SharedPath) -> str:
     return sha256(str(path).encode()).hexdigest()[:16]
 
@@ -47,7 +43,7 @@ class Warehouse:
         self.database = database or f"pulseloom_{_digest(self.root)}"
         self._reader = reader
         self._opened: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.root)}")
         if database and str(SharedPath(spark, spark.catalog.getDatabase(database).locationUri)) != str(self.root):
             raise ValueError(f"Database {database} exists but does not lie at {self.root}.")
 
@@ -64,10 +60,10 @@ class Warehouse:
             if self._reader and not stored:
                 raise FileNotFoundError(f"Table {table.name} has not been built in {self.root}.")
             partitioning = f"PARTITIONED BY ({table.partition.name})" if table.partition else ""
-            location = f"LOCATION {_quoted(self.root / table.name)}" if stored else ""
+            location = f"LOCATION {quoted(self.root / table.name)}" if stored else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet "
-                f"{partitioning} {location} COMMENT {_quoted(table.description)}"
+                f"{partitioning} {location} COMMENT {quoted(table.description)}"
             )
             if stored and table.partition:
                 self.spark.catalog.recoverPartitions(name)
@@ -79,22 +75,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.spark.table(self.qualified(name))
 
-    def link_input(self, data_dir: str, name: str) -> str:
-        """Make an input table known to the catalog where it lies, and return its name there."""
-        path = SharedPath(self.spark, table_path(data_dir, name))
-        linked = self.qualified(f"input_{name}_{_digest(path)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {linked} ({SCHEMAS[name]}) USING parquet LOCATION {_quoted(path)}"
-        )
-        self.spark.catalog.refreshTable(linked)
-        return linked
-
     def scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table, or just these partitions of it, with the partition column."""
         self.create(table)
         self.spark.catalog.refreshTable(self.qualified(table.name))
         rows = self.spark.table(self.qualified(table.name))
-        return rows if partitions is None else rows.where(F.col(table.partition.name).isin(list(partitions)))
+        return rows if partitions is None else rows.where(table.partition.is_in(partitions))
 
     def read(self, table: Table) -> DataFrame:
         """The table with just its declared columns."""
@@ -171,11 +157,11 @@ class Warehouse:
 
         matches = materialize(stored.select(*names, partition.name).distinct().join(keys, names, "left_semi"))
         stale, found = partition.values_in(matches), matches.select(*names).distinct()
-        in_stale = partition.value().isin(stale)
+        rows, in_stale = table.conform(rows), partition.is_in(stale)
         self.append(table, rows.where(~in_stale), gathered)
         if stale:
             kept = attach(self.scan(table, stale), found, names, table.time, "left_anti")
-            self.rewrite(table, kept.unionByName(table.conform(rows.where(in_stale))), stale)
+            self.rewrite(table, kept.unionByName(rows.where(in_stale)), stale)
         return found
 
     def _fill_mark(self, table: Table, step: str) -> SharedPath:
@@ -189,21 +175,19 @@ class Warehouse:
             order.insert(0, table.partition.name)
         if order:
             rows = rows.sortWithinPartitions(*order)
-        target = statement.format(table=self.qualified(table.name))
+        target = statement.format(table=self.qualified(table.name), attempt=randbelow(2**31))
         rows.sparkSession.sql(target + " BY NAME SELECT * FROM {rows}", rows=rows)
 
     def _drop(self, table: Table, partitions: Collection) -> None:
         if not partitions:
             return
         name = self.qualified(table.name)
-        specs = [f"PARTITION ({table.partition.name} = {_quoted(value)})" for value in partitions]
+        specs = [f"PARTITION ({table.partition.name} = {quoted(value)})" for value in partitions]
         if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
             # Dropping only unlists an attached table's partition; its rows would return with the next attach.
-            columns = ", ".join(column for column in table.schema.names if column != table.partition.name)
+            no_rows = literal_table(self.spark, [], table.stored_columns).drop(table.partition.name)
             for spec in specs:
-                self.spark.sql(
-                    f"{_OVERWRITE_ALL.format(table=name)} {spec} SELECT {columns} FROM {name} WHERE false"
-                )
+                self.spark.sql(f"{_OVERWRITE_ALL.format(table=name)} {spec} TABLE {{no_rows}}", no_rows=no_rows)
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
     def _publish(self, table: Table, folder: SharedPath) -> None:

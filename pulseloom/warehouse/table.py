@@ -1,6 +1,6 @@
 """How a stored table is declared: its columns, its partitions and the order of its rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,12 +13,17 @@ from pulseloom.functions.time import utc_date
 SUBJECT_BUCKETS = 16
 
 
+def quoted(value: object) -> str:
+    """``value`` as a text literal of Spark SQL."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Partition:
     """A partition column. With ``derive`` it is computed from the table's columns, else it is one of them."""
 
     name: str
-    data_type: str | None = None
+    data_type: str = "DATE"
     derive: Callable[[], Column] | None = None
 
     @classmethod
@@ -30,12 +35,14 @@ class Partition:
         """For tables that change subject by subject rather than day by day."""
         return cls("subject_bucket", "INT", lambda: F.pmod(F.hash("subject_id"), F.lit(SUBJECT_BUCKETS)))
 
-    def value(self) -> Column:
-        return self.derive() if self.derive else F.col(self.name)
+    def is_in(self, values: Collection) -> Column:
+        """Whether the partition column has one of ``values``, as a filter that prunes partitions."""
+        literals = ", ".join(f"CAST({quoted(value)} AS {self.data_type})" for value in values)
+        return F.expr(f"{self.name} IN ({literals})" if values else "false")
 
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in. They are dates or buckets, so their number is bounded."""
-        column = F.col(self.name) if self.name in rows.columns else self.value()
+        column = F.col(self.name) if self.name in rows.columns else self.derive()
         return [value for (value,) in rows.select(column).distinct().collect()]
 
 
@@ -75,5 +82,5 @@ class Table:
             )
         )
         if self.partition and self.partition.derive:
-            return checked.withColumn(self.partition.name, self.partition.value())
+            return checked.withColumn(self.partition.name, self.partition.derive())
         return checked
