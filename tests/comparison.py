@@ -29,13 +29,19 @@ def defined_result(data_dir: str | Path, name: str, **replacements: pa.Table) ->
     return run_sql(data_dir, definition(name), **replacements)
 
 
+def _types(table: pa.Table) -> list:
+    return [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact, inexact = {}, {}
     for name, column in zip(table.column_names, table.columns, strict=True):
         if pa.types.is_floating(column.type):
             inexact[name] = pc.round(column, 7, "half_up") if len(column) else column
+        elif pa.types.is_list(column.type):
+            exact[name] = pa.array(map(str, column.to_pylist()), pa.string())
         else:
-            exact[name] = pc.binary_join(column, ",") if pa.types.is_list(column.type) else column
+            exact[name] = column
     keys = pa.table(exact | inexact)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
@@ -44,7 +50,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Same columns in the same order, of the same types, and the same rows in any order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
