@@ -5,11 +5,20 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.timeseries import latest_versions
+from pulseloom.operators.timeseries import dated, latest_versions
 from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, MEASUREMENTS
 
 
+def compacted(measurements: DataFrame) -> DataFrame:
+    """The latest version of each measurement, gathered for writing.
+
+    Finding the copies scatters a session over all tasks. Ranges of the fact's order bring it back into
+    one file, however many files its date needs.
+    """
+    return dated(latest_versions(measurements)).repartitionByRange("measurement_date", *MEASUREMENTS.sort_by)
+
+
 def compact_fact(warehouse: Warehouse) -> None:
     """Keep only the latest version of each measurement. Dates without a repeated id are left alone."""
     repeated = (
@@ -19,7 +28,7 @@ def compact_fact(warehouse: Warehouse) -> None:
         .where(F.col("copies") > 1)
     )
     if dates := MEASUREMENTS.partition.values_in(repeated.select(F.explode("dates").alias("measurement_date"))):
-        warehouse.rewrite(MEASUREMENTS, latest_versions(warehouse.scan(MEASUREMENTS, dates)), dates)
+        warehouse.rewrite(MEASUREMENTS, compacted(warehouse.scan(MEASUREMENTS, dates)), dates, gathered=True)
 
 
 def _years_before(day: date, years: int) -> date:

@@ -68,7 +68,7 @@ def _fit(sessions: DataFrame) -> PipelineModel:
     return training.fit(
         numbered,
         FEATURES,
-        LogisticRegression(family="multinomial", labelCol="target", predictionCol="type_number", regParam=0.01),
+        LogisticRegression(labelCol="target", predictionCol="type_number", regParam=0.01, tol=1e-4),
         IndexToString(inputCol="type_number", outputCol="prediction", labels=types),
     )
 

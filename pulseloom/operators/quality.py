@@ -11,6 +11,7 @@ from pulseloom.functions.rules import first_match, mapped
 from pulseloom.functions.time import MINUTE, floor_time, seconds_between
 from pulseloom.operators.outliers import OUTLIER_DEVIATIONS
 from pulseloom.operators.timeseries import since
+from pulseloom.plans.sizing import is_small
 from pulseloom.plans.skew import with_neighbours
 
 _MAX_BROADCAST_SIGNALS = 10_000
@@ -62,7 +63,8 @@ def quality_report_sql(measurements: DataFrame, name: str) -> str:
     is_valid = f"{TIMESTAMP} >= TIMESTAMP '{EARLIEST_VALID_TIME.isoformat()}'"
     if "measurement_date" in measurements.columns:
         is_valid += f" AND measurement_date >= DATE '{EARLIEST_VALID_TIME.date()}'"
-    few_signals = measurements.select("signal_type").distinct().count() <= _MAX_BROADCAST_SIGNALS
+    signals = measurements.select("signal_type").distinct()
+    few_signals = is_small(signals) or signals.count() <= _MAX_BROADCAST_SIGNALS
     return _QUALITY_REPORT.format(
         fact=name,
         is_valid=is_valid,

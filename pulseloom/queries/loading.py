@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulseloom.jobs import loading, maintenance, rebuild, refresh, star_schema
 from pulseloom.operators import samples
 from pulseloom.operators.stress import MINUTE_KEY
-from pulseloom.operators.timeseries import DAILY_KEY, SAMPLE_COLUMNS, latest_versions
+from pulseloom.operators.timeseries import DAILY_KEY, SAMPLE_COLUMNS
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
 from pulseloom.queries import AS_OF
@@ -121,7 +121,8 @@ def compact_measurements(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Keep the latest version of each measurement: on the way into an empty warehouse, or else in place."""
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse.needs_fill(MEASUREMENTS):
-        warehouse.fill_once(MEASUREMENTS, latest_versions(read_table(spark, data_dir, "measurements")))
+        rows = maintenance.compacted(read_table(spark, data_dir, "measurements"))
+        warehouse.fill_once(MEASUREMENTS, rows, gathered=True)
     else:
         maintenance.compact_fact(warehouse)
     return warehouse.read(MEASUREMENTS)

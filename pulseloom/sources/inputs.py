@@ -16,8 +16,12 @@ from pulseloom.sources.paths import SharedPath, literal_pattern
 from pulseloom.sources.roster_csv import read_roster_sheet
 from pulseloom.sources.schemas import SCHEMAS
 
-# A stream works off a backlog in batches of about this size, so that a stop loses little work.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
+_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so that a stop loses little work.
+    "maxBytesPerTrigger": str(64 * 2**30),
+    # By default a file that appears with a modification time over a week old is silently passed over.
+    "maxFileAge": "36500d",
+}
 
 _WAREHOUSE_NAMES = {"measurements": "fact_physiological_measurements", "protocol_stages": "dim_protocol_stages"}
 
@@ -49,11 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(str(_table_path(spark, data_dir, name)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """An input table as a stream of its files. ``options`` replace the default limit on a batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files."""
     # The file source wants a folder or a pattern; the braces make a pattern that also fits a single file.
     pattern = f"{literal_pattern(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**(options or BATCH_LIMIT)).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(pattern)
 
 
 def read_sensor_files(
@@ -80,11 +84,11 @@ def list_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.list_uploads(spark, data_dir)
 
 
-def stream_sensor_files(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+def stream_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files as they arrive."""
     if has_table(spark, data_dir, "sensor_files"):
-        return stream_table(spark, data_dir, "sensor_files", **options)
-    return uploads.stream_uploads(spark, data_dir, **(options or BATCH_LIMIT))
+        return stream_table(spark, data_dir, "sensor_files")
+    return uploads.stream_uploads(spark, data_dir, **_STREAM_OPTIONS)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

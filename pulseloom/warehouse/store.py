@@ -5,6 +5,7 @@ import logging
 from collections.abc import Collection
 from hashlib import sha256
 from secrets import randbelow
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,8 @@ class Warehouse:
     Without a ``root`` it is a new, empty one in the shared checkpoint folder. Tables are created on first
     use, or attached if ``root`` holds them already, so no persistent metastore is needed. Each table may
     have one writer at a time; open a warehouse that others write to as a ``reader``.
+
+    Writes shuffle the rows by partition, unless they are told that the rows are ``gathered`` already.
     """
 
     def __init__(
@@ -43,11 +46,13 @@ class Warehouse:
         self.database = database or f"pulseloom_{_digest(self.root)}"
         self._reader = reader
         self._opened: set[str] = set()
+        self._publishing = Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.root)}")
         if database and str(SharedPath(spark, spark.catalog.getDatabase(database).locationUri)) != str(self.root):
             raise ValueError(f"Database {database} exists but does not lie at {self.root}.")
 
     def qualified(self, name: str) -> str:
+        """What a table or view of this warehouse is called in Spark SQL."""
         return f"`{self.database}`.`{name}`"
 
     def exists(self, table: Table) -> bool:
@@ -69,9 +74,11 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(name)
             self._opened.add(table.name)
         if table.partition and not self._reader:
-            self._finish_rewrites(table)
+            with self._publishing:
+                self._finish_rewrites(table)
 
     def create_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view in the catalog, and read it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.spark.table(self.qualified(name))
 
@@ -87,14 +94,14 @@ class Warehouse:
         return self.scan(table).selectExpr(*table.schema.names)
 
     def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
-        """Add rows. ``gathered`` says that those of a partition are together already, which saves a shuffle."""
+        """Add rows. A stop during the commit may leave some of them, which ``upsert`` would replace."""
         self.create(table)
         self._insert(_APPEND, table, rows, gathered)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Replace the whole table with rows that come from elsewhere, and read it back."""
         self.create(table)
-        self._insert(_OVERWRITE_ALL, table, rows)
+        self._insert(_OVERWRITE_ALL, table, rows, gathered)
         return self.read(table)
 
     def needs_fill(self, table: Table) -> bool:
@@ -103,11 +110,11 @@ class Warehouse:
             return False
         return not self.exists(table) or self._fill_mark(table, "started").exists() or self.scan(table).isEmpty()
 
-    def fill_once(self, table: Table, rows: DataFrame) -> None:
+    def fill_once(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
         """Give the table its first rows if it ``needs_fill``, and else leave it as it is."""
         if self.needs_fill(table):
             self._fill_mark(table, "started").touch()
-            self.replace(table, rows)
+            self.replace(table, rows, gathered)
             self._fill_mark(table, "finished").touch()
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -122,7 +129,7 @@ class Warehouse:
         self.create(table)
         self._drop(table, partitions)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection = ()) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection = (), gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in and empty any other ``partitions``, all or nothing.
 
         The rows are staged beside the table first. After a stop before that is done the table is as it
@@ -132,9 +139,10 @@ class Warehouse:
         folder = OwnFolder(self.root / f"_rewrites/{table.name}")
         table.conform(rows).write.parquet(str(folder / "rows"))
         (folder / "partitions.json").write_text(json.dumps([str(value) for value in partitions]))
-        (folder / "STAGED").touch()
-        self._publish(table, folder)
-        folder.remove("STAGED")
+        with self._publishing:
+            (folder / "STAGED").touch()
+            self._publish(table, folder, gathered)
+            folder.remove("STAGED")
         folder.remove()
 
     def upsert(
@@ -190,9 +198,9 @@ class Warehouse:
                 self.spark.sql(f"{_OVERWRITE_ALL.format(table=name)} {spec} TABLE {{no_rows}}", no_rows=no_rows)
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
-    def _publish(self, table: Table, folder: SharedPath) -> None:
+    def _publish(self, table: Table, folder: SharedPath, gathered: bool = False) -> None:
         staged = self.spark.read.schema(table.stored_columns).parquet(str(folder / "rows"))
-        self._insert(_OVERWRITE_PARTITIONS, table, staged)
+        self._insert(_OVERWRITE_PARTITIONS, table, staged, gathered)
         if listed := set(json.loads((folder / "partitions.json").read_text())):
             self._drop(table, listed - {str(value) for value in table.partition.values_in(staged)})
 

@@ -1,5 +1,7 @@
 """Streams fed in pieces, out of order and with a stop in between, against the SQL over all their input."""
 
+import os
+
 import pytest
 
 from pulseloom.queries import streams
@@ -85,6 +87,14 @@ def test_rejected_files_are_recorded_once_with_their_reason(spark, warehouse, tm
     assert by(warehouse.read(sensor_load.LIVE_REJECTED_FILES), "path", "status") == {"STRESS/S1/EDA.csv": "BAD_RATE"}
 
 
+def test_a_file_that_appears_with_an_old_modification_time_is_still_read(spark, warehouse, tmp_path):
+    data_dir = deliver(tmp_path, measurements=series("HR", [60]))
+    streams.stream_minute_signals(spark, data_dir, str(warehouse.root))
+    deliver(tmp_path, measurements=series("HR", [80]))
+    os.utime(max(tmp_path.glob("measurements.parquet/*")), (DAY, DAY))
+    assert tuples(streams.stream_minute_signals(spark, data_dir, str(warehouse.root)), "avg_hr") == [(70,)]
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, tmp_path):
     data_dir = deliver(tmp_path, measurements=series("HR", [60]))
     running = minutes.stream_minute_signals(warehouse, stream_table(spark, data_dir, "measurements"), "1 second")
