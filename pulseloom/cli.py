@@ -61,6 +61,7 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each command and query."""
     parser = argparse.ArgumentParser(prog="pulseloom", description="Wrist-sensor analytics on Apache Spark.")
     subcommands = parser.add_subparsers(metavar="command", required=True)
     for name, function in public_functions(commands, *QUERY_MODULES).items():

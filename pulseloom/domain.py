@@ -17,6 +17,8 @@ EARLIEST_VALID_TIME = datetime(2010, 1, 1, tzinfo=UTC)
 
 
 class Signal(NamedTuple):
+    """A row of the signal dimension."""
+
     signal_type: str
     signal_name: str
     unit: str

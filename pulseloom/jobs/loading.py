@@ -5,7 +5,6 @@ the fact holds for an offered session without that row was left by a stopped loa
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row

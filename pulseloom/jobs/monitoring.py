@@ -34,6 +34,8 @@ DAILY_USAGE = Table(
 
 
 class OptimizationReport(NamedTuple):
+    """The one-row summary with the layout findings and the latest days of usage behind it."""
+
     summary: DataFrame
     recommendations: DataFrame
     recent_usage: DataFrame

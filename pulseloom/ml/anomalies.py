@@ -48,8 +48,10 @@ def _inside_fences(name: str) -> Column:
 
 
 def usual_physiology(stress: DataFrame) -> DataFrame:
-    """Learn the rows of ``USUAL_PHYSIOLOGY``. Minutes beyond Tukey's outer fences would mask themselves, so
-    they take no part."""
+    """Learn the rows of ``USUAL_PHYSIOLOGY``.
+
+    Minutes beyond Tukey's outer fences take no part, as they would widen the covariance and so hide themselves.
+    """
     responses = _responses(stress)
     quartiles = responses.groupBy("session_type").agg(
         *(F.percentile_approx(name, [0.25, 0.75]).alias(f"{name}_quartiles") for name in RESPONSES)

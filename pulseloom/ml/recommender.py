@@ -1,5 +1,6 @@
 """Recommending product features to the subjects who resemble those that took them up."""
 
+import logging
 import re
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pulseloom.ml import registry, training
 from pulseloom.operators.segments import FEATURE_RULES
 from pulseloom.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STRESS_FEATURE = "Stress Tracking"
 
 # Profile figures with a usual value and spread of each. A missing figure counts as usual.
@@ -30,6 +33,7 @@ FEATURES = {
 
 
 def model_name(feature: str) -> str:
+    """The name under which a product feature's model is saved."""
     return "uptake_" + re.sub(r"\W+", "_", feature.lower())
 
 
@@ -48,7 +52,10 @@ def _offers(subjects: DataFrame, feature: str, basis: str, score: Column, suits:
 def _learned(warehouse: Warehouse, subjects: DataFrame, feature: str, usual_uptake: float) -> DataFrame:
     model = training.fit_probability(training.training_rows(subjects), FEATURES)
     scored, chance = model.transform(subjects), F.col("prediction")
-    registry.save_model(warehouse, model_name(feature), model, training.ranking_quality(scored, "prediction"))
+    quality = training.ranking_quality(scored, "prediction")
+    registry.save_model(warehouse, model_name(feature), model, quality)
+    if quality["auc"] is not None and quality["auc"] <= 0.5:
+        log.warning("Profiles predict the uptake of %s no better than chance; do not rely on its scores.", feature)
     return _offers(scored, feature, "UPTAKE", chance, chance > usual_uptake)
 
 

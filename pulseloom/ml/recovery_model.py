@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseloom.domain import SESSION_KEY, TIMESTAMP
-from pulseloom.functions.time import seconds_between
+from pulseloom.functions.time import MINUTE, seconds_between
 from pulseloom.ml import registry, training
+from pulseloom.operators.recovery import is_recovered
 from pulseloom.warehouse import Warehouse
 
 NAME = "recovery_time_model"
@@ -32,27 +33,29 @@ FEATURES = {
 }
 
 
-def workouts(peaked_zones: DataFrame, recovery: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Sessions that recovered fully, with that time as ``actual_minutes`` and only what was known before."""
-    closing = seconds_between(TIMESTAMP, "peak_time") < _CLOSING_SECONDS
-    effort = (
-        peaked_zones.where(F.col(TIMESTAMP) <= F.col("peak_time"))
-        .groupBy(*SESSION_KEY, F.rint("hr_percentage").alias("level"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.sum(F.when(closing, F.col("hr_percentage"))).alias("closing_sum"),
-            F.count_if(closing).alias("closing_samples"),
-        )
-        .groupBy(*SESSION_KEY)
+def workouts(peaked_zones: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Sessions that recovered fully, with that time as ``actual_minutes`` and only what was known before.
+
+    The time is that of ``recovery_time``, found here in the same pass over the samples as the features.
+    """
+    since_peak = seconds_between("peak_time", TIMESTAMP)
+    level = F.when(since_peak <= 0, F.col("hr_percentage"))
+    recovered_after = F.when((since_peak >= 0) & is_recovered(), F.floor(since_peak))
+    closing = F.when(since_peak > -_CLOSING_SECONDS, level)
+    per_level = peaked_zones.groupBy(*SESSION_KEY, "peak_hr_pct", F.rint(level).alias("level")).agg(
+        F.count("*").alias("samples"),
+        F.sum(closing).alias("closing_sum"),
+        F.count(closing).alias("closing_samples"),
+        F.min(recovered_after).alias("recovered_after"),
+    )
+    return (
+        per_level.groupBy(*SESSION_KEY, "peak_hr_pct")
         .agg(
             F.percentile("level", 0.05, F.col("samples")).alias("resting_pct"),
             F.try_divide(F.sum("closing_sum"), F.sum("closing_samples")).alias("closing_pct"),
+            (F.min("recovered_after") / MINUTE).alias("actual_minutes"),
         )
-    )
-    return (
-        recovery.select(*SESSION_KEY, "peak_hr_pct", F.col("time_to_full_recovery_min").alias("actual_minutes"))
         .dropna(subset="actual_minutes")
-        .join(effort, list(SESSION_KEY))
         .join(subjects.select("subject_id", "age", "bmi"), "subject_id", "left")
     )
 
@@ -77,8 +80,9 @@ def train(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
     """
     examples = training.split_by_subject(sessions)
     known, actual = training.training_rows(examples), F.col("actual_minutes")
-    times = known.agg(F.min(actual).alias("shortest"), F.avg(actual).alias("mean"), F.max(actual).alias("longest"))
-    times = times.first()
+    times = known.agg(
+        F.min(actual).alias("shortest"), F.avg(actual).alias("mean"), F.max(actual).alias("longest")
+    ).first()
     model = _fit(known, times)
     scored = model.transform(examples).select(
         *SESSION_KEY, "held_out", actual, F.col("prediction").alias("predicted_minutes")

@@ -25,6 +25,7 @@ def _complete_versions(warehouse: Warehouse, name: str) -> list[SharedPath]:
 
 
 def has_model(warehouse: Warehouse, name: str) -> bool:
+    """Whether any version of the model was saved completely."""
     return bool(_complete_versions(warehouse, name))
 
 

@@ -20,6 +20,7 @@ def split_by_subject(examples: DataFrame) -> DataFrame:
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
+    """The rows of ``split_by_subject`` that a model may learn from."""
     return examples.where(~F.col("held_out"))
 
 

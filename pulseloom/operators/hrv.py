@@ -130,10 +130,12 @@ def hrv_metrics(measurements: DataFrame, ibi_unit: str = "s") -> DataFrame:
 
 
 def is_well_recovered() -> Column:
+    """Whether a labelled window shows good recovery."""
     return F.col("recovery_status") == "GOOD_RECOVERY"
 
 
 def has_low_hrv() -> Column:
+    """Whether a labelled window is in one of the two lowest categories."""
     return F.col("hrv_category").isin("VERY_LOW_HRV", "LOW_HRV")
 
 

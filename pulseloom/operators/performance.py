@@ -11,13 +11,14 @@ from pulseloom.operators.stress import is_stressed
 from pulseloom.operators.timeseries import valid_samples
 from pulseloom.operators.zones import TOP_ZONE, total_minutes, total_points
 
-_KEY = ("session_id", "subject_id", "session_type")
+# Figures are matched on all three, so a register row with another subject's session id gets none of theirs.
+_KEY = ["session_id", "subject_id", "session_type"]
 _EFFORT = ["total_meps", "active_minutes", "max_zone_minutes"]
 
 
 def registered_effort(sessions: DataFrame, subjects: DataFrame, zone_summary: DataFrame) -> DataFrame:
     """Each registered session of a known subject, once, with its effort; that is zero without exercise."""
-    effort = zone_summary.groupBy("session_id").agg(
+    effort = zone_summary.groupBy(*_KEY).agg(
         total_points().alias("total_meps"),
         total_minutes().alias("active_minutes"),
         total_minutes(F.col("training_zone") == TOP_ZONE).alias("max_zone_minutes"),
@@ -26,7 +27,7 @@ def registered_effort(sessions: DataFrame, subjects: DataFrame, zone_summary: Da
         sessions.groupBy(*_KEY)
         .agg(F.min("session_date").alias("session_date"), F.max("duration_minutes").alias("duration_minutes"))
         .join(subjects.select("subject_id", "age", "gender"), "subject_id")
-        .join(effort, "session_id", "left")
+        .join(effort, _KEY, "left")
         .fillna(0.0, _EFFORT)
     )
 
@@ -35,17 +36,17 @@ def _session_figures(stress: DataFrame, hrv: DataFrame, measurements: DataFrame)
     """Each source reduced to one row per session before anything is joined."""
     heart_rate = valid_samples(measurements, "HR")
     return [
-        heart_rate.groupBy("session_id").agg(
+        heart_rate.groupBy(*_KEY).agg(
             F.avg("value").alias("avg_hr"),
             F.max("value").alias("max_hr"),
             F.stddev_samp("value").alias("hr_variability"),
         ),
-        stress.groupBy("session_id").agg(
+        stress.groupBy(*_KEY).agg(
             F.avg("stress_index").alias("avg_stress_index"),
             F.max("stress_index").alias("peak_stress_index"),
             percentage_of_rows(is_stressed()).alias("pct_time_stressed"),
         ),
-        hrv.groupBy("session_id").agg(F.avg("rmssd").alias("avg_rmssd"), F.avg("sdnn").alias("avg_sdnn")),
+        hrv.groupBy(*_KEY).agg(F.avg("rmssd").alias("avg_rmssd"), F.avg("sdnn").alias("avg_sdnn")),
     ]
 
 
@@ -57,7 +58,7 @@ def session_performance(effort: DataFrame, stress: DataFrame, hrv: DataFrame, me
     """
     rows = effort
     for figures in _session_figures(stress, hrv, measurements):
-        rows = rows.join(figures, "session_id", "left")
+        rows = rows.join(figures, _KEY, "left")
 
     max_hr_pct = percentage(F.col("max_hr"), age_predicted_max_hr())
     exertion = (F.col("total_meps") + max_hr_pct) / 2

@@ -34,9 +34,13 @@ def with_peaks(zones: DataFrame) -> DataFrame:
     return attach(zones, exercise_peaks(zones), SESSION_KEY, TIMESTAMP)
 
 
+def is_recovered() -> Column:
+    """Whether a zoned sample's heart rate is back at an easy level."""
+    return intensity() < RECOVERED_INTENSITY
+
+
 def recovery_timeline(peaked_zones: DataFrame) -> DataFrame:
     """The samples of ``with_peaks`` from ``peak_time`` on, with the time since and the fall from the peak."""
-    recovered = intensity() < RECOVERED_INTENSITY
     return peaked_zones.where(F.col(TIMESTAMP) >= F.col("peak_time")).select(
         *SESSION_KEY,
         "peak_hr",
@@ -46,7 +50,7 @@ def recovery_timeline(peaked_zones: DataFrame) -> DataFrame:
         "current_hr",
         whole_seconds_between("peak_time", TIMESTAMP).alias("seconds_since_peak"),
         percentage(F.col("peak_hr") - F.col("current_hr"), "peak_hr").alias("recovery_pct"),
-        F.when(recovered, "RECOVERED").otherwise("RECOVERING").alias("recovery_status"),
+        F.when(is_recovered(), "RECOVERED").otherwise("RECOVERING").alias("recovery_status"),
     )
 
 

@@ -99,6 +99,7 @@ def stress_indicators(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def is_stressed() -> Column:
+    """Whether a scored minute is STRESSED."""
     return F.col("stress_state") == "STRESSED"
 
 

@@ -1,7 +1,5 @@
 """Alerts: unbroken runs of stressed minutes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ def _merge_adjacent(runs: DataFrame, group: Column) -> DataFrame:
 
     Along an unbroken stretch, a run's end minus all stressed time up to it stays the same.
     """
-    keys: Sequence[str] = (*SESSION_KEY, "group")
+    keys = (*SESSION_KEY, "group")
     stressed_so_far = F.sum("stressed_minutes").over(Window.partitionBy(*keys).orderBy("alert_start"))
     return (
         runs.withColumn("group", group)

@@ -16,6 +16,8 @@ TABLE_CATEGORIES = {"dim": "Dimension", "fact": "Fact", "derived": "Derived", "a
 
 
 class Advice(NamedTuple):
+    """What a table that breaks a layout rule is told."""
+
     recommendation_type: str
     priority: str
     issue: str

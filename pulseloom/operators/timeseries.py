@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.domain import EARLIEST_VALID_TIME, SERIES_KEY, TIMESTAMP
@@ -146,6 +146,6 @@ def latest_versions(measurements: DataFrame) -> DataFrame:
     Spark keeps only the best copy of an id in each task before it shuffles, so many copies cost little.
     """
     ties = ("value", TIMESTAMP, "subject_id", "session_id", "signal_type", "session_type", "data_quality_flag")
-    precedence: list[Column] = [F.desc_nulls_last(name) for name in ("loaded_at", *ties)]
+    precedence = [F.desc_nulls_last(name) for name in ("loaded_at", *ties)]
     place = F.row_number().over(Window.partitionBy("measurement_id").orderBy(*precedence))
     return measurements.withColumn("place", place).where(F.col("place") == 1).drop("place")

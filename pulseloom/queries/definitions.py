@@ -9,6 +9,7 @@ _USES = "-- uses:"
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a statement for this query. Estimates and learned results have none."""
     return (files(__package__) / "sql" / f"{name}.sql").is_file()
 
 

@@ -82,7 +82,8 @@ def session_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_metrics(study: Study) -> DataFrame:
-    return stage_metrics.session_stage_metrics(*study.together("rated_stages", "stress"), study.measurements, study.baselines)
+    stages, scores = study.together("rated_stages", "stress")
+    return stage_metrics.session_stage_metrics(stages, scores, study.measurements, study.baselines)
 
 
 def session_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -101,7 +102,8 @@ def stage_eda_and_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stage-level fact with every column filled: also responses, movement and exertion level."""
     study = Study(spark, data_dir)
-    metrics = _stage_metrics(study).join(stage_eda_and_movement(spark, data_dir), list(_STAGE))
+    responses = stage_metrics.stage_eda_and_movement(study.stage_bounds, study.measurements)
+    metrics = _stage_metrics(study).join(responses, study.stage_bounds.columns)
     metrics = stage_metrics.with_exertion_level(metrics, study.subjects)
     return store_stage_metrics(Warehouse(spark, warehouse_dir), metrics)
 

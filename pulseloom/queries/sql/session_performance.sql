@@ -23,19 +23,24 @@ FROM (
 ) AS s
 NATURAL JOIN dim_subjects
 NATURAL LEFT JOIN (
-    SELECT session_id, avg(value) AS mean_hr, max(value) AS top_hr, stddev_samp(value) AS hr_spread
+    SELECT session_id, subject_id, session_type,
+        avg(value) AS mean_hr, max(value) AS top_hr, stddev_samp(value) AS hr_spread
     FROM valid_measurements WHERE signal_type = 'HR' GROUP BY ALL
 )
 NATURAL LEFT JOIN (
-    SELECT session_id, sum(total_effort_points) AS points, sum(minutes_in_zone) AS all_minutes,
+    SELECT session_id, subject_id, session_type,
+        sum(total_effort_points) AS points, sum(minutes_in_zone) AS all_minutes,
         sum(minutes_in_zone) FILTER (training_zone = 'ZONE_5_MAXIMUM') AS top_minutes
     FROM session_zone_summary GROUP BY ALL
 )
 NATURAL LEFT JOIN (
-    SELECT session_id, avg(stress_index) AS mean_index, max(stress_index) AS top_index,
+    SELECT session_id, subject_id, session_type,
+        avg(stress_index) AS mean_index, max(stress_index) AS top_index,
         avg((stress_state = 'STRESSED')::INT) AS stressed_share
     FROM stress_indicators GROUP BY ALL
 )
 NATURAL LEFT JOIN (
-    SELECT session_id, avg(rmssd) AS mean_rmssd, avg(sdnn) AS mean_sdnn FROM hrv_metrics GROUP BY ALL
+    SELECT session_id, subject_id, session_type,
+        avg(rmssd) AS mean_rmssd, avg(sdnn) AS mean_sdnn
+    FROM hrv_metrics GROUP BY ALL
 )

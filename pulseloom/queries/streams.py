@@ -73,7 +73,8 @@ def stream_stress_scoring(
     if warehouse.needs_fill(stress.BASELINES):
         warehouse.fill_once(stress.BASELINES, study.baselines)
     if not registry.has_model(warehouse, stress_classifier.NAME):
-        stress_classifier.train(warehouse, stress_classifier.labelled_minutes(*study.together("rated_stages", "stress")))
+        rated_minutes = stress_classifier.labelled_minutes(*study.together("rated_stages", "stress"))
+        stress_classifier.train(warehouse, rated_minutes)
     stress.stream_stress_scoring(warehouse, stream_table(spark, data_dir, "measurements"), interval).awaitTermination()
     return (
         warehouse.read(stress.LIVE_SCORES)

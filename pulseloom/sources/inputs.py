@@ -35,6 +35,7 @@ def _table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds this input as a table."""
     return _table_path(spark, data_dir, name).exists()
 
 

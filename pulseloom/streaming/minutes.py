@@ -26,10 +26,12 @@ def streamed_samples(measurements: DataFrame) -> DataFrame:
 
 
 def batch_totals(samples: DataFrame) -> DataFrame:
+    """A batch of ``streamed_samples`` reduced to totals per session and minute."""
     return samples.groupBy(*MINUTE_KEY).agg(*totals_of_samples())
 
 
 def merge_minutes(totals: DataFrame) -> DataFrame:
+    """Totals from any number of batches merged into the rows of ``LIVE_MINUTES``."""
     merged = totals.groupBy(*MINUTE_KEY).agg(*merged_totals(), F.max("batch_id").alias("batch_id"))
     return with_minute_figures(merged)
 

@@ -60,7 +60,7 @@ def sessions() -> list[dict]:
         for kind in KINDS
     ]
     others = [session("S01", start=-95 * DAY), session("f09", start=None), session("f12"), session("S01", "REST")]
-    return rows + rows[:2] + others + [session("f99")]
+    return rows + rows[:2] + others + [session("f99"), session("f05") | {"session_id": "S01_AEROBIC"}]
 
 
 def subjects() -> list[dict]:

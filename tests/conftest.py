@@ -50,21 +50,27 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def stopping(monkeypatch):
-    """``with stopping(table, "before" | "after")`` expects a job to be cut off at its first write to ``table``."""
-    insert = Warehouse._insert
+@pytest.fixture(scope="session")
+def stopping():
+    """``with stopping(warehouse, table, "before" | "after")`` cuts a job off at its first write to ``table``."""
+    insert, planned = Warehouse._insert, set()
+
+    def stop_if_planned(warehouse, table, moment):
+        if (warehouse.database, table, moment) in planned:
+            raise InterruptedError("stopped by the test")
+
+    def insert_or_stop(warehouse, statement, table, *rest):
+        stop_if_planned(warehouse, table, "before")
+        insert(warehouse, statement, table, *rest)
+        stop_if_planned(warehouse, table, "after")
 
     @contextmanager
-    def stop_at(table, moment):
-        def insert_and_stop(self, statement, target, *rest):
-            if target != table or moment == "after":
-                insert(self, statement, target, *rest)
-            if target == table:
-                raise InterruptedError("stopped by the test")
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Warehouse, "_insert", insert_and_stop)
+    def stop_at(warehouse, table, moment):
+        planned.add((warehouse.database, table, moment))
+        with pytest.raises(Exception, match="stopped by the test"):
             yield
+        planned.remove((warehouse.database, table, moment))
 
-    return stop_at
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "_insert", insert_or_stop)
+        yield stop_at

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from pulseloom.operators import recovery, segments, usage
+from pulseloom.operators import performance, recovery, segments, usage
 from pulseloom.operators.stress_patterns import stress_patterns
 from pulseloom.plans.study import Study
 from pulseloom.sources.literals import literal_table
@@ -48,6 +48,12 @@ def test_scores_are_null_without_heart_rate_and_unclamped_for_stress(study):
     }
 
 
+def test_effort_is_not_credited_to_a_subject_registered_with_anothers_session_id(spark, study):
+    register = [session("rider", "AEROBIC"), session("absent", "AEROBIC") | {"session_id": "rider_AEROBIC"}]
+    effort = performance.registered_effort(table(spark, "dim_sessions", register), study.subjects, study.zone_summary)
+    assert by(performance.effort_leaderboard(effort), "subject_id", "lifetime_meps") == {"rider": 80, "absent": 0}
+
+
 def test_a_subject_without_data_is_casual_although_shown_with_zeros(study):
     absent = only(study.segments.where("subject_id = 'absent'"))
     assert (absent["user_segment"], absent["recommended_features"], absent["avg_rmssd"]) == ("CASUAL", "", 0)

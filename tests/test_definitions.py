@@ -16,6 +16,27 @@ from tests.comparison import assert_same_rows, defined_result
 
 QUERIES = public_functions(*QUERY_MODULES)
 
+# The reports whose rows come in an order, with nulls last.
+ORDERS = {
+    "daily_query_usage": ("query_date", "descending"),
+    "effort_leaderboard": ("lifetime_meps", "descending"),
+    "exercise_hrv_breakdown": ("avg_rmssd", "descending"),
+    "expensive_queries": ("gb_billed", "descending"),
+    "fastest_recoverers": ("avg_recovery", "ascending"),
+    "frequent_expensive_queries": ("tb_billed", "descending"),
+    "high_reactors": ("max_stress_index", "descending"),
+    "latest_measurements": ("measurement_timestamp", "descending"),
+    "query_audit": ("gb_billed", "descending"),
+    "segment_distribution": ("users", "descending"),
+    "session_effort": ("total_meps", "descending"),
+    "storage_costs": ("size_gb", "descending"),
+    "stress_profile_summary": ("avg_stress", "descending"),
+    "table_sizes": ("table_name", "ascending"),
+    "top_sessions": ("performance_score", "descending"),
+    "top_stress_moments": ("stress_index", "descending"),
+    "weekly_query_usage": ("week_start", "descending"),
+}
+
 
 @pytest.fixture(scope="module")
 def settings(spark, wide_spark, study_dir, tmp_path_factory):
@@ -45,6 +66,8 @@ def test_query_returns_its_defined_rows(settings, results, data, name):
     rows = results[data, name].result()
     if data == "ordinary":
         assert rows.num_rows > 0
+    if name in ORDERS:
+        assert rows.equals(rows.sort_by([ORDERS[name]]))
     if has_definition(name):
         _, data_dir = settings[data]
         assert_same_rows(rows, defined_result(data_dir, name))

@@ -1,10 +1,8 @@
-import pyarrow as pa
 import pytest
 
 from pulseloom.jobs import loading
 from pulseloom.jobs.rebuild import verify_build
 from pulseloom.queries.loading import build_from_raw_files, load_sensor_files
-from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS
 from pulseloom.warehouse.derived_tables import SEGMENTS, ZONE_SUMMARY
 from tests.builders import DAY, EPOCH, by, deliver, sample, series, session, table, tuples, upload
@@ -40,7 +38,7 @@ def values_in(warehouse):
     ("stopped_table", "moment"), [(MEASUREMENTS, "after"), (SESSIONS, "before"), (SESSIONS, "after")]
 )
 def test_a_stopped_load_ends_like_an_uninterrupted_one(stocked, delivery, stopping, stopped_table, moment):
-    with stopping(stopped_table, moment):
+    with stopping(stocked, stopped_table, moment):
         loading.load_sessions(stocked, delivery)
     if stopped_table == MEASUREMENTS:
         assert tuples(stocked.read(SESSIONS), "subject_id") == [("done",)]
@@ -50,7 +48,7 @@ def test_a_stopped_load_ends_like_an_uninterrupted_one(stocked, delivery, stoppi
 
 
 def test_a_stopped_merge_replaces_only_series_that_were_delivered_with_samples(stocked, delivery, stopping):
-    with stopping(MEASUREMENTS, "after"):
+    with stopping(stocked, MEASUREMENTS, "after"):
         loading.upsert_series(stocked, delivery)
     assert set(values_in(stocked)) >= {1, 2, 3, 4}
     loading.upsert_series(stocked, delivery)
@@ -67,18 +65,17 @@ def test_one_subject_can_be_loaded_and_its_rejected_files_are_reported(spark, wa
     assert "STRESS: 1 sessions loaded, 0 skipped" in caplog.text
 
 
-def test_a_build_from_raw_files_can_be_stopped_and_restarted(spark, study_dir, tmp_path, stopping):
-    with stopping(ZONE_SUMMARY, "after"):
-        build_from_raw_files(spark, study_dir, str(tmp_path))
-    performance = build_from_raw_files(spark, study_dir, str(tmp_path))
+def test_a_build_from_raw_files_can_be_stopped_and_restarted(spark, study_dir, warehouse, stopping):
+    with stopping(warehouse, ZONE_SUMMARY, "after"):
+        build_from_raw_files(spark, study_dir, str(warehouse.root))
+    performance = build_from_raw_files(spark, study_dir, str(warehouse.root))
 
-    loaded: dict[str, pa.Table] = {
+    loaded = {
         "dim_subjects": defined_result(study_dir, "prepare_subjects"),
         "measurements": defined_result(study_dir, "load_sensor_files"),
     }
     loaded["dim_sessions"] = defined_result(study_dir, "session_dimension", **loaded)
     assert_same_rows(performance, defined_result(study_dir, "session_performance", **loaded))
-    warehouse = Warehouse(spark, str(tmp_path))
     assert_same_rows(warehouse.read(SEGMENTS), defined_result(study_dir, "user_segments", **loaded))
     counts = verify_build(warehouse)
     assert (len(counts), counts[MEASUREMENTS.name]) == (15, loaded["measurements"].num_rows)

@@ -55,7 +55,7 @@ def test_the_stream_scores_minutes_as_the_saved_model_does(spark, study, warehou
     def run_with(piece):
         return streams.stream_stress_scoring(spark, deliver(tmp_path, measurements=piece), str(warehouse.root))
 
-    with stopping(LIVE_SCORES, "after"):
+    with stopping(warehouse, LIVE_SCORES, "after"):
         run_with(tables["measurements"][::2])
     found = run_with(tables["measurements"][1::2])
     indexed = whole.stress.where("session_type = 'STRESS' AND stress_index IS NOT NULL")
@@ -76,12 +76,12 @@ def test_session_types_are_told_apart_in_unseen_subjects(study, warehouse):
 
 
 def test_recovery_time_is_predicted_far_better_than_by_the_mean(study, warehouse):
-    workouts = materialize(recovery_model.workouts(study.peaked_zones, study.recovery, study.subjects))
+    workouts = materialize(recovery_model.workouts(study.peaked_zones, study.subjects))
     predicted = recovery_model.train(warehouse, workouts)
     quality = registry.load_quality(warehouse, recovery_model.NAME)
     assert quality["rows"] > 50 and quality["mean_absolute_error"] < 0.5 * quality["error_of_training_mean"]
-    recovered = study.recovery.dropna(subset="time_to_full_recovery_min")
-    assert predicted.where("predicted_minutes >= 0").count() == recovered.count()
+    recovered = study.recovery.selectExpr("session_id", "time_to_full_recovery_min AS actual_minutes").dropna()
+    assert_same_rows(predicted.where("predicted_minutes >= 0").select(recovered.columns), recovered)
 
     hidden = workouts.withColumn("actual_minutes", F.expr(f"if({HELD_OUT}, 500, actual_minutes)"))
     assert_same_rows(recovery_model.train(warehouse, hidden).drop("actual_minutes"), predicted.drop("actual_minutes"))

@@ -23,7 +23,7 @@ def test_daily_summaries_take_late_rows_expire_old_days_and_leave_the_rest(spark
 
     late = series("HR", [8, 9, 10], start=-89 * DAY, step=20 * DAY, loaded_at=at(DAY))
     fact, later = table(spark, "measurements", FIRST_ROWS + late), START + timedelta(days=5)
-    with stopping(DAILY_SUMMARIES, "after"):
+    with stopping(warehouse, DAILY_SUMMARIES, "after"):
         refresh_daily_summaries(warehouse, fact, later)
     for _ in range(2):
         assert_same_rows(refresh_daily_summaries(warehouse, fact, later), daily_summaries(fact, later))
@@ -40,12 +40,13 @@ def test_daily_summaries_notice_rows_that_were_removed_replaced_or_backdated(spa
 
 @pytest.mark.parametrize("stopped_table", [MINUTE_TOTALS, STRESS_INDICATORS])
 def test_a_late_opening_minute_or_session_rescores_the_whole_subject(spark, warehouse, stopping, stopped_table):
-    rows = [row for subject in ("late", "new", "same", "gone") for row in series("EDA", [2, 2], step=DAY, subject=subject)]
-    sessions = table(spark, "dim_sessions", map(session, ("late", "new", "same", "gone")))
+    subjects = ("late", "new", "same", "gone")
+    rows = [row for subject in subjects for row in series("EDA", [2, 2], step=DAY, subject=subject)]
+    sessions = table(spark, "dim_sessions", map(session, subjects))
     refresh_stress_indicators(warehouse, table(spark, "measurements", rows), sessions.where("subject_id != 'new'"))
 
     fact = table(spark, "measurements", [*rows[:-2], sample("EDA", 30, 0, "late", loaded_at=at(DAY))])
-    with stopping(stopped_table, "after"):
+    with stopping(warehouse, stopped_table, "after"):
         refresh_stress_indicators(warehouse, fact, sessions)
     scores = refresh_stress_indicators(warehouse, fact, sessions)
 

@@ -1,6 +1,7 @@
 """Streams fed in pieces, out of order and with a stop in between, against the SQL over all their input."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,42 +9,55 @@ from pulseloom.queries import streams
 from pulseloom.sources.inputs import stream_table
 from pulseloom.sources.literals import literal_table
 from pulseloom.streaming import budget, effort, hrv, minutes, sensor_load, stress
+from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import MEASUREMENTS
 from tests import awkward_study
 from tests.awkward_study import MIDNIGHT
 from tests.builders import DAY, EPOCH, at, by, deliver, sample, series, session, tuples, upload
 from tests.comparison import assert_same_rows, defined_result
 
+# Each stream with its input, and the write at which its second batch is stopped.
+STOPS = {
+    "stream_minute_signals": ("measurements", minutes.LIVE_MINUTES, "after"),
+    "stream_effort_points": ("measurements", effort.LIVE_EFFORT, "before"),
+    "stream_hrv_metrics": ("measurements", hrv.LIVE_HRV, "after"),
+    "stream_stress_alerts": ("measurements", stress.LIVE_ALERTS, "before"),
+    "stream_budget_status": ("job_log", budget.CHARGES, "after"),
+    "stream_sensor_load": ("sensor_files", MEASUREMENTS, "after"),
+}
 
-@pytest.mark.parametrize(
-    ("query", "source", "stopped_table", "moment"),
-    [
-        (streams.stream_minute_signals, "measurements", minutes.LIVE_MINUTES, "after"),
-        (streams.stream_effort_points, "measurements", effort.LIVE_EFFORT, "before"),
-        (streams.stream_hrv_metrics, "measurements", hrv.LIVE_HRV, "after"),
-        (streams.stream_stress_alerts, "measurements", stress.LIVE_ALERTS, "before"),
-        (streams.stream_budget_status, "job_log", budget.CHARGES, "after"),
-        (streams.stream_sensor_load, "sensor_files", MEASUREMENTS, "after"),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_batches_and_restarts_do_not_change_the_result(
-    spark, warehouse, tmp_path, stopping, query, source, stopped_table, moment
-):
-    tables = awkward_study.tables()
-    whole = deliver(tmp_path / "whole", **tables)
-    baselines = defined_result(whole, "subject_baselines").to_pylist()
-    warehouse.fill_once(stress.BASELINES, literal_table(spark, map(dict.values, baselines), stress.BASELINES.columns))
-    rows = tables.pop(source)
-    deliver(tmp_path, **tables)
-
-    def run_with(piece):
-        return query(spark, deliver(tmp_path, **{source: piece}), str(warehouse.root))
-
-    run_with(rows[::3])
-    with stopping(stopped_table, moment):
-        run_with(rows[1::3])
-    assert_same_rows(run_with(rows[2::3]), defined_result(whole, query.__name__))
+
+@pytest.fixture(scope="module")
+def whole(spark, tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("whole"), **awkward_study.tables())
+
+
+@pytest.fixture(scope="module")
+def fed_in_pieces(spark, whole, stopping, tmp_path_factory):
+    """What each stream ends with after three deliveries. They run side by side, as they would in production."""
+    baselines = [row.values() for row in defined_result(whole, "subject_baselines").to_pylist()]
+
+    def feed(name, folder):
+        (source, *stop), tables = STOPS[name], awkward_study.tables()
+        warehouse, rows = Warehouse(spark, str(folder / "warehouse")), tables.pop(source)
+        warehouse.fill_once(stress.BASELINES, literal_table(spark, baselines, stress.BASELINES.columns))
+        deliver(folder, **tables)
+
+        def run_with(piece):
+            return getattr(streams, name)(spark, deliver(folder, **{source: piece}), str(warehouse.root))
+
+        run_with(rows[::3])
+        with stopping(warehouse, *stop):
+            run_with(rows[1::3])
+        return run_with(rows[2::3])
+
+    with ThreadPoolExecutor(len(STOPS)) as pool:
+        yield {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in STOPS}
+
+
+@pytest.mark.parametrize("name", STOPS)
+def test_batches_and_restarts_do_not_change_the_result(whole, fed_in_pieces, name):
+    assert_same_rows(fed_in_pieces[name].result(), defined_result(whole, name))
 
 
 def test_a_late_beat_corrects_the_next_minute_with_beats_however_far_off(spark, warehouse, tmp_path):
@@ -81,7 +95,7 @@ def test_late_rows_join_split_and_withdraw_alerts_across_midnight(spark, warehou
 def test_rejected_files_are_recorded_once_with_their_reason(spark, warehouse, tmp_path, stopping):
     files = [upload("STRESS/S1/HR.csv", EPOCH, 1, 60), upload("STRESS/S1/EDA.csv", EPOCH, 0)]
     data_dir = deliver(tmp_path, sensor_files=files, known_issues=[])
-    with stopping(MEASUREMENTS, "before"):
+    with stopping(warehouse, MEASUREMENTS, "before"):
         streams.stream_sensor_load(spark, data_dir, str(warehouse.root))
     streams.stream_sensor_load(spark, data_dir, str(warehouse.root))
     assert by(warehouse.read(sensor_load.LIVE_REJECTED_FILES), "path", "status") == {"STRESS/S1/EDA.csv": "BAD_RATE"}

@@ -54,7 +54,7 @@ def test_a_null_in_a_required_column_is_refused_and_changes_nothing(spark, wareh
 
 
 def test_a_stopped_first_fill_is_redone_but_a_table_in_use_is_not_filled(spark, warehouse, stopping):
-    with stopping(MEASUREMENTS, "after"):
+    with stopping(warehouse, MEASUREMENTS, "after"):
         warehouse.fill_once(MEASUREMENTS, table(spark, "measurements", series("HR", [1])))
     warehouse.fill_once(MEASUREMENTS, table(spark, "measurements", series("HR", [1, 2])))
     warehouse.append(ARCHIVE, table(spark, "measurements", series("HR", [3])))
@@ -74,7 +74,7 @@ def test_an_append_does_not_commit_what_a_killed_one_left_behind(warehouse, tmp_
 
 def test_a_rewrite_stopped_with_a_partition_gone_is_finished_by_the_next_run(spark, warehouse, stopping):
     store(warehouse, series("HR", [1, 2, 3], step=DAY))
-    with stopping(MEASUREMENTS, "before"):
+    with stopping(warehouse, MEASUREMENTS, "before"):
         warehouse.rewrite(MEASUREMENTS, table(spark, "measurements", series("HR", [9])), [at(DAY).date()])
     fact = warehouse.qualified(MEASUREMENTS.name)
     spark.sql(f"ALTER TABLE {fact} DROP PARTITION (measurement_date = '{START.date()}')")
@@ -99,7 +99,7 @@ def test_compaction_keeps_the_latest_version_and_leaves_clean_dates_alone(wareho
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_archiving_survives_a_stop_and_takes_late_old_rows(warehouse, stopping, moment):
     store(warehouse, [sample("HR", OLD, 1), sample("HR", OLD, 1), sample("HR", 0, 2)])
-    with stopping(ARCHIVE, moment):
+    with stopping(warehouse, ARCHIVE, moment):
         maintenance.archive_old_measurements(warehouse, START)
     assert values_in(warehouse) == [1, 1, 2]
 
