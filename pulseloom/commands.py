@@ -49,8 +49,11 @@ def update(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF) ->
 
 
 def compact(spark: SparkSession, warehouse_dir: str) -> None:
-    """Remove the copies that repeated loads left in the fact."""
-    maintenance.compact_fact(Warehouse(spark, warehouse_dir))
+    """Remove the copies that repeated loads left in the fact, and merge the small files that streams add."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    maintenance.compact_fact(warehouse)
+    for table in filter(warehouse.exists, (MEASUREMENTS, hrv.BEATS, hrv.LIVE_HRV, budget.CHARGES)):
+        maintenance.merge_small_files(warehouse, table)
 
 
 def archive(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF, years: int = 2) -> DataFrame:

@@ -30,7 +30,7 @@ def strip(text: Column | str) -> Column:
 def without_blank_lines(text: Column | str) -> Column:
     """``text`` without the lines that hold only white space, and with a line feed after every other line."""
     padded = F.concat(F.lit("\n"), text, F.lit("\n"))
-    return F.ltrim(F.regexp_replace(padded, rf"\n{SPACE}++", "\n"), F.lit("\n"))
+    return F.substr(F.regexp_replace(padded, rf"\n{SPACE}++", "\n"), F.lit(2))
 
 
 def line_count(text: Column | str) -> Column:
@@ -39,8 +39,8 @@ def line_count(text: Column | str) -> Column:
 
 
 def split_lines(text: Column | str) -> Column:
-    """The lines of a text from ``without_blank_lines``; null if it has none."""
-    return F.when(F.octet_length(text) > 0, F.split(F.rtrim(text, F.lit("\n")), "\n"))
+    """The lines of a text from ``without_blank_lines``."""
+    return F.array_remove(F.split(text, "\n"), "")
 
 
 def field(line: Column, position: Column | int) -> Column:

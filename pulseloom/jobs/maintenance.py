@@ -1,4 +1,4 @@
-"""Keeping the fact lean: removing copies and archiving old rows."""
+"""Keeping the fact lean: removing copies, merging small files and archiving old rows."""
 
 from datetime import UTC, date, datetime, timedelta
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.timeseries import dated, latest_versions
-from pulseloom.warehouse import Warehouse
+from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, MEASUREMENTS
 
+SMALL_FILE_BYTES = 4 * 2**20
+
 
 def compacted(measurements: DataFrame) -> DataFrame:
     """The latest version of each measurement, gathered for writing.
@@ -31,6 +33,16 @@ def compact_fact(warehouse: Warehouse) -> None:
         warehouse.rewrite(MEASUREMENTS, compacted(warehouse.scan(MEASUREMENTS, dates)), dates, gathered=True)
 
 
+def merge_small_files(warehouse: Warehouse, table: Table, tolerated: int = 8) -> None:
+    """Rewrite the partitions that appends have left with mostly small files, and more than ``tolerated``."""
+    partition = table.partition
+    files = warehouse.scan(table).select(partition.name, "_metadata.file_path", "_metadata.file_size").distinct()
+    small = F.count_if(F.col("file_size") < SMALL_FILE_BYTES)
+    counts = files.groupBy(partition.name).agg(((small > tolerated) & (2 * small > F.count("*"))).alias("fragmented"))
+    if fragmented := partition.values_in(counts.where("fragmented")):
+        warehouse.rewrite(table, warehouse.scan(table, fragmented))
+
+
 def _years_before(day: date, years: int) -> date:
     """The same day of the month, or 1 March for 29 February."""
     return day.replace(year=day.year - years, day=1) + timedelta(days=day.day - 1)

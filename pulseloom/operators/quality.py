@@ -2,19 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.domain import EARLIEST_VALID_TIME, NOMINAL_RATES_HZ, SERIES_KEY, SIGNALS, TIMESTAMP
-from pulseloom.functions.numeric import percentage
-from pulseloom.functions.rules import first_match, mapped
+from pulseloom.functions.numeric import percentage, percentage_of_rows
+from pulseloom.functions.rules import first_match, mapped, protocol_version
 from pulseloom.functions.time import MINUTE, floor_time, seconds_between
 from pulseloom.operators.outliers import OUTLIER_DEVIATIONS
-from pulseloom.operators.timeseries import since
+from pulseloom.operators.timeseries import since, valid_samples
 from pulseloom.plans.sizing import is_small
 from pulseloom.plans.skew import with_neighbours
 
 _MAX_BROADCAST_SIGNALS = 10_000
+_RANGED_SIGNALS = [signal for signal in SIGNALS if signal.normal_range_min is not None]
 
 # The report is Spark SQL because the warehouse also keeps it as a catalog view, and a view needs a text.
 _QUALITY_REPORT = """
@@ -88,25 +89,51 @@ def load_verification(measurements: DataFrame, as_of: datetime, days: int = 30)
     )
 
 
+def _below_range() -> Column:
+    return F.col("value") < mapped("signal_type", {s.signal_type: s.normal_range_min for s in _RANGED_SIGNALS})
+
+
+def _above_range() -> Column:
+    return F.col("value") > mapped("signal_type", {s.signal_type: s.normal_range_max for s in _RANGED_SIGNALS})
+
+
 def signal_range_check(measurements: DataFrame) -> DataFrame:
     """Values below and above the normal range, per session and signal that has one."""
-    ranged = [signal for signal in SIGNALS if signal.normal_range_min is not None]
-    lowest = {signal.signal_type: signal.normal_range_min for signal in ranged}
-    highest = {signal.signal_type: signal.normal_range_max for signal in ranged}
     outside = F.col("below_count") + F.col("above_count")
     return (
-        since(measurements)
-        .where(F.col("signal_type").isin(*lowest))
+        valid_samples(measurements, *(signal.signal_type for signal in _RANGED_SIGNALS))
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("value").alias("value_count"),
-            F.count_if(F.col("value") < mapped("signal_type", lowest)).alias("below_count"),
-            F.count_if(F.col("value") > mapped("signal_type", highest)).alias("above_count"),
+            F.count_if(_below_range()).alias("below_count"),
+            F.count_if(_above_range()).alias("above_count"),
         )
         .withColumn("out_of_range_pct", percentage(outside, "value_count"))
     )
 
 
+def protocol_data_quality(measurements: DataFrame) -> DataFrame:
+    """Null, out-of-range and flat recordings per protocol version and signal.
+
+    Every series weighs the same, so that one heavily used account does not speak for its whole protocol.
+    """
+    series = (
+        since(measurements)
+        .groupBy(protocol_version().alias("protocol_version"), *SERIES_KEY)
+        .agg(
+            percentage_of_rows(F.col("value").isNull()).alias("nulls"),
+            F.avg((_below_range() | _above_range()).cast("int") * 100).alias("outside"),
+            (F.min("value") == F.max("value")).alias("flat"),
+        )
+    )
+    return series.groupBy("protocol_version", "signal_type").agg(
+        F.count("*").alias("series"),
+        F.avg("nulls").alias("avg_null_pct"),
+        F.avg("outside").alias("avg_out_of_range_pct"),
+        percentage_of_rows(F.col("flat")).alias("flat_series_pct"),
+    )
+
+
 def signal_gaps(measurements: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
     """Stretches of more than ``min_seconds`` between successive values of a series, as when a band slips.
 

@@ -14,6 +14,7 @@ GB = 2**30
 TB = 2**40
 USD_PER_TB_SCANNED = 6.25
 MONTHLY_QUOTA_TB = 1.0
+USER_QUOTA_TB = 0.1
 WARNING_SHARE = 0.8
 
 
@@ -131,24 +132,36 @@ def _budget_status(used_tb: Column, quota_tb: float) -> Column:
     return first_match(levels, "HEALTHY").alias("status")
 
 
+def _this_months_selects(jobs: DataFrame, as_of: datetime) -> DataFrame:
+    month_start = as_of.astimezone(UTC).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return _selects(jobs).where(F.col("creation_time") >= month_start)
+
+
+def _budget_figures(quota_tb: float, usd_per_tb: float) -> list[Column]:
+    used = F.coalesce(_billed(TB), F.lit(0.0))
+    return [
+        F.count("*").alias("query_count"),
+        used.alias("tb_billed"),
+        (used * usd_per_tb).alias("estimated_cost"),
+        (used * 100 / quota_tb).alias("quota_used_pct"),
+        F.greatest(quota_tb - used, F.lit(0.0)).alias("remaining_tb"),
+        _budget_status(used, quota_tb),
+    ]
+
+
 def monthly_budget_status(
     jobs: DataFrame, as_of: datetime, quota_tb: float = MONTHLY_QUOTA_TB, usd_per_tb: float = USD_PER_TB_SCANNED
 ) -> DataFrame:
     """Query volume since the start of the UTC month of ``as_of``, against the quota."""
-    month_start = as_of.astimezone(UTC).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-    used = F.coalesce(_billed(TB), F.lit(0.0))
-    return (
-        _selects(jobs)
-        .where(F.col("creation_time") >= month_start)
-        .agg(
-            F.count("*").alias("query_count"),
-            used.alias("tb_billed"),
-            (used * usd_per_tb).alias("estimated_cost"),
-            (used * 100 / quota_tb).alias("quota_used_pct"),
-            F.greatest(quota_tb - used, F.lit(0.0)).alias("remaining_tb"),
-            _budget_status(used, quota_tb),
-        )
-    )
+    return _this_months_selects(jobs, as_of).agg(*_budget_figures(quota_tb, usd_per_tb))
+
+
+def user_budget_status(
+    jobs: DataFrame, as_of: datetime, quota_tb: float = USER_QUOTA_TB, usd_per_tb: float = USD_PER_TB_SCANNED
+) -> DataFrame:
+    """The same for each user against a personal quota, heaviest first. Jobs without a user form one row."""
+    users = _this_months_selects(jobs, as_of).groupBy("user_email")
+    return users.agg(*_budget_figures(quota_tb, usd_per_tb)).orderBy(F.desc("tb_billed"), "user_email")
 
 
 def query_charges(jobs: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def monthly_budget_status(spark: SparkSession, data_dir: str, as_of: datetime =
     return usage.monthly_budget_status(read_table(spark, data_dir, "job_log"), as_of)
 
 
+def user_budget_status(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quota_tb: float = usage.USER_QUOTA_TB
+) -> DataFrame:
+    """Each user's month-to-date query volume against a personal quota: who is behind a budget alert."""
+    return usage.user_budget_status(read_table(spark, data_dir, "job_log"), as_of, quota_tb)
+
+
 def optimization_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -123,6 +123,11 @@ def signal_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.signal_range_check(_fact(spark, data_dir))
 
 
+def protocol_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the second protocol gives cleaner recordings than the first, signal by signal."""
+    return quality.protocol_data_quality(_fact(spark, data_dir))
+
+
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of over a minute in which a series has no value."""
     return quality.signal_gaps(_fact(spark, data_dir))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this workload. The library also runs on any other session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+if sys.platform == "linux":
+    # Without its native library Hadoop starts a chmod process for every local file that it writes.
+    _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork -XX:+UseTransparentHugePages"
+
 
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for one machine, where files are cheap to open and to list."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -25,27 +25,26 @@ def _as_text(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     return files.select(
         _relative_path(spark, root, F.col("path")),
         F.col("modificationTime").alias("modified_at"),
-        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("content"),
+        F.regexp_replace(text, "^\N{BYTE ORDER MARK}", "").alias("content"),
     )
 
 
-def _folders(root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None) -> str:
-    """The path pattern of the wanted session folders, so that no others are listed or read."""
-
-    def one_of(names: Sequence[str]) -> str:
-        return "{" + ",".join(map(literal_pattern, names)) + "}"
-
-    pattern = f"{literal_pattern(root)}/{one_of(session_types or SESSION_TYPES)}"
-    return f"{pattern}/{one_of(subjects)}" if subjects else pattern
-
-
-def _scan(spark: SparkSession, folders: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None
+) -> DataFrame:
+    """The files beneath the wanted folders; no others are listed or read."""
+    wanted = {f"{root}/{kind}/{subject}" for kind in session_types or SESSION_TYPES for subject in subjects or [""]}
+    folders = [literal_pattern(folder) for folder in wanted if SharedPath(spark, folder).exists()]
+    if not folders:
+        raise FileNotFoundError(f"{root} holds none of the wanted session folders.")
     return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folders, recursiveFileLookup=True)
 
 
 def _empty_files(spark: SparkSession, root: str, scan: DataFrame) -> DataFrame:
     """Paths of zero-byte files. A scan gives no row for them, but Spark's file index knows their names."""
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # Joined in the JVM, because DataFrame.inputFiles fetches the names one call at a time.
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").split("\n")
+    indexed = spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     scanned = scan.select(_relative_path(spark, root, F.col("path")))
     return indexed.select(_relative_path(spark, root, decoded)).join(scanned, "path", "left_anti")
@@ -53,7 +52,7 @@ def _empty_files(spark: SparkSession, root: str, scan: DataFrame) -> DataFrame:
 
 def list_uploads(spark: SparkSession, root: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every uploaded file, empty ones included. No file is opened."""
-    scan = _scan(spark, _folders(root))
+    scan = _scan(spark, root)
     sized = scan.select(_relative_path(spark, root, F.col("path")), F.col("length").alias("size_bytes"))
     return sized.unionByName(_empty_files(spark, root, scan).withColumn("size_bytes", F.lit(0)))
 
@@ -62,7 +61,7 @@ def read_uploads(
     spark: SparkSession, root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None
 ) -> DataFrame:
     """``path``, ``modified_at`` and ``content`` of the files of some or all sessions, empty ones included."""
-    scan = _scan(spark, _folders(root, session_types, subjects))
+    scan = _scan(spark, root, session_types, subjects)
     empty = _empty_files(spark, root, scan).withColumn("content", F.lit(""))
     return _as_text(spark, root, scan).unionByName(empty, allowMissingColumns=True)
 
@@ -70,4 +69,5 @@ def read_uploads(
 def stream_uploads(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The non-empty files as they arrive. Each must be complete when it appears."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_text(spark, root, reader.load(_folders(root), recursiveFileLookup=True, **options))
+    pattern = literal_pattern(root) + "/{" + ",".join(SESSION_TYPES) + "}"
+    return _as_text(spark, root, reader.load(pattern, recursiveFileLookup=True, **options))

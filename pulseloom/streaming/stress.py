@@ -1,6 +1,7 @@
 """Live stress alerts and stress probabilities, against baselines that are stored beforehand."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,14 @@ def _reaching(alerts: DataFrame, days: DataFrame) -> DataFrame:
 
 def _update_alerts(warehouse: Warehouse, changed_days: DataFrame) -> None:
     """Replace the alerts that reach a changed day of their session, reading just the days that they cover."""
-    stale = materialize(_reaching(warehouse.read(LIVE_ALERTS), changed_days))
+    first_day, last_day = changed_days.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return
+    in_range = warehouse.scan(LIVE_ALERTS).where(
+        (F.col("alert_end") >= datetime.combine(first_day, time(), UTC))
+        & (F.col("alert_date") <= last_day + timedelta(days=1))
+    )
+    stale = materialize(_reaching(in_range, changed_days))
     days = changed_days.union(stale.select(*SESSION_KEY, _days_reached()))
     dates = Partition("day").values_in(days)
     minutes = warehouse.scan(ALERT_MINUTES, dates).withColumnRenamed("minute_date", "day")

@@ -7,14 +7,17 @@ import pytest
 from pulseloom.session import build_session, local_settings
 from pulseloom.warehouse import Warehouse
 
+JVM_OPTIONS = "spark.driver.extraJavaOptions"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    local = local_settings(os.cpu_count(), "4g")
     settings = {
-        **local_settings(os.cpu_count(), "4g"),
+        **local,
         # The tests run thousands of tiny jobs, which the quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        JVM_OPTIONS: f"{local[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -56,5 +56,5 @@ def test_any_iso_time_is_read_back(spark, times):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.sets(st.text("a, \t\r\n", max_size=12), min_size=60))
 def test_lines_are_those_that_hold_more_than_white_space(spark, texts):
-    expected = {item: [line.lstrip() for line in item.split("\n") if line.strip()] or None for item in texts}
+    expected = {item: [line.lstrip() for line in item.split("\n") if line.strip()] for item in texts}
     assert parsed(spark, lambda item: text.split_lines(text.without_blank_lines(item)), texts) == expected

@@ -96,6 +96,15 @@ def test_compaction_keeps_the_latest_version_and_leaves_clean_dates_alone(wareho
     assert list(tmp_path.glob(clean)) == files and not list(tmp_path.glob("warehouse/_rewrites/*/*"))
 
 
+def test_small_files_are_merged_only_where_they_pile_up(warehouse, tmp_path):
+    for rows in (series("HR", [1, 2], step=DAY), series("HR", [1, 3], step=DAY), series("HR", [4])):
+        store(warehouse, rows)
+    maintenance.merge_small_files(warehouse, MEASUREMENTS, tolerated=2)
+    dates = sorted(tmp_path.glob(f"warehouse/{MEASUREMENTS.name}/measurement_date=*"))
+    assert [len(list(folder.glob("*.parquet"))) for folder in dates] == [1, 2]
+    assert values_in(warehouse) == [1, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_archiving_survives_a_stop_and_takes_late_old_rows(warehouse, stopping, moment):
     store(warehouse, [sample("HR", OLD, 1), sample("HR", OLD, 1), sample("HR", 0, 2)])
