@@ -51,7 +51,9 @@ def _rebuild_analytics(warehouse: Warehouse, fact: DataFrame, subjects: DataFram
         warehouse.read, (derived.HRV, derived.STRESS_INDICATORS, derived.ZONES, derived.ZONE_SUMMARY)
     )
     plans = {
-        derived.RECOVERY: lambda: recovery.recovery_time(recovery.recovery_timeline(recovery.with_peaks(zoned))),
+        derived.RECOVERY: lambda: recovery.recovery_time(
+            recovery.recovery_timeline(recovery.with_peaks(zoned, recovery.exercise_peaks(zoned)))
+        ),
         derived.STRESS_PATTERNS: lambda: stress_patterns(stress_timeline(scores), subjects),
         derived.SEGMENTS: lambda: segments.user_segments(
             segments.subject_profiles(subjects, zone_summary, hrv, scores)
@@ -80,6 +82,7 @@ def rebuild_derived_tables(warehouse: Warehouse) -> None:
     """Rebuild everything that is derived from the warehouse's own star schema."""
     warehouse.create(MEASUREMENTS)
     fact_name = warehouse.qualified(MEASUREMENTS.name)
+    warehouse.spark.catalog.refreshTable(fact_name)
     rebuild_from(warehouse, fact_name, warehouse.read(SUBJECTS), warehouse.read(SESSIONS))
 
 

@@ -9,6 +9,7 @@ from pulseloom.domain import SESSION_KEY, TIMESTAMP
 from pulseloom.functions.time import MINUTE, seconds_between
 from pulseloom.ml import registry, training
 from pulseloom.operators.recovery import is_recovered
+from pulseloom.operators.zones import intensity
 from pulseloom.warehouse import Warehouse
 
 NAME = "recovery_time_model"
@@ -33,16 +34,16 @@ FEATURES = {
 }
 
 
-def workouts(peaked_zones: DataFrame, subjects: DataFrame) -> DataFrame:
+def workouts(peaked_samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """Sessions that recovered fully, with that time as ``actual_minutes`` and only what was known before.
 
     The time is that of ``recovery_time``, found here in the same pass over the samples as the features.
     """
     since_peak = seconds_between("peak_time", TIMESTAMP)
-    level = F.when(since_peak <= 0, F.col("hr_percentage"))
+    level = F.when(since_peak <= 0, intensity() * 100)
     recovered_after = F.when((since_peak >= 0) & is_recovered(), F.floor(since_peak))
     closing = F.when(since_peak > -_CLOSING_SECONDS, level)
-    per_level = peaked_zones.groupBy(*SESSION_KEY, "peak_hr_pct", F.rint(level).alias("level")).agg(
+    per_level = peaked_samples.groupBy(*SESSION_KEY, "peak_hr_pct", F.rint(level).alias("level")).agg(
         F.count("*").alias("samples"),
         F.sum(closing).alias("closing_sum"),
         F.count(closing).alias("closing_samples"),

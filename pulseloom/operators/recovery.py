@@ -20,7 +20,7 @@ def exercise_peaks(zones: DataFrame) -> DataFrame:
     """
     return (
         zones.where(F.col("training_zone").isin(*HIGH_INTENSITY_ZONES))
-        .groupBy(*SESSION_KEY)
+        .groupBy(*SESSION_KEY, "estimated_max_hr")
         .agg(
             F.max("current_hr").alias("peak_hr"),
             F.max("hr_percentage").alias("peak_hr_pct"),
@@ -29,19 +29,22 @@ def exercise_peaks(zones: DataFrame) -> DataFrame:
     )
 
 
-def with_peaks(zones: DataFrame) -> DataFrame:
-    """The samples of sessions that reached high intensity, each with its session's peak."""
-    return attach(zones, exercise_peaks(zones), SESSION_KEY, TIMESTAMP)
+def with_peaks(samples: DataFrame, peaks: DataFrame) -> DataFrame:
+    """The exercise samples of the sessions in ``peaks``, each with its session's peak.
+
+    The peak brings the subject's maximum along, so the samples need not be joined to the subjects again.
+    """
+    return attach(samples.select(*SESSION_KEY, TIMESTAMP, "current_hr"), peaks, SESSION_KEY, TIMESTAMP)
 
 
 def is_recovered() -> Column:
-    """Whether a zoned sample's heart rate is back at an easy level."""
+    """Whether a sample's heart rate is back at an easy level."""
     return intensity() < RECOVERED_INTENSITY
 
 
-def recovery_timeline(peaked_zones: DataFrame) -> DataFrame:
+def recovery_timeline(peaked_samples: DataFrame) -> DataFrame:
     """The samples of ``with_peaks`` from ``peak_time`` on, with the time since and the fall from the peak."""
-    return peaked_zones.where(F.col(TIMESTAMP) >= F.col("peak_time")).select(
+    return peaked_samples.where(F.col(TIMESTAMP) >= F.col("peak_time")).select(
         *SESSION_KEY,
         "peak_hr",
         "peak_hr_pct",

@@ -71,12 +71,12 @@ class Study:
         return zones.session_zone_summary(self.zones)
 
     @cached_property
-    def peaked_zones(self) -> DataFrame:
-        return recovery.with_peaks(self.zones)
+    def peaked_samples(self) -> DataFrame:
+        return recovery.with_peaks(zones.exercise_samples(self.measurements), recovery.exercise_peaks(self.zones))
 
     @cached_property
     def recovery_timeline(self) -> DataFrame:
-        return recovery.recovery_timeline(self.peaked_zones)
+        return recovery.recovery_timeline(self.peaked_samples)
 
     @cached_property
     def recovery(self) -> DataFrame:

@@ -25,7 +25,7 @@ def activity_classifier(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def recovery_time_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn the time to full recovery from workout intensity and body measures, and predict it."""
     study = Study(spark, data_dir)
-    workouts = recovery_model.workouts(study.peaked_zones, study.subjects)
+    workouts = recovery_model.workouts(study.peaked_samples, study.subjects)
     return recovery_model.train(Warehouse(spark, warehouse_dir), workouts)
 
 

@@ -76,7 +76,7 @@ def test_session_types_are_told_apart_in_unseen_subjects(study, warehouse):
 
 
 def test_recovery_time_is_predicted_far_better_than_by_the_mean(study, warehouse):
-    workouts = materialize(recovery_model.workouts(study.peaked_zones, study.subjects))
+    workouts = materialize(recovery_model.workouts(study.peaked_samples, study.subjects))
     predicted = recovery_model.train(warehouse, workouts)
     quality = registry.load_quality(warehouse, recovery_model.NAME)
     assert quality["rows"] > 50 and quality["mean_absolute_error"] < 0.5 * quality["error_of_training_mean"]
