@@ -41,11 +41,15 @@ def rebuild(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return derived_counts(warehouse)
 
 
-def update(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF) -> None:
-    """Bring the daily summaries and the stress scores up to date with the fact, incrementally."""
+def update(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF, append_only: bool = False) -> None:
+    """Bring the daily summaries and the stress scores up to date with the fact, incrementally.
+
+    ``append_only`` promises that the fact has only gained rows of a later ``loaded_at``, and reads just those.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    refresh.refresh_daily_summaries(warehouse, warehouse.scan(MEASUREMENTS), as_of)
-    refresh.refresh_stress_indicators(warehouse, warehouse.scan(MEASUREMENTS), warehouse.read(SESSIONS))
+    fact = warehouse.scan(MEASUREMENTS)
+    refresh.refresh_daily_summaries(warehouse, fact, as_of, append_only=append_only)
+    refresh.refresh_stress_indicators(warehouse, fact, warehouse.read(SESSIONS), append_only)
 
 
 def compact(spark: SparkSession, warehouse_dir: str) -> None:

@@ -1,12 +1,19 @@
-"""Keeping stored summaries and stress scores current without reading old values again."""
+"""Keeping stored summaries and stress scores current without reading old values again.
+
+Rows that arrived after the last one counted are merged in. The older rows are audited: their number and
+arrival times are checked against what is stored, and a date on which rows were removed, replaced or stamped
+out of order is summarised afresh. A fact that is ``append_only``, in the order of ``loaded_at``, needs no
+audit, and its old row groups are then skipped altogether.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.domain import EARLIEST_VALID_TIME
 from pulseloom.operators import stress
 from pulseloom.operators.minute_totals import merged_totals, totals_of_samples, with_minute_figures
 from pulseloom.operators.timeseries import DAILY_KEY, dated, since
@@ -45,6 +52,13 @@ def _arrival_hash() -> Column:
     return F.pmod(F.hash("loaded_at"), F.lit(2**20))
 
 
+def _miscounted_days(samples: DataFrame, counted: dict[date, list]) -> set[date]:
+    """The dates on which ``samples`` lack the count and the arrival checksum that were ``counted``."""
+    tallies = samples.groupBy("measurement_date").agg(F.count("*"), F.sum(_arrival_hash()))
+    found = {day: tally for day, *tally in tallies.collect()}
+    return {day for day in found.keys() | counted.keys() if found.get(day, []) != counted.get(day, [])[:2]}
+
+
 @dataclass(frozen=True)
 class Rollup:
     """A table of aggregates over the fact, stored by date, with the aggregates that make and merge its rows."""
@@ -69,38 +83,32 @@ class Rollup:
             *self.merged(),
         )
 
-    def catch_up(self, warehouse: Warehouse, samples: DataFrame) -> None:
-        """Make the table summarise ``samples``, writing only the dates that changed.
+    def catch_up(self, warehouse: Warehouse, samples: DataFrame, first_day: date, append_only: bool) -> None:
+        """Make the table summarise the ``samples`` from ``first_day`` on, writing only the dates that changed."""
+        samples = dated(since(samples, datetime.combine(first_day, time(), UTC)))
+        if warehouse.needs_fill(self.table):
+            warehouse.fill_once(self.table, self._summarise(samples))
+            return
 
-        Rows that arrived after the last one counted are merged in. The older ones are only counted, date
-        by date, against what is stored. Where the two differ, rows were removed, replaced or stamped out
-        of order, or a refresh was stopped; such a date is summarised afresh, or dropped if it is empty.
-        """
-        samples = dated(samples)
-        stored = warehouse.scan(self.table)
-        tallies = stored.groupBy("measurement_date").agg(
+        stored, days = warehouse.scan(self.table), self.table.partition
+        tallies = stored.groupBy(days.name).agg(
             F.sum("measurement_count"), F.sum("arrival_checksum"), F.unix_micros(F.max("last_loaded_at"))
         )
         counted = {day: tally for day, *tally in tallies.collect()}
-        if not counted:
-            warehouse.replace(self.table, self._summarise(samples))
-            return
-
-        is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(max(last for *_, last in counted.values())))
-        days = (
-            samples.groupBy("measurement_date")
-            .agg(F.bool_or(is_new), F.count_if(~is_new), F.sum(F.when(~is_new, _arrival_hash())))
-            .collect()
-        )
-        agreeing = {day for day, _, *tally in days if counted.get(day, [0, None])[:2] == tally}
-        grown = [day for day, has_new, *_ in days if has_new and day in agreeing]
-        differing = [day for day, *_ in days if day not in agreeing]
-        if grown or differing:
-            date = F.col("measurement_date")
-            uncounted = samples.where(date.isin(grown) & is_new).union(samples.where(date.isin(differing)))
-            parts = self._summarise(uncounted).unionByName(stored.where(date.isin(grown)))
-            warehouse.overwrite_partitions(self.table, self._merge(parts))
-        warehouse.drop_partitions(self.table, counted.keys() - {day for day, *_ in days})
+        arrival_times = [last for *_, last in counted.values()]
+        is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(max(arrival_times))) if counted else F.lit(True)
+        outdated = {day for day in counted if day < first_day}
+        if not append_only:
+            outdated |= _miscounted_days(samples.where(~is_new), counted)
+
+        uncounted = samples.where(is_new)
+        if recounted := {day for day in outdated if day >= first_day}:
+            uncounted = uncounted.union(samples.where(~is_new & days.is_in(recounted)))
+        additions = materialize(self._summarise(uncounted))
+        touched = set(days.values_in(additions))
+        if touched or outdated:
+            parts = additions.unionByName(stored.where(days.is_in(touched - outdated)))
+            warehouse.rewrite(self.table, self._merge(parts), outdated)
 
 
 def _daily_figures(count: Column, total: Column) -> list[Column]:
@@ -117,20 +125,22 @@ _MINUTES = Rollup(MINUTE_TOTALS, ("measurement_date", *stress.MINUTE_KEY), total
 
 
 def refresh_daily_summaries(
-    warehouse: Warehouse, measurements: DataFrame, as_of: datetime, days: int = 90
+    warehouse: Warehouse, measurements: DataFrame, as_of: datetime, days: int = 90, append_only: bool = False
 ) -> DataFrame:
-    """Build or update the daily summaries from ``days`` before ``as_of`` on, and read them back."""
-    _DAYS.catch_up(warehouse, since(measurements, as_of - timedelta(days=days)))
+    """Build or update the summaries of the whole days from ``days`` before ``as_of`` on, and read them back."""
+    _DAYS.catch_up(warehouse, measurements, as_of.astimezone(UTC).date() - timedelta(days=days), append_only)
     return warehouse.read(DAILY_SUMMARIES).select(*DAILY_KEY, "measurement_count", "avg_value")
 
 
-def refresh_stress_indicators(warehouse: Warehouse, measurements: DataFrame, sessions: DataFrame) -> DataFrame:
+def refresh_stress_indicators(
+    warehouse: Warehouse, measurements: DataFrame, sessions: DataFrame, append_only: bool = False
+) -> DataFrame:
     """Build or update the stress scores, and read them back.
 
     One late opening minute or a newly registered session moves a baseline and so all of a subject's
     scores. Subjects whose minutes changed in either way are rescored whole, from the stored minute totals.
     """
-    _MINUTES.catch_up(warehouse, stress.minute_samples(measurements))
+    _MINUTES.catch_up(warehouse, stress.minute_samples(measurements), EARLIEST_VALID_TIME.date(), append_only)
     minutes = with_minute_figures(warehouse.read(MINUTE_TOTALS))
     with scratch_scope():
         minute_hash = F.xxhash64(*stress.MINUTE_KEY, "measurement_count", "arrival_checksum", "is_opening")

@@ -148,7 +148,8 @@ def refresh_daily_summaries(
     warehouse, measurements = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "measurements")
     first = refresh.refresh_daily_summaries(warehouse, measurements.where(F.col("loaded_at") < previous), previous)
     before = materialize(first.select(*DAILY_KEY, F.col("measurement_count").alias("previous_count")))
-    return refresh.refresh_daily_summaries(warehouse, measurements, as_of).join(before, list(DAILY_KEY), "left")
+    after = refresh.refresh_daily_summaries(warehouse, measurements, as_of, append_only=True)
+    return after.join(before, list(DAILY_KEY), "left")
 
 
 def refresh_stress_indicators(
@@ -158,10 +159,10 @@ def refresh_stress_indicators(
     warehouse, measurements = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "measurements")
     sessions = read_table(spark, data_dir, "dim_sessions")
 
-    def scores(rows: DataFrame) -> DataFrame:
-        stored = refresh.refresh_stress_indicators(warehouse, rows, sessions)
+    def scores(rows: DataFrame, append_only: bool = False) -> DataFrame:
+        stored = refresh.refresh_stress_indicators(warehouse, rows, sessions, append_only)
         return stored.select(*MINUTE_KEY, "stress_index", "stress_state")
 
     first = scores(measurements.where(F.col("loaded_at") < previous))
     before = materialize(first.toDF(*MINUTE_KEY, "previous_index", "previous_state"))
-    return scores(measurements).join(before, list(MINUTE_KEY), "left")
+    return scores(measurements, append_only=True).join(before, list(MINUTE_KEY), "left")

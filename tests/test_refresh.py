@@ -16,17 +16,21 @@ from tests.comparison import assert_same_rows, defined_result, run_sql
 FIRST_ROWS = series("HR", [1, 2, None, 4], start=-89 * DAY, step=20 * DAY)
 
 
-def test_daily_summaries_take_late_rows_expire_old_days_and_leave_the_rest(spark, warehouse, tmp_path, stopping):
+@pytest.mark.parametrize(("append_only", "moment"), [(False, "after"), (True, "after"), (True, "before")])
+def test_daily_summaries_take_late_rows_expire_old_days_and_leave_the_rest(
+    spark, warehouse, tmp_path, stopping, append_only, moment
+):
     refresh_daily_summaries(warehouse, table(spark, "measurements", FIRST_ROWS), START)
     untouched = f"warehouse/{DAILY_SUMMARIES.name}/*={at(-29 * DAY).date()}/*.parquet"
     (file,) = tmp_path.glob(untouched)
 
     late = series("HR", [8, 9, 10], start=-89 * DAY, step=20 * DAY, loaded_at=at(DAY))
     fact, later = table(spark, "measurements", FIRST_ROWS + late), START + timedelta(days=5)
-    with stopping(warehouse, DAILY_SUMMARIES, "after"):
-        refresh_daily_summaries(warehouse, fact, later)
+    with stopping(warehouse, DAILY_SUMMARIES, moment):
+        refresh_daily_summaries(warehouse, fact, later, append_only=append_only)
     for _ in range(2):
-        assert_same_rows(refresh_daily_summaries(warehouse, fact, later), daily_summaries(fact, later))
+        summaries = refresh_daily_summaries(warehouse, fact, later, append_only=append_only)
+        assert_same_rows(summaries, daily_summaries(fact, later))
     assert list(tmp_path.glob(untouched)) == [file]
 
 
