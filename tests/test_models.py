@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseloom.ml import activity_classifier, anomalies, clusters, recommender, recovery_model, registry
+from pulseloom.ml import activity_classifier, anomalies, clusters, recommender, recovery_model, registry, training
 from pulseloom.ml import stress_classifier as classifier
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.study import Study
@@ -12,6 +12,7 @@ from pulseloom.queries import streams
 from pulseloom.queries.definitions import definition
 from pulseloom.sources.literals import literal_table
 from pulseloom.streaming.stress import BASELINES, LIVE_SCORES
+from pulseloom.warehouse.derived_tables import SESSION_COLUMNS
 from tests import awkward_study
 from tests.builders import by, deliver, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -87,6 +88,23 @@ def test_recovery_time_is_predicted_far_better_than_by_the_mean(study, warehouse
     assert_same_rows(recovery_model.train(warehouse, hidden).drop("actual_minutes"), predicted.drop("actual_minutes"))
 
 
+@pytest.mark.parametrize("levels", [[1.0, 1.0], [0.0, 1.0]], ids=["constant", "separable"])
+def test_a_probability_can_be_fitted_to_two_rows(spark, levels):
+    rows = literal_table(spark, zip(levels, (False, True), strict=True), "level DOUBLE, label BOOLEAN")
+    model = training.fit_probability(rows, {"feature": "level", "zero": "0D"})
+    chances = by(model.transform(rows), "label", "prediction")
+    assert 0 < chances[False] <= chances[True] < 1 and sum(chances.values()) == pytest.approx(1)
+
+
+def test_rows_without_any_feature_are_scored_too(spark, warehouse):
+    rows = [("f1", "a", "STRESS", 0.0), ("f3", "b", "AEROBIC", 3.0), ("f4", "c", "AEROBIC", 3.0)]
+    known = literal_table(spark, rows, f"{SESSION_COLUMNS}, actual_minutes DOUBLE")
+    figures = "age bmi resting_pct peak_hr_pct closing_pct mean_hr low_hr upper_hr high_hr hr_swing mean_shake"
+    blank = known.withColumns(dict.fromkeys([*figures.split(), "shake_spread"], F.lit(None).cast("double")))
+    assert tuples(activity_classifier.train(warehouse, blank), "predicted_type") == [("AEROBIC",)] * 3
+    assert recovery_model.train(warehouse, blank).where("predicted_minutes BETWEEN 0 AND 3").count() == 3
+
+
 def profiles_of(spark, points):
     rows = [(f"f{number}", *map(float, point)) for number, point in enumerate(points)]
     profiles = literal_table(spark, rows, "subject_id STRING, " + ", ".join(f"{f} DOUBLE" for f in clusters.FIGURES))
