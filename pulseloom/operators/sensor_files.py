@@ -33,6 +33,7 @@ _LARGEST_SAMPLE = 1e6
 
 _NO_VALUE = rf"(?i)\A{SPACE}*+(?:nan)?{SPACE}*+\z"
 _PLAIN_NUMBER = r"-?\d{1,20}+(?:\.\d++)?+"
+# Any line but plain numbers joined by at most so many commas; the number is filled in for each file.
 _UNUSUAL_LINE = rf"(?md)^(?!{_PLAIN_NUMBER}(?:,{_PLAIN_NUMBER}){{0,%d}}+\r?$).+"
 
 

@@ -56,6 +56,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
+    if not SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet to stream.")
     # The file source wants a folder or a pattern; the braces make a pattern that also fits a single file.
     pattern = f"{literal_pattern(data_dir)}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(pattern)

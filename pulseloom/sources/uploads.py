@@ -68,6 +68,8 @@ def read_uploads(
 
 def stream_uploads(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The non-empty files as they arrive. Each must be complete when it appears."""
+    if not SharedPath(spark, root).exists():
+        raise FileNotFoundError(f"There is no upload folder {root}.")
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     pattern = literal_pattern(root) + "/{" + ",".join(SESSION_TYPES) + "}"
     return _as_text(spark, root, reader.load(pattern, recursiveFileLookup=True, **options))

@@ -1,3 +1,5 @@
+"""The command line and the commands on a built warehouse."""
+
 import pyarrow.parquet as pq
 import pytest
 

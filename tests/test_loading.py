@@ -1,3 +1,5 @@
+"""Loads that are stopped and run again. The uploads are made up, and one is corrupted on purpose."""
+
 import pytest
 
 from pulseloom.jobs import loading

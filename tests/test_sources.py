@@ -1,3 +1,5 @@
+"""Folder trees, CSV and JSON. The people and files in them are made up."""
+
 import json
 
 import pytest
@@ -46,6 +48,12 @@ def test_jobs_give_the_same_on_a_folder_tree(spark, folders, query):
     assert_same_rows(query(spark, tree), defined_result(packed, query.__name__))
 
 
+@pytest.mark.parametrize("query", [streams.stream_minute_signals, streams.stream_sensor_load])
+def test_a_stream_on_a_wrong_folder_fails_instead_of_staying_empty(spark, tmp_path, query):
+    with pytest.raises(FileNotFoundError):
+        query(spark, str(tmp_path / "mistyped"))
+
+
 def test_inventory_json_is_nested_by_type_and_ordered_across_pages(spark, tmp_path):
     files = [upload(f"{kind}/f{number}/HR.csv", 1) for kind in ("STRESS", "AEROBIC") for number in (3, 1, 4, 2, 5)]
     data_dir = deliver(tmp_path, sensor_files=files)

@@ -1,3 +1,5 @@
+"""Reading numbers, times and lines. The unreadable texts are made up for the test."""
+
 from datetime import UTC, datetime, timedelta, timezone
 
 from hypothesis import given, settings
