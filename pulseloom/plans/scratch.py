@@ -3,11 +3,9 @@
 A written table outlives any executor, cuts the lineage behind it and has a known size.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,34 +14,32 @@ from pulseloom.sources.paths import OwnFolder, SharedPath
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="pulseloom-")
-
-
 def shared_folder(spark: SparkSession) -> SharedPath:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one uses its catalog's folder."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and not context.master.startswith("local"):
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return SharedPath(spark, folder)
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return SharedPath(spark, folder or _single_machine_folder())
+    return SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and once, and return them as a table.
-
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
     folder = OwnFolder(shared_folder(spark) / "scratch")
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and once, and return them as a table in a ``scratch_folder``."""
+    folder = str(scratch_folder(rows.sparkSession))
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -8,6 +8,11 @@ def _input_bytes(plan) -> int:
     return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from."""
+    return _input_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 

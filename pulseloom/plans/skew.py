@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.time import MINUTE, floor_time
 from pulseloom.plans.scratch import materialize
-from pulseloom.plans.sizing import is_small
+from pulseloom.plans.sizing import input_bytes, is_small
 
 BLOCK_SECONDS = 10 * MINUTE
-_BLOCK = "_block"
+_BLOCK, _SALT, _COPIES = "_block", "_salt", "_copies"
+_FEWEST_COPIES = 16
 
 
 def time_block(time: Column | str) -> Column:
@@ -26,23 +27,42 @@ def time_block(time: Column | str) -> Column:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], time: str | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str | None,
+    how: str = "inner",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+    """Join ``rows``, which are read once, to a ``lookup`` that has at most one row per key.
 
     The lookup is broadcast only if its size allows it; where the estimate is too high to tell, it is
-    written out and measured. A larger lookup is copied to each block of ``time`` in which its key has
-    rows, and the join runs on key and block. Pass no ``time`` if ``rows`` has few rows for every key.
+    written out and measured. With a larger lookup the join is salted: the rows of a key are dealt out by
+    ``spread_by`` over copies of its lookup row. Pass no ``spread_by`` if every key has few rows.
+
+    ``weight`` names a column of the lookup that grows with the key's rows. Then only heavy keys are
+    copied. Without it all are, as often as keeps the copies a small part of the shuffle.
     """
     if not is_small(lookup):
         lookup = materialize(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if time is None:
+    if spread_by is None:
         return rows.join(lookup, list(keys), how)
-    blocked = rows.withColumn(_BLOCK, time_block(time))
-    copies = blocked.select(*keys, _BLOCK).distinct().join(lookup, list(keys))
-    return blocked.join(copies, [*keys, _BLOCK], how).drop(_BLOCK)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if weight is None:
+        affordable = input_bytes(rows) // (4 * input_bytes(lookup) + 1)
+        copies = F.lit(min(max(affordable, _FEWEST_COPIES), partitions))
+        rows = rows.withColumn(_COPIES, copies)
+    else:
+        total = lookup.agg(F.sum(weight)).first()[0] or 1
+        copies = F.greatest(F.ceil(F.col(weight) / total * partitions), F.lit(1))
+        # Fewer keys than there are partitions can each fill more than one partition.
+        heavy = lookup.select(*keys, copies.alias(_COPIES)).where(F.col(_COPIES) > 1)
+        rows = rows.join(F.broadcast(heavy), list(keys), "left")
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.coalesce(_COPIES, F.lit(1))))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT, _COPIES)
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
