@@ -15,21 +15,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows_with: Sequence[np.ndarray], labels: np.ndarray, ties: np.ndarray, l1: float, l2: float
+    rows_with: Sequence[np.ndarray], labels: np.ndarray, ties: np.ndarray, l1: float, l2: float, miss_cost: float = 1
 ) -> tuple[np.ndarray, float]:
     """The weights w and the bias that minimise log loss + l1 |w| + l2 w'w / 2 + w'Tw / 2, by coordinate descent.
 
     ``rows_with[j]`` lists the rows that have feature j, and ``ties`` is T, which covers the first features only.
+    The loss of a row labelled 1 counts ``miss_cost`` times.
     """
     weights, logits = np.zeros(len(rows_with) + 1), np.zeros(len(labels))
-    bias = len(rows_with)
+    bias, costs = len(rows_with), np.where(labels, miss_cost, 1.0)
 
     def improve(feature: int) -> float:
         """Take one Newton step, kept short because the curvature vanishes where the model is sure."""
         rows, shrinkage = (slice(None), 0) if feature == bias else (rows_with[feature], l1)
         chances = sigmoid(logits[rows])
-        slope = (chances - labels[rows]).sum() + l2 * weights[feature]
-        curvature = chances @ (1 - chances) + l2
+        slope = costs[rows] @ (chances - labels[rows]) + l2 * weights[feature]
+        curvature = costs[rows] @ (chances * (1 - chances)) + l2
         if feature < len(ties):
             slope += ties[feature] @ weights[: len(ties)]
             curvature += ties[feature, feature]

@@ -33,15 +33,18 @@ class Training:
     """How the model is fitted.
 
     ``max_examples`` bounds the seeded sample of labelled documents, each of which is used whole, and
-    ``max_features`` the vocabulary, to which the identity terms are added. ``pairing`` is the price of a squared
-    difference in logits within a counterfactual pair, relative to the log loss of one document.
+    ``max_features`` the vocabulary. That takes the identity terms, and words whose labels are at least ``min_evidence``
+    likelier, in log terms, than by chance. ``pairing`` is the price of a squared difference in logits within a
+    counterfactual pair and ``miss_cost`` the weight of a toxic document, both relative to a clean document.
     """
 
     max_examples: int = 40_000
     max_features: int = 4096
+    min_evidence: float = 6.0
     pairing: float = 1.0
-    l1: float = 0.5
-    l2: float = 0.01
+    miss_cost: float = 3.0
+    l1: float = 0.1
+    l2: float = 0.5
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
     seed: int = 0
 
@@ -90,7 +93,7 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"feature": features, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
+def _telling_features(examples: DataFrame, training: Training) -> list[str]:
     """The features that point to toxicity most significantly, by the likelihood ratio of their documents' labels."""
     base_rate = examples.agg((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     counts = map_batches(examples, _count_features, "feature string, n_toxic long, n_clean long")
@@ -98,8 +101,8 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
     rate = (toxic + base_rate) / (toxic + clean + 1)
     evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
     ranked = counts.groupBy("feature").agg(F.when((toxic > 1) & (rate > base_rate), evidence).alias("evidence"))
-    best = ranked.dropna().orderBy(F.desc("evidence"), F.length("feature"), "feature").limit(max_features)
-    return [row.feature for row in best.collect()]
+    best = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
+    return [row.feature for row in best.limit(training.max_features).collect()]
 
 
 def _design(examples: DataFrame, features: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -158,11 +161,11 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     identity_features = occurrences(pa.array(swapper.terms, pa.string()))[2]
     with scratch_scope():
         examples = spread(materialize(_examples(docs, labels, training)))
-        names = dict.fromkeys([*identity_features.to_pylist(), *_telling_features(examples, training.max_features)])
+        names = dict.fromkeys([*identity_features.to_pylist(), *_telling_features(examples, training)])
         rows_with, toxic = _design(examples, pa.array(names, pa.string()))
         ties = 2 * training.pairing * _pairing_matrix(examples, swapper, identity_features)
     # One more example, an empty and clean one, settles the bias where there are no others.
-    weights, bias = logistic.fit(rows_with, np.append(toxic, 0), ties, training.l1, training.l2)
+    weights, bias = logistic.fit(rows_with, np.append(toxic, 0), ties, training.l1, training.l2, training.miss_cost)
     return ToxicityModel({name: weight for name, weight in zip(names, weights.tolist()) if weight}, bias)
 
 
