@@ -13,7 +13,6 @@ import numpy as np
 
 from pulseloom.llm.tasks import run_starts
 
-_LAST_ID = np.iinfo(np.int64).max
 # Bounds are widened by this part of their scale, so that rounding never prunes a true result.
 _SLACK = 1e-9
 
@@ -30,10 +29,6 @@ class Leaders:
         self.ids = np.repeat(floor_ids[:, None], k, axis=1)
         self._floor = floor_scores[:, None], floor_ids[:, None]
 
-    @classmethod
-    def without_floor(cls, k: int, n_queries: int) -> "Leaders":
-        return cls(k, np.full(n_queries, -np.inf), np.full(n_queries, _LAST_ID))
-
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
         """Take in the ``allowed`` entries of a matrix of ``scores``, for these ``queries`` and candidate ``ids``."""
         k = self.ids.shape[1]

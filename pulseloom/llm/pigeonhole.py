@@ -14,7 +14,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pulseloom.llm.tasks import map_batches
 
