@@ -5,11 +5,11 @@ A sample's time follows from its line number, so each file is read whole, as one
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.domain import SESSION_TYPES
+from pulseloom.sources.listing import list_files
 from pulseloom.sources.paths import SharedPath, literal_pattern
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -29,41 +29,34 @@ def _as_text(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     )
 
 
-def _scan(
+def _folders(
     spark: SparkSession, root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None
-) -> DataFrame:
-    """The files beneath the wanted folders; no others are listed or read."""
-    wanted = {f"{root}/{kind}/{subject}" for kind in session_types or SESSION_TYPES for subject in subjects or [""]}
-    folders = [literal_pattern(folder) for folder in wanted if SharedPath(spark, folder).exists()]
-    if not folders:
-        raise FileNotFoundError(f"{root} holds none of the wanted session folders.")
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folders, recursiveFileLookup=True)
-
-
-def _empty_files(spark: SparkSession, root: str, scan: DataFrame) -> DataFrame:
-    """Paths of zero-byte files. A scan gives no row for them, but Spark's file index knows their names."""
-    # Joined in the JVM, because DataFrame.inputFiles fetches the names one call at a time.
-    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n").split("\n")
-    indexed = spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    scanned = scan.select(_relative_path(spark, root, F.col("path")))
-    return indexed.select(_relative_path(spark, root, decoded)).join(scanned, "path", "left_anti")
+) -> list[str]:
+    """The wanted folders that exist below ``root``; no others are listed or read."""
+    kinds = session_types or SESSION_TYPES
+    wanted = {f"{kind}/{subject}" for kind in kinds for subject in subjects} if subjects else set(kinds)
+    if folders := sorted(folder for folder in wanted if SharedPath(spark, f"{root}/{folder}").exists()):
+        return folders
+    raise FileNotFoundError(f"{root} holds none of the wanted session folders.")
 
 
 def list_uploads(spark: SparkSession, root: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every uploaded file, empty ones included. No file is opened."""
-    scan = _scan(spark, root)
-    sized = scan.select(_relative_path(spark, root, F.col("path")), F.col("length").alias("size_bytes"))
-    return sized.unionByName(_empty_files(spark, root, scan).withColumn("size_bytes", F.lit(0)))
+    return list_files(spark, root, _folders(spark, root)).select("path", "size_bytes")
 
 
 def read_uploads(
     spark: SparkSession, root: str, session_types: Sequence[str] | None = None, subjects: Sequence[str] | None = None
 ) -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the files of some or all sessions, empty ones included."""
-    scan = _scan(spark, root, session_types, subjects)
-    empty = _empty_files(spark, root, scan).withColumn("content", F.lit(""))
-    return _as_text(spark, root, scan).unionByName(empty, allowMissingColumns=True)
+    """``path``, ``modified_at`` and ``content`` of the files of some or all sessions.
+
+    Spark's reader gives no row for an empty file, so those come from a listing.
+    """
+    folders = _folders(spark, root, session_types, subjects)
+    patterns = [literal_pattern(f"{root}/{folder}") for folder in folders]
+    scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(patterns, recursiveFileLookup=True)
+    empty = list_files(spark, root, folders).where(F.col("size_bytes") == 0)
+    return _as_text(spark, root, scan).unionByName(empty.select("path", "modified_at", F.lit("").alias("content")))
 
 
 def stream_uploads(spark: SparkSession, root: str, **options: str) -> DataFrame:
