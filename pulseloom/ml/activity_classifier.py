@@ -3,10 +3,10 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.domain import SESSION_KEY, SESSION_TYPES, TIMESTAMP
+from pulseloom.domain import ACCELERATION_AXES, SESSION_KEY, SESSION_TYPES, TIMESTAMP
 from pulseloom.functions.rules import mapped, signal_value
 from pulseloom.functions.time import MINUTE, floor_time
 from pulseloom.ml import registry, training
@@ -29,19 +29,26 @@ FEATURES = {
 }
 
 
+def _shake() -> Column:
+    """Aggregate: the root of the axes' mean variance, which is the same however the band is turned."""
+    variances = [F.var_samp(signal_value(axis)) for axis in ACCELERATION_AXES]
+    total = sum(F.coalesce(variance, F.lit(0.0)) for variance in variances)
+    return F.sqrt(F.try_divide(total, sum(variance.isNotNull().cast("int") for variance in variances)))
+
+
 def session_features(measurements: DataFrame) -> DataFrame:
     """The shape of heart rate and movement over the minutes of each session that has a heart-rate value."""
     hr = signal_value("HR")
     credible_hr = F.when(hr.between(*_CREDIBLE_HR), hr)
     minutes = (
-        valid_samples(measurements, "HR", "ACC_X")
+        valid_samples(measurements, "HR", *ACCELERATION_AXES)
         .where(F.col("session_type").isin(*SESSION_TYPES))
         .groupBy(*SESSION_KEY, floor_time(TIMESTAMP, MINUTE))
         .agg(
             F.count(hr).alias("hr_values"),
             F.avg(credible_hr).alias("hr"),
             F.stddev_samp(credible_hr).alias("hr_swing"),
-            F.stddev_samp(signal_value("ACC_X")).alias("shake"),
+            _shake().alias("shake"),
         )
     )
     # Whole beats take under two hundred values, so exact percentiles need little memory.

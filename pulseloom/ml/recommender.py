@@ -2,18 +2,20 @@
 
 import logging
 import re
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.ml import registry, training
 from pulseloom.operators.segments import FEATURE_RULES
+from pulseloom.plans.concurrency import concurrently
 from pulseloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STRESS_FEATURE = "Stress Tracking"
+_FOLDS = 3
 
 # Profile figures with a usual value and spread of each. A missing figure counts as usual.
 _SCALES = {
@@ -49,26 +51,51 @@ def _offers(subjects: DataFrame, feature: str, basis: str, score: Column, suits:
     )
 
 
+def _rule(feature: str) -> Column:
+    return F.coalesce(F.expr(FEATURE_RULES[feature]), F.lit(False))
+
+
+def _beats_the_alternatives(known: DataFrame, feature: str) -> bool:
+    """Whether cross-validated models predict uptake clearly better than the base rate does, and than the rule.
+
+    Clearly means that the mean gain in squared error is over twice its standard error.
+    """
+    fold, uses = F.pmod(F.xxhash64("subject_id"), F.lit(_FOLDS)), F.col("label").cast("double")
+
+    def gains(number: int) -> DataFrame:
+        taught, tested = known.where(fold != number), known.where(fold == number)
+        rates = (F.coalesce(F.avg(F.when(_rule(feature) == side, uses)), F.avg(uses)) for side in (True, False))
+        base_rate, if_suited, if_not = taught.agg(F.avg(uses), *rates).first()
+        rivals = {"base_rate": F.lit(base_rate), "rule": F.when(_rule(feature), if_suited).otherwise(if_not)}
+        own_error = F.pow(F.col("prediction") - uses, 2)
+        scored = training.fit_probability(taught, FEATURES).transform(tested)
+        return scored.select(*((F.pow(guess - uses, 2) - own_error).alias(name) for name, guess in rivals.items()))
+
+    folds = reduce(DataFrame.union, concurrently(known.sparkSession, *(partial(gains, n) for n in range(_FOLDS))))
+    clear = (F.avg(gain) * F.sqrt(F.count(gain)) > 2 * F.stddev_samp(gain) for gain in folds.columns)
+    return all(folds.agg(*clear).first())
+
+
 def _learned(warehouse: Warehouse, subjects: DataFrame, feature: str, usual_uptake: float) -> DataFrame:
-    model = training.fit_probability(training.training_rows(subjects), FEATURES)
+    known = training.training_rows(subjects)
+    if not _beats_the_alternatives(known, feature):
+        log.warning("Profiles predict the uptake of %s no better than its base rate or rule do.", feature)
+        return _by_rule(subjects, feature, "RULE_MODEL_REJECTED")
+    model = training.fit_probability(known, FEATURES)
     scored, chance = model.transform(subjects), F.col("prediction")
-    quality = training.ranking_quality(scored, "prediction")
-    registry.save_model(warehouse, model_name(feature), model, quality)
-    if quality["auc"] is not None and quality["auc"] <= 0.5:
-        log.warning("Profiles predict the uptake of %s no better than chance; do not rely on its scores.", feature)
+    registry.save_model(warehouse, model_name(feature), model, training.ranking_quality(scored, "prediction"))
     return _offers(scored, feature, "UPTAKE", chance, chance > usual_uptake)
 
 
-def _by_rule(subjects: DataFrame, feature: str) -> DataFrame:
-    suits = F.coalesce(F.expr(FEATURE_RULES[feature]), F.lit(False))
-    return _offers(subjects, feature, "RULE", suits.cast("double"), suits)
+def _by_rule(subjects: DataFrame, feature: str, basis: str = "RULE_NO_UPTAKE") -> DataFrame:
+    return _offers(subjects, feature, basis, _rule(feature).cast("double"), _rule(feature))
 
 
 def train(warehouse: Warehouse, profiles: DataFrame, uptake: DataFrame) -> DataFrame:
     """Score every product feature for every subject; ``uptake`` has a ``subject_id`` and ``feature`` per use.
 
-    A feature with users and non-users among the training subjects gets a saved model, and is recommended
-    to non-users who are likelier than average to take it up. Until then it goes by its fixed rule.
+    A feature whose uptake can be predicted among the training subjects gets a saved model, and is recommended
+    to non-users who are likelier than average to take it up. Any other goes by its fixed rule, and ``basis`` says why.
     """
     used = uptake.where(F.col("feature").isin(*FEATURE_RULES)).groupBy("subject_id")
     subjects = training.split_by_subject(
