@@ -12,10 +12,12 @@ from pulseloom.plans.skew import attach
 def signal_histogram(measurements: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins over each series' own range, empty ones included. A constant series fills the middle."""
     values = measurements.where(F.col("value").isNotNull())
-    ranges = values.groupBy(*SERIES_KEY).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = values.groupBy(*SERIES_KEY).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+    )
     place = F.floor(F.try_divide(bins * (F.col("value") - F.col("low")), F.col("high") - F.col("low")))
     filled = (
-        attach(values, ranges, SERIES_KEY, TIMESTAMP)
+        attach(values, ranges, SERIES_KEY, TIMESTAMP, weight="rows")
         .groupBy(*SERIES_KEY, F.least(F.coalesce(place, F.lit(bins // 2)), F.lit(bins - 1)).alias("bin"))
         .agg(
             F.count("*").alias("samples"),
@@ -42,11 +44,11 @@ def signal_histogram(measurements: DataFrame, bins: int = 50) -> DataFrame:
 
 def signal_head(measurements: DataFrame, pulse_seconds: float = 10, other_seconds: float = 5 * MINUTE) -> DataFrame:
     """The opening stretch of every series: a short one for the dense pulse wave, a longer one for the rest."""
-    starts = measurements.groupBy(*SERIES_KEY).agg(F.min(TIMESTAMP).alias("series_start"))
+    starts = measurements.groupBy(*SERIES_KEY).agg(F.min(TIMESTAMP).alias("series_start"), F.count("*").alias("rows"))
     length = F.when(F.col("signal_type") == "BVP", pulse_seconds).otherwise(other_seconds)
     elapsed = seconds_between("series_start", TIMESTAMP)
     return (
-        attach(measurements, starts, SERIES_KEY, TIMESTAMP)
+        attach(measurements, starts, SERIES_KEY, TIMESTAMP, weight="rows")
         .where(elapsed < length)
         .select(*SERIES_KEY, TIMESTAMP, "value", elapsed.alias("seconds_from_start"))
     )

@@ -11,33 +11,61 @@ from pulseloom.functions.rules import first_match, mapped, protocol_version
 from pulseloom.functions.time import MINUTE, floor_time, seconds_between
 from pulseloom.operators.outliers import OUTLIER_DEVIATIONS
 from pulseloom.operators.timeseries import since, valid_samples
-from pulseloom.plans.sizing import is_small
 from pulseloom.plans.skew import with_neighbours
 
-_MAX_BROADCAST_SIGNALS = 10_000
 _RANGED_SIGNALS = [signal for signal in SIGNALS if signal.normal_range_min is not None]
 
 # The report is Spark SQL because the warehouse also keeps it as a catalog view, and a view needs a text.
+# Only the statistics of the most frequent signals are broadcast. Any other signal holds a tiny share of the rows;
+# its values are counted first and meet their statistics in a second join, which all other rows pass by subject.
 _QUALITY_REPORT = """
 WITH valid AS (
     SELECT * FROM {fact} WHERE {is_valid}
 ), overall AS (
-    SELECT signal_type, avg(value) AS mean, stddev_samp(value) AS spread, min(value) < max(value) AS varies
+    SELECT signal_type AS signal, named_struct(
+        'size', count(*), 'mean', avg(value), 'reach', if(min(value) < max(value), {deviations} * std(value), NULL)
+    ) AS usual
     FROM valid
+    WHERE signal_type IS NOT NULL
     GROUP BY signal_type
+), frequent AS (
+    SELECT * FROM overall ORDER BY usual.size DESC, signal LIMIT {max_broadcast_signals}
+), days AS (
+    SELECT /*+ BROADCAST(frequent) */ subject_id, session_type, signal_type,
+        floor(unix_seconds(measurement_timestamp) / 86400) AS day,
+        if(signal IS NULL, value, NULL) AS rare_value,
+        count(*) AS samples,
+        count(value) AS readings,
+        min(measurement_timestamp) AS earliest,
+        max(measurement_timestamp) AS latest,
+        sum(value) AS total,
+        var_pop(value) * count(value) AS squares,
+        min(value) AS least,
+        max(value) AS greatest,
+        count_if(abs(value - usual.mean) > usual.reach) AS outliers
+    FROM valid LEFT JOIN frequent ON signal_type = signal
+    GROUP BY ALL
+), judged AS (
+    SELECT days.*,
+        if(abs(rare_value - usual.mean) > usual.reach, samples, outliers) AS all_outliers,
+        try_divide(sum(total) OVER series, sum(readings) OVER series) AS series_mean
+    FROM days LEFT JOIN overall ON if(rare_value IS NULL, '-' || subject_id, '+' || signal_type) = '+' || signal
+    WINDOW series AS (PARTITION BY subject_id, session_type, signal_type)
 ), series AS (
-    SELECT {hint} subject_id, session_type, signal_type,
-        count(*) AS total_measurements,
-        count(DISTINCT floor(unix_seconds(measurement_timestamp) / 86400)) AS days_recorded,
-        min(measurement_timestamp) AS first_measurement,
-        max(measurement_timestamp) AS last_measurement,
-        avg(value) AS avg_value,
-        stddev_samp(value) AS stddev_value,
-        min(value) AS min_value,
-        max(value) AS max_value,
-        count_if(value IS NULL) AS null_count,
-        count_if(varies AND abs(value - mean) > {deviations} * spread) AS outlier_count
-    FROM valid LEFT JOIN overall USING (signal_type)
+    SELECT subject_id, session_type, signal_type,
+        sum(samples) AS total_measurements,
+        count(DISTINCT day) AS days_recorded,
+        min(earliest) AS first_measurement,
+        max(latest) AS last_measurement,
+        max(series_mean) AS avg_value,
+        if(sum(readings) > 1, int(min(least) < max(greatest)) * sqrt(
+            sum(squares + readings * pow(try_divide(total, readings) - series_mean, 2)) / (sum(readings) - 1)
+        ), NULL) AS stddev_value,
+        min(least) AS min_value,
+        max(greatest) AS max_value,
+        sum(samples - readings) AS null_count,
+        sum(all_outliers) AS outlier_count
+    FROM judged
     GROUP BY subject_id, session_type, signal_type
 ), timed AS (
     SELECT *,
@@ -56,20 +84,15 @@ FROM timed
 """
 
 
-def quality_report_sql(measurements: DataFrame, name: str) -> str:
-    """The quality report as a query on the relation ``name``, which holds ``measurements``.
-
-    Outliers are judged against one row of statistics per signal, broadcast if the signals are few.
-    """
+def quality_report_sql(measurements: DataFrame, name: str, max_broadcast_signals: int = 10_000) -> str:
+    """The quality report as a query on the relation ``name``, which holds ``measurements`` and is read twice."""
     is_valid = f"{TIMESTAMP} >= TIMESTAMP '{EARLIEST_VALID_TIME.isoformat()}'"
     if "measurement_date" in measurements.columns:
         is_valid += f" AND measurement_date >= DATE '{EARLIEST_VALID_TIME.date()}'"
-    signals = measurements.select("signal_type").distinct()
-    few_signals = is_small(signals) or signals.count() <= _MAX_BROADCAST_SIGNALS
     return _QUALITY_REPORT.format(
         fact=name,
         is_valid=is_valid,
-        hint="/*+ BROADCAST(overall) */" if few_signals else "",
+        max_broadcast_signals=max_broadcast_signals,
         deviations=OUTLIER_DEVIATIONS,
         rates=" ".join(f"WHEN '{signal}' THEN {rate}D" for signal, rate in NOMINAL_RATES_HZ.items()),
     )
