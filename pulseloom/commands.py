@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.jobs import loading, maintenance, monitoring, refresh, reports
+from pulseloom.jobs import loading, maintenance, monitoring, refresh, reports, star_schema
 from pulseloom.jobs.rebuild import create_quality_view, derived_counts, rebuild_derived_tables
+from pulseloom.jobs.rollups import ROLLUPS
 from pulseloom.ml.anomalies import USUAL_PHYSIOLOGY
 from pulseloom.operators.usage import MONTHLY_QUOTA_TB
 from pulseloom.queries import AS_OF
+from pulseloom.sources.inputs import read_roster
 from pulseloom.streaming import budget, effort, hrv, minutes, sensor_load, stress
-from pulseloom.warehouse import Warehouse
+from pulseloom.warehouse import MergedTable, Table, Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, BASE_TABLES, MEASUREMENTS, SESSIONS
 from pulseloom.warehouse.derived_tables import DERIVED_TABLES, QUALITY_VIEW
 
@@ -20,16 +22,23 @@ PUBLISHED_TABLES = (
     ARCHIVE,
     USUAL_PHYSIOLOGY,
     loading.REJECTED_FILES,
-    refresh.DAILY_SUMMARIES,
     monitoring.RECOMMENDATIONS,
     monitoring.DAILY_USAGE,
     budget.LIVE_BUDGET,
+    sensor_load.LIVE_REJECTED_FILES,
+    stress.BASELINES,
+)
+
+MERGED_TABLES = (
+    *(rollup.table for rollup in ROLLUPS),
+    budget.CHARGE_BLOCKS,
     effort.LIVE_EFFORT,
+    hrv.BEAT_BLOCKS,
     hrv.LIVE_HRV,
     minutes.LIVE_MINUTES,
-    sensor_load.LIVE_REJECTED_FILES,
-    stress.BASELINES,
+    stress.ALERT_MINUTES,
     stress.LIVE_ALERTS,
+    stress.SCORE_MINUTES,
     stress.LIVE_SCORES,
 )
 
@@ -41,23 +50,32 @@ def rebuild(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return derived_counts(warehouse)
 
 
-def update(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF, append_only: bool = False) -> None:
-    """Bring the daily summaries and the stress scores up to date with the fact, incrementally.
-
-    ``append_only`` promises that the fact has only gained rows of a later ``loaded_at``, and reads just those.
-    """
+def update(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF, stress_only: bool = False) -> None:
+    """Bring the daily summaries and the derived tables, or just the stress scores, up to date incrementally."""
     warehouse = Warehouse(spark, warehouse_dir)
-    fact = warehouse.scan(MEASUREMENTS)
-    refresh.refresh_daily_summaries(warehouse, fact, as_of, append_only=append_only)
-    refresh.refresh_stress_indicators(warehouse, fact, warehouse.read(SESSIONS), append_only)
+    if stress_only:
+        refresh.refresh_stress_indicators(warehouse, warehouse.scan(MEASUREMENTS), warehouse.read(SESSIONS))
+    else:
+        refresh.refresh_warehouse(warehouse, as_of)
+
+
+def merge_roster(spark: SparkSession, warehouse_dir: str, data_dir: str) -> None:
+    """Add the people of a data folder's roster to the subject dimension, replacing those with the same id."""
+    star_schema.merge_roster(Warehouse(spark, warehouse_dir), read_roster(spark, data_dir))
 
 
-def compact(spark: SparkSession, warehouse_dir: str) -> None:
-    """Remove the copies that repeated loads left in the fact, and merge the small files that streams add."""
+def compact(spark: SparkSession, warehouse_dir: str, tolerated_files: int = 8) -> None:
+    """Remove the copies that repeated loads left in the fact, and merge what updates and streams have appended."""
     warehouse = Warehouse(spark, warehouse_dir)
-    maintenance.compact_fact(warehouse)
-    for table in filter(warehouse.exists, (MEASUREMENTS, hrv.BEATS, hrv.LIVE_HRV, budget.CHARGES)):
-        maintenance.merge_small_files(warehouse, table)
+    if warehouse.exists(MEASUREMENTS):
+        maintenance.compact_fact(warehouse)
+    for table in filter(warehouse.exists, (MEASUREMENTS, SESSIONS, hrv.BEATS, budget.CHARGES)):
+        maintenance.merge_small_files(warehouse, table, tolerated_files)
+    for merged in MERGED_TABLES:
+        if warehouse.exists(merged.parts):
+            maintenance.merge_parts(warehouse, merged, tolerated_files)
+    for table in (*DERIVED_TABLES, refresh.DERIVED_SUBJECTS, refresh.SCORED_SUBJECTS):
+        maintenance.merge_revisions(warehouse, table)
 
 
 def archive(spark: SparkSession, warehouse_dir: str, as_of: datetime = AS_OF, years: int = 2) -> DataFrame:
@@ -74,17 +92,28 @@ def report(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL with the warehouse as the current database."""
+
+    def named(table: Table | MergedTable) -> bool:
+        return table.name in statement.lower()
+
     warehouse = Warehouse(spark, warehouse_dir, reader=True)
     for table in filter(warehouse.exists, PUBLISHED_TABLES):
         warehouse.create(table)
     if warehouse.exists(MEASUREMENTS) and QUALITY_VIEW in statement.lower():
         create_quality_view(warehouse, warehouse.qualified(MEASUREMENTS.name))
+    # Tables whose rows are settled on reading stand under their names as views, while the statement is resolved.
+    views = {t.name: t.read(warehouse) for t in filter(named, MERGED_TABLES) if warehouse.exists(t.parts)}
+    views |= {t.name: t.conform(warehouse.read(t)) for t in filter(named, DERIVED_TABLES) if warehouse.last_revision(t)}
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(warehouse.database)
     try:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         return spark.sql(statement)
     finally:
         spark.catalog.setCurrentDatabase(previous)
+        for name in views:
+            spark.catalog.dropTempView(name)
 
 
 def cost_report(

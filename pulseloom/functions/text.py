@@ -43,6 +43,12 @@ def split_lines(text: Column | str) -> Column:
     return F.array_remove(F.split(text, "\n"), "")
 
 
+def line_chunks(text: Column | str, lines: int) -> Column:
+    """A text from ``without_blank_lines`` in pieces of so many ``lines``. An empty text is one piece."""
+    cut = F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n){{1,{lines}}}+"), 0)
+    return F.when(F.octet_length(text) <= lines, F.array(text)).otherwise(cut)
+
+
 def field(line: Column, position: Column | int) -> Column:
     """The comma-separated field at ``position``, counted from 1; null if the line is shorter."""
     return F.try_element_at(F.split(line, ","), F.lit(position))

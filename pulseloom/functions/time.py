@@ -8,6 +8,9 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
+# Epoch microseconds at the start of the year 1 and at the end of 9999, between which timestamps lie.
+_CALENDAR = (-62_135_596_800 * MICROS, 253_402_300_800 * MICROS - 1)
+
 
 def floor_time(time: Column | str, seconds: int) -> Column:
     """Start of the clock-aligned period of ``seconds`` that holds ``time``."""
@@ -20,6 +23,13 @@ def add_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
+def try_add_seconds(time: Column | str, seconds: Column) -> Column:
+    """``time`` moved by fractional seconds, to the nearest microsecond; null if that leaves the calendar."""
+    offset = F.floor(F.when(F.abs(seconds) < 1e12, seconds) * MICROS + 0.5)
+    micros = F.unix_micros(time) + offset
+    return F.when(micros.between(*_CALENDAR), F.timestamp_micros(micros))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))

@@ -2,18 +2,21 @@
 
 A session's row in the register marks it as loaded, and is written only after its measurements. Whatever
 the fact holds for an offered session without that row was left by a stopped load, and is replaced.
+Only a plain append asks no questions.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseloom.domain import FOLDER_KEY, SERIES_KEY
 from pulseloom.functions.rules import first_match, session_id
+from pulseloom.jobs import feed
 from pulseloom.operators import inventory
-from pulseloom.operators.samples import delivered_series, expand_samples, session_dimension
+from pulseloom.operators.samples import delivered_series, expand_samples, file_spans, register_rows
 from pulseloom.operators.sensor_files import check_files, sensor_file_status
 from pulseloom.operators.timeseries import series_overview
 from pulseloom.plans.concurrency import concurrently
@@ -68,6 +71,21 @@ def _log_counts(counts: list[Row]) -> None:
         log.info("%s: %d sessions loaded, %d skipped.", row.session_type, row.loaded, row.skipped)
 
 
+def _store_and_register(
+    warehouse: Warehouse, delivery: Delivery, files: DataFrame, fed_once_per: Sequence[str] = ()
+) -> None:
+    samples = expand_samples(files)
+    _, sessions, counts = concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(MEASUREMENTS, samples, gathered=True),
+        lambda: materialize(register_rows(file_spans(files), delivery.admitted)),
+        lambda: _take_stock(warehouse, delivery, files),
+    )
+    feed.publish(warehouse, samples, fed_once_per)
+    warehouse.append(SESSIONS, sessions)
+    _log_counts(counts)
+
+
 def load_sessions(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Load and register the delivery's sessions that are not registered yet. Returns the files it took."""
     pending = materialize(
@@ -77,28 +95,40 @@ def load_sessions(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         .join(warehouse.read(SESSIONS).select("session_id").distinct(), "session_id", "left_anti")
     )
     files = delivery.files.join(pending, list(FOLDER_KEY), "left_semi")
-    samples = expand_samples(files)
-    _, register_rows, counts = concurrently(
-        warehouse.spark,
-        lambda: warehouse.upsert(MEASUREMENTS, samples, pending.select("session_id"), gathered=True),
-        lambda: materialize(session_dimension(samples, delivery.admitted)),
-        lambda: _take_stock(warehouse, delivery, files),
-    )
-    warehouse.append(SESSIONS, register_rows)
-    _log_counts(counts)
+    warehouse.remove(MEASUREMENTS, pending.select("session_id"))
+    _store_and_register(warehouse, delivery, files, fed_once_per=["session_id"])
     return files
 
 
+def append_sessions(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Add all the delivery's samples and a register row for each of its sessions, whatever is stored already."""
+    _store_and_register(warehouse, delivery, delivery.files)
+
+
+def _rows_per_session(warehouse: Warehouse, table: Table, name: str, *figures: Column) -> DataFrame:
+    return warehouse.read(table).groupBy("session_id").agg(F.count("*").alias(name), *figures)
+
+
+def append_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Run ``append_sessions`` and tell for every session what the fact and the register hold before and after."""
+    before = materialize(_rows_per_session(warehouse, MEASUREMENTS, "rows_before"))
+    append_sessions(warehouse, delivery)
+    ids = F.count_distinct("measurement_id").alias("distinct_ids")
+    minutes = F.sum("duration_minutes").alias("registered_minutes")
+    return (
+        before.join(_rows_per_session(warehouse, MEASUREMENTS, "rows_after", ids), "session_id", "full")
+        .join(_rows_per_session(warehouse, SESSIONS, "register_rows", minutes), "session_id", "full")
+        .fillna(0, ["rows_before", "rows_after", "distinct_ids", "register_rows"])
+    )
+
+
 def resume_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Run ``load_sessions`` and tell for each offered or stored session what became of it."""
 
-    def rows_per_session(table: Table, name: str) -> DataFrame:
-        return warehouse.read(table).groupBy("session_id").agg(F.count("*").alias(name))
-
     def sessions_in(files: DataFrame, name: str) -> DataFrame:
         return delivered_series(files).select("session_id", F.lit(True).alias(name)).distinct()
 
-    before = materialize(rows_per_session(MEASUREMENTS, "rows_before"))
+    before = materialize(_rows_per_session(warehouse, MEASUREMENTS, "rows_before"))
     taken = load_sessions(warehouse, delivery)
     actions = [
         (F.col("taken") & (F.col("rows_before") > 0), "REPAIRED"),
@@ -108,8 +138,8 @@ def resume_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return (
         before.join(sessions_in(delivery.files, "offered"), "session_id", "full")
         .join(sessions_in(taken, "taken"), "session_id", "left")
-        .join(rows_per_session(MEASUREMENTS, "rows_after"), "session_id", "left")
-        .join(rows_per_session(SESSIONS, "register_rows"), "session_id", "left")
+        .join(_rows_per_session(warehouse, MEASUREMENTS, "rows_after"), "session_id", "left")
+        .join(_rows_per_session(warehouse, SESSIONS, "register_rows"), "session_id", "left")
         .fillna(0)
         .select(
             "session_id", first_match(actions, "KEPT").alias("action"), "rows_before", "rows_after", "register_rows"
@@ -119,12 +149,13 @@ def resume_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def upsert_series(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Replace every redelivered series whole, add the new ones, and describe all series afterwards."""
-    delivered = delivered_series(delivery.files)
+    delivered, samples = delivered_series(delivery.files), expand_samples(delivery.files)
     replaced, counts = concurrently(
         warehouse.spark,
-        lambda: warehouse.upsert(MEASUREMENTS, expand_samples(delivery.files), delivered, gathered=True),
+        lambda: warehouse.upsert(MEASUREMENTS, samples, delivered, gathered=True),
         lambda: _take_stock(warehouse, delivery, delivery.files),
     )
+    feed.publish(warehouse, samples, SERIES_KEY)
     _log_counts(counts)
     overview = series_overview(warehouse.read(MEASUREMENTS))
     action = first_match([(F.col("replaced"), "REPLACED"), (F.col("delivered"), "INSERTED")], "KEPT")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.timeseries import dated, latest_versions
-from pulseloom.warehouse import Table, Warehouse
+from pulseloom.warehouse import MergedTable, Table, Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, MEASUREMENTS
 
 SMALL_FILE_BYTES = 4 * 2**20
@@ -33,16 +33,34 @@ def compact_fact(warehouse: Warehouse) -> None:
         warehouse.rewrite(MEASUREMENTS, compacted(warehouse.scan(MEASUREMENTS, dates)), dates, gathered=True)
 
 
-def merge_small_files(warehouse: Warehouse, table: Table, tolerated: int = 8) -> None:
-    """Rewrite the partitions that appends have left with mostly small files, and more than ``tolerated``."""
+def _fragmented(warehouse: Warehouse, table: Table, tolerated: int) -> list:
     partition = table.partition
-    files = warehouse.scan(table).select(partition.name, "_metadata.file_path", "_metadata.file_size").distinct()
+    files = warehouse.scan(table).where("_metadata.row_index = 0").select(partition.name, "_metadata.file_size")
     small = F.count_if(F.col("file_size") < SMALL_FILE_BYTES)
     counts = files.groupBy(partition.name).agg(((small > tolerated) & (2 * small > F.count("*"))).alias("fragmented"))
-    if fragmented := partition.values_in(counts.where("fragmented")):
+    return partition.values_in(counts.where("fragmented"))
+
+
+def merge_small_files(warehouse: Warehouse, table: Table, tolerated: int = 8) -> None:
+    """Rewrite the partitions that appends have left with mostly small files, and more than ``tolerated``."""
+    if fragmented := _fragmented(warehouse, table, tolerated):
         warehouse.rewrite(table, warehouse.scan(table, fragmented))
 
 
+def merge_parts(warehouse: Warehouse, table: MergedTable, tolerated: int = 8) -> None:
+    """Likewise, and combine each key's parts. Those of the latest batch stay apart, as it may yet be replayed."""
+    if fragmented := _fragmented(warehouse, table.parts, tolerated):
+        parts = warehouse.scan(table.parts, fragmented).selectExpr(*table.parts.schema.names)
+        settled = F.col("batch_id") < parts.agg(F.max("batch_id")).first()[0]
+        warehouse.rewrite(table.parts, table.merge(parts.where(settled)).unionByName(parts.where(~settled)))
+
+
+def merge_revisions(warehouse: Warehouse, table: Table) -> None:
+    """Write a table anew with its revisions in place, so that reading it takes no join."""
+    if warehouse.last_revision(table):
+        warehouse.replace(table, warehouse.read(table))
+
+
 def _years_before(day: date, years: int) -> date:
     """The same day of the month, or 1 March for 29 February."""
     return day.replace(year=day.year - years, day=1) + timedelta(days=day.day - 1)

@@ -1,6 +1,7 @@
 """Building the derived tables, and the whole project from raw files."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,15 @@ from pulseloom.functions.rules import session_id
 from pulseloom.jobs.loading import load_sessions, prepare_delivery
 from pulseloom.jobs.star_schema import create_star_schema, load_roster
 from pulseloom.operators import recovery, segments, stress, zones
-from pulseloom.operators.cohorts import cohort_comparison
+from pulseloom.operators.cohorts import cohort_comparison, session_volumes
 from pulseloom.operators.hrv import hrv_metrics
-from pulseloom.operators.performance import registered_effort, session_performance
+from pulseloom.operators.performance import registered_effort, session_heart_rate, session_performance
 from pulseloom.operators.quality import quality_report_sql
 from pulseloom.operators.stress_patterns import stress_patterns, stress_timeline
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize, scratch_scope
 from pulseloom.sources.literals import literal_table
-from pulseloom.warehouse import Warehouse
+from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse import derived_tables as derived
 from pulseloom.warehouse.base_tables import BASE_TABLES, MEASUREMENTS, SESSIONS, STAGE_METRICS, SUBJECTS
 
@@ -31,24 +32,24 @@ def create_quality_view(warehouse: Warehouse, fact_name: str) -> DataFrame:
     return warehouse.create_view(derived.QUALITY_VIEW, query)
 
 
-def _rebuild_features(warehouse: Warehouse, fact: DataFrame, subjects: DataFrame, sessions: DataFrame) -> None:
-    def score_stress() -> None:
-        minutes = materialize(stress.minute_signals(fact))
-        baselines = stress.subject_baselines(minutes, sessions)
-        warehouse.replace(derived.STRESS_INDICATORS, stress.stress_indicators(minutes, baselines))
+def derive_subject_tables(
+    store: Callable[[Table, DataFrame], DataFrame], fact: DataFrame, subjects: DataFrame, sessions: DataFrame
+) -> None:
+    """Derive the four feature tables and, from them, the four analytics tables that have rows per subject.
 
-    def assign_zones() -> None:
-        zoned = warehouse.replace(derived.ZONES, zones.exercise_zones(fact, subjects))
-        warehouse.replace(derived.ZONE_SUMMARY, zones.session_zone_summary(zoned))
+    ``store`` writes rows to a table and reads them back.
+    """
 
-    concurrently(
-        warehouse.spark, score_stress, assign_zones, lambda: warehouse.replace(derived.HRV, hrv_metrics(fact))
-    )
+    def score_stress() -> DataFrame:
+        minutes = materialize(stress.minute_signals(fact))
+        return store(derived.STRESS_INDICATORS, stress.stress_scores(minutes, sessions))
 
+    def assign_zones() -> tuple[DataFrame, DataFrame]:
+        samples = store(derived.ZONES, zones.exercise_zones(fact, subjects))
+        return samples, store(derived.ZONE_SUMMARY, zones.session_zone_summary(samples))
 
-def _rebuild_analytics(warehouse: Warehouse, fact: DataFrame, subjects: DataFrame, sessions: DataFrame) -> None:
-    hrv, scores, zoned, zone_summary = map(
-        warehouse.read, (derived.HRV, derived.STRESS_INDICATORS, derived.ZONES, derived.ZONE_SUMMARY)
+    scores, (zoned, zone_summary), hrv = concurrently(
+        fact.sparkSession, score_stress, assign_zones, lambda: store(derived.HRV, hrv_metrics(fact))
     )
     plans = {
         derived.RECOVERY: lambda: recovery.recovery_time(
@@ -58,12 +59,11 @@ def _rebuild_analytics(warehouse: Warehouse, fact: DataFrame, subjects: DataFram
         derived.SEGMENTS: lambda: segments.user_segments(
             segments.subject_profiles(subjects, zone_summary, hrv, scores)
         ),
-        derived.COHORTS: lambda: cohort_comparison(fact, subjects, scores, hrv),
         derived.PERFORMANCE: lambda: session_performance(
-            registered_effort(sessions, subjects, zone_summary), scores, hrv, fact
+            registered_effort(sessions, subjects, zone_summary), scores, hrv, session_heart_rate(fact)
         ),
     }
-    concurrently(warehouse.spark, *(lambda t=table: warehouse.replace(t, plans[t]()) for table in plans))
+    concurrently(fact.sparkSession, *(lambda t=table: store(t, plans[t]()) for table in plans))
 
 
 def rebuild_from(warehouse: Warehouse, fact_name: str, subjects: DataFrame, sessions: DataFrame) -> None:
@@ -73,8 +73,9 @@ def rebuild_from(warehouse: Warehouse, fact_name: str, subjects: DataFrame, sess
     """
     fact = warehouse.spark.table(fact_name)
     with scratch_scope():
-        _rebuild_features(warehouse, fact, subjects, sessions)
-        _rebuild_analytics(warehouse, fact, subjects, sessions)
+        derive_subject_tables(warehouse.replace, fact, subjects, sessions)
+        minutes = map(warehouse.read, (derived.STRESS_INDICATORS, derived.HRV))
+        warehouse.replace(derived.COHORTS, cohort_comparison(session_volumes(fact), subjects, *minutes))
     create_quality_view(warehouse, fact_name)
 
 

@@ -1,160 +1,159 @@
-"""Keeping stored summaries and stress scores current without reading old values again.
+"""Keeping summaries and derived tables current, at the cost of the subjects that changed.
 
-Rows that arrived after the last one counted are merged in. The older rows are audited: their number and
-arrival times are checked against what is stored, and a date on which rows were removed, replaced or stamped
-out of order is summarised afresh. A fact that is ``append_only``, in the order of ``loaded_at``, needs no
-audit, and its old row groups are then skipped altogether.
+A subject's fingerprint covers their samples, their register rows and their roster row. Where it differs from the one
+stored, the subject's rows are derived anew and written as a revision. The fingerprints are stored last, so a stopped
+refresh is simply done again. A ``fact`` is a ``Warehouse.scan`` of measurements.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.domain import EARLIEST_VALID_TIME
-from pulseloom.operators import stress
-from pulseloom.operators.minute_totals import merged_totals, totals_of_samples, with_minute_figures
-from pulseloom.operators.timeseries import DAILY_KEY, dated, since
+from pulseloom.domain import TIMESTAMP
+from pulseloom.jobs.rebuild import derive_subject_tables
+from pulseloom.jobs.rollups import DAILY_SUMMARIES, MINUTE_TOTALS, SESSION_DAYS
+from pulseloom.operators.cohorts import cohort_comparison
+from pulseloom.operators.stress import stress_scores
+from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize, scratch_scope
-from pulseloom.plans.skew import attach
-from pulseloom.warehouse import Partition, Table, Warehouse
-from pulseloom.warehouse.derived_tables import MINUTE_TOTAL_COLUMNS, SESSION_COLUMNS, STRESS_INDICATORS
-
-DAILY_SUMMARIES = Table(
-    "mv_daily_summaries",
-    "Row count and mean value per recent day, subject, session type and signal",
-    """measurement_date DATE, subject_id STRING, session_type STRING, signal_type STRING,
-    measurement_count BIGINT, avg_value DOUBLE, value_count BIGINT, value_sum DOUBLE,
-    arrival_checksum BIGINT, last_loaded_at TIMESTAMP""",
-    Partition("measurement_date"),
-    sort_by=DAILY_KEY[1:],
-)
-
-MINUTE_TOTALS = Table(
-    "mv_minute_totals",
-    "Mergeable totals of the stress signals per session and minute",
-    f"""measurement_date DATE, {SESSION_COLUMNS}, time_window TIMESTAMP, measurement_count BIGINT,
-    {MINUTE_TOTAL_COLUMNS}, arrival_checksum BIGINT, last_loaded_at TIMESTAMP""",
-    Partition("measurement_date"),
-    sort_by=stress.MINUTE_KEY,
-)
-
-SCORED_SUBJECTS = Table(
-    "stress_scored_subjects",
-    "A fingerprint of the minutes from which the stored stress scores of each subject were made",
+from pulseloom.plans.skew import restrict
+from pulseloom.warehouse import Table, Warehouse
+from pulseloom.warehouse import derived_tables as derived
+from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS, SUBJECTS
+
+DERIVED_SUBJECTS = Table(
+    "derived_subject_fingerprints",
+    "A fingerprint of the inputs from which the stored rows of each subject were derived",
     "subject_id STRING, fingerprint BIGINT",
 )
+SCORED_SUBJECTS = replace(DERIVED_SUBJECTS, name="stress_scored_subjects")
 
 
-def _arrival_hash() -> Column:
-    return F.pmod(F.hash("loaded_at"), F.lit(2**20))
-
+@dataclass(frozen=True)
+class Changes:
+    """The ``subjects`` whose rows must be derived anew. In a ``first`` build that is all of them."""
+
+    warehouse: Warehouse
+    subjects: DataFrame
+    first: bool
+
+    def own(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """Those subjects' ``rows``. Of a table stored by date, only the dates on which they recorded are read."""
+        if self.first:
+            return rows
+        keys, days = self.subjects.select("subject_id"), MEASUREMENTS.partition
+        if days.name in rows.columns:
+            rows = rows.where(days.is_in(days.values_in(restrict(self.warehouse.scan(SESSION_DAYS.table.parts), keys))))
+        return restrict(rows, keys, time)
+
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` all that ``table`` has on those subjects, and read them back."""
+        return self.warehouse.replace(table, rows) if self.first else self.warehouse.revise(table, rows, self.subjects)
+
+
+def _fingerprints(*inputs: DataFrame) -> DataFrame:
+    hashed = (rows.select("subject_id", F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in inputs)
+    return reduce(DataFrame.union, hashed).distinct().groupBy("subject_id").agg(F.bit_xor("hash").alias("fingerprint"))
+
+
+def _with_sharers(subjects: DataFrame, *users_of_ids: DataFrame) -> DataFrame:
+    """``subjects`` and all who are linked to them by a shared session id, since a session has one start for all."""
+    links = reduce(DataFrame.union, (rows.select("subject_id", "session_id") for rows in users_of_ids))
+    shared = links.groupBy("session_id").agg((F.min("subject_id") < F.max("subject_id")).alias("shared")).where("shared")
+    if shared.isEmpty():
+        return subjects
+    links = materialize(links.join(shared, "session_id", "left_semi").distinct())
+    while True:
+        reached = links.join(links.join(subjects, "subject_id").select("session_id"), "session_id", "left_semi")
+        wider = materialize(subjects.union(reached.select("subject_id")).distinct())
+        if wider.count() == subjects.count():
+            return wider
+        subjects = wider
+
+
+def _on_changes(
+    warehouse: Warehouse, known: Table, derive: Callable[[Changes], object], sessions: DataFrame, *others: DataFrame
+) -> None:
+    """Call ``derive`` if any subject's fingerprint is not the ``known`` one, and then store the new ones."""
+    days, first = SESSION_DAYS.table.read(warehouse), warehouse.needs_fill(known)
+    with scratch_scope():
+        subjects = current = materialize(_fingerprints(days, sessions, *others))
+        if not first:
+            both = current.join(warehouse.read(known).toDF("subject_id", "known"), "subject_id", "full")
+            subjects = materialize(both.where("NOT fingerprint <=> known").select("subject_id"))
+            if subjects.isEmpty():
+                return
+            subjects = _with_sharers(subjects, days, sessions)
+        changes = Changes(warehouse, subjects, first)
+        derive(changes)
+        changes.store(known, changes.own(current))
+
+
+def refresh_daily_summaries(warehouse: Warehouse, fact: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+    """Build or update the summaries of the whole days from ``days`` before ``as_of`` on, and read them back."""
+    DAILY_SUMMARIES.catch_up(warehouse, fact, as_of.astimezone(UTC).date() - timedelta(days=days))
+    return DAILY_SUMMARIES.table.read(warehouse)
 
-def _miscounted_days(samples: DataFrame, counted: dict[date, list]) -> set[date]:
-    """The dates on which ``samples`` lack the count and the arrival checksum that were ``counted``."""
-    tallies = samples.groupBy("measurement_date").agg(F.count("*"), F.sum(_arrival_hash()))
-    found = {day: tally for day, *tally in tallies.collect()}
-    return {day for day in found.keys() | counted.keys() if found.get(day, []) != counted.get(day, [])[:2]}
 
+def refresh_stress_indicators(warehouse: Warehouse, fact: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Build or update just the stress scores, and read them back.
 
-@dataclass(frozen=True)
-class Rollup:
-    """A table of aggregates over the fact, stored by date, with the aggregates that make and merge its rows."""
-
-    table: Table
-    keys: Sequence[str]
-    of_samples: Callable[[], list[Column]]
-    merged: Callable[[], list[Column]]
-
-    def _summarise(self, samples: DataFrame) -> DataFrame:
-        return samples.groupBy(*self.keys).agg(
-            F.count("*").alias("measurement_count"),
-            F.sum(_arrival_hash()).alias("arrival_checksum"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            *self.of_samples(),
-        )
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self.keys).agg(
-            *(F.sum(name).alias(name) for name in ("measurement_count", "arrival_checksum")),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            *self.merged(),
-        )
-
-    def catch_up(self, warehouse: Warehouse, samples: DataFrame, first_day: date, append_only: bool) -> None:
-        """Make the table summarise the ``samples`` from ``first_day`` on, writing only the dates that changed."""
-        samples = dated(since(samples, datetime.combine(first_day, time(), UTC)))
-        if warehouse.needs_fill(self.table):
-            warehouse.fill_once(self.table, self._summarise(samples))
-            return
-
-        stored, days = warehouse.scan(self.table), self.table.partition
-        tallies = stored.groupBy(days.name).agg(
-            F.sum("measurement_count"), F.sum("arrival_checksum"), F.unix_micros(F.max("last_loaded_at"))
-        )
-        counted = {day: tally for day, *tally in tallies.collect()}
-        arrival_times = [last for *_, last in counted.values()]
-        is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(max(arrival_times))) if counted else F.lit(True)
-        outdated = {day for day in counted if day < first_day}
-        if not append_only:
-            outdated |= _miscounted_days(samples.where(~is_new), counted)
-
-        uncounted = samples.where(is_new)
-        if recounted := {day for day in outdated if day >= first_day}:
-            uncounted = uncounted.union(samples.where(~is_new & days.is_in(recounted)))
-        additions = materialize(self._summarise(uncounted))
-        touched = set(days.values_in(additions))
-        if touched or outdated:
-            parts = additions.unionByName(stored.where(days.is_in(touched - outdated)))
-            warehouse.rewrite(self.table, self._merge(parts), outdated)
-
-
-def _daily_figures(count: Column, total: Column) -> list[Column]:
-    return [F.try_divide(total, count).alias("avg_value"), count.alias("value_count"), total.alias("value_sum")]
-
-
-_DAYS = Rollup(
-    DAILY_SUMMARIES,
-    DAILY_KEY,
-    lambda: _daily_figures(F.count("value"), F.sum("value")),
-    lambda: _daily_figures(F.sum("value_count"), F.sum("value_sum")),
-)
-_MINUTES = Rollup(MINUTE_TOTALS, ("measurement_date", *stress.MINUTE_KEY), totals_of_samples, merged_totals)
+    One late opening minute or a newly registered session moves a baseline and so all of a subject's
+    scores. Such subjects are rescored whole, from stored minute totals rather than from their samples.
+    """
 
+    def rescore(changes: Changes) -> None:
+        totals = MINUTE_TOTALS.table
+        minutes = totals.current(changes.own(warehouse.scan(totals.parts), "time_window"))
+        changes.store(derived.STRESS_INDICATORS, stress_scores(minutes, sessions))
 
-def refresh_daily_summaries(
-    warehouse: Warehouse, measurements: DataFrame, as_of: datetime, days: int = 90, append_only: bool = False
-) -> DataFrame:
-    """Build or update the summaries of the whole days from ``days`` before ``as_of`` on, and read them back."""
-    _DAYS.catch_up(warehouse, measurements, as_of.astimezone(UTC).date() - timedelta(days=days), append_only)
-    return warehouse.read(DAILY_SUMMARIES).select(*DAILY_KEY, "measurement_count", "avg_value")
+    concurrently(warehouse.spark, *(lambda r=r: r.catch_up(warehouse, fact) for r in (MINUTE_TOTALS, SESSION_DAYS)))
+    _on_changes(warehouse, SCORED_SUBJECTS, rescore, sessions)
+    return warehouse.read(derived.STRESS_INDICATORS)
 
 
-def refresh_stress_indicators(
-    warehouse: Warehouse, measurements: DataFrame, sessions: DataFrame, append_only: bool = False
-) -> DataFrame:
-    """Build or update the stress scores, and read them back.
+def refresh_derived_tables(warehouse: Warehouse) -> None:
+    """Build or update the nine derived tables from the warehouse's own star schema.
 
-    One late opening minute or a newly registered session moves a baseline and so all of a subject's
-    scores. Subjects whose minutes changed in either way are rescored whole, from the stored minute totals.
+    The cohorts pool all subjects, so their few rows are worked out again, from stored totals and minutes.
     """
-    _MINUTES.catch_up(warehouse, stress.minute_samples(measurements), EARLIEST_VALID_TIME.date(), append_only)
-    minutes = with_minute_figures(warehouse.read(MINUTE_TOTALS))
-    with scratch_scope():
-        minute_hash = F.xxhash64(*stress.MINUTE_KEY, "measurement_count", "arrival_checksum", "is_opening")
-        current = stress.with_opening_flag(minutes, sessions).groupBy("subject_id")
-        subjects = materialize(
-            current.agg(F.bit_xor(minute_hash).alias("fingerprint")).join(
-                warehouse.read(SCORED_SUBJECTS).toDF("subject_id", "scored"), "subject_id", "full"
-            )
-        )
-        changed = subjects.where(~F.col("fingerprint").eqNullSafe(F.col("scored"))).select("subject_id")
-        if not changed.isEmpty():
-            figures = minutes.select(*stress.MINUTE_KEY, *stress.MINUTE_FIGURES)
-            affected = attach(figures, changed, ["subject_id"], "time_window", "left_semi")
-            scores = stress.stress_indicators(affected, stress.subject_baselines(affected, sessions))
-            warehouse.upsert(STRESS_INDICATORS, materialize(scores), changed)
-            warehouse.replace(SCORED_SUBJECTS, subjects.dropna(subset="fingerprint"))
-    return warehouse.read(STRESS_INDICATORS)
+    fact, subjects, sessions = warehouse.scan(MEASUREMENTS), warehouse.read(SUBJECTS), warehouse.read(SESSIONS)
+
+    def derive(changes: Changes) -> None:
+        derive_subject_tables(changes.store, changes.own(fact, TIMESTAMP), changes.own(subjects), sessions)
+        minutes = map(warehouse.read, (derived.STRESS_INDICATORS, derived.HRV))
+        warehouse.replace(derived.COHORTS, cohort_comparison(SESSION_DAYS.table.read(warehouse), subjects, *minutes))
+
+    SESSION_DAYS.catch_up(warehouse, fact)
+    _on_changes(warehouse, DERIVED_SUBJECTS, derive, sessions, subjects)
+
+
+def refresh_warehouse(warehouse: Warehouse, as_of: datetime) -> None:
+    """Bring the derived tables and the daily summaries up to date."""
+    fact = warehouse.scan(MEASUREMENTS)
+    concurrently(
+        warehouse.spark,
+        lambda: refresh_derived_tables(warehouse),
+        lambda: refresh_daily_summaries(warehouse, fact, as_of),
+    )
+
+
+def subject_overview(warehouse: Warehouse) -> DataFrame:
+    """What the stored tables say on each subject: segment, reactor type, sessions and summarised rows."""
+    segments = ("user_segment", "total_meps", "avg_rmssd", "avg_stress_level")
+    score = F.avg("performance_score").alias("avg_performance_score")
+    summarised = F.sum("measurement_count").alias("summarised_rows")
+    parts = (
+        warehouse.read(SUBJECTS).select("subject_id"),
+        warehouse.read(derived.SEGMENTS).select("subject_id", *segments),
+        warehouse.read(derived.STRESS_PATTERNS).select("subject_id", "stress_profile_type"),
+        warehouse.read(derived.PERFORMANCE).groupBy("subject_id").agg(F.count("*").alias("sessions"), score),
+        warehouse.read(derived.RECOVERY).groupBy("subject_id").agg(F.count("*").alias("recovery_sessions")),
+        DAILY_SUMMARIES.table.read(warehouse).groupBy("subject_id").agg(summarised),
+    )
+    overview = reduce(lambda known, more: known.join(more, "subject_id", "left"), parts)
+    return overview.fillna(0, ["sessions", "recovery_sessions", "summarised_rows"])

@@ -25,7 +25,7 @@ REPORTS = {
 
 
 def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One of ``REPORTS``, as of the last rebuild."""
+    """One of ``REPORTS``, as of the last rebuild or update."""
     if name not in REPORTS:
         raise ValueError(f"There is no report {name!r}. Choose from: {', '.join(REPORTS)}.")
     report, table = REPORTS[name]

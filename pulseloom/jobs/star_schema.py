@@ -41,6 +41,13 @@ def load_roster(warehouse: Warehouse, roster: DataFrame) -> DataFrame:
     return warehouse.replace(SUBJECTS, subjects.withColumn("enrollment_date", F.lit(None).cast("date")))
 
 
+def merge_roster(warehouse: Warehouse, roster: DataFrame) -> None:
+    """Clean the roster and add its people to the subject dimension, in the place of any with the same id."""
+    newcomers = clean_roster(roster)
+    others = warehouse.read(SUBJECTS).join(newcomers, "subject_id", "left_anti")
+    warehouse.replace(SUBJECTS, others.unionByName(newcomers, allowMissingColumns=True))
+
+
 def table_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """Rows of each table and the number of periods, its non-null partitions, that they are stored by."""
 

@@ -1,7 +1,9 @@
 """Finding minutes whose physiology is unusual for their type of session.
 
 A racing heart is usual on a bicycle and unusual at a desk, and so is one without any sweat. Each session
-type therefore gets its own centre and covariance, and a minute is scored by its Mahalanobis distance.
+type therefore gets its own centre and covariance, and a minute is scored by its Mahalanobis distance in
+the responses that it has. Physiology has heavier tails than a normal law, so the score at which a minute is flagged
+is learned too, from the share of minutes that should raise an alert.
 """
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.domain import SESSION_TYPES
+from pulseloom.functions.rules import first_match
 from pulseloom.operators.stress import MINUTE_KEY
 from pulseloom.plans.skew import attach
 from pulseloom.sources.literals import literal_table
@@ -22,8 +25,7 @@ RESPONSES = {
     "heart_rate_swing": "log1p(hr_std)",
 }
 
-# One normal minute in a thousand lies further out: the root of that chi-square quantile for four responses.
-UNUSUAL_DISTANCE = 4.3
+ALERT_RATE = 0.01
 
 _FENCE_RANGES = 3
 _LEAST_VARIANCE = 1e-4
@@ -31,28 +33,62 @@ _AXES = range(len(RESPONSES))
 
 USUAL_PHYSIOLOGY = Table(
     "model_usual_physiology",
-    "Centre and inverse covariance of the minute-level responses per session type",
-    "session_type STRING, minutes BIGINT, centre ARRAY<DOUBLE>, inverse_covariance ARRAY<ARRAY<DOUBLE>>",
+    "Centre and covariance of the minute-level responses per session type, and the score that raises an alert",
+    """session_type STRING, minutes BIGINT, centre ARRAY<DOUBLE> COMMENT 'Null for a response never seen',
+    inverse_covariances ARRAY<ARRAY<DOUBLE>> COMMENT 'Flat matrices, by the bit mask of the responses present',
+    threshold DOUBLE""",
 )
 
 
 def _responses(stress: DataFrame) -> DataFrame:
-    complete = stress.where(F.col("session_type").isin(*SESSION_TYPES) & F.col("stress_index").isNotNull())
-    return complete.selectExpr(*MINUTE_KEY, *(f"{response} AS {name}" for name, response in RESPONSES.items()))
+    return stress.selectExpr(*MINUTE_KEY, *(f"{response} AS {name}" for name, response in RESPONSES.items()))
 
 
 def _inside_fences(name: str) -> Column:
     first, third = F.col(f"{name}_quartiles")[0], F.col(f"{name}_quartiles")[1]
     reach = _FENCE_RANGES * (third - first)
-    return F.col(name).between(first - reach, third + reach)
+    return F.col(name).isNull() | F.col(name).between(first - reach, third + reach)
 
 
-def usual_physiology(stress: DataFrame) -> DataFrame:
-    """Learn the rows of ``USUAL_PHYSIOLOGY``.
+def _inverses(covariance: list[list[float | None]]) -> list[list[float]]:
+    """For every subset of the responses, the inverse of its part of ``covariance``, with zeros elsewhere.
 
-    Minutes beyond Tukey's outer fences take no part, as they would widen the covariance and so hide themselves.
+    Each entry comes from the minutes that have both its responses, so the matrix may not be positive definite.
     """
-    responses = _responses(stress)
+    spreads, axes = np.linalg.eigh(np.nan_to_num(np.array(covariance, float)))
+    mended = axes * (np.abs(spreads) + _LEAST_VARIANCE) @ axes.T
+    inverses = np.zeros((1 << len(RESPONSES), *mended.shape))
+    for mask, inverse in enumerate(inverses[1:], start=1):
+        part = np.ix_(*[[axis for axis in _AXES if mask >> axis & 1]] * 2)
+        inverse[part] = np.linalg.inv(mended[part])
+    return inverses.reshape(len(inverses), -1).tolist()
+
+
+def _scored(stress: DataFrame, usual: DataFrame) -> DataFrame:
+    """Every minute with its ``n_responses``, their ``shares`` of its squared distance, and its ``anomaly_score``."""
+    offsets = [F.col("offsets")[axis] for axis in _AXES]
+    present = [offset.isNotNull().cast("int") for offset in offsets]
+    inverse = F.col("inverse_covariances")[sum(flag * (1 << axis) for axis, flag in enumerate(present))]
+    pulls = (sum(F.col("inverse")[i * len(_AXES) + j] * F.zeroifnull(offsets[j]) for j in _AXES) for i in _AXES)
+    squared = F.greatest(sum(F.zeroifnull(F.col("shares")[axis]) for axis in _AXES), F.lit(0.0))
+    # Wilson and Hilferty's transformation to standard deviations, which makes fewer responses comparable to more.
+    spread = F.try_divide(F.lit(2 / 9), "n_responses")
+    score = (F.cbrt(F.try_divide(squared, "n_responses")) - 1 + spread) / F.sqrt(spread)
+    return (
+        attach(_responses(stress), usual, ["session_type"], "time_window", "left")
+        .withColumn("offsets", F.array(*(F.col(name) - F.col("centre")[i] for i, name in enumerate(RESPONSES))))
+        .withColumns({"inverse": inverse, "n_responses": sum(present)})
+        .withColumn("shares", F.array(*(offset * pull for offset, pull in zip(offsets, pulls, strict=True))))
+        .withColumn("anomaly_score", score)
+    )
+
+
+def usual_physiology(stress: DataFrame, alert_rate: float = ALERT_RATE) -> DataFrame:
+    """Learn the rows of ``USUAL_PHYSIOLOGY``, with thresholds that ``alert_rate`` of each type's minutes exceed.
+
+    Minutes beyond Tukey's outer fences do not shape the covariance, as they would widen it and so hide themselves.
+    """
+    responses = _responses(stress.where(F.col("session_type").isin(*SESSION_TYPES)))
     quartiles = responses.groupBy("session_type").agg(
         *(F.percentile_approx(name, [0.25, 0.75]).alias(f"{name}_quartiles") for name in RESPONSES)
     )
@@ -64,25 +100,22 @@ def usual_physiology(stress: DataFrame) -> DataFrame:
         F.array(*map(F.avg, RESPONSES)),
         F.array(*(F.array(*(F.covar_pop(row, column) for column in RESPONSES)) for row in RESPONSES)),
     )
-    floor = _LEAST_VARIANCE * np.eye(len(RESPONSES))
-    models = [(*known, np.linalg.inv(covariance + floor).tolist()) for *known, covariance in moments.collect()]
-    return literal_table(stress.sparkSession, models, USUAL_PHYSIOLOGY.columns)
+    models = [(*known, _inverses(covariance), None) for *known, covariance in moments.collect()]
+    usual = literal_table(stress.sparkSession, models, USUAL_PHYSIOLOGY.columns).drop("threshold")
+    threshold = F.percentile_approx("anomaly_score", 1 - alert_rate, 100_000).alias("threshold")
+    return usual.join(_scored(stress, usual).groupBy("session_type").agg(threshold), "session_type")
 
 
-def physiological_anomalies(stress: DataFrame, usual: DataFrame, threshold: float = UNUSUAL_DISTANCE) -> DataFrame:
-    """Score every minute that has all its responses, and name the response that adds most to the score."""
-    offsets = [f"({name} - centre[{i}])" for i, name in enumerate(RESPONSES)]
-    pulls = (" + ".join(f"inverse_covariance[{i}][{j}] * {offsets[j]}" for j in _AXES) for i in _AXES)
-    shares = F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls, strict=True)))
-    distance = F.sqrt(F.greatest(sum(F.col("shares")[i] for i in _AXES), F.lit(0.0)))
+def physiological_anomalies(stress: DataFrame, usual: DataFrame) -> DataFrame:
+    """Score every minute, and name the response that adds most to its score or else why it has none."""
+    scored = F.col("anomaly_score").isNotNull()
     largest = F.array_position("shares", F.array_max("shares")) - 1
-    return (
-        attach(_responses(stress), usual, ["session_type"], "time_window")
-        .withColumn("shares", shares)
-        .select(
-            *MINUTE_KEY,
-            distance.alias("anomaly_score"),
-            (distance > threshold).alias("is_anomaly"),
-            F.lit(list(RESPONSES))[largest].alias("main_response"),
-        )
+    reasons = [(F.col("centre").isNull(), "NO_MODEL"), (~scored, "NO_RESPONSE")]
+    return _scored(stress, usual).select(
+        *MINUTE_KEY,
+        "anomaly_score",
+        F.coalesce(F.col("anomaly_score") > F.col("threshold"), F.lit(False)).alias("is_anomaly"),
+        F.when(scored, F.lit(list(RESPONSES))[largest]).alias("main_response"),
+        "n_responses",
+        first_match(reasons).alias("unscored_reason"),
     )

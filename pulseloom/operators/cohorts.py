@@ -1,6 +1,6 @@
 """The two protocol cohorts side by side."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.domain import TIMESTAMP
@@ -11,20 +11,28 @@ from pulseloom.operators.timeseries import since
 from pulseloom.plans.skew import attach
 
 
-def cohort_coverage(measurements: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Subjects, sessions, volume and signal shares per cohort. A session's length weighs as much as its rows."""
-    sessions = (
-        since(measurements)
-        .groupBy("subject_id", "session_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("signal_type") == "HR").alias("hr_rows"),
-            F.count_if(F.col("signal_type") == "EDA").alias("eda_rows"),
-            F.min(TIMESTAMP).alias("first"),
-            F.max(TIMESTAMP).alias("last"),
-        )
-        .join(subjects.select("subject_id", "cohort"), "subject_id")
-    )
+def volume() -> list[Column]:
+    """Aggregates over measurements: their rows, in all and of two signals, and their first and last time."""
+    return [
+        F.count("*").alias("rows"),
+        F.count_if(F.col("signal_type") == "HR").alias("hr_rows"),
+        F.count_if(F.col("signal_type") == "EDA").alias("eda_rows"),
+        F.min(TIMESTAMP).alias("first"),
+        F.max(TIMESTAMP).alias("last"),
+    ]
+
+
+def session_volumes(measurements: DataFrame) -> DataFrame:
+    """The ``volume`` of each session."""
+    return since(measurements).groupBy("subject_id", "session_id").agg(*volume())
+
+
+def cohort_coverage(volumes: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Subjects, sessions, volume and signal shares per cohort. A session's length weighs as much as its rows.
+
+    ``volumes`` are ``session_volumes``, in which a session may also be spread over several rows.
+    """
+    sessions = volumes.join(subjects.select("subject_id", "cohort"), "subject_id")
     session = Window.partitionBy("session_id")
     length = whole_minutes_between(F.min("first").over(session), F.max("last").over(session))
     rows = F.sum("rows")
@@ -42,9 +50,7 @@ def cohort_coverage(measurements: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def cohort_comparison(
-    measurements: DataFrame, subjects: DataFrame, stress: DataFrame, hrv: DataFrame
-) -> DataFrame:
+def cohort_comparison(volumes: DataFrame, subjects: DataFrame, stress: DataFrame, hrv: DataFrame) -> DataFrame:
     """``cohort_coverage`` with the stress response and variability of each cohort, pooled over its minutes."""
     cohorts = subjects.select("subject_id", "cohort")
     response = (
@@ -68,7 +74,7 @@ def cohort_comparison(
     )
     protocol = F.when(F.col("cohort") == "V2", "IMPROVED_PROTOCOL").otherwise("ORIGINAL_PROTOCOL")
     return (
-        cohort_coverage(measurements, subjects)
+        cohort_coverage(volumes, subjects)
         .join(response, "cohort", "left")
         .join(variability, "cohort", "left")
         .withColumn("protocol_version", protocol)

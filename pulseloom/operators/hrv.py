@@ -1,5 +1,7 @@
 """Heart-rate variability from the intervals between beats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ HRV_CATEGORIES = {"VERY_LOW_HRV": 20, "LOW_HRV": 50, "NORMAL_HRV": 100}
 RECOVERY_STATUSES = {"POOR_RECOVERY": 15, "MODERATE_RECOVERY": 30}
 
 
-def plausible_beats(measurements: DataFrame, ibi_unit: str = "s") -> DataFrame:
-    """Beats whose interval ``ibi_ms`` a heart can produce. ``ibi_unit`` is the unit of the fact's values."""
+def plausible_beats(measurements: DataFrame, ibi_unit: str = "s", keep: Sequence[str] = ()) -> DataFrame:
+    """Beats whose interval ``ibi_ms`` a heart can produce, with the columns in ``keep``. Values are in ``ibi_unit``."""
     interval = F.col("value") * MILLISECONDS_PER_UNIT[ibi_unit]
     return (
         valid_samples(measurements, "IBI")
-        .select(*SESSION_KEY, TIMESTAMP, interval.alias("ibi_ms"))
+        .select(*SESSION_KEY, TIMESTAMP, interval.alias("ibi_ms"), *keep)
         .where(F.col("ibi_ms").between(*PLAUSIBLE_INTERVAL_MS))
     )
 
@@ -36,7 +38,7 @@ def beat_pairs(beats: DataFrame) -> DataFrame:
     return (
         with_neighbours(beats, BEAT_SERIES_KEY, [TIMESTAMP, "ibi_ms"])
         .where(F.col("previous").isNotNull())
-        .select(*SESSION_KEY, TIMESTAMP, "ibi_ms", F.col("previous.ibi_ms").alias("prev_ibi_ms"))
+        .select(*beats.columns, F.col("previous.ibi_ms").alias("prev_ibi_ms"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.numeric import deviation_from_squares, pooled_squared_deviations, squared_deviations
 from pulseloom.functions.rules import signal_value
-from pulseloom.operators.stress import STRESS_SIGNALS
+from pulseloom.operators.stress import MINUTE_FIGURES, MINUTE_KEY, STRESS_SIGNALS
 
 
 def totals_of_samples() -> list[Column]:
@@ -34,9 +34,9 @@ def merged_totals() -> list[Column]:
     ]
 
 
-def with_minute_figures(totals: DataFrame) -> DataFrame:
-    """Add the figures that ``minute_signals`` gives for the same samples."""
-    return totals.withColumns(
+def minute_figures(totals: DataFrame) -> DataFrame:
+    """The rows that ``minute_signals`` gives for the samples behind one row of totals per minute."""
+    figures = totals.withColumns(
         {
             **{f"avg_{name}": F.try_divide(f"{name}_sum", f"{name}_count") for name in ("eda", "temp", "hr")},
             "hr_std": deviation_from_squares("hr_count", "hr_squares"),
@@ -44,3 +44,4 @@ def with_minute_figures(totals: DataFrame) -> DataFrame:
             "eda_range": F.col("eda_max") - F.col("eda_min"),
         }
     )
+    return figures.select(*MINUTE_KEY, *MINUTE_FIGURES)

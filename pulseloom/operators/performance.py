@@ -32,15 +32,22 @@ def registered_effort(sessions: DataFrame, subjects: DataFrame, zone_summary: Da
     )
 
 
-def _session_figures(stress: DataFrame, hrv: DataFrame, measurements: DataFrame) -> list[DataFrame]:
-    """Each source reduced to one row per session before anything is joined."""
-    heart_rate = valid_samples(measurements, "HR")
-    return [
-        heart_rate.groupBy(*_KEY).agg(
+def session_heart_rate(measurements: DataFrame) -> DataFrame:
+    """Mean, maximum and deviation of all heart-rate values of each session."""
+    return (
+        valid_samples(measurements, "HR")
+        .groupBy(*_KEY)
+        .agg(
             F.avg("value").alias("avg_hr"),
             F.max("value").alias("max_hr"),
             F.stddev_samp("value").alias("hr_variability"),
-        ),
+        )
+    )
+
+
+def _session_figures(stress: DataFrame, hrv: DataFrame) -> list[DataFrame]:
+    """Each source reduced to one row per session before anything is joined."""
+    return [
         stress.groupBy(*_KEY).agg(
             F.avg("stress_index").alias("avg_stress_index"),
             F.max("stress_index").alias("peak_stress_index"),
@@ -50,14 +57,14 @@ def _session_figures(stress: DataFrame, hrv: DataFrame, measurements: DataFrame)
     ]
 
 
-def session_performance(effort: DataFrame, stress: DataFrame, hrv: DataFrame, measurements: DataFrame) -> DataFrame:
-    """The sessions of ``registered_effort`` with heart-rate, stress and variability figures and a score.
+def session_performance(effort: DataFrame, stress: DataFrame, hrv: DataFrame, heart_rate: DataFrame) -> DataFrame:
+    """The sessions of ``registered_effort`` with ``session_heart_rate``, stress and variability figures and a score.
 
     Exercise scores the mean of its effort points and its peak intensity, 100 at most. A stress session
     scores 100 less its mean stress index in percent, without bounds.
     """
     rows = effort
-    for figures in _session_figures(stress, hrv, measurements):
+    for figures in (heart_rate, *_session_figures(stress, hrv)):
         rows = rows.join(figures, _KEY, "left")
 
     max_hr_pct = percentage(F.col("max_hr"), age_predicted_max_hr())

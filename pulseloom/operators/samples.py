@@ -1,40 +1,26 @@
 """From validated sensor files to timestamped samples and to the sessions they make up."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.domain import ACCELERATION_AXES, FOLDER_KEY, TIMESTAMP
 from pulseloom.functions.rules import protocol_version, session_id
-from pulseloom.functions.text import field, parse_checked_number, split_lines
-from pulseloom.functions.time import MICROS, MINUTE, seconds_between, utc_date
+from pulseloom.functions.text import field, line_chunks, parse_checked_number, split_lines
+from pulseloom.functions.time import MINUTE, seconds_between, try_add_seconds, utc_date
+from pulseloom.operators.sensor_files import LINES_PER_CHUNK
 from pulseloom.plans.sizing import gather_by
 
-LINES_PER_CHUNK = 50_000
 ACCELERATION_STEPS_PER_G = 64
 
-_FIRST_MICROS = int(datetime(1, 1, 2, tzinfo=UTC).timestamp()) * MICROS
-_LAST_MICROS = int(datetime(9999, 12, 30, tzinfo=UTC).timestamp()) * MICROS
-
 
 def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Cut ``data`` into pieces, numbered by ``chunk``, so that a long file can go to many tasks."""
-    is_short = F.octet_length("data") <= lines_per_chunk
-    cut = F.regexp_extract_all("data", F.lit(rf"(?:[^\n]*+\n){{1,{lines_per_chunk}}}+"), 0)
-    pieces = F.posexplode(F.when(is_short, F.array("data")).otherwise(cut)).alias("chunk", "data")
+    pieces = F.posexplode(line_chunks("data", lines_per_chunk)).alias("chunk", "data")
     return files.select(*(name for name in files.columns if name != "data"), pieces)
 
 
-def _sample_time(offset_seconds: Column) -> Column:
-    """``start_time`` plus an offset rounded to the microsecond. An absurd one stops at the calendar's end."""
-    span = float(_LAST_MICROS - _FIRST_MICROS)
-    offset = F.floor(F.greatest(F.lit(-span), F.least(F.lit(span), offset_seconds * MICROS + 0.5)))
-    micros = F.unix_micros("start_time") + offset
-    return F.timestamp_micros(F.greatest(F.lit(_FIRST_MICROS), F.least(F.lit(_LAST_MICROS), micros)))
-
-
 def signal_types() -> Column:
     """The signals in a file, in the order of their fields."""
     return F.when(F.col("signal") == "ACC", F.lit(list(ACCELERATION_AXES))).otherwise(F.array("signal"))
@@ -60,7 +46,7 @@ def expand_samples(
         gather_by(chunks, "start_date", "chunk")
         .withColumn("session_id", session_id())
         .select("*", F.posexplode(split_lines("data")).alias("place", "line"))
-        .withColumn(TIMESTAMP, _sample_time(offset))
+        .withColumn(TIMESTAMP, try_add_seconds("start_time", offset))
         .select("*", F.posexplode(signal_types()).alias("axis", "signal_type"))
         .select(
             F.concat_ws("_", "session_id", "signal_type", index.cast("string")).alias("measurement_id"),
@@ -77,10 +63,10 @@ def expand_samples(
     )
 
 
-def delivered_series(files: DataFrame) -> DataFrame:
-    """``session_id`` and ``signal_type`` of the series for which checked files hold at least one sample."""
+def delivered_series(files: DataFrame, *columns: Column) -> DataFrame:
+    """``session_id``, ``signal_type`` and any other ``columns`` of the series in which checked files have samples."""
     return files.where(F.col("sample_count") > 0).select(
-        session_id().alias("session_id"), F.explode(signal_types()).alias("signal_type")
+        session_id().alias("session_id"), F.explode(signal_types()).alias("signal_type"), *columns
     )
 
 
@@ -104,10 +90,21 @@ def signal_summary(files: DataFrame) -> DataFrame:
     )
 
 
+def file_spans(files: DataFrame) -> DataFrame:
+    """The session, ``first_time`` and ``last_time`` of the checked files that hold samples. None is expanded."""
+    with_samples = files.where(F.col("sample_count") > 0)
+    return with_samples.select(session_id().alias("session_id"), *FOLDER_KEY, "first_time", "last_time")
+
+
 def session_dimension(measurements: DataFrame, issues: DataFrame) -> DataFrame:
-    """One register row per session: its span over all signals, its protocol and its known issue."""
-    spans = measurements.groupBy("session_id", *FOLDER_KEY).agg(
-        F.min(TIMESTAMP).alias("session_start_time"), F.max(TIMESTAMP).alias("session_end_time")
+    """The ``register_rows`` that follow from measurements."""
+    return register_rows(measurements.withColumns(dict.fromkeys(("first_time", "last_time"), F.col(TIMESTAMP))), issues)
+
+
+def register_rows(parts: DataFrame, issues: DataFrame) -> DataFrame:
+    """One register row per session: the span of its ``parts``, such as ``file_spans``, its protocol and its issue."""
+    spans = parts.groupBy("session_id", *FOLDER_KEY).agg(
+        F.min("first_time").alias("session_start_time"), F.max("last_time").alias("session_end_time")
     )
     return spans.join(issues, list(FOLDER_KEY), "left").select(
         "session_id",

@@ -10,26 +10,39 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.domain import ACCELERATION_AXES, FOLDER_KEY, NOMINAL_RATES_HZ
+from pulseloom.domain import ACCELERATION_AXES, EARLIEST_VALID_TIME, FOLDER_KEY, NOMINAL_RATES_HZ
 from pulseloom.functions.rules import first_match, mapped
 from pulseloom.functions.text import (
     SPACE,
     field,
+    line_chunks,
     line_count,
+    parse_checked_number,
     parse_number,
     parse_time,
     split_lines,
     without_blank_lines,
 )
-from pulseloom.functions.time import MINUTE, seconds_between
+from pulseloom.functions.time import MINUTE, seconds_between, try_add_seconds
 from pulseloom.operators.inventory import in_session_folders
 from pulseloom.plans.sizing import on_all_cores
 
 FILE_SIGNALS = ("BVP", "EDA", "TEMP", "ACC", "HR", "IBI")
 SINGLE_VALUE_SIGNALS = ("BVP", "EDA", "TEMP", "HR")
 
-# No sensor reads anywhere near this, and no recording starts so soon after 1970.
-_LARGEST_SAMPLE = 1e6
+LINES_PER_CHUNK = 50_000
+LONG_FILE_BYTES = 8 * 2**20
+
+# What the first field of a data line can be at all: each sensor's measuring range, and a beat's offset in seconds.
+_FIRST_FIELD_RANGES = {
+    "BVP": (-2048, 2048),
+    "EDA": (0, 100),
+    "TEMP": (-40, 115),
+    "ACC": (-512, 512),
+    "HR": (0, 300),
+    "IBI": (0, 1_000_000),
+}
+_FILE_RATES_HZ = {**NOMINAL_RATES_HZ, "ACC": NOMINAL_RATES_HZ["ACC_X"]}
 
 _NO_VALUE = rf"(?i)\A{SPACE}*+(?:nan)?{SPACE}*+\z"
 _PLAIN_NUMBER = r"-?\d{1,20}+(?:\.\d++)?+"
@@ -90,34 +103,79 @@ def sensor_headers(files: DataFrame) -> DataFrame:
     return _with_header(files).select("path", *FOLDER_KEY, "signal", "start_time", rate)
 
 
-def check_files(files: DataFrame, signals: Sequence[str] = FILE_SIGNALS, keep_first_beat: bool = False) -> DataFrame:
-    """Every sensor file with its header and ``status`` and, if that is OK, its ``sample_count`` and ``data``.
+def _with_findings(texts: DataFrame) -> DataFrame:
+    """Add what the lines of ``body`` show: how many there are, whether all are readable, and a beat's offsets."""
+    first_fields = F.regexp_extract_all(F.when(_is_beat_file(), F.col("body")), F.lit(r"([^,\n]*+)[^\n]*+\n"), 1)
+    return texts.withColumn("offsets", F.transform(first_fields, parse_checked_number)).select(
+        *texts.columns,
+        line_count("body").cast("long").alias("lines"),
+        _all_readable("body").alias("readable"),
+        F.array_min("offsets").alias("least_offset"),
+        F.array_max("offsets").alias("greatest_offset"),
+    )
+
+
+def _with_findings_by_chunk(texts: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """The same as ``_with_findings``, with the chunks of each file checked in different tasks."""
+    header = texts.drop("body").columns
+    chunks = texts.select(*header, F.posexplode_outer(line_chunks("body", lines_per_chunk)).alias("chunk", "body"))
+    return (
+        _with_findings(chunks.hint("rebalance", "path", "chunk"))
+        .groupBy(*header)
+        .agg(
+            F.concat_ws("", F.sort_array(F.collect_list(F.struct("chunk", "body")))["body"]).alias("body"),
+            F.sum("lines").alias("lines"),
+            F.bool_and("readable").alias("readable"),
+            F.min("least_offset").alias("least_offset"),
+            F.max("greatest_offset").alias("greatest_offset"),
+        )
+    )
+
+
+def check_files(
+    files: DataFrame,
+    signals: Sequence[str] = FILE_SIGNALS,
+    keep_first_beat: bool = False,
+    long_file_bytes: int = LONG_FILE_BYTES,
+    lines_per_chunk: int = LINES_PER_CHUNK,
+) -> DataFrame:
+    """Every sensor file with its header and ``status`` and, if that is OK, its ``sample_count``, span and ``data``.
 
     Line 2 counts as header in every file. Beats have no rate, so ``keep_first_beat`` reads theirs as data.
+    A rate or an offset that would put a sample outside the years 1 to 9999 is a fault of its file.
     """
-    headed = _with_header(files, signals)
-    if keep_first_beat:
+
+    def texts(wanted: Column) -> DataFrame:
         from_line_two = F.concat(F.get("parts", 1), F.lit("\n"), "body")
-        headed = headed.withColumn("body", F.when(_is_beat_file(), from_line_two).otherwise(F.col("body")))
-    rate = F.col("sample_rate_hz")
+        body = F.when(_is_beat_file() & keep_first_beat, from_line_two).otherwise(F.col("body")).alias("body")
+        return _with_header(files.where(wanted), signals).select(*header, "first_line", body)
+
+    header = ("path", *FOLDER_KEY, "signal", "modified_at", "start_time", "sample_rate_hz")
+    is_long, rate, is_beats = F.octet_length("content") > long_file_bytes, F.col("sample_rate_hz"), _is_beat_file()
+    found = _with_findings(texts(~is_long)).unionByName(_with_findings_by_chunk(texts(is_long), lines_per_chunk))
+    offsets = {
+        "first_time": F.when(is_beats, F.col("least_offset")).otherwise(0.0),
+        "last_time": F.when(is_beats, F.col("greatest_offset")).otherwise(F.try_divide(F.col("lines") - 1, rate)),
+    }
+    overflows = (F.col("lines") > 0) & (F.col("first_time").isNull() | F.col("last_time").isNull())
     faults = [
-        (F.col("body").isNull(), "TOO_SHORT"),
+        (F.col("lines").isNull(), "TOO_SHORT"),
         (F.col("start_time").isNull(), "BAD_START"),
-        (rate.isNull() | (~_is_beat_file() & (rate <= 0)), "BAD_RATE"),
-        (~_all_readable("body"), "BAD_DATA"),
+        (rate.isNull() | (~is_beats & ((rate <= 0) | overflows)), "BAD_RATE"),
+        (~F.col("readable") | overflows, "BAD_DATA"),
     ]
     ok = F.col("status") == "OK"
-    samples_per_line = F.when(F.col("signal") == "ACC", len(ACCELERATION_AXES)).otherwise(1).cast("long")
-    return headed.withColumn("status", first_match(faults, "OK")).select(
-        "path",
-        *FOLDER_KEY,
-        "signal",
-        "modified_at",
-        "start_time",
-        "sample_rate_hz",
-        "status",
-        F.when(ok, line_count("body") * samples_per_line).otherwise(0).alias("sample_count"),
-        F.when(ok, F.col("body")).alias("data"),
+    samples_per_line = F.when(F.col("signal") == "ACC", len(ACCELERATION_AXES)).otherwise(1)
+    return (
+        found.withColumns({name: try_add_seconds("start_time", offset) for name, offset in offsets.items()})
+        .withColumn("status", first_match(faults, "OK"))
+        .select(
+            *header,
+            "status",
+            F.when(ok, F.col("lines") * samples_per_line).otherwise(0).alias("sample_count"),
+            *(F.when(ok & (F.col("lines") > 0), F.col(name)).alias(name) for name in offsets),
+            F.when(ok, F.col("body")).alias("data"),
+        )
     )
 
 
@@ -129,18 +187,26 @@ def sensor_file_status(folders: DataFrame, checked: DataFrame) -> DataFrame:
     return statuses.fillna({"status": "MISSING", "sample_count": 0})
 
 
+def _opens_with_sample() -> Column:
+    """Whether line 1 is a sample and not a start time, which after a clock reset to 1970 is a small number too.
+
+    It must lie in the signal's range, and must not be a whole number followed by the signal's nominal rate.
+    """
+    first = parse_number("start_text")
+    in_range = mapped("signal", {name: first.between(*limits) for name, limits in _FIRST_FIELD_RANGES.items()})
+    like_a_header = (first == F.rint(first)) & (F.col("sample_rate_hz") == mapped("signal", _FILE_RATES_HZ))
+    return F.col("start_text").rlike(_NO_VALUE) | first_match([(like_a_header, False), (in_range, True)], False)
+
+
 def headerless_files(files: DataFrame, fallback_start: datetime | None = None) -> DataFrame:
     """Files that hold samples from their first line on, with a header made up for them.
 
     The rate is the signal's nominal one. ``start_source`` tells where the start comes from: the earliest
-    of the file's SIBLINGS, else the FALLBACK start if one is given, else the file's ARRIVAL.
+    of the file's SIBLINGS whose clock was set, else the FALLBACK start if one is given, else the file's ARRIVAL.
     """
-    headed = _with_header(files)
-    opens_with_sample = F.col("start_text").rlike(_NO_VALUE) | F.coalesce(
-        F.abs(parse_number("start_text")) < _LARGEST_SAMPLE, F.lit(False)
-    )
+    headed, opens_with_sample = _with_header(files), _opens_with_sample()
     sibling_starts = headed.groupBy(*FOLDER_KEY).agg(
-        F.min(F.when(~opens_with_sample, F.col("start_time"))).alias("sibling_start")
+        F.min(F.when(F.col("start_time") >= EARLIEST_VALID_TIME, F.col("start_time"))).alias("sibling_start")
     )
     starts = {
         "SIBLINGS": F.col("sibling_start"),
@@ -156,7 +222,8 @@ def headerless_files(files: DataFrame, fallback_start: datetime | None = None) -
             "modified_at",
             F.coalesce(*starts.values()).alias("start_time"),
             first_match((start.isNotNull(), source) for source, start in starts.items()).alias("start_source"),
-            mapped("signal", {**NOMINAL_RATES_HZ, "ACC": NOMINAL_RATES_HZ["ACC_X"]}).alias("sample_rate_hz"),
+            mapped("signal", _FILE_RATES_HZ).alias("sample_rate_hz"),
+            F.lit("OK").alias("status"),
             F.col("text").alias("data"),
         )
     )

@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.domain import ACCELERATION_AXES, STRESS, TIMESTAMP
+from pulseloom.domain import ACCELERATION_AXES, SESSION_KEY, STRESS, TIMESTAMP
 from pulseloom.functions.numeric import deviation
 from pulseloom.functions.rules import age_predicted_max_hr, band, protocol_version, signal_value
 from pulseloom.functions.time import seconds_between
 from pulseloom.operators import hrv
 from pulseloom.operators.stages import RECORDING_KEY, STAGE_KEY, with_stage_figures, with_stage_start
 from pulseloom.operators.stress import STRESS_SIGNALS
-from pulseloom.operators.timeseries import pivot_signals, since, valid_samples
+from pulseloom.operators.timeseries import pivot_signals, valid_samples
 from pulseloom.operators.zones import TOP_ZONE, TRAINING_ZONES
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.skew import attach, with_neighbours, with_running_total
 
+BODY_SIGNALS = (*STRESS_SIGNALS, "IBI")
+RESPONSE_SIGNALS = ("EDA", *ACCELERATION_AXES)
+
 # The customary least rise, trough to peak, of a skin-conductance response, in microsiemens.
 MIN_RESPONSE = 0.05
 
@@ -23,21 +26,23 @@ def _indexed_minutes(stress: DataFrame) -> DataFrame:
     return stress.select(*RECORDING_KEY, F.col("time_window").alias(TIMESTAMP), "stress_index")
 
 
-def session_stage_metrics(
-    stages: DataFrame, stress: DataFrame, measurements: DataFrame, baselines: DataFrame
-) -> DataFrame:
+def placed_samples(stages: DataFrame, measurements: DataFrame, *signal_types: str) -> DataFrame:
+    """The samples of these signals with their ``stage_start_time``, stored so that all figures share one placing."""
+    samples = valid_samples(measurements, *signal_types).select(*SESSION_KEY, TIMESTAMP, "signal_type", "value")
+    return materialize(with_stage_start(samples, stages, TIMESTAMP))
+
+
+def session_stage_metrics(stages: DataFrame, stress: DataFrame, samples: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add heart-rate, variability, skin, temperature and stress figures to every stage.
 
-    Samples, beat pairs and scored minutes are placed in their stages together, in one shuffle.
+    ``samples`` are the ``placed_samples`` of at least the ``BODY_SIGNALS``.
     """
-    pairs = hrv.beat_pairs(hrv.plausible_beats(measurements)).drop("session_id")
-    rows = (
-        valid_samples(measurements, *STRESS_SIGNALS)
-        .select(*RECORDING_KEY, TIMESTAMP, "signal_type", "value")
-        .unionByName(pairs, allowMissingColumns=True)
-        .unionByName(_indexed_minutes(stress), allowMissingColumns=True)
+    beats = hrv.plausible_beats(samples, keep=["stage_start_time"])
+    placed = (
+        valid_samples(samples, *STRESS_SIGNALS)
+        .unionByName(hrv.beat_pairs(beats), allowMissingColumns=True)
+        .unionByName(with_stage_start(_indexed_minutes(stress), stages, TIMESTAMP), allowMissingColumns=True)
     )
-    placed = with_stage_start(rows, stages, TIMESTAMP, valid_samples(measurements, *STRESS_SIGNALS, "IBI"))
     eda, temp, hr = map(signal_value, STRESS_SIGNALS)
     figures = [
         F.avg(hr).alias("avg_hr"),
@@ -74,27 +79,21 @@ def _response_counts(curve: DataFrame, min_response: float) -> DataFrame:
     )
 
 
-def stage_eda_and_movement(
-    stages: DataFrame, measurements: DataFrame, min_response: float = MIN_RESPONSE
-) -> DataFrame:
+def stage_eda_and_movement(stages: DataFrame, samples: DataFrame, min_response: float = MIN_RESPONSE) -> DataFrame:
     """Add the area under skin conductance, its responses and the wrist's movement to every stage.
 
-    Several values of a signal at one instant count as one, the greatest. Movement includes gravity.
+    ``samples`` are the ``placed_samples`` of at least the ``RESPONSE_SIGNALS``. Several values of a signal at
+    one instant count as one, the greatest. Movement includes gravity.
     """
-    signals = ("EDA", *ACCELERATION_AXES)
-    instants = pivot_signals(since(measurements), signals, RECORDING_KEY).select(
-        *RECORDING_KEY,
-        TIMESTAMP,
-        "eda",
-        F.sqrt(sum(F.pow(axis.lower(), 2) for axis in ACCELERATION_AXES)).alias("magnitude"),
-    )
-    placed = materialize(with_stage_start(instants, stages, TIMESTAMP, valid_samples(measurements, *signals)))
-    curve = with_neighbours(placed.drop("magnitude").dropna(subset="eda"), STAGE_KEY, [TIMESTAMP, "eda"])
+    staged = samples.dropna(subset="stage_start_time")
+    magnitude = F.sqrt(sum(F.pow(axis.lower(), 2) for axis in ACCELERATION_AXES)).alias("magnitude")
+    movement = pivot_signals(staged, ACCELERATION_AXES, STAGE_KEY).select(*STAGE_KEY, magnitude)
+    curve = with_neighbours(pivot_signals(staged, ["EDA"], STAGE_KEY).dropna(), STAGE_KEY, [TIMESTAMP, "eda"])
     trapezoid = (F.col("eda") + F.col("previous.eda")) / 2 * seconds_between(f"previous.{TIMESTAMP}", TIMESTAMP)
     parts = (
         curve.select(*STAGE_KEY, F.coalesce(trapezoid, F.lit(0.0)).alias("area"), F.lit(0).alias("responses"))
         .unionByName(_response_counts(curve, min_response), allowMissingColumns=True)
-        .unionByName(placed.select(*STAGE_KEY, "magnitude"), allowMissingColumns=True)
+        .unionByName(movement, allowMissingColumns=True)
     )
     figures = [
         F.sum("area").alias("eda_auc"),

@@ -62,15 +62,13 @@ def with_ratings(stages: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def with_stage_start(rows: DataFrame, stages: DataFrame, time: str, coverage: DataFrame | None = None) -> DataFrame:
-    """Add ``stage_start_time``: the last press at or before ``time``. Rows before the first press drop out.
+def with_stage_start(rows: DataFrame, stages: DataFrame, time: str) -> DataFrame:
+    """Add ``stage_start_time``: the last press at or before ``time``, and null before the first.
 
     The closing press starts no stage, so rows after it match none when joined on ``STAGE_KEY``.
     """
     bounds = F.explode(F.array("stage_start_time", "stage_end_time")).alias("stage_start_time")
-    presses = stages.select(*RECORDING_KEY, bounds)
-    placed = with_latest_event(rows, presses, RECORDING_KEY, time, "stage_start_time", coverage)
-    return placed.where(F.col("stage_start_time").isNotNull())
+    return with_latest_event(rows, stages.select(*RECORDING_KEY, bounds), RECORDING_KEY, time, "stage_start_time")
 
 
 def with_stage_figures(stages: DataFrame, placed: DataFrame, figures: Sequence[Column]) -> DataFrame:

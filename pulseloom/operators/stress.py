@@ -43,23 +43,14 @@ def minute_signals(measurements: DataFrame) -> DataFrame:
     )
 
 
-def with_opening_flag(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add ``is_opening``: the minute begins before the session's earliest registered start plus four minutes."""
+def resting_levels(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each subject's levels in the minutes that begin within four of a session's earliest registered start."""
     ends = sessions.groupBy("session_id").agg(
         add_seconds(F.min("session_start_time"), OPENING_MINUTES * MINUTE).alias("opening_end")
     )
     return (
-        attach(minutes, ends, ["session_id"], "time_window", "left")
-        .withColumn("is_opening", F.coalesce(F.col("time_window") < F.col("opening_end"), F.lit(False)))
-        .drop("opening_end")
-    )
-
-
-def subject_baselines(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Resting levels per subject, from the opening minutes of all their sessions. Skin conductance is a must."""
-    return (
-        with_opening_flag(minutes, sessions)
-        .where("is_opening")
+        attach(minutes, ends, ["session_id"], "time_window")
+        .where(F.col("time_window") < F.col("opening_end"))
         .groupBy("subject_id")
         .agg(
             F.avg("avg_eda").alias("baseline_eda"),
@@ -67,17 +58,21 @@ def subject_baselines(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
             F.avg("avg_hr").alias("baseline_hr"),
             F.stddev_samp("avg_hr").alias("baseline_hr_std"),
         )
-        .where(F.col("baseline_eda").isNotNull())
     )
 
 
+def subject_baselines(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``resting_levels`` that stress can be scored against: skin conductance is a must."""
+    return resting_levels(minutes, sessions).where(F.col("baseline_eda").isNotNull())
+
+
 def _rise(signal: str) -> Column:
     baseline = F.col(f"baseline_{signal}")
     return F.try_divide(F.col(f"avg_{signal}") - baseline, baseline)
 
 
-def stress_indicators(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add the changes from baseline, the stress index and the state. Subjects without a baseline drop out.
+def stress_indicators(minutes: DataFrame, baselines: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the changes from baseline, the stress index and the state. Only a left join keeps those without a baseline.
 
     The changes are fractions. The index is not clamped and is null if any of its terms is; the state
     looks at the changes alone and is never null.
@@ -87,7 +82,7 @@ def stress_indicators(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
     steadiness = 1 - F.col("hr_std") / 100
     stressed = (eda_rise > STRESSED_EDA_RISE) | (hr_rise > STRESSED_HR_RISE)
     levels = baselines.select("subject_id", *BASELINE_FIGURES)
-    return attach(minutes, levels, ["subject_id"], "time_window").withColumns(
+    return attach(minutes, levels, ["subject_id"], "time_window", how).withColumns(
         {
             "eda_change_pct": eda_rise,
             "hr_change_pct": hr_rise,
@@ -98,11 +93,32 @@ def stress_indicators(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
+def stress_scores(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``stress_indicators`` of ``minutes`` against the baselines that those same minutes give."""
+    return stress_indicators(minutes, subject_baselines(minutes, sessions))
+
+
 def is_stressed() -> Column:
     """Whether a scored minute is STRESSED."""
     return F.col("stress_state") == "STRESSED"
 
 
+def session_stress(sessions: DataFrame, measurements: DataFrame, stress: DataFrame) -> DataFrame:
+    """Each register row with the number of its session's samples and a summary of its scored minutes."""
+    minutes = stress.groupBy("session_id").agg(
+        F.count("*").alias("scored_minutes"),
+        F.count_if(is_stressed()).alias("stressed_minutes"),
+        F.avg("stress_index").alias("avg_stress_index"),
+        F.max("stress_index").alias("peak_stress_index"),
+    )
+    return (
+        sessions.drop("session_date", "duration_minutes")
+        .join(measurements.groupBy("session_id").agg(F.count("*").alias("row_count")), "session_id", "left")
+        .join(minutes, "session_id", "left")
+        .fillna(0, ["row_count", "scored_minutes", "stressed_minutes"])
+    )
+
+
 def top_stress_moments(stress: DataFrame, top: int = 10) -> DataFrame:
     """The stressed minutes with the highest index."""
     return (

@@ -2,13 +2,13 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.numeric import share_of_rows
 from pulseloom.functions.rules import first_match
 from pulseloom.functions.time import utc_date, whole_seconds_between
-from pulseloom.plans.skew import time_block, with_running_total
+from pulseloom.plans.skew import time_block
 
 GB = 2**30
 TB = 2**40
@@ -95,6 +95,39 @@ def usage_totals(daily: DataFrame) -> DataFrame:
     )
 
 
+def query_cost_anomalies(jobs: DataFrame, days: int = 30, deviations: float = 3) -> DataFrame:
+    """Per day with queries: its volume, its costliest job, and whether it departs sharply from the ``days`` before.
+
+    Days without queries count as zero. There is no verdict until the log reaches that far back. Only one row per
+    calendar day reaches the window.
+    """
+    billed = F.coalesce("total_bytes_billed", F.lit(0)).cast("decimal(28,0)")
+    daily = (
+        _selects(jobs)
+        .groupBy(utc_date("creation_time").alias("query_date"))
+        .agg(
+            F.count("*").alias("query_count"),
+            (F.sum(billed).cast("double") / TB).alias("tb_billed"),
+            F.min(F.struct(-billed, "job_id"))["job_id"].alias("top_job_id"),
+        )
+    )
+    calendar = Window.orderBy(F.unix_date("query_date"))
+    busy_days = F.collect_list("tb_billed").over(calendar.rangeBetween(-days, -1))
+    long_enough = F.datediff("query_date", F.min("query_date").over(calendar)) >= days
+    before = F.when(long_enough, F.slice(F.concat(busy_days, F.array_repeat(F.lit(0.0), days)), 1, days))
+    # Summing the differences from one of the days keeps the mean of equal days exact.
+    first, mean = F.col("before")[0], F.col("baseline_tb")
+    excess = F.aggregate("before", F.lit(0.0), lambda total, day: total + (day - first))
+    squares = F.aggregate("before", F.lit(0.0), lambda total, day: total + F.pow(day - mean, 2))
+    departs = F.abs(F.col("tb_billed") - mean) > deviations * F.col("baseline_stddev_tb")
+    return (
+        daily.withColumn("before", before)
+        .withColumn("baseline_tb", first + excess / days)
+        .withColumn("baseline_stddev_tb", F.sqrt(squares / (days - 1)))
+        .select(*daily.columns[:3], "baseline_tb", "baseline_stddev_tb", departs.alias("is_anomaly"), "top_job_id")
+    )
+
+
 def weekly_query_usage(jobs: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
     """Gigabytes billed to jobs of any type per week, latest first. Weeks start on Sunday."""
     sunday = F.date_sub(F.next_day(utc_date("creation_time"), "Sunday"), 7)
@@ -173,20 +206,47 @@ def query_charges(jobs: DataFrame) -> DataFrame:
     )
 
 
-def budget_history(charges: DataFrame, quota_tb: float = MONTHLY_QUOTA_TB) -> DataFrame:
-    """Each month's volume and status, and the moments at which it reached the warning level and the quota."""
-    billed = F.col("total_bytes_billed").cast("decimal(20,0)")
-    running = with_running_total(
-        charges, ["month_start"], "creation_time", time_block("creation_time"), billed, "billed_so_far"
+def charges_by_block(charges: DataFrame) -> DataFrame:
+    """The number and the bytes of ``query_charges`` per month and block of time."""
+    return charges.groupBy("month_start", time_block("creation_time").alias("block")).agg(
+        F.count("*").alias("query_count"), total_bytes("total_bytes_billed").alias("total_bytes_billed")
     )
 
-    def reached(level_tb: float) -> Column:
-        return F.min(F.when(F.col("billed_so_far").cast("double") / TB >= level_tb, F.col("creation_time")))
 
-    return running.groupBy("month_start").agg(
-        F.count("*").alias("query_count"),
-        _billed(TB).alias("tb_billed"),
-        _budget_status(_billed(TB), quota_tb),
-        reached(WARNING_SHARE * quota_tb).alias("warning_at"),
-        reached(quota_tb).alias("alert_at"),
+def _levels(quota_tb: float) -> dict[str, Column]:
+    """Whether ``billed_so_far`` has reached each level, under the name of the moment at which it first does."""
+    used = F.col("billed_so_far").cast("double") / TB
+    return {"warning_at": used >= WARNING_SHARE * quota_tb, "alert_at": used >= quota_tb}
+
+
+def crossing_blocks(blocks: DataFrame, quota_tb: float = MONTHLY_QUOTA_TB) -> DataFrame:
+    """The ``charges_by_block``, two a month at most, in which a level is reached, with the bytes ``billed_before``."""
+    month = Window.partitionBy("month_start")
+    firsts = (F.min(F.when(reached, F.col("block"))).over(month) for reached in _levels(quota_tb).values())
+    return (
+        blocks.withColumn("billed_so_far", F.sum("total_bytes_billed").over(month.orderBy("block")))
+        .withColumn("crosses", F.col("block").isin(*firsts))
+        .where("crosses")
+        .select("block", (F.col("billed_so_far") - F.col("total_bytes_billed")).alias("billed_before"))
+    )
+
+
+def budget_history(
+    blocks: DataFrame, crossings: DataFrame, charges: DataFrame, quota_tb: float = MONTHLY_QUOTA_TB
+) -> DataFrame:
+    """Each month's volume and status, and the moments at which it reached the warning level and the quota.
+
+    The totals come from ``charges_by_block``. Of ``charges``, only those in the ``crossing_blocks`` are needed.
+    """
+    in_block = total_bytes("total_bytes_billed").over(Window.partitionBy("block").orderBy("creation_time"))
+    moments = (
+        charges.withColumn("block", time_block("creation_time"))
+        .join(crossings, "block")
+        .withColumn("billed_so_far", F.col("billed_before") + in_block)
+        .groupBy("month_start")
+        .agg(*(F.min(F.when(met, F.col("creation_time"))).alias(name) for name, met in _levels(quota_tb).items()))
+    )
+    months = blocks.groupBy("month_start").agg(
+        F.sum("query_count").alias("query_count"), _billed(TB).alias("tb_billed"), _budget_status(_billed(TB), quota_tb)
     )
+    return months.join(moments, "month_start", "left")

@@ -7,7 +7,7 @@ from pulseloom.domain import EXERCISE_TYPES, SESSION_KEY, TIMESTAMP
 from pulseloom.functions.numeric import exact_sum, percentage
 from pulseloom.functions.rules import age_predicted_max_hr, band
 from pulseloom.functions.time import MINUTE
-from pulseloom.operators.timeseries import valid_samples
+from pulseloom.operators.timeseries import since
 from pulseloom.plans.skew import attach
 
 PLAUSIBLE_HR = (40, 220)
@@ -32,13 +32,21 @@ def intensity() -> Column:
     return F.try_divide("current_hr", "estimated_max_hr")
 
 
+def training_zone() -> Column:
+    """The zone of a sample's ``intensity``. Without one no bound applies, which gives the top zone."""
+    return band(intensity(), TRAINING_ZONES, TOP_ZONE)
+
+
+def is_exercise_sample() -> Column:
+    """Whether a measurement is a plausible heart rate in an exercise session."""
+    plausible = (F.col("signal_type") == "HR") & F.col("value").between(*PLAUSIBLE_HR)
+    return plausible & F.col("session_type").isin(*EXERCISE_TYPES)
+
+
 def exercise_samples(measurements: DataFrame) -> DataFrame:
     """The plausible heart-rate samples of exercise sessions, as ``current_hr``."""
-    return (
-        valid_samples(measurements, "HR")
-        .where(F.col("session_type").isin(*EXERCISE_TYPES) & F.col("value").between(*PLAUSIBLE_HR))
-        .select(*SESSION_KEY, TIMESTAMP, F.col("value").alias("current_hr"))
-    )
+    samples = since(measurements).where(is_exercise_sample())
+    return samples.select(*SESSION_KEY, TIMESTAMP, F.col("value").alias("current_hr"))
 
 
 def with_zones(samples: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -53,7 +61,7 @@ def with_zones(samples: DataFrame, subjects: DataFrame) -> DataFrame:
         "estimated_max_hr",
         "age",
         hr_percentage.alias("hr_percentage"),
-        band(intensity(), TRAINING_ZONES, TOP_ZONE).alias("training_zone"),
+        training_zone().alias("training_zone"),
         band(intensity(), points, len(points) + 1).cast("long").alias("effort_points_per_minute"),
         band(hr_percentage, METABOLIC_ZONES, "ANAEROBIC").alias("metabolic_zone"),
     )

@@ -13,6 +13,6 @@ T = TypeVar("T")
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run ``steps`` under the caller's job group and return their results. All end before a failure is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

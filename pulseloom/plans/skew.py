@@ -18,7 +18,10 @@ from pulseloom.plans.sizing import input_bytes, is_small
 
 BLOCK_SECONDS = 10 * MINUTE
 _BLOCK, _SALT, _COPIES = "_block", "_salt", "_copies"
-_FEWEST_COPIES = 16
+_FEWEST_COPIES = 64
+# Copies are hashed to partitions, so it takes several each to fill those evenly.
+_COPIES_PER_PARTITION = 16
+_MAX_FILTER_VALUES = 1000
 
 
 def time_block(time: Column | str) -> Column:
@@ -49,15 +52,15 @@ def attach(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if spread_by is None:
         return rows.join(lookup, list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_copies = _COPIES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if weight is None:
         affordable = input_bytes(rows) // (4 * input_bytes(lookup) + 1)
-        copies = F.lit(min(max(affordable, _FEWEST_COPIES), partitions))
+        copies = F.lit(min(max(affordable, _FEWEST_COPIES), most_copies))
         rows = rows.withColumn(_COPIES, copies)
     else:
         total = lookup.agg(F.sum(weight)).first()[0] or 1
-        copies = F.greatest(F.ceil(F.col(weight) / total * partitions), F.lit(1))
-        # Fewer keys than there are partitions can each fill more than one partition.
+        copies = F.greatest(F.ceil(F.col(weight) / total * most_copies), F.lit(1))
+        # The broadcast is bounded: fewer than most_copies keys can each hold more than one such share of the weight.
         heavy = lookup.select(*keys, copies.alias(_COPIES)).where(F.col(_COPIES) > 1)
         rows = rows.join(F.broadcast(heavy), list(keys), "left")
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.coalesce(_COPIES, F.lit(1))))
@@ -65,6 +68,18 @@ def attach(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT, _COPIES)
 
 
+def restrict(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The ``rows`` that have a value of the one column of ``keys``.
+
+    Up to a thousand values become a filter, by which files sorted on that column skip all other row groups.
+    """
+    (name,), keys = keys.columns, keys.distinct()
+    values = [value for (value,) in keys.limit(_MAX_FILTER_VALUES + 1).collect()]
+    if len(values) <= _MAX_FILTER_VALUES:
+        return rows.where(F.col(name).isin(values))
+    return attach(rows, keys, [name], spread_by, "left_semi")
+
+
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous`` and ``following``: the ``order`` columns of the adjacent rows of the same key.
 
@@ -109,22 +124,14 @@ def with_running_total(
     )
 
 
-def with_latest_event(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    event_time: str,
-    coverage: DataFrame | None = None,
-) -> DataFrame:
+def with_latest_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str) -> DataFrame:
     """As-of join: add the key's latest ``event_time`` at or before each row's ``time``, else null.
 
     Rows and events are sorted together, so the cost does not grow with the events per row, and events
-    years apart cost no more than adjacent ones. The blocks that hold rows are found in a pass of their
-    own; if ``rows`` is costly, ``coverage`` can be any cheaper relation that has rows in those blocks.
+    years apart cost no more than adjacent ones. The blocks that hold rows are found in a pass of their own.
     """
     in_own_block = events.select(*keys, time_block(event_time).alias(_BLOCK), event_time)
-    occupied = (rows if coverage is None else coverage).select(*keys, time_block(time).alias(_BLOCK))
+    occupied = rows.select(*keys, time_block(time).alias(_BLOCK))
     earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         occupied.unionByName(in_own_block, allowMissingColumns=True)

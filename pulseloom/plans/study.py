@@ -4,7 +4,8 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.operators import cohorts, hrv, performance, recovery, segments, stages, stress, zones
+from pulseloom.operators import cohorts, hrv, performance, recovery, segments, signal_totals, stages, stress, zones
+from pulseloom.operators.minute_totals import minute_figures
 from pulseloom.operators.stress_patterns import stress_patterns, stress_timeline
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
@@ -82,9 +83,19 @@ class Study:
     def recovery(self) -> DataFrame:
         return recovery.recovery_time(self.recovery_timeline)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Stored, so that a relation made of several features scans the fact once for them, and once for beats."""
+        return materialize(signal_totals.signal_totals(self.measurements, self.subjects))
+
+    @cached_property
+    def stress_from_totals(self) -> DataFrame:
+        return stress.stress_scores(minute_figures(self.totals), self.sessions)
+
     @cached_property
     def profiles(self) -> DataFrame:
-        return segments.subject_profiles(self.subjects, *self.together("zone_summary", "hrv", "stress"))
+        variability, scores = self.together("hrv", "stress_from_totals")
+        return segments.subject_profiles(self.subjects, signal_totals.zone_summary(self.totals), variability, scores)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -92,7 +103,8 @@ class Study:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return cohorts.cohort_comparison(self.measurements, self.subjects, *self.together("stress", "hrv"))
+        volumes = cohorts.session_volumes(self.measurements)
+        return cohorts.cohort_comparison(volumes, self.subjects, *self.together("stress", "hrv"))
 
     @cached_property
     def registered_effort(self) -> DataFrame:
@@ -100,7 +112,10 @@ class Study:
 
     @cached_property
     def performance(self) -> DataFrame:
-        return performance.session_performance(*self.together("registered_effort", "stress", "hrv"), self.measurements)
+        scores, variability = self.together("stress_from_totals", "hrv")
+        effort = performance.registered_effort(self.sessions, self.subjects, signal_totals.zone_summary(self.totals))
+        heart_rate = signal_totals.session_heart_rate(self.totals)
+        return performance.session_performance(effort, scores, variability, heart_rate)
 
     @cached_property
     def stage_bounds(self) -> DataFrame:

@@ -103,7 +103,7 @@ def segment_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects, sessions, volume and signal shares per protocol cohort."""
     study = Study(spark, data_dir)
-    return cohorts.cohort_coverage(study.measurements, study.subjects)
+    return cohorts.cohort_coverage(cohorts.session_volumes(study.measurements), study.subjects)
 
 
 def cohort_comparison(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

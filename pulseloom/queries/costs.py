@@ -56,6 +56,11 @@ def usage_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return usage.usage_totals(daily_query_usage(spark, data_dir, as_of))
 
 
+def query_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose billed volume departs sharply from the thirty before, and each day's costliest job."""
+    return usage.query_cost_anomalies(read_table(spark, data_dir, "job_log"))
+
+
 def weekly_query_usage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The volume billed per week over ninety days."""
     return usage.weekly_query_usage(read_table(spark, data_dir, "job_log"), as_of)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.jobs.rebuild import store_stage_metrics
 from pulseloom.operators import hrv, stage_metrics, stress
 from pulseloom.operators import stress_alerts as alerts
+from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.study import Study
 from pulseloom.warehouse import Warehouse, derived_tables
 
@@ -81,29 +82,35 @@ def session_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).stages
 
 
-def _stage_metrics(study: Study) -> DataFrame:
-    stages, scores = study.together("rated_stages", "stress")
-    return stage_metrics.session_stage_metrics(stages, scores, study.measurements, study.baselines)
+def _stage_metrics(study: Study, *more_signals: str) -> tuple[DataFrame, DataFrame]:
+    """The stages with their heart, skin and stress figures, and the samples that were placed in them."""
+    signals = (*stage_metrics.BODY_SIGNALS, *more_signals)
+    samples, scores = concurrently(
+        study.spark,
+        lambda: stage_metrics.placed_samples(study.rated_stages, study.measurements, *signals),
+        lambda: study.stress,
+    )
+    return stage_metrics.session_stage_metrics(study.rated_stages, scores, samples, study.baselines), samples
 
 
 def session_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stage-level fact with heart, skin and stress figures and the self-reported rating."""
-    stored = store_stage_metrics(Warehouse(spark, warehouse_dir), _stage_metrics(Study(spark, data_dir)))
-    return stored.select(*_STAGE, *_STAGE_FIGURES)
+    metrics, _ = _stage_metrics(Study(spark, data_dir))
+    return store_stage_metrics(Warehouse(spark, warehouse_dir), metrics).select(*_STAGE, *_STAGE_FIGURES)
 
 
 def stage_eda_and_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skin-conductance responses, their area and wrist movement for every protocol stage."""
     study = Study(spark, data_dir)
-    figures = stage_metrics.stage_eda_and_movement(study.stage_bounds, study.measurements)
+    samples = stage_metrics.placed_samples(study.stage_bounds, study.measurements, *stage_metrics.RESPONSE_SIGNALS)
+    figures = stage_metrics.stage_eda_and_movement(study.stage_bounds, samples)
     return figures.select(*_STAGE, "eda_auc", "eda_peaks_count", "total_movement_magnitude", "avg_acceleration")
 
 
 def full_stage_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the stage-level fact with every column filled: also responses, movement and exertion level."""
     study = Study(spark, data_dir)
-    responses = stage_metrics.stage_eda_and_movement(study.stage_bounds, study.measurements)
-    metrics = _stage_metrics(study).join(responses, study.stage_bounds.columns)
+    metrics = stage_metrics.stage_eda_and_movement(*_stage_metrics(study, *stage_metrics.RESPONSE_SIGNALS))
     metrics = stage_metrics.with_exertion_level(metrics, study.subjects)
     return store_stage_metrics(Warehouse(spark, warehouse_dir), metrics)
 

@@ -4,12 +4,13 @@ The jobs that change a stored fact first fill an empty warehouse from the data f
 they never change themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.domain import EXERCISE_TYPES, STRESS
 from pulseloom.jobs import loading, maintenance, rebuild, refresh, star_schema
 from pulseloom.operators import samples
 from pulseloom.operators.stress import MINUTE_KEY
@@ -17,10 +18,10 @@ from pulseloom.operators.timeseries import DAILY_KEY, SAMPLE_COLUMNS
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
 from pulseloom.queries import AS_OF
-from pulseloom.sources.inputs import read_known_issues, read_roster, read_sensor_files, read_table, sql_name
+from pulseloom.sources.inputs import has_table, read_known_issues, read_roster, read_sensor_files, read_table, sql_name
 from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse.base_tables import BASE_TABLES, MEASUREMENTS, PROTOCOL_STAGES, SESSIONS, SUBJECTS
-from pulseloom.warehouse.derived_tables import PERFORMANCE
+from pulseloom.warehouse.derived_tables import PERFORMANCE, SEGMENTS
 
 PREVIOUS_REFRESH = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -38,8 +39,8 @@ def _filled(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tabl
     return warehouse
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> loading.Delivery:
-    return loading.prepare_delivery(read_sensor_files(spark, data_dir), read_known_issues(spark, data_dir))
+def _delivery(spark: SparkSession, data_dir: str, kinds: Sequence[str] | None = None) -> loading.Delivery:
+    return loading.prepare_delivery(read_sensor_files(spark, data_dir, kinds), read_known_issues(spark, data_dir))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -71,6 +72,25 @@ def load_sensor_files(
     return warehouse.read(MEASUREMENTS).select(*SAMPLE_COLUMNS)
 
 
+def append_sensor_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    include_problematic: bool = False,
+    session_types: Sequence[str] | None = None,
+    subjects: Sequence[str] | None = None,
+) -> DataFrame:
+    """Append the admitted sessions, of some or all subjects, whatever is stored, and count every session's rows."""
+    stored = [table for table in (MEASUREMENTS, SESSIONS) if has_table(spark, data_dir, _INPUT_TABLES[table])]
+    uploads, issues = read_sensor_files(spark, data_dir, session_types, subjects), read_known_issues(spark, data_dir)
+    warehouse, delivery = concurrently(
+        spark,
+        lambda: _filled(spark, data_dir, warehouse_dir, *stored),
+        lambda: loading.prepare_delivery(uploads, issues, include_problematic),
+    )
+    return loading.append_load(warehouse, delivery)
+
+
 def register_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load with problem sessions included, and return the session register."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -137,6 +157,14 @@ def archive_old_measurements(
     return maintenance.storage_tiers(warehouse)
 
 
+def _arrivals(spark: SparkSession, data_dir: str, cut: datetime) -> Iterator[DataFrame]:
+    """A fact of its own as it stood at ``cut``, and then with all later rows added."""
+    arriving, measurements = Warehouse(spark), read_table(spark, data_dir, "measurements")
+    for arrived in (F.col("loaded_at") < cut, F.col("loaded_at") >= cut):
+        arriving.append(MEASUREMENTS, measurements.where(arrived))
+        yield arriving.scan(MEASUREMENTS)
+
+
 def refresh_daily_summaries(
     spark: SparkSession,
     data_dir: str,
@@ -145,24 +173,45 @@ def refresh_daily_summaries(
     previous: datetime = PREVIOUS_REFRESH,
 ) -> DataFrame:
     """Build the daily summaries as they stood at ``previous``, refresh them, and show both counts."""
-    warehouse, measurements = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "measurements")
-    first = refresh.refresh_daily_summaries(warehouse, measurements.where(F.col("loaded_at") < previous), previous)
+    warehouse, facts = Warehouse(spark, warehouse_dir), _arrivals(spark, data_dir, previous)
+    first = refresh.refresh_daily_summaries(warehouse, next(facts), previous)
     before = materialize(first.select(*DAILY_KEY, F.col("measurement_count").alias("previous_count")))
-    after = refresh.refresh_daily_summaries(warehouse, measurements, as_of, append_only=True)
-    return after.join(before, list(DAILY_KEY), "left")
+    return refresh.refresh_daily_summaries(warehouse, next(facts), as_of).join(before, list(DAILY_KEY), "left")
 
 
 def refresh_stress_indicators(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, previous: datetime = PREVIOUS_REFRESH
 ) -> DataFrame:
     """Build the stress scores as they stood at ``previous``, update them, and show both."""
-    warehouse, measurements = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "measurements")
-    sessions = read_table(spark, data_dir, "dim_sessions")
+    warehouse, facts = Warehouse(spark, warehouse_dir), _arrivals(spark, data_dir, previous)
 
-    def scores(rows: DataFrame, append_only: bool = False) -> DataFrame:
-        stored = refresh.refresh_stress_indicators(warehouse, rows, sessions, append_only)
+    def next_scores() -> DataFrame:
+        stored = refresh.refresh_stress_indicators(warehouse, next(facts), read_table(spark, data_dir, "dim_sessions"))
         return stored.select(*MINUTE_KEY, "stress_index", "stress_state")
 
-    first = scores(measurements.where(F.col("loaded_at") < previous))
-    before = materialize(first.toDF(*MINUTE_KEY, "previous_index", "previous_state"))
-    return scores(measurements, append_only=True).join(before, list(MINUTE_KEY), "left")
+    before = materialize(next_scores().toDF(*MINUTE_KEY, "previous_index", "previous_state"))
+    return next_scores().join(before, list(MINUTE_KEY), "left")
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Build a warehouse, take in the new roster and the uploads, and show each subject as the updates leave them.
+
+    The stress sessions are delivered first and the exercise sessions after them, with an update after each.
+    """
+    warehouse = _filled(spark, data_dir, warehouse_dir, MEASUREMENTS, SUBJECTS, SESSIONS)
+    _, *deliveries = concurrently(
+        spark,
+        lambda: refresh.refresh_warehouse(warehouse, as_of),
+        lambda: _delivery(spark, data_dir, [STRESS]),
+        lambda: _delivery(spark, data_dir, EXERCISE_TYPES),
+    )
+    rebuild.create_quality_view(warehouse, warehouse.qualified(MEASUREMENTS.name))
+    before = materialize(warehouse.read(SEGMENTS).selectExpr("subject_id", "user_segment AS previous_segment"))
+    star_schema.merge_roster(warehouse, read_roster(spark, data_dir))
+    for delivery in deliveries:
+        loading.append_sessions(warehouse, delivery)
+        refresh.refresh_warehouse(warehouse, as_of)
+    after = refresh.subject_overview(warehouse)
+    return after.join(before, "subject_id", "left").select(*after.columns[:2], "previous_segment", *after.columns[2:])

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from pulseloom.ml import activity_classifier as activity
 from pulseloom.ml import anomalies, clusters, recommender, recovery_model
 from pulseloom.ml import stress_classifier as stress
+from pulseloom.operators.stress import resting_levels, stress_indicators
+from pulseloom.plans.scratch import materialize
 from pulseloom.plans.study import Study
+from pulseloom.sources.inputs import has_table
 from pulseloom.warehouse import Warehouse
 
 
@@ -34,15 +37,24 @@ def subject_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.subject_clusters(Study(spark, data_dir).profiles)
 
 
-def physiological_anomalies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def physiological_anomalies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, alert_rate: float = anomalies.ALERT_RATE
+) -> DataFrame:
     """Learn and store the usual physiology per session type, and score every minute against it."""
-    minutes = Study(spark, data_dir).stress
-    usual = Warehouse(spark, warehouse_dir).replace(anomalies.USUAL_PHYSIOLOGY, anomalies.usual_physiology(minutes))
-    return anomalies.physiological_anomalies(minutes, usual)
+    study = Study(spark, data_dir)
+    minutes = materialize(stress_indicators(study.minutes, resting_levels(study.minutes, study.sessions), "left"))
+    usual = anomalies.usual_physiology(minutes, alert_rate)
+    stored = Warehouse(spark, warehouse_dir).replace(anomalies.USUAL_PHYSIOLOGY, usual)
+    return anomalies.physiological_anomalies(minutes, stored)
 
 
 def feature_recommender(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score every product feature for every subject, from uptake where that is recorded."""
+    """Score every product feature for every subject, from uptake where that is recorded and predictable.
+
+    Uptake comes from ``stress_feature_users`` and, if the folder has it, from ``feature_uptake`` for any feature.
+    """
     study = Study(spark, data_dir)
     uptake = study.table("stress_feature_users").withColumn("feature", F.lit(recommender.STRESS_FEATURE))
+    if has_table(spark, data_dir, "feature_uptake"):
+        uptake = uptake.unionByName(study.table("feature_uptake"), allowMissingColumns=True)
     return recommender.train(Warehouse(spark, warehouse_dir), study.profiles, uptake)

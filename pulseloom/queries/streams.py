@@ -6,6 +6,7 @@ Each takes what has arrived since its last run in the warehouse and returns its
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.jobs.feed import stream_measurements
 from pulseloom.ml import registry, stress_classifier
 from pulseloom.operators import stress as scores
 from pulseloom.operators.timeseries import series_overview
@@ -13,7 +14,8 @@ from pulseloom.plans.study import Study
 from pulseloom.sources.inputs import read_known_issues, read_table, stream_sensor_files, stream_table
 from pulseloom.streaming import budget, effort, hrv, minutes, sensor_load, stress
 from pulseloom.warehouse import Warehouse
-from pulseloom.warehouse.base_tables import MEASUREMENTS
+from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS
+from pulseloom.warehouse.derived_tables import STRESS_INDICATORS
 
 
 def stream_sensor_load(
@@ -26,32 +28,42 @@ def stream_sensor_load(
     return series_overview(warehouse.read(MEASUREMENTS))
 
 
+def stream_uploads_to_stress(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Carry arriving sensor files through to current stress scores, and sum those up for each registered session."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    uploads, issues = stream_sensor_files(spark, data_dir), read_known_issues(spark, data_dir)
+    sensor_load.stream_sensor_load(warehouse, uploads, issues, interval, score=True).awaitTermination()
+    return scores.session_stress(*map(warehouse.read, (SESSIONS, MEASUREMENTS, STRESS_INDICATORS)))
+
+
 def stream_minute_signals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep skin conductance, temperature and heart rate per session and minute current."""
-    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_table(spark, data_dir, "measurements")
+    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_measurements(spark, data_dir)
     minutes.stream_minute_signals(warehouse, measurements, interval).awaitTermination()
-    return warehouse.read(minutes.LIVE_MINUTES).select(*scores.MINUTE_KEY, *scores.MINUTE_FIGURES)
+    return minutes.LIVE_MINUTES.read(warehouse)
 
 
 def stream_hrv_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep heart-rate variability per minute current from beats that may come late or out of order."""
-    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_table(spark, data_dir, "measurements")
+    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_measurements(spark, data_dir)
     hrv.stream_hrv_metrics(warehouse, measurements, interval).awaitTermination()
-    return warehouse.read(hrv.LIVE_HRV)
+    return hrv.LIVE_HRV.read(warehouse)
 
 
 def stream_effort_points(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the effort points and the training zone of each exercise session current."""
-    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_table(spark, data_dir, "measurements")
+    warehouse, measurements = Warehouse(spark, warehouse_dir), stream_measurements(spark, data_dir)
     subjects = read_table(spark, data_dir, "dim_subjects")
     effort.stream_effort_points(warehouse, measurements, subjects, interval).awaitTermination()
-    return warehouse.read(effort.LIVE_EFFORT).drop("point_seconds", "batch_id")
+    return effort.LIVE_EFFORT.read(warehouse)
 
 
 def stream_stress_alerts(
@@ -61,8 +73,8 @@ def stream_stress_alerts(
     warehouse, study = Warehouse(spark, warehouse_dir), Study(spark, data_dir)
     baselines = scores.subject_baselines(scores.minute_signals(study.measurements), study.sessions)
     warehouse.fill_once(stress.BASELINES, baselines)
-    stress.stream_stress_alerts(warehouse, stream_table(spark, data_dir, "measurements"), interval).awaitTermination()
-    return warehouse.read(stress.LIVE_ALERTS)
+    stress.stream_stress_alerts(warehouse, stream_measurements(spark, data_dir), interval).awaitTermination()
+    return stress.LIVE_ALERTS.read(warehouse)
 
 
 def stream_stress_scoring(
@@ -75,12 +87,8 @@ def stream_stress_scoring(
     if not registry.has_model(warehouse, stress_classifier.NAME):
         rated_minutes = stress_classifier.labelled_minutes(*study.together("rated_stages", "stress"))
         stress_classifier.train(warehouse, rated_minutes)
-    stress.stream_stress_scoring(warehouse, stream_table(spark, data_dir, "measurements"), interval).awaitTermination()
-    return (
-        warehouse.read(stress.LIVE_SCORES)
-        .dropna(subset="stress_index")
-        .select("subject_id", "session_id", "time_window", "stress_index", "stress_probability", "predicted")
-    )
+    stress.stream_stress_scoring(warehouse, stream_measurements(spark, data_dir), interval).awaitTermination()
+    return stress.LIVE_SCORES.read(warehouse).drop("session_type")
 
 
 def stream_budget_status(

@@ -1,6 +1,7 @@
 """Looking at the upload folder and the roster before anything is loaded."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,13 +97,19 @@ def expand_beat_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _expand(spark, data_dir, ["IBI"])
 
 
-def recover_headerless_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_headerless_files(spark: SparkSession, data_dir: str, fallback_start: datetime | None = None) -> DataFrame:
     """The samples of files that lack their header, with the rate assumed and the source of the start time."""
     assumptions = ("sample_rate_hz", "start_source")
-    files = sensor_files.headerless_files(read_sensor_files(spark, data_dir))
+    files = sensor_files.headerless_files(read_sensor_files(spark, data_dir), fallback_start)
     return samples.expand_samples(files, keep=assumptions).select(*SAMPLE_COLUMNS, *assumptions)
 
 
+def headerless_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and value statistics of the single-value files that lack their header, at their nominal rates."""
+    files = sensor_files.headerless_files(read_sensor_files(spark, data_dir))
+    return samples.signal_summary(files.where(files.signal.isin(*sensor_files.SINGLE_VALUE_SIGNALS)))
+
+
 def subject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort and gender counts and the range and mean of age and body mass index in the cleaned roster."""
     return roster.subject_summary(roster.clean_roster(read_roster(spark, data_dir)))

@@ -6,23 +6,27 @@ serves as a data folder too, for the tables of its star schema.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.domain import SESSION_TYPES
 from pulseloom.sources import uploads
 from pulseloom.sources.literals import literal_table
 from pulseloom.sources.paths import SharedPath, literal_pattern
 from pulseloom.sources.roster_csv import read_roster_sheet
 from pulseloom.sources.schemas import SCHEMAS
 
-_STREAM_OPTIONS = {
+STREAM_OPTIONS = {
     # A backlog is worked off in batches of about this size, so that a stop loses little work.
     "maxBytesPerTrigger": str(64 * 2**30),
     # By default a file that appears with a modification time over a week old is silently passed over.
     "maxFileAge": "36500d",
 }
 
+_MAX_PUSHED_PREFIXES = 100
 _WAREHOUSE_NAMES = {"measurements": "fact_physiological_measurements", "protocol_stages": "dim_protocol_stages"}
 
 
@@ -60,7 +64,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{data_dir} has no {name}.parquet to stream.")
     # The file source wants a folder or a pattern; the braces make a pattern that also fits a single file.
     pattern = f"{literal_pattern(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)
 
 
 def read_sensor_files(
@@ -73,6 +77,10 @@ def read_sensor_files(
     if not has_table(spark, data_dir, "sensor_files"):
         return uploads.read_uploads(spark, data_dir, session_types, subjects)
     files = read_table(spark, data_dir, "sensor_files")
+    starts = [f"{kind}/{subject}" for kind in session_types or SESSION_TYPES for subject in subjects or [""]]
+    if (session_types or subjects) and len(starts) <= _MAX_PUSHED_PREFIXES:
+        # Unlike the exact test below, a prefix lets Parquet skip row groups.
+        files = files.where(reduce(or_, map(F.col("path").startswith, starts)))
     for depth, wanted in enumerate((session_types, subjects)):
         if wanted:
             files = files.where(F.get(F.split("path", "/"), depth).isin(*wanted))
@@ -91,7 +99,7 @@ def stream_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files as they arrive."""
     if has_table(spark, data_dir, "sensor_files"):
         return stream_table(spark, data_dir, "sensor_files")
-    return uploads.stream_uploads(spark, data_dir, **_STREAM_OPTIONS)
+    return uploads.stream_uploads(spark, data_dir, **STREAM_OPTIONS)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ SCHEMAS = {
         stage_order BIGINT, expected_duration_seconds BIGINT, stage_description STRING""",
     "stress_reports": "subject_id STRING, stage_name STRING, self_reported_stress BIGINT",
     "stress_feature_users": "subject_id STRING, enrolled_at TIMESTAMP",
+    "feature_uptake": "subject_id STRING, feature STRING",
     "job_log": """
         job_id STRING, user_email STRING, query STRING, creation_time TIMESTAMP, start_time TIMESTAMP,
         end_time TIMESTAMP, total_slot_ms BIGINT, total_bytes_processed BIGINT, total_bytes_billed BIGINT,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Bands upload months late, so no watermark is long enough and a state store could never be trimmed. These
-jobs keep their state in partitioned tables instead: a batch reads and writes only the partitions it
-touches, no row is ever dropped as late, and a batch that is replayed after a stop changes nothing.
+jobs keep their state in tables instead, to which a batch only appends and whose parts are merged on reading.
+No row is ever dropped as late, and a batch that is replayed after a stop takes effect once.
 """

@@ -1,6 +1,7 @@
 """Running a stream batch by batch, with each batch taking effect exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,56 +12,45 @@ from pulseloom.sources.literals import literal_table
 from pulseloom.warehouse import Table, Warehouse
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A batch's number, and whether an earlier run had begun it and may have left some of its rows."""
+
+    number: int
+    replayed: bool
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: Callable[[DataFrame, Batch], object],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run every ``interval``, such as "1 minute"; without one, take what has arrived and stop.
 
     The checkpoint lies in the warehouse, because its batch numbers belong with the tables that hold them.
     """
+    checkpoint = warehouse.root / f"_checkpoints/{name}"
+    begun = {str(path).rpartition("/")[2] for path in (checkpoint / "offsets").children()}
 
-    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+    def apply_and_clean_up(batch_rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply_batch(batch, batch_id)
+            apply_batch(batch_rows, Batch(number, str(number) in begun))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_and_clean_up)
         .queryName(f"{warehouse.database}_{name}")
-        .option("checkpointLocation", str(warehouse.root / f"_checkpoints/{name}"))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
 
 
-def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-    return materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-
-def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's rows, in place of what an earlier attempt at it left. Returns them with their ``batch_id``."""
-    rows = _numbered(rows, batch_id)
-    attempt = literal_table(warehouse.spark, [(batch_id,)], "batch_id BIGINT")
-    warehouse.upsert(table, rows, attempt, within=table.partition.values_in(rows))
-    return rows
-
-
-def fold_batch(
-    warehouse: Warehouse, table: Table, totals: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge a batch's ``totals`` into the stored rows that do not hold it yet. Returns the batch's totals.
-
-    The table's ``sort_by`` is its key. ``merge`` reduces totals to one row per key with the greatest ``batch_id``.
-    """
-    totals = _numbered(totals, batch_id)
-    stored = warehouse.scan(table, table.partition.values_in(totals)).selectExpr(*totals.columns)
-    if stored.isEmpty():
-        warehouse.append(table, merge(totals))
-    else:
-        pending = totals.join(stored.where(F.col("batch_id") == batch_id), list(table.sort_by), "left_anti")
-        warehouse.rewrite(table, merge(stored.unionByName(pending)))
-    return totals
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Batch) -> None:
+    """Add ``rows`` under the batch's number. Only a replay looks at the table, to take out what was left of it."""
+    if batch.replayed:
+        rows = materialize(rows)
+        warehouse.remove(table, literal_table(warehouse.spark, [(batch.number,)], "batch_id BIGINT"))
+    warehouse.append(table, rows.withColumn("batch_id", F.lit(batch.number).cast("long")))

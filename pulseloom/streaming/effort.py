@@ -1,53 +1,47 @@
 """Live effort points and training zone of each exercise session."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.domain import SESSION_KEY, TIMESTAMP
 from pulseloom.functions.time import MINUTE
 from pulseloom.operators.zones import exercise_samples, with_zones
-from pulseloom.streaming.batches import fold_batch, start_stream
-from pulseloom.warehouse import Partition, Table, Warehouse
+from pulseloom.streaming.batches import Batch, append_batch, start_stream
+from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
 from pulseloom.warehouse.derived_tables import SESSION_COLUMNS
 
-LIVE_EFFORT = Table(
-    "live_session_effort",
-    "Effort so far and the latest sample of each exercise session",
-    f"""{SESSION_COLUMNS}, active_seconds BIGINT, total_meps DOUBLE, last_sample_time TIMESTAMP,
-    current_hr DOUBLE, training_zone STRING, point_seconds BIGINT, batch_id BIGINT""",
-    Partition.by_subject(),
-    sort_by=SESSION_KEY,
-)
-
-_LATEST_SAMPLE = ("last_sample_time", "current_hr", "training_zone")
-
 
 def _batch_totals(zones: DataFrame) -> DataFrame:
-    return (
-        zones.withColumnRenamed(TIMESTAMP, "last_sample_time")
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.count("*").alias("active_seconds"),
-            F.sum("effort_points_per_minute").alias("point_seconds"),
-            F.max(F.struct(*_LATEST_SAMPLE)).alias("latest"),
-        )
-        .select(*SESSION_KEY, "active_seconds", "point_seconds", "latest.*")
+    return zones.groupBy(*SESSION_KEY).agg(
+        F.count("*").alias("active_seconds"),
+        F.sum("effort_points_per_minute").alias("point_seconds"),
+        F.max(F.struct(F.col(TIMESTAMP).alias("last_sample_time"), "current_hr", "training_zone")).alias("latest"),
     )
 
 
-def _merge(totals: DataFrame) -> DataFrame:
-    return (
-        totals.groupBy(*SESSION_KEY)
-        .agg(
-            F.sum("active_seconds").alias("active_seconds"),
-            F.sum("point_seconds").alias("point_seconds"),
-            (F.sum("point_seconds") / MINUTE).alias("total_meps"),
-            F.max(F.struct(*_LATEST_SAMPLE)).alias("latest"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        .select("*", "latest.*")
-    )
+def _merged_totals() -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in ("active_seconds", "point_seconds")), F.max("latest").alias("latest")]
+
+
+def _effort(totals: DataFrame) -> DataFrame:
+    points = (F.col("point_seconds") / MINUTE).alias("total_meps")
+    return totals.select(*SESSION_KEY, "active_seconds", points, "latest.*")
+
+
+LIVE_EFFORT = MergedTable(
+    "live_session_effort",
+    Table(
+        "live_session_effort_parts",
+        "The effort and the latest sample that each batch brought, per exercise session",
+        f"""{SESSION_COLUMNS}, active_seconds BIGINT, point_seconds BIGINT,
+        latest STRUCT<last_sample_time: TIMESTAMP, current_hr: DOUBLE, training_zone: STRING>, batch_id BIGINT""",
+        Partition.by_subject(),
+        sort_by=SESSION_KEY,
+    ),
+    _merged_totals,
+    _effort,
+)
 
 
 def stream_effort_points(
@@ -55,7 +49,7 @@ def stream_effort_points(
 ) -> StreamingQuery:
     """Keep ``LIVE_EFFORT`` current. The latest sample goes by its timestamp, then by the higher heart rate."""
 
-    def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, LIVE_EFFORT, _batch_totals(with_zones(samples, subjects)), batch_id, _merge)
+    def apply_batch(samples: DataFrame, batch: Batch) -> None:
+        append_batch(warehouse, LIVE_EFFORT.parts, _batch_totals(with_zones(samples, subjects)), batch)
 
     return start_stream(warehouse, "effort_points", exercise_samples(measurements), apply_batch, interval)

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseloom.domain import SESSION_KEY, TIMESTAMP
 from pulseloom.operators.hrv import BEAT_SERIES_KEY, hrv_windows, plausible_beats, with_hrv_labels
 from pulseloom.plans.scratch import materialize
-from pulseloom.plans.skew import time_block
-from pulseloom.streaming.batches import append_batch, start_stream
-from pulseloom.warehouse import Partition, Table, Warehouse
+from pulseloom.plans.skew import restrict, time_block
+from pulseloom.streaming.batches import Batch, append_batch, start_stream
+from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
 from pulseloom.warehouse.derived_tables import HRV, SESSION_COLUMNS
 
 BEATS = Table(
@@ -28,17 +28,26 @@ BEATS = Table(
     time=TIMESTAMP,
 )
 
-BEAT_BLOCKS = Table(
+BEAT_BLOCKS = MergedTable(
     "live_beat_blocks",
-    "The blocks of time in which each batch brought beats of a session; a replay may repeat rows",
-    "subject_id STRING, session_id STRING, block TIMESTAMP, batch_id BIGINT",
+    Table(
+        "live_beat_block_parts",
+        "The blocks of time in which each batch brought beats of a session",
+        "subject_id STRING, session_id STRING, block TIMESTAMP, batch_id BIGINT",
+        Partition.by_subject(),
+        sort_by=(*BEAT_SERIES_KEY, "block"),
+        time="block",
+    ),
 )
 
-LIVE_HRV = replace(
-    HRV,
-    name="live_hrv_metrics",
-    partition=Partition.by_date("minute_date", "window_start"),
-    sort_by=(*SESSION_KEY, "window_start"),
+LIVE_HRV = MergedTable(
+    "live_hrv_metrics",
+    replace(
+        HRV,
+        name="live_hrv_metric_parts",
+        columns=f"{HRV.columns}, batch_id BIGINT",
+        sort_by=(*SESSION_KEY, "window_start"),
+    ),
 )
 
 _BLOCK_KEY = [*BEAT_SERIES_KEY, "block"]
@@ -69,16 +78,18 @@ def _in_blocks(rows: DataFrame, time: str, blocks: DataFrame) -> DataFrame:
 def stream_hrv_metrics(warehouse: Warehouse, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``LIVE_HRV`` equal to ``hrv_metrics`` over everything that has arrived."""
 
-    def apply_batch(beats: DataFrame, batch_id: int) -> None:
-        beats = append_batch(warehouse, BEATS, beats, batch_id)
-        occupied = beats.select(*BEAT_SERIES_KEY, time_block(TIMESTAMP).alias("block"), "batch_id")
-        warehouse.append(BEAT_BLOCKS, occupied.distinct())
+    def apply_batch(beats: DataFrame, batch: Batch) -> None:
+        beats, index = materialize(beats), BEAT_BLOCKS.parts
+        occupied = materialize(beats.select(*BEAT_SERIES_KEY, time_block(TIMESTAMP).alias("block")).distinct())
+        append_batch(warehouse, BEATS, beats, batch)
+        append_batch(warehouse, index, occupied, batch)
 
-        blocks = materialize(_blocks_to_read(warehouse.read(BEAT_BLOCKS), batch_id))
+        subjects = occupied.select("subject_id")
+        known = restrict(warehouse.scan(index, index.partition.values_in(subjects)), subjects, "block")
+        blocks = materialize(_blocks_to_read(known, batch.number))
         dates = BEATS.partition.values_in(blocks.withColumnRenamed("block", TIMESTAMP))
-        nearby = _in_blocks(warehouse.scan(BEATS, dates), TIMESTAMP, blocks)
-        windows = with_hrv_labels(hrv_windows(nearby))
-        fresh = materialize(_in_blocks(windows, "window_start", blocks.where("stale")))
-        warehouse.upsert(LIVE_HRV, fresh, fresh.select(*SESSION_KEY, "window_start"), within=dates)
+        nearby = _in_blocks(restrict(warehouse.scan(BEATS, dates), subjects, TIMESTAMP), TIMESTAMP, blocks)
+        fresh = _in_blocks(with_hrv_labels(hrv_windows(nearby)), "window_start", blocks.where("stale"))
+        append_batch(warehouse, LIVE_HRV.parts, fresh, batch)
 
     return start_stream(warehouse, "hrv_metrics", plausible_beats(measurements), apply_batch, interval)

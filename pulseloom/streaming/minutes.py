@@ -1,23 +1,29 @@
 """Live per-minute skin conductance, temperature and heart rate."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.operators.minute_totals import merged_totals, totals_of_samples, with_minute_figures
+from pulseloom.operators.minute_totals import merged_totals, minute_figures, totals_of_samples
 from pulseloom.operators.stress import MINUTE_KEY, minute_samples
-from pulseloom.streaming.batches import fold_batch, start_stream
-from pulseloom.warehouse import Partition, Table, Warehouse
-from pulseloom.warehouse.derived_tables import MINUTE_FIGURE_COLUMNS, MINUTE_TOTAL_COLUMNS, SESSION_COLUMNS
+from pulseloom.streaming.batches import Batch, append_batch, start_stream
+from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
+from pulseloom.warehouse.derived_tables import MINUTE_TOTAL_COLUMNS, SESSION_COLUMNS
 
-LIVE_MINUTES = Table(
-    "live_minute_signals",
-    "The stress signals per session and minute, with the totals behind them",
-    f"""{SESSION_COLUMNS}, time_window TIMESTAMP, {MINUTE_FIGURE_COLUMNS}, {MINUTE_TOTAL_COLUMNS},
-    batch_id BIGINT""",
-    Partition.by_date("minute_date", "time_window"),
-    sort_by=MINUTE_KEY,
-)
+
+def minute_table(name: str) -> MergedTable:
+    """A table of the stress signals per session and minute. Each stream has its own, as it numbers its own batches."""
+    parts = Table(
+        f"{name}_parts",
+        "The totals of the stress signals that each batch brought, per session and minute",
+        f"{SESSION_COLUMNS}, time_window TIMESTAMP, {MINUTE_TOTAL_COLUMNS}, batch_id BIGINT",
+        Partition.by_date("minute_date", "time_window"),
+        sort_by=MINUTE_KEY,
+        time="time_window",
+    )
+    return MergedTable(name, parts, merged_totals, minute_figures)
+
+
+LIVE_MINUTES = minute_table("live_minute_signals")
 
 
 def streamed_samples(measurements: DataFrame) -> DataFrame:
@@ -30,18 +36,12 @@ def batch_totals(samples: DataFrame) -> DataFrame:
     return samples.groupBy(*MINUTE_KEY).agg(*totals_of_samples())
 
 
-def merge_minutes(totals: DataFrame) -> DataFrame:
-    """Totals from any number of batches merged into the rows of ``LIVE_MINUTES``."""
-    merged = totals.groupBy(*MINUTE_KEY).agg(*merged_totals(), F.max("batch_id").alias("batch_id"))
-    return with_minute_figures(merged)
-
-
 def stream_minute_signals(
     warehouse: Warehouse, measurements: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``LIVE_MINUTES`` equal to ``minute_signals`` over everything that has arrived."""
 
-    def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, LIVE_MINUTES, batch_totals(samples), batch_id, merge_minutes)
+    def apply_batch(samples: DataFrame, batch: Batch) -> None:
+        append_batch(warehouse, LIVE_MINUTES.parts, batch_totals(samples), batch)
 
     return start_stream(warehouse, "minute_signals", streamed_samples(measurements), apply_batch, interval)

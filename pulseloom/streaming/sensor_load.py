@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.domain import SERIES_KEY
+from pulseloom.jobs import feed
 from pulseloom.jobs.loading import prepare_delivery
-from pulseloom.operators.samples import expand_samples
-from pulseloom.operators.timeseries import dated
+from pulseloom.jobs.refresh import refresh_stress_indicators
+from pulseloom.operators.samples import delivered_series, expand_samples, file_spans, register_rows
 from pulseloom.plans.scratch import materialize
-from pulseloom.streaming.batches import start_stream
+from pulseloom.plans.skew import restrict
+from pulseloom.streaming.batches import Batch, start_stream
 from pulseloom.warehouse import Partition, Table, Warehouse
-from pulseloom.warehouse.base_tables import MEASUREMENTS
+from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS
 
 LIVE_REJECTED_FILES = Table(
     "live_rejected_files",
@@ -21,22 +23,34 @@ LIVE_REJECTED_FILES = Table(
 )
 
 
+def _register(warehouse: Warehouse, files: DataFrame, issues: DataFrame) -> None:
+    """Give each session of ``files`` one register row, which spans them and whatever it spanned before."""
+    spans = file_spans(files)
+    ids, names = spans.select("session_id"), {"session_start_time": "first_time", "session_end_time": "last_time"}
+    earlier = restrict(warehouse.read(SESSIONS), ids).withColumnsRenamed(names).select(spans.columns)
+    warehouse.upsert(SESSIONS, materialize(register_rows(spans.union(earlier), issues)), ids)
+
+
 def stream_sensor_load(
-    warehouse: Warehouse, uploads: DataFrame, issues: DataFrame, interval: str | None = None
+    warehouse: Warehouse, uploads: DataFrame, issues: DataFrame, interval: str | None = None, score: bool = False
 ) -> StreamingQuery:
-    """Admit, validate and load each arriving file on its own, without waiting for its siblings.
+    """Admit, validate, load and register each arriving file on its own, without waiting for its siblings.
 
     A file's rows carry its arrival time, by which a replayed batch finds and replaces its own leftovers.
+    With ``score``, each batch also brings the stress scores of its subjects up to date.
     """
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        files = prepare_delivery(batch, issues).files
-        rejected = files.where(F.col("status") != "OK")
-        warehouse.upsert(LIVE_REJECTED_FILES, rejected, rejected.select("path"))
-
-        samples = expand_samples(files)
-        arrivals = materialize(dated(samples).select(*SERIES_KEY, "loaded_at", "measurement_date").distinct())
-        dates = MEASUREMENTS.partition.values_in(arrivals)
-        warehouse.upsert(MEASUREMENTS, samples, arrivals.drop("measurement_date"), dates, gathered=True)
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
+        files = prepare_delivery(arrived, issues).files
+        rejected, samples = files.where(F.col("status") != "OK"), expand_samples(files)
+        if batch.replayed:
+            warehouse.remove(LIVE_REJECTED_FILES, rejected.select("path"))
+            warehouse.remove(MEASUREMENTS, delivered_series(files, F.col("modified_at").alias("loaded_at")))
+        warehouse.append(LIVE_REJECTED_FILES, rejected)
+        warehouse.append(MEASUREMENTS, samples, gathered=True)
+        feed.publish(warehouse, samples, (*SERIES_KEY, "loaded_at") if batch.replayed else ())
+        _register(warehouse, files, issues)
+        if score:
+            refresh_stress_indicators(warehouse, warehouse.scan(MEASUREMENTS), warehouse.read(SESSIONS))
 
     return start_stream(warehouse, "sensor_load", uploads, apply_batch, interval)

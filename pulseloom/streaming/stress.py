@@ -1,8 +1,5 @@
 """Live stress alerts and stress probabilities, against baselines that are stored beforehand."""
 
-from dataclasses import replace
-from datetime import UTC, datetime, time, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseloom.domain import SESSION_KEY, STRESS
 from pulseloom.functions.time import MINUTE, add_seconds, utc_date
 from pulseloom.ml import registry, stress_classifier
-from pulseloom.operators.stress import stress_indicators
+from pulseloom.operators.stress import MINUTE_KEY, stress_indicators
 from pulseloom.operators.stress_alerts import stress_alerts
 from pulseloom.plans.scratch import materialize
-from pulseloom.streaming.batches import fold_batch, start_stream
-from pulseloom.streaming.minutes import LIVE_MINUTES, batch_totals, merge_minutes, streamed_samples
-from pulseloom.warehouse import Partition, Table, Warehouse
+from pulseloom.plans.skew import restrict
+from pulseloom.streaming.batches import Batch, append_batch, start_stream
+from pulseloom.streaming.minutes import batch_totals, minute_table, streamed_samples
+from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
 from pulseloom.warehouse.derived_tables import SESSION_COLUMNS
 
 BASELINES = Table(
@@ -24,22 +22,34 @@ BASELINES = Table(
     "subject_id STRING, baseline_eda DOUBLE, baseline_temp DOUBLE, baseline_hr DOUBLE, baseline_hr_std DOUBLE",
 )
 
-ALERT_MINUTES = replace(LIVE_MINUTES, name="live_alert_minutes")
+ALERT_MINUTES = minute_table("live_alert_minutes")
+SCORE_MINUTES = minute_table("live_score_minutes")
 
-LIVE_ALERTS = Table(
+LIVE_ALERTS = MergedTable(
     "live_stress_alerts",
-    "One row per unbroken run of stressed minutes",
-    f"""{SESSION_COLUMNS}, alert_start TIMESTAMP, alert_end TIMESTAMP, stressed_minutes BIGINT,
-    peak_stress_index DOUBLE""",
-    Partition.by_date("alert_date", "alert_start"),
-    sort_by=(*SESSION_KEY, "alert_start"),
+    Table(
+        "live_stress_alert_parts",
+        "The unbroken runs of stressed minutes as each batch left them; one without an end is withdrawn",
+        f"""{SESSION_COLUMNS}, alert_start TIMESTAMP, alert_end TIMESTAMP, stressed_minutes BIGINT,
+        peak_stress_index DOUBLE, batch_id BIGINT""",
+        Partition.by_date("alert_date", "alert_start"),
+        sort_by=(*SESSION_KEY, "alert_start"),
+        time="alert_start",
+    ),
+    present=lambda alerts: alerts.dropna(subset="alert_end"),
 )
 
-LIVE_SCORES = replace(
-    LIVE_MINUTES,
-    name="live_stress_scores",
-    description="The minutes of stress sessions with their scores, which are null until a minute has an index",
-    columns=f"{LIVE_MINUTES.columns}, stress_index DOUBLE, stress_probability DOUBLE, predicted BOOLEAN",
+LIVE_SCORES = MergedTable(
+    "live_stress_scores",
+    Table(
+        "live_stress_score_parts",
+        "The scores of the minutes of stress sessions that have an index, as each batch left them",
+        f"""{SESSION_COLUMNS}, time_window TIMESTAMP, stress_index DOUBLE, stress_probability DOUBLE,
+        predicted BOOLEAN, batch_id BIGINT""",
+        Partition.by_date("minute_date", "time_window"),
+        sort_by=MINUTE_KEY,
+        time="time_window",
+    ),
 )
 
 _DAY_KEY = [*SESSION_KEY, "day"]
@@ -54,26 +64,26 @@ def _reaching(alerts: DataFrame, days: DataFrame) -> DataFrame:
     return alerts.withColumn("day", _days_reached()).join(days, _DAY_KEY, "left_semi").drop("day").distinct()
 
 
-def _update_alerts(warehouse: Warehouse, changed_days: DataFrame) -> None:
-    """Replace the alerts that reach a changed day of their session, reading just the days that they cover."""
-    first_day, last_day = changed_days.agg(F.min("day"), F.max("day")).first()
-    if first_day is None:
-        return
-    in_range = warehouse.scan(LIVE_ALERTS).where(
-        (F.col("alert_end") >= datetime.combine(first_day, time(), UTC))
-        & (F.col("alert_date") <= last_day + timedelta(days=1))
-    )
-    stale = materialize(_reaching(in_range, changed_days))
+def _minute_parts(warehouse: Warehouse, table: MergedTable, days: DataFrame) -> DataFrame:
+    """The stored parts of the subjects of ``days``, on any of its days."""
+    parts = warehouse.scan(table.parts, Partition("day").values_in(days)).withColumnRenamed("minute_date", "day")
+    return restrict(parts, days.select("subject_id"), "time_window")
+
+
+def _days_of(minutes: DataFrame) -> DataFrame:
+    return minutes.select(*SESSION_KEY, utc_date("time_window").alias("day")).distinct()
+
+
+def _alert_changes(warehouse: Warehouse, changed_days: DataFrame, batch: Batch) -> DataFrame:
+    """Withdraw the alerts that reach a changed day of their session and raise them anew, from just their days."""
+    earlier = warehouse.scan(LIVE_ALERTS.parts).where(F.col("batch_id") < batch.number)
+    standing = LIVE_ALERTS.current(restrict(earlier, changed_days.select("subject_id"), "alert_start"))
+    stale = materialize(_reaching(standing, changed_days))
     days = changed_days.union(stale.select(*SESSION_KEY, _days_reached()))
-    dates = Partition("day").values_in(days)
-    minutes = warehouse.scan(ALERT_MINUTES, dates).withColumnRenamed("minute_date", "day")
-    scores = stress_indicators(minutes.join(days, _DAY_KEY, "left_semi"), warehouse.read(BASELINES))
-    fresh = _reaching(stress_alerts(scores), changed_days)
-    if stale_dates := LIVE_ALERTS.partition.values_in(stale):
-        kept = warehouse.scan(LIVE_ALERTS, dates).join(stale, [*SESSION_KEY, "alert_start"], "left_anti")
-        warehouse.rewrite(LIVE_ALERTS, kept.drop("alert_date").unionByName(fresh), stale_dates)
-    else:
-        warehouse.append(LIVE_ALERTS, fresh)
+    minutes = ALERT_MINUTES.current(_minute_parts(warehouse, ALERT_MINUTES, days).join(days, _DAY_KEY, "left_semi"))
+    fresh = _reaching(stress_alerts(stress_indicators(minutes, warehouse.read(BASELINES))), changed_days)
+    # Within one batch a row with figures wins over one without, so an alert that still holds is not withdrawn.
+    return fresh.unionByName(stale.select(*LIVE_ALERTS.parts.sort_by), allowMissingColumns=True)
 
 
 def stream_stress_alerts(
@@ -81,9 +91,10 @@ def stream_stress_alerts(
 ) -> StreamingQuery:
     """Keep ``LIVE_ALERTS`` current. Late rows may extend, join, split or withdraw alerts."""
 
-    def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        totals = fold_batch(warehouse, ALERT_MINUTES, batch_totals(samples), batch_id, merge_minutes)
-        _update_alerts(warehouse, totals.select(*SESSION_KEY, utc_date("time_window").alias("day")).distinct())
+    def apply_batch(samples: DataFrame, batch: Batch) -> None:
+        totals = materialize(batch_totals(samples))
+        append_batch(warehouse, ALERT_MINUTES.parts, totals, batch)
+        append_batch(warehouse, LIVE_ALERTS.parts, _alert_changes(warehouse, _days_of(totals), batch), batch)
 
     return start_stream(warehouse, "stress_alerts", streamed_samples(measurements), apply_batch, interval)
 
@@ -94,11 +105,13 @@ def stream_stress_scoring(
     """Keep ``LIVE_SCORES`` current with the warehouse's latest saved stress model."""
     model = registry.load_model(warehouse, stress_classifier.NAME)
 
-    def merge_and_score(totals: DataFrame) -> DataFrame:
-        return stress_classifier.score(model, stress_indicators(merge_minutes(totals), warehouse.read(BASELINES)))
-
-    def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        fold_batch(warehouse, LIVE_SCORES, batch_totals(samples), batch_id, merge_and_score)
+    def apply_batch(samples: DataFrame, batch: Batch) -> None:
+        totals = materialize(batch_totals(samples))
+        append_batch(warehouse, SCORE_MINUTES.parts, totals, batch)
+        parts = _minute_parts(warehouse, SCORE_MINUTES, _days_of(totals)).join(totals, list(MINUTE_KEY), "left_semi")
+        minutes = stress_indicators(SCORE_MINUTES.current(parts), warehouse.read(BASELINES))
+        scores = stress_classifier.score(model, minutes.dropna(subset="stress_index"))
+        append_batch(warehouse, LIVE_SCORES.parts, scores, batch)
 
     samples = streamed_samples(measurements.where(F.col("session_type") == STRESS))
     return start_stream(warehouse, "stress_scoring", samples, apply_batch, interval)

@@ -1,6 +1,7 @@
 """The star schema and the tables derived from it, as Parquet tables in Spark's catalog."""
 
+from pulseloom.warehouse.merged import MergedTable
 from pulseloom.warehouse.store import Warehouse
 from pulseloom.warehouse.table import Partition, Table
 
-__all__ = ["Partition", "Table", "Warehouse"]
+__all__ = ["MergedTable", "Partition", "Table", "Warehouse"]

@@ -15,6 +15,9 @@ HRV = Table(
     f"""{SESSION_COLUMNS}, window_start TIMESTAMP, beat_count BIGINT, sdnn DOUBLE, rmssd DOUBLE, pnn50 DOUBLE,
     mean_ibi_ms DOUBLE, avg_hr_bpm DOUBLE, min_ibi_ms DOUBLE, max_ibi_ms DOUBLE, hrv_category STRING,
     recovery_status STRING""",
+    Partition.by_date("minute_date", "window_start"),
+    sort_by=("subject_id", "session_id", "window_start"),
+    time="window_start",
 )
 
 STRESS_INDICATORS = Table(
@@ -34,6 +37,9 @@ ZONES = Table(
     f"""{SESSION_COLUMNS}, measurement_timestamp TIMESTAMP, current_hr DOUBLE, estimated_max_hr BIGINT,
     age BIGINT, hr_percentage DOUBLE, training_zone STRING, effort_points_per_minute BIGINT,
     metabolic_zone STRING""",
+    Partition.by_date("measurement_date", "measurement_timestamp"),
+    sort_by=("subject_id", "session_id", "measurement_timestamp"),
+    time="measurement_timestamp",
 )
 
 ZONE_SUMMARY = Table(

@@ -2,18 +2,22 @@
 
 import json
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Collection
 from hashlib import sha256
 from secrets import randbelow
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseloom.plans.scratch import materialize, shared_folder
 from pulseloom.plans.sizing import gather_by
 from pulseloom.plans.skew import attach
 from pulseloom.sources.literals import literal_table
 from pulseloom.sources.paths import OwnFolder, SharedPath, unique_name
+from pulseloom.warehouse.revisions import as_revision, revised, revisions_of
 from pulseloom.warehouse.table import Table, quoted
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,10 @@ def _digest(path: SharedPath) -> str:
     return sha256(str(path).encode()).hexdigest()[:16]
 
 
+def _as_text(partitions: Collection) -> list[str | None]:
+    return [None if value is None else str(value) for value in partitions]
+
+
 class Warehouse:
     """A database in Spark's catalog whose tables lie under ``root``.
 
@@ -46,7 +54,7 @@ class Warehouse:
         self.database = database or f"pulseloom_{_digest(self.root)}"
         self._reader = reader
         self._opened: set[str] = set()
-        self._publishing = Lock()
+        self._publishing: dict[str, Lock] = defaultdict(Lock)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.root)}")
         if database and str(SharedPath(spark, spark.catalog.getDatabase(database).locationUri)) != str(self.root):
             raise ValueError(f"Database {database} exists but does not lie at {self.root}.")
@@ -73,8 +81,8 @@ class Warehouse:
             if stored and table.partition:
                 self.spark.catalog.recoverPartitions(name)
             self._opened.add(table.name)
-        if table.partition and not self._reader:
-            with self._publishing:
+        if not self._reader:
+            with self._publishing[table.name]:
                 self._finish_rewrites(table)
 
     def create_view(self, name: str, query: str) -> DataFrame:
@@ -83,15 +91,16 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table, or just these partitions of it, with the partition column."""
+        """The table, or just these partitions of it, with the partition column and without revisions."""
         self.create(table)
         self.spark.catalog.refreshTable(self.qualified(table.name))
         rows = self.spark.table(self.qualified(table.name))
         return rows if partitions is None else rows.where(table.partition.is_in(partitions))
 
     def read(self, table: Table) -> DataFrame:
-        """The table with just its declared columns."""
-        return self.scan(table).selectExpr(*table.schema.names)
+        """The table with just its declared columns, and with its revisions in effect."""
+        rows, revisions = self.scan(table).selectExpr(*table.schema.names), revisions_of(table)
+        return revised(table, rows, self.scan(revisions)) if self.last_revision(table) else rows
 
     def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
         """Add rows. A stop during the commit may leave some of them, which ``upsert`` would replace."""
@@ -99,11 +108,25 @@ class Warehouse:
         self._insert(_APPEND, table, rows, gathered)
 
     def replace(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
-        """Replace the whole table with rows that come from elsewhere, and read it back."""
-        self.create(table)
-        self._insert(_OVERWRITE_ALL, table, rows, gathered)
+        """Replace the whole table, all or nothing, and read it back. If ``rows`` fail, the old ones stay."""
+        if self.exists(table):
+            self.rewrite(table, rows, None, gathered)
+        else:
+            self.append(table, rows, gathered)
         return self.read(table)
 
+    def revise(self, table: Table, rows: DataFrame, subjects: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of all that ``subjects`` have, all or nothing, and read just those back."""
+        self.create(table)
+        revisions, number = revisions_of(table), self.last_revision(table) + 1
+        self.overwrite_partitions(revisions, as_revision(rows, subjects, number), gathered=True)
+        return self.scan(revisions, [number]).where("is_mark IS NULL").selectExpr(*table.schema.names)
+
+    def last_revision(self, table: Table) -> int:
+        """The number of the table's latest revision; 0 if it has had none since it was last replaced."""
+        folders = (self.root / revisions_of(table).name).children()
+        return max((int(n) for folder in folders for n in re.findall(r"/revision=(\d+)$", str(folder))), default=0)
+
     def needs_fill(self, table: Table) -> bool:
         """Whether the table has never been filled or written to, or its first fill was stopped."""
         if self._fill_mark(table, "finished").exists():
@@ -114,64 +137,67 @@ class Warehouse:
         """Give the table its first rows if it ``needs_fill``, and else leave it as it is."""
         if self.needs_fill(table):
             self._fill_mark(table, "started").touch()
-            self.replace(table, rows, gathered)
+            self.create(table)
+            self._insert(_OVERWRITE_ALL, table, rows, gathered)
             self._fill_mark(table, "finished").touch()
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+    def overwrite_partitions(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in.
 
         Spark swaps them one by one, so a stop can lose one. Use ``rewrite`` unless they can be rebuilt.
         """
         self.create(table)
-        self._insert(_OVERWRITE_PARTITIONS, table, rows)
+        self._insert(_OVERWRITE_PARTITIONS, table, rows, gathered)
 
     def drop_partitions(self, table: Table, partitions: Collection) -> None:
         self.create(table)
         self._drop(table, partitions)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection = (), gathered: bool = False) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection | None = (), gathered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in and empty any other ``partitions``, all or nothing.
 
         The rows are staged beside the table first. After a stop before that is done the table is as it
         was; after a later one, the next use of the table finishes the rewrite from the staged rows.
+        ``partitions=None`` stands for the whole table and its revisions.
         """
         self.create(table)
         folder = OwnFolder(self.root / f"_rewrites/{table.name}")
         table.conform(rows).write.parquet(str(folder / "rows"))
-        (folder / "partitions.json").write_text(json.dumps([str(value) for value in partitions]))
-        with self._publishing:
+        (folder / "partitions.json").write_text(json.dumps(None if partitions is None else _as_text(partitions)))
+        with self._publishing[table.name]:
             (folder / "STAGED").touch()
             self._publish(table, folder, gathered)
             folder.remove("STAGED")
         folder.remove()
 
-    def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keys: DataFrame,
-        within: Collection | None = None,
-        gathered: bool = False,
-    ) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame, gathered: bool = False) -> DataFrame:
         """Put ``rows`` in the place of the stored rows that match a row of ``keys``; returns the keys found.
 
-        Only partitions with a match are rewritten, and only those ``within`` are searched. Rows for other
-        partitions are appended first, so a stop loses nothing and a rerun replaces what it left.
+        Only partitions with a match are rewritten. Rows for other partitions are appended first, so a stop
+        loses nothing and a rerun replaces what it left.
         """
-        names, partition, stored = keys.columns, table.partition, self.scan(table, within)
-        if stored.isEmpty():
-            self.append(table, rows, gathered)
-            return keys.limit(0)
-
-        matches = materialize(stored.select(*names, partition.name).distinct().join(keys, names, "left_semi"))
-        stale, found = partition.values_in(matches), matches.select(*names).distinct()
-        rows, in_stale = table.conform(rows), partition.is_in(stale)
+        stale, found, kept = self._matches(table, keys)
+        rows, in_stale = table.conform(rows), F.coalesce(table.partition.is_in(stale), F.lit(False))
         self.append(table, rows.where(~in_stale), gathered)
         if stale:
-            kept = attach(self.scan(table, stale), found, names, table.time, "left_anti")
             self.rewrite(table, kept.unionByName(rows.where(in_stale)), stale)
         return found
 
+    def remove(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that match a row of ``keys``, rewriting only the partitions that have any."""
+        stale, _, kept = self._matches(table, keys)
+        if stale:
+            self.rewrite(table, kept, stale)
+
+    def _matches(self, table: Table, keys: DataFrame) -> tuple[list, DataFrame, DataFrame]:
+        """The partitions in which a row matches one of ``keys``, the keys found, and those partitions' other rows."""
+        names, partition, stored = keys.columns, table.partition, self.scan(table)
+        if stored.isEmpty():
+            return [], keys.limit(0), stored
+        matches = materialize(stored.select(*names, partition.name).distinct().join(keys, names, "left_semi"))
+        stale, found = partition.values_in(matches), matches.select(*names).distinct()
+        return stale, found, attach(self.scan(table, stale), found, names, table.time, "left_anti")
+
     def _fill_mark(self, table: Table, step: str) -> SharedPath:
         return self.root / f"_fills/{table.name}.{step}"
 
@@ -200,9 +226,12 @@ class Warehouse:
 
     def _publish(self, table: Table, folder: SharedPath, gathered: bool = False) -> None:
         staged = self.spark.read.schema(table.stored_columns).parquet(str(folder / "rows"))
-        self._insert(_OVERWRITE_PARTITIONS, table, staged, gathered)
-        if listed := set(json.loads((folder / "partitions.json").read_text())):
-            self._drop(table, listed - {str(value) for value in table.partition.values_in(staged)})
+        listed = json.loads((folder / "partitions.json").read_text())
+        self._insert(_OVERWRITE_ALL if listed is None else _OVERWRITE_PARTITIONS, table, staged, gathered)
+        if listed:
+            self._drop(table, set(listed) - set(_as_text(table.partition.values_in(staged))))
+        elif listed is None and (last := self.last_revision(table)):
+            self.drop_partitions(revisions_of(table), range(1, last + 1))
 
     def _finish_rewrites(self, table: Table) -> None:
         for folder in (self.root / f"_rewrites/{table.name}").children():

@@ -14,7 +14,9 @@ SUBJECT_BUCKETS = 16
 
 
 def quoted(value: object) -> str:
-    """``value`` as a text literal of Spark SQL."""
+    """``value`` as a text literal of Spark SQL, or its null."""
+    if value is None:
+        return "NULL"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -38,7 +40,8 @@ class Partition:
     def is_in(self, values: Collection) -> Column:
         """Whether the partition column has one of ``values``, as a filter that prunes partitions."""
         literals = ", ".join(f"CAST({quoted(value)} AS {self.data_type})" for value in values)
-        return F.expr(f"{self.name} IN ({literals})" if values else "false")
+        listed = F.expr(f"{self.name} IN ({literals})" if values else "false")
+        return listed | F.isnull(self.name) if None in values else listed
 
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in. They are dates or buckets, so their number is bounded."""

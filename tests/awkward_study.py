@@ -146,6 +146,9 @@ def sensor_files() -> list[dict]:
         upload("AEROBIC/f20/old/HR.csv", EPOCH, 1, 1),
         upload("AEROBIC/S 21+é%20/HR.csv", f"{EPOCH}\n1\n99", ending=""),
         upload("AEROBIC/S 21+é%20/EDA.csv"),
+        upload("ANAEROBIC/f21/HR.csv", EPOCH, "1e-12", 60, 61),
+        upload("ANAEROBIC/f21/EDA.csv", EPOCH, "1e-12", 2),
+        upload("ANAEROBIC/f21/IBI.csv", f"{EPOCH}, IBI", "1,0.8", "2,0.8", "-7e10,0.8"),
         upload("ANAEROBIC/f22/notes.txt", "müde"),
         upload("ANAEROBIC/f23/HR.csv", EPOCH, 1, 90),
         upload("ANAEROBIC/f24/HR.csv", EPOCH, 1, 90),

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -40,6 +41,8 @@ def wide_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,3 +80,22 @@ def stopping():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Warehouse, "_insert", insert_or_stop)
         yield stop_at
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """``with rows_written() as counts`` counts the rows that go into each table of any warehouse."""
+
+    @contextmanager
+    def counting():
+        insert, counts = Warehouse._insert, Counter()
+
+        def count_and_insert(warehouse, statement, table, rows, *rest):
+            counts[table.name] += rows.count()
+            insert(warehouse, statement, table, rows, *rest)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, "_insert", count_and_insert)
+            yield counts
+
+    return counting

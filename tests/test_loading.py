@@ -57,6 +57,13 @@ def test_a_stopped_merge_replaces_only_series_that_were_delivered_with_samples(s
     assert values_in(stocked) == [3, 4, 4, 10, 20, 21, 30]
 
 
+def test_a_plain_append_adds_rows_and_register_rows_each_time(stocked, delivery):
+    loading.append_sessions(stocked, delivery)
+    report = loading.append_load(stocked, delivery)
+    assert tuples(report.where("session_id = 'half_STRESS'"), *report.columns[1:]) == [(5, 7, 4, 2, 2 / 60)]
+    assert values_in(stocked) == [1, 2, 2, 3, 4, 4, 10, 10, 20, 20, 21, 21, 30, 30]
+
+
 def test_one_subject_can_be_loaded_and_its_rejected_files_are_reported(spark, warehouse, tmp_path, caplog):
     data_dir = deliver(tmp_path, sensor_files=UPLOADS, known_issues=[])
     with caplog.at_level("INFO", "pulseloom"):

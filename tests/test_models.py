@@ -1,20 +1,24 @@
 """The models on subjects they have not seen, and on data with nothing to learn."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulseloom.domain import ACCELERATION_AXES
 from pulseloom.ml import activity_classifier, anomalies, clusters, recommender, recovery_model, registry, training
 from pulseloom.ml import stress_classifier as classifier
+from pulseloom.operators.stress import MINUTE_KEY
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.study import Study
-from pulseloom.queries import streams
+from pulseloom.queries import models, streams
 from pulseloom.queries.definitions import definition
 from pulseloom.sources.literals import literal_table
 from pulseloom.streaming.stress import BASELINES, LIVE_SCORES
 from pulseloom.warehouse.derived_tables import SESSION_COLUMNS
 from tests import awkward_study
-from tests.builders import by, deliver, tuples
+from tests.builders import by, deliver, sample, series, table, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 HELD_OUT = "subject_id RLIKE '[258]$'"
@@ -56,7 +60,7 @@ def test_the_stream_scores_minutes_as_the_saved_model_does(spark, study, warehou
     def run_with(piece):
         return streams.stream_stress_scoring(spark, deliver(tmp_path, measurements=piece), str(warehouse.root))
 
-    with stopping(warehouse, LIVE_SCORES, "after"):
+    with stopping(warehouse, LIVE_SCORES.parts, "after"):
         run_with(tables["measurements"][::2])
     found = run_with(tables["measurements"][1::2])
     indexed = whole.stress.where("session_type = 'STRESS' AND stress_index IS NOT NULL")
@@ -141,15 +145,41 @@ def test_a_minute_is_unusual_for_its_own_session_type(spark):
             noise = chance.normal(0, 0.02, 3)
             rows.append(("usual", kind, arousal, usual_rise + arousal + noise[0], noise[1], 2 + noise[2]))
     rows += [("racing", "STRESS", 0, 1.2, 0, 2), ("mismatched", "STRESS", 0.15, -0.05, 0, 2)]
-    rows += [("cold", "AEROBIC", 0, 1.2, -9, 2)]
+    rows += [("cold", "AEROBIC", 0, 1.2, -9, 2), ("racing alone", "STRESS", None, 1.2, None, None)]
+    rows += [("blank", "STRESS", None, None, None, None), ("stray", "YOGA", 0, 0, 0, 2)]
     figures = "eda_change_pct DOUBLE, hr_change_pct DOUBLE, temp_delta_celsius DOUBLE, hr_std DOUBLE"
     minutes = literal_table(spark, rows, f"subject_id STRING, session_type STRING, {figures}").selectExpr(
         "*", "subject_id AS session_id", "timestamp '2025-01-01' AS time_window", "0D AS stress_index"
     )
-    flagged = anomalies.physiological_anomalies(minutes, anomalies.usual_physiology(minutes)).where("is_anomaly")
+    scored = anomalies.physiological_anomalies(minutes, materialize(anomalies.usual_physiology(minutes)))
+    flagged = scored.where("is_anomaly")
     planted = by(flagged.where("subject_id != 'usual'"), "subject_id", "main_response")
-    assert planted.keys() == {"racing", "mismatched", "cold"} and flagged.count() < 10
-    assert (planted["racing"], planted["cold"]) == ("heart_rate", "temperature")
+    assert planted.keys() == {"racing", "racing alone", "mismatched", "cold"} and flagged.count() < 10
+    assert (planted["racing"], planted["racing alone"], planted["cold"]) == ("heart_rate", "heart_rate", "temperature")
+    unscored = by(scored.where("anomaly_score IS NULL"), "subject_id", "unscored_reason")
+    assert unscored == {"blank": "NO_RESPONSE", "stray": "NO_MODEL"}
+
+
+def test_every_minute_gets_an_anomaly_row_and_alerts_come_at_the_stated_rate(spark, study):
+    scored = materialize(models.physiological_anomalies(spark, study.data_dir, alert_rate=0.02))
+    assert_same_rows(scored.select(*MINUTE_KEY), study.minutes.select(*MINUTE_KEY))
+    rates = scored.dropna(subset="anomaly_score").groupBy("session_type").agg(F.expr("avg(int(is_anomaly)) AS rate"))
+    assert list(by(rates, "session_type", "rate").values()) == pytest.approx([0.02] * 3, abs=0.001)
+
+
+def test_movement_is_the_same_along_whichever_axis_it_runs(spark):
+    rows = [sample("HR", 0, 80, moving) for moving in ACCELERATION_AXES]
+    for moving, axis in product(ACCELERATION_AXES, repeat=2):
+        rows += series(axis, [-3, 0, 3] if axis == moving else [1, 1, 1], subject=moving)
+    shakes = by(activity_classifier.session_features(table(spark, "measurements", rows)), "subject_id", "mean_shake")
+    assert shakes == pytest.approx(dict.fromkeys(ACCELERATION_AXES, 3**0.5))
+
+
+def test_a_model_that_fails_validation_recommends_nothing(spark, study, warehouse):
+    offers = models.feature_recommender(spark, study.data_dir, str(warehouse.root))
+    tracking = offers.where("feature = 'Stress Tracking'")
+    assert set(tuples(tracking, "basis", "score")) == {("RULE_MODEL_REJECTED", 0), ("RULE_MODEL_REJECTED", 1)}
+    assert not registry.has_model(warehouse, recommender.model_name("Stress Tracking"))
 
 
 def test_uptake_overrules_the_fixed_rule_where_it_is_known(spark, warehouse):

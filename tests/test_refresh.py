@@ -1,63 +1,147 @@
 """Incremental refreshes against a computation from scratch."""
 
+import os
 from datetime import timedelta
 
 import pyarrow.compute as pc
 import pytest
 
-from pulseloom.jobs.refresh import DAILY_SUMMARIES, MINUTE_TOTALS, refresh_daily_summaries, refresh_stress_indicators
+from pulseloom import commands
+from pulseloom.jobs import refresh
+from pulseloom.jobs.refresh import refresh_daily_summaries, refresh_stress_indicators
+from pulseloom.jobs.rollups import DAILY_SUMMARIES, MINUTE_TOTALS
 from pulseloom.operators import stress
 from pulseloom.operators.timeseries import daily_summaries
 from pulseloom.queries import loading
-from pulseloom.warehouse.derived_tables import STRESS_INDICATORS
-from tests.builders import DAY, START, at, by, sample, series, session, table
+from pulseloom.warehouse import Warehouse
+from pulseloom.warehouse import derived_tables as derived
+from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS, SUBJECTS
+from pulseloom.warehouse.revisions import revisions_of
+from tests import awkward_study
+from tests.builders import DAY, START, at, by, deliver, sample, series, session, table
 from tests.comparison import assert_same_rows, defined_result, run_sql
 
+DAILY_PARTS = DAILY_SUMMARIES.table.parts
 FIRST_ROWS = series("HR", [1, 2, None, 4], start=-89 * DAY, step=20 * DAY)
 
+DEFINITIONS = {
+    derived.HRV: "hrv_metrics",
+    derived.STRESS_INDICATORS: "stress_indicators",
+    derived.ZONES: "exercise_zones",
+    derived.ZONE_SUMMARY: "session_zone_summary",
+    derived.RECOVERY: "recovery_time",
+    derived.STRESS_PATTERNS: "stress_patterns",
+    derived.SEGMENTS: "user_segments",
+    derived.COHORTS: "cohort_comparison",
+    derived.PERFORMANCE: "session_performance",
+}
 
-@pytest.mark.parametrize(("append_only", "moment"), [(False, "after"), (True, "after"), (True, "before")])
+
+def arrive(warehouse, rows):
+    warehouse.append(MEASUREMENTS, table(warehouse.spark, "measurements", rows))
+    return warehouse.scan(MEASUREMENTS)
+
+
+def assert_equals_a_fresh_build(warehouse):
+    names = {"measurements": MEASUREMENTS, "dim_subjects": SUBJECTS, "dim_sessions": SESSIONS}
+    base = {name: warehouse.read(stored).toArrow() for name, stored in names.items()}
+    for stored, name in DEFINITIONS.items():
+        assert_same_rows(warehouse.read(stored), defined_result("", name, **base))
+    assert_same_rows(DAILY_SUMMARIES.table.read(warehouse), defined_result("", "daily_summaries", **base))
+
+
+@pytest.mark.parametrize(
+    ("stopped_table", "moment"),
+    [(DAILY_PARTS, "before"), (DAILY_PARTS, "after"), (DAILY_SUMMARIES.progress, "before")],
+)
 def test_daily_summaries_take_late_rows_expire_old_days_and_leave_the_rest(
-    spark, warehouse, tmp_path, stopping, append_only, moment
+    warehouse, tmp_path, stopping, stopped_table, moment
 ):
-    refresh_daily_summaries(warehouse, table(spark, "measurements", FIRST_ROWS), START)
-    untouched = f"warehouse/{DAILY_SUMMARIES.name}/*={at(-29 * DAY).date()}/*.parquet"
+    refresh_daily_summaries(warehouse, arrive(warehouse, FIRST_ROWS), START)
+    untouched = f"warehouse/{DAILY_PARTS.name}/*={at(-29 * DAY).date()}/*.parquet"
     (file,) = tmp_path.glob(untouched)
 
-    late = series("HR", [8, 9, 10], start=-89 * DAY, step=20 * DAY, loaded_at=at(DAY))
-    fact, later = table(spark, "measurements", FIRST_ROWS + late), START + timedelta(days=5)
-    with stopping(warehouse, DAILY_SUMMARIES, moment):
-        refresh_daily_summaries(warehouse, fact, later, append_only=append_only)
-    for _ in range(2):
-        summaries = refresh_daily_summaries(warehouse, fact, later, append_only=append_only)
-        assert_same_rows(summaries, daily_summaries(fact, later))
+    # The first late rows claim to have arrived with those counted, and the next ones even before them.
+    for as_of, loaded_at in ((START, START), (START + timedelta(days=5), at(-DAY))):
+        fact = arrive(warehouse, series("HR", [8, 9, 10], start=-89 * DAY, step=20 * DAY, loaded_at=loaded_at))
+        with stopping(warehouse, stopped_table, moment):
+            refresh_daily_summaries(warehouse, fact, as_of)
+        for _ in range(2):
+            assert_same_rows(refresh_daily_summaries(warehouse, fact, as_of), daily_summaries(fact, as_of))
     assert list(tmp_path.glob(untouched)) == [file]
 
 
-def test_daily_summaries_notice_rows_that_were_removed_replaced_or_backdated(spark, warehouse):
-    refresh_daily_summaries(warehouse, table(spark, "measurements", FIRST_ROWS), START)
-    replaced = FIRST_ROWS[1] | {"value": 50, "loaded_at": at(-DAY)}
-    backdated = FIRST_ROWS[3] | {"value": 60, "loaded_at": at(-DAY)}
-    fact = table(spark, "measurements", [replaced, *FIRST_ROWS[2:], backdated])
+def test_daily_summaries_notice_rows_that_were_removed_replaced_or_committed_late(spark, warehouse, tmp_path):
+    refresh_daily_summaries(warehouse, arrive(warehouse, FIRST_ROWS), START)
+    replaced = table(spark, "measurements", [FIRST_ROWS[1] | {"value": 50}])
+    warehouse.rewrite(MEASUREMENTS, replaced, [at(-89 * DAY).date()])
+    earlier_files = set(tmp_path.glob("warehouse/*/*/*.parquet"))
+    arrive(warehouse, [FIRST_ROWS[3] | {"value": 60}])
+    (late_file,) = set(tmp_path.glob("warehouse/*/*/*.parquet")) - earlier_files
+    os.utime(late_file, (DAY, DAY))
+    fact = warehouse.scan(MEASUREMENTS)
     assert_same_rows(refresh_daily_summaries(warehouse, fact, START), daily_summaries(fact, START))
 
 
-@pytest.mark.parametrize("stopped_table", [MINUTE_TOTALS, STRESS_INDICATORS])
+@pytest.mark.parametrize("stopped_table", [MINUTE_TOTALS.table.parts, revisions_of(derived.STRESS_INDICATORS)])
 def test_a_late_opening_minute_or_session_rescores_the_whole_subject(spark, warehouse, stopping, stopped_table):
     subjects = ("late", "new", "same", "gone")
     rows = [row for subject in subjects for row in series("EDA", [2, 2], step=DAY, subject=subject)]
+    rows += series("EDA", [2, 2], step=DAY, subject="sharing", session_id="new_STRESS")
     sessions = table(spark, "dim_sessions", map(session, subjects))
-    refresh_stress_indicators(warehouse, table(spark, "measurements", rows), sessions.where("subject_id != 'new'"))
+    refresh_stress_indicators(warehouse, arrive(warehouse, rows), sessions.where("subject_id != 'new'"))
 
-    fact = table(spark, "measurements", [*rows[:-2], sample("EDA", 30, 0, "late", loaded_at=at(DAY))])
+    warehouse.remove(MEASUREMENTS, sessions.where("subject_id = 'gone'").select("subject_id"))
+    fact = arrive(warehouse, [sample("EDA", 30, 0, "late")])
     with stopping(warehouse, stopped_table, "after"):
         refresh_stress_indicators(warehouse, fact, sessions)
     scores = refresh_stress_indicators(warehouse, fact, sessions)
 
     next_day = by(scores.where(scores.time_window == at(DAY)), "subject_id", "stress_state")
-    assert next_day == {"late": "STRESSED", "new": "CALM", "same": "CALM"}
-    minutes = stress.minute_signals(fact)
-    assert_same_rows(scores, stress.stress_indicators(minutes, stress.subject_baselines(minutes, sessions)))
+    assert next_day == {"late": "STRESSED", "new": "CALM", "same": "CALM", "sharing": "CALM"}
+    assert_same_rows(scores, stress.stress_scores(stress.minute_signals(fact), sessions))
+
+
+def test_a_small_arrival_writes_as_little_into_a_large_warehouse_as_into_a_small_one(spark, tmp_path, rows_written):
+    def written_with(n_subjects):
+        warehouse, subjects = Warehouse(spark, str(tmp_path / f"of_{n_subjects}")), [f"f{n}" for n in range(n_subjects)]
+        sessions = table(spark, "dim_sessions", map(session, subjects))
+
+        def take(rows):
+            fact = arrive(warehouse, rows)
+            refresh_daily_summaries(warehouse, fact, START)
+            refresh_stress_indicators(warehouse, fact, sessions)
+
+        take([row for subject in subjects for row in series("EDA", [2] * 5, step=60, subject=subject)])
+        with rows_written() as counts:
+            take([sample("EDA", 1, 3, subject) for subject in subjects[:20]])
+        return counts
+
+    small, large = written_with(30), written_with(300)
+    assert small == large and small[revisions_of(derived.STRESS_INDICATORS).name] == 20 * (5 + 1)
+
+
+def test_updates_leave_every_table_as_a_fresh_build_would_even_if_stopped(spark, warehouse, tmp_path, stopping):
+    data_dir, root = deliver(tmp_path / "study", **awkward_study.tables()), str(warehouse.root)
+    overview = loading.refresh_warehouse(spark, data_dir, root)
+    assert_equals_a_fresh_build(warehouse)
+    first_build = defined_result(data_dir, "user_segments").select(["subject_id", "user_segment"])
+    assert_same_rows(overview.selectExpr("subject_id", "previous_segment AS user_segment").dropna(), first_build)
+    roster = defined_result(data_dir, "prepare_subjects")
+    everyone = run_sql(data_dir, "SELECT subject_id FROM dim_subjects UNION SELECT subject_id FROM roster", roster=roster)
+    assert_same_rows(overview.select("subject_id"), everyone)
+
+    arrive(warehouse, series("HR", [190, 150, 80], subject="f24", kind="AEROBIC"))
+    with stopping(warehouse, revisions_of(derived.ZONE_SUMMARY), "after"):
+        commands.update(spark, root)
+    commands.update(spark, root)
+    revision = warehouse.last_revision(refresh.DERIVED_SUBJECTS)
+    rederived = warehouse.scan(revisions_of(refresh.DERIVED_SUBJECTS), [revision])
+    assert {row.subject_id for row in rederived.collect()} == {"f24"}
+    commands.update(spark, root)
+    assert warehouse.last_revision(refresh.DERIVED_SUBJECTS) == revision
+    assert_equals_a_fresh_build(warehouse)
+    assert_same_rows(commands.sql(spark, root, f"TABLE {derived.SEGMENTS.name}"), warehouse.read(derived.SEGMENTS))
 
 
 def test_refreshed_scores_are_shown_beside_those_of_the_first_build(spark, study_dir):

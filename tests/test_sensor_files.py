@@ -1,11 +1,15 @@
 """The file contents here are made up, and the broken ones are corrupted on purpose."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from pulseloom.operators import inventory
 from pulseloom.operators.samples import expand_samples
 from pulseloom.operators.sensor_files import check_files, check_tag_files, event_markers, headerless_files
+from tests import awkward_study
 from tests.builders import DAY, EPOCH, at, by, table, tuples, upload
+from tests.comparison import assert_same_rows
 
 
 def samples_of(spark, *uploads, **options):
@@ -43,9 +47,22 @@ def test_a_file_cut_into_chunks_gives_the_same_samples(spark, lines_per_chunk):
     assert found == [(at(n / 3), f"S1_STRESS_EDA_{n}", n) for n in range(20)]
 
 
-def test_an_absurd_rate_does_not_fail_the_load(spark):
-    found = samples_of(spark, upload("STRESS/S1/HR.csv", EPOCH, "1e-320", 60, 61))
-    assert [time.year for time, *_ in found] == [2025, 9999]
+def test_a_sample_keeps_its_exact_time_or_else_its_file_is_rejected(spark):
+    last_second = int(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp()) - EPOCH
+    uploads = [
+        upload("STRESS/tiny_rate/HR.csv", EPOCH, "1e-320", 60, 61),
+        upload("STRESS/one_sample/HR.csv", EPOCH, "1e-320", 60),
+        upload("STRESS/last_second/IBI.csv", f"{EPOCH},", "0,1", f"{last_second},1"),
+        upload("STRESS/beyond/IBI.csv", f"{EPOCH},", "0,1", f"{last_second + 1},1", "5,1"),
+    ]
+    statuses = by(check_files(table(spark, "sensor_files", uploads)), "subject_id", "status")
+    assert statuses == {"tiny_rate": "BAD_RATE", "one_sample": "OK", "last_second": "OK", "beyond": "BAD_DATA"}
+    assert [time for time, *_ in samples_of(spark, *uploads)] == [at(0), at(last_second)]
+
+
+def test_checking_a_long_file_in_chunks_gives_the_same_findings(spark):
+    files = table(spark, "sensor_files", awkward_study.sensor_files())
+    assert_same_rows(check_files(files, long_file_bytes=0, lines_per_chunk=2), check_files(files))
 
 
 def test_a_file_gets_the_first_fault_that_applies(spark):
@@ -99,3 +116,13 @@ def test_headerless_files_are_read_whole_at_the_nominal_rate(spark):
     ]
     given_start = headerless_files(files, at(5)).where("subject_id = 'b' AND signal = 'HR'")
     assert tuples(given_start, "start_time", "start_source") == [(at(5), "FALLBACK")]
+
+
+def test_a_header_from_a_clock_reset_to_1970_is_not_read_as_samples(spark):
+    uploads = [
+        upload("STRESS/a/EDA.csv", "3600.000000", "4.000000", 1.5),
+        upload("STRESS/a/TEMP.csv", "30.000000", "4.000000", 31.5),
+        upload("STRESS/a/HR.csv", 71, 72),
+    ]
+    recovered = headerless_files(table(spark, "sensor_files", uploads))
+    assert tuples(recovered, "signal", "start_source") == [("HR", "ARRIVAL")]

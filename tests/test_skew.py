@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.functions.numeric import deviation_from_squares, pooled_squared_deviations, squared_deviations
-from pulseloom.plans.skew import attach, time_block, with_latest_event, with_neighbours, with_running_total
+from pulseloom.plans.skew import attach, restrict, time_block, with_latest_event, with_neighbours, with_running_total
 from pulseloom.sources.literals import literal_table
 from tests.builders import at, by, tuples
 
@@ -54,25 +54,34 @@ def test_latest_event_is_inclusive_and_carries_over_empty_years(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_attach_without_broadcast_is_a_plain_join(wide_spark, how):
+@pytest.mark.parametrize("weight", [None, "extra"])
+def test_attach_without_broadcast_is_a_plain_join(wide_spark, how, weight):
     rows = literal_table(wide_spark, ROWS, COLUMNS)
     lookup = literal_table(wide_spark, [("a", 1), ("c", None), ("z", 3)], "key STRING, extra INT")
     expected = rows.join(lookup, "key", how)
-    found = attach(rows, lookup, ["key"], "time", how)
+    found = attach(rows, lookup, ["key"], "time", how, weight)
     assert tuples(found, *found.columns) == tuples(expected, *expected.columns)
 
 
-def test_attach_spreads_a_key_that_holds_all_rows(wide_spark):
+@pytest.mark.parametrize("weight", [None, "size"])
+def test_attach_spreads_a_key_that_holds_all_rows(wide_spark, weight):
     session = wide_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "8")
     rows = session.range(80_000).selectExpr("id div 80000 AS key", "timestamp_seconds(id * 10) AS time")
-    joined = attach(rows, session.range(5).selectExpr("id AS key"), ["key"], "time")
+    lookup = session.range(5).selectExpr("id AS key", "if(id = 0, 80000, 0) AS size")
+    joined = attach(rows, lookup, ["key"], "time", weight=weight)
     per_task = by(joined.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
     assert sum(per_task.values()) == 80_000 and max(per_task.values()) < 80_000 / 5
 
 
+@pytest.mark.parametrize("n_keys", [0, 3, 1500])
+def test_restricting_gives_the_same_by_filter_and_by_join(spark, n_keys):
+    keys = spark.range(2 * n_keys).selectExpr("id div 2 AS id")
+    assert restrict(spark.range(-5, 2000), keys, "id").count() == n_keys
+
+
 @pytest.mark.parametrize("values", [[0.1] * 9, [1e4 + n / 7 for n in range(9)], [None, 3.0, None, 5.0], [2.0]])
 def test_merged_moments_give_the_deviation_of_the_whole(spark, values):
     rows = literal_table(spark, [(place % 4, value) for place, value in enumerate(values)], "part INT, x DOUBLE")

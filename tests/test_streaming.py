@@ -2,26 +2,29 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
-from pulseloom.queries import streams
+from pulseloom import commands
+from pulseloom.jobs.feed import FEED
+from pulseloom.queries import loading, streams
 from pulseloom.sources.inputs import stream_table
 from pulseloom.sources.literals import literal_table
 from pulseloom.streaming import budget, effort, hrv, minutes, sensor_load, stress
 from pulseloom.warehouse import Warehouse
-from pulseloom.warehouse.base_tables import MEASUREMENTS
+from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS
 from tests import awkward_study
 from tests.awkward_study import MIDNIGHT
 from tests.builders import DAY, EPOCH, at, by, deliver, sample, series, session, tuples, upload
-from tests.comparison import assert_same_rows, defined_result
+from tests.comparison import assert_same_rows, defined_result, run_sql
 
 # Each stream with its input, and the write at which its second batch is stopped.
 STOPS = {
-    "stream_minute_signals": ("measurements", minutes.LIVE_MINUTES, "after"),
-    "stream_effort_points": ("measurements", effort.LIVE_EFFORT, "before"),
-    "stream_hrv_metrics": ("measurements", hrv.LIVE_HRV, "after"),
-    "stream_stress_alerts": ("measurements", stress.LIVE_ALERTS, "before"),
+    "stream_minute_signals": ("measurements", minutes.LIVE_MINUTES.parts, "after"),
+    "stream_effort_points": ("measurements", effort.LIVE_EFFORT.parts, "before"),
+    "stream_hrv_metrics": ("measurements", hrv.LIVE_HRV.parts, "after"),
+    "stream_stress_alerts": ("measurements", stress.LIVE_ALERTS.parts, "before"),
     "stream_budget_status": ("job_log", budget.CHARGES, "after"),
     "stream_sensor_load": ("sensor_files", MEASUREMENTS, "after"),
 }
@@ -49,6 +52,7 @@ def fed_in_pieces(spark, whole, stopping, tmp_path_factory):
         run_with(rows[::3])
         with stopping(warehouse, *stop):
             run_with(rows[1::3])
+        commands.compact(spark, str(warehouse.root), tolerated_files=1)
         return run_with(rows[2::3])
 
     with ThreadPoolExecutor(len(STOPS)) as pool:
@@ -118,4 +122,73 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, warehouse, tmp_pa
         running.processAllAvailable()
     finally:
         running.stop()
-    assert tuples(warehouse.read(minutes.LIVE_MINUTES), "avg_hr", "hr_std", "batch_id") == [(70, 10, 1)]
+    assert tuples(minutes.LIVE_MINUTES.read(warehouse), "avg_hr", "hr_std") == [(70, 10)]
+    assert tuples(warehouse.read(minutes.LIVE_MINUTES.parts), "batch_id") == [(0,), (1,)]
+
+
+def test_files_reach_the_register_the_scores_and_the_live_minutes_once(spark, whole, warehouse, tmp_path, stopping):
+    files, root = awkward_study.sensor_files(), str(warehouse.root)
+    deliver(tmp_path, known_issues=awkward_study.known_issues())
+
+    def run_with(piece):
+        return streams.stream_uploads_to_stress(spark, deliver(tmp_path, sensor_files=piece), root)
+
+    run_with(files[1::3])
+    streams.stream_minute_signals(spark, root, root)
+    with stopping(warehouse, FEED, "after"):
+        run_with(files[::3])
+    report = run_with(files[2::3])
+
+    loaded = {"measurements": defined_result(whole, "load_sensor_files")}
+    loaded["dim_sessions"] = defined_result(whole, "session_dimension", **loaded)
+    assert_same_rows(warehouse.read(SESSIONS), loaded["dim_sessions"])
+    assert_same_rows(streams.stream_minute_signals(spark, root, root), defined_result(whole, "minute_signals", **loaded))
+    expected = """
+        SELECT d.* EXCLUDE (session_date, duration_minutes), row_count, count(time_window) AS scored_minutes,
+            count(*) FILTER (stress_state = 'STRESSED') AS stressed_minutes, avg(stress_index) AS avg_stress_index,
+            max(stress_index) AS peak_stress_index
+        FROM dim_sessions AS d
+        JOIN (SELECT session_id, count(*) AS row_count FROM measurements GROUP BY 1) USING (session_id)
+        LEFT JOIN scores USING (session_id)
+        GROUP BY ALL"""
+    scores = defined_result(whole, "stress_indicators", **loaded)
+    assert scores.num_rows > 0
+    assert_same_rows(report, run_sql(whole, expected, scores=scores, **loaded))
+
+
+def test_a_stream_on_a_warehouse_follows_its_loads_and_not_its_rewrites(spark, warehouse, tmp_path):
+    root = str(warehouse.root)
+    for subject in ("a", "b", "c"):
+        data_dir = deliver(tmp_path, sensor_files=[upload(f"STRESS/{subject}/HR.csv", EPOCH, 1, 60, 64)], known_issues=[])
+        loading.load_sensor_files(spark, data_dir, root)
+        streams.stream_minute_signals(spark, root, root)
+        commands.compact(spark, root, tolerated_files=1)
+    live = commands.sql(spark, root, "SELECT subject_id, hr_std * hr_std AS variance FROM live_minute_signals")
+    assert by(live, "subject_id", "variance") == pytest.approx({"a": 8, "b": 8, "c": 8})
+
+
+def test_a_small_batch_writes_as_little_into_a_large_warehouse_as_into_a_small_one(spark, tmp_path, rows_written):
+    names = ("stream_minute_signals", "stream_effort_points", "stream_hrv_metrics", "stream_stress_alerts")
+
+    def recordings(subjects, start):
+        levels = {"HR": 90 + start, "EDA": 2, "IBI": 1}
+        for subject, (signal, level) in product(subjects, levels.items()):
+            yield from series(signal, [level] * 6, start, subject=subject, kind="AEROBIC")
+
+    def written_with(n_subjects):
+        folder, subjects = tmp_path / f"of_{n_subjects}", [f"f{number}" for number in range(n_subjects)]
+        people = [{"subject_id": subject, "age": 30} for subject in subjects]
+        deliver(folder, dim_subjects=people, dim_sessions=[session(subject, "AEROBIC") for subject in subjects])
+
+        def take(rows):
+            data_dir = deliver(folder, measurements=rows)
+            with ThreadPoolExecutor(len(names)) as pool:
+                list(pool.map(lambda name: getattr(streams, name)(spark, data_dir, str(folder / name)), names))
+
+        take(recordings(subjects, 0))
+        with rows_written() as counts:
+            take(recordings(subjects[:20], 60))
+        return counts
+
+    small, large = written_with(30), written_with(300)
+    assert small == large and small[stress.LIVE_ALERTS.parts.name] == 20

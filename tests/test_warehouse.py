@@ -10,11 +10,13 @@ import pytest
 from pulseloom.jobs import maintenance, star_schema
 from pulseloom.jobs.rebuild import create_quality_view
 from pulseloom.plans.scratch import materialize, scratch_scope, shared_folder
-from pulseloom.warehouse import Warehouse
+from pulseloom.sources.literals import literal_table
+from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, BASE_TABLES, MEASUREMENTS
 from tests.builders import DAY, START, at, by, only, sample, series, table, tuples
 
 OLD = -800 * DAY
+EFFORT = Table("effort", "Points per subject", "subject_id STRING, points INT")
 
 
 def values_in(warehouse, stored=MEASUREMENTS):
@@ -53,6 +55,33 @@ def test_a_null_in_a_required_column_is_refused_and_changes_nothing(spark, wareh
     assert values_in(warehouse) == [1]
 
 
+def effort(spark, *rows):
+    return literal_table(spark, rows, EFFORT.columns)
+
+
+def test_a_replace_that_fails_keeps_the_old_rows_and_one_that_is_stopped_is_finished(spark, warehouse, stopping):
+    warehouse.replace(EFFORT, effort(spark, ("a", 1)))
+    broken = spark.range(9).selectExpr("'b' AS subject_id", "int(raise_error('broken query')) AS points")
+    with pytest.raises(Exception, match="broken query"):
+        warehouse.replace(EFFORT, broken)
+    assert tuples(warehouse.read(EFFORT), "points") == [(1,)]
+    with stopping(warehouse, EFFORT, "before"):
+        warehouse.replace(EFFORT, effort(spark, ("c", 3)))
+    assert tuples(reattached(warehouse).read(EFFORT), "points") == [(3,)]
+
+
+def test_revisions_replace_whole_subjects_until_they_are_merged(spark, warehouse):
+    warehouse.replace(EFFORT, effort(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    warehouse.revise(EFFORT, effort(spark, ("a", 5), ("d", 6)), effort(spark, ("a", 0), ("b", 0), ("d", 0)))
+    reopened = reattached(warehouse)
+    reopened.revise(EFFORT, effort(spark, ("a", 7), ("a", 7)), effort(spark, ("a", 0)))
+    expected = [("a", 7), ("a", 7), ("c", 4), ("d", 6)]
+    assert tuples(reopened.read(EFFORT), "subject_id", "points") == expected
+    maintenance.merge_revisions(reopened, EFFORT)
+    for rows in (reopened.scan(EFFORT), reattached(warehouse, "later").read(EFFORT)):
+        assert tuples(rows, "subject_id", "points") == expected
+
+
 def test_a_stopped_first_fill_is_redone_but_a_table_in_use_is_not_filled(spark, warehouse, stopping):
     with stopping(warehouse, MEASUREMENTS, "after"):
         warehouse.fill_once(MEASUREMENTS, table(spark, "measurements", series("HR", [1])))
