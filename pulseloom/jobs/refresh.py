@@ -63,7 +63,7 @@ def _fingerprints(*inputs: DataFrame) -> DataFrame:
 def _with_sharers(subjects: DataFrame, *users_of_ids: DataFrame) -> DataFrame:
     """``subjects`` and all who are linked to them by a shared session id, since a session has one start for all."""
     links = reduce(DataFrame.union, (rows.select("subject_id", "session_id") for rows in users_of_ids))
-    shared = links.groupBy("session_id").agg((F.min("subject_id") < F.max("subject_id")).alias("shared")).where("shared")
+    shared = links.groupBy("session_id").agg(F.expr("min(subject_id) < max(subject_id) AS shared")).where("shared")
     if shared.isEmpty():
         return subjects
     links = materialize(links.join(shared, "session_id", "left_semi").distinct())

@@ -29,4 +29,5 @@ def revised(table: Table, rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """``rows`` with those of each revised subject replaced by their latest version."""
     latest = revisions.where("is_mark").groupBy("subject_id").agg(F.max("revision").alias("latest"))
     versions = rows.unionByName(revisions.where(F.isnull("is_mark")), allowMissingColumns=True)
-    return attach(versions, latest, ["subject_id"], table.time, "left").where("revision <=> latest").select(rows.columns)
+    with_latest = attach(versions, latest, ["subject_id"], table.time, "left")
+    return with_latest.where("revision <=> latest").select(rows.columns)

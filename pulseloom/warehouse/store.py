@@ -153,7 +153,9 @@ class Warehouse:
         self.create(table)
         self._drop(table, partitions)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection | None = (), gathered: bool = False) -> None:
+    def rewrite(
+        self, table: Table, rows: DataFrame, partitions: Collection | None = (), gathered: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in and empty any other ``partitions``, all or nothing.
 
         The rows are staged beside the table first. After a stop before that is done the table is as it

@@ -1,6 +1,9 @@
+import inspect
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
 import pytest
@@ -39,6 +42,12 @@ def wide_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def sessions(spark, wide_spark):
+    """Both sessions, by the size of data whose plans they run."""
+    return {"small": spark, "large": wide_spark}
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
@@ -57,45 +66,78 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def stopping():
-    """``with stopping(warehouse, table, "before" | "after")`` cuts a job off at its first write to ``table``."""
-    insert, planned = Warehouse._insert, set()
+def write_watchers():
+    """Functions that are called with the warehouse, table, rows and "before" or "after" around every write."""
+    insert, watchers = Warehouse._insert, []
 
-    def stop_if_planned(warehouse, table, moment):
-        if (warehouse.database, table, moment) in planned:
-            raise InterruptedError("stopped by the test")
+    def watched_insert(warehouse, statement, table, rows, *rest):
+        for watcher in list(watchers):
+            watcher(warehouse, table, rows, "before")
+        insert(warehouse, statement, table, rows, *rest)
+        for watcher in list(watchers):
+            watcher(warehouse, table, rows, "after")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "_insert", watched_insert)
+        yield watchers
 
-    def insert_or_stop(warehouse, statement, table, *rest):
-        stop_if_planned(warehouse, table, "before")
-        insert(warehouse, statement, table, *rest)
-        stop_if_planned(warehouse, table, "after")
+
+@pytest.fixture(scope="session")
+def stopping(write_watchers):
+    """``with stopping(warehouse, table, "before" | "after")`` cuts a job off at its first write to ``table``."""
 
     @contextmanager
-    def stop_at(warehouse, table, moment):
-        planned.add((warehouse.database, table, moment))
+    def stop_at(warehouse, *planned):
+        def stop(writer, table, _, moment):
+            if (writer.database, table, moment) == (warehouse.database, *planned):
+                raise InterruptedError("stopped by the test")
+
+        write_watchers.append(stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
-        planned.remove((warehouse.database, table, moment))
+        write_watchers.remove(stop)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "_insert", insert_or_stop)
-        yield stop_at
+    return stop_at
 
 
-@pytest.fixture
-def rows_written(monkeypatch):
-    """``with rows_written() as counts`` counts the rows that go into each table of any warehouse."""
+@pytest.fixture(scope="session")
+def rows_written(write_watchers):
+    """``with rows_written(folder) as counts`` counts the rows that go into each table of the warehouses there."""
 
     @contextmanager
-    def counting():
-        insert, counts = Warehouse._insert, Counter()
+    def counting(folder):
+        counts = Counter()
 
-        def count_and_insert(warehouse, statement, table, rows, *rest):
-            counts[table.name] += rows.count()
-            insert(warehouse, statement, table, rows, *rest)
+        def count(writer, table, rows, moment):
+            if moment == "before" and f"{folder}/" in f"{writer.root}/":
+                counts[table.name] += rows.count()
 
-        with monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "_insert", count_and_insert)
-            yield counts
+        write_watchers.append(count)
+        yield counts
+        write_watchers.remove(count)
 
     return counting
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory):
+    """Start a module's Spark tests together, since on this little data one alone leaves most cores idle.
+
+    Each test still reports its own outcome. Those that need per-test state other than a folder run as usual.
+    """
+
+    def arguments(item, names):
+        folder = tmp_path_factory.mktemp("test")
+        own = {"tmp_path": folder} | (item.callspec.params if hasattr(item, "callspec") else {})
+        if "warehouse" in names:
+            own["warehouse"] = Warehouse(spark, str(folder / "warehouse"))
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    with ThreadPoolExecutor(6) as pool:
+        for item in (item for item in request.session.items if item.module is request.module):
+            names = inspect.signature(item.function).parameters.keys()
+            if names & {"spark", "wide_spark", "sessions", "warehouse"} and not names & {"caplog", "capsys"}:
+                outcome = pool.submit(item.function, **arguments(item, names))
+                item.obj = wraps(item.function)(lambda outcome=outcome, **_: outcome.result())
+        yield
+        pool.shutdown(cancel_futures=True)

@@ -11,6 +11,8 @@ from pulseloom.plans.study import Study
 from pulseloom.sources.literals import literal_table
 from tests.builders import DAY, START, at, by, deliver, only, sample, series, session, table, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(scope="module")
 def study(spark, tmp_path_factory):

@@ -11,6 +11,8 @@ from pulseloom.queries import measurements
 from tests.builders import START, by, only, records, series, table
 from tests.comparison import defined_result, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SIGNALS = {
     "noisy": [*np.random.default_rng(1).standard_t(2, 400).round(2), None],
     "sentinel": [0.8, 0.81, 0.83] * 20 + [1e12],

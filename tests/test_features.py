@@ -7,6 +7,8 @@ from pulseloom.operators import hrv, stage_metrics, stages, stress, zones
 from pulseloom.operators.stress_alerts import stress_alerts
 from tests.builders import DAY, at, by, only, records, sample, series, session, table, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 BEATS_MS = [800, 850, 2500, 790, 860, 800, 900]
 
 

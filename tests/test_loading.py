@@ -10,6 +10,8 @@ from pulseloom.warehouse.derived_tables import SEGMENTS, ZONE_SUMMARY
 from tests.builders import DAY, EPOCH, by, deliver, sample, series, session, table, tuples, upload
 from tests.comparison import assert_same_rows, defined_result
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 UPLOADS = [
     upload("STRESS/done/HR.csv", EPOCH, 1, 10),
     upload("STRESS/half/HR.csv", EPOCH, 1, 20, 21),
@@ -24,8 +26,8 @@ def delivery(spark):
     return loading.prepare_delivery(table(spark, "sensor_files", UPLOADS), table(spark, "known_issues"))
 
 
-@pytest.fixture
-def stocked(spark, warehouse):
+def stock(warehouse):
+    spark = warehouse.spark
     rows = [sample("HR", 0, 1, "done"), sample("EDA", 0, 3, "half"), *[sample("HR", 0, 4, "other")] * 2]
     warehouse.append(MEASUREMENTS, table(spark, "measurements", rows + series("HR", [2, 2], step=-DAY, subject="half")))
     warehouse.append(SESSIONS, table(spark, "dim_sessions", [session("done")]))
@@ -39,7 +41,8 @@ def values_in(warehouse):
 @pytest.mark.parametrize(
     ("stopped_table", "moment"), [(MEASUREMENTS, "after"), (SESSIONS, "before"), (SESSIONS, "after")]
 )
-def test_a_stopped_load_ends_like_an_uninterrupted_one(stocked, delivery, stopping, stopped_table, moment):
+def test_a_stopped_load_ends_like_an_uninterrupted_one(warehouse, delivery, stopping, stopped_table, moment):
+    stocked = stock(warehouse)
     with stopping(stocked, stopped_table, moment):
         loading.load_sessions(stocked, delivery)
     if stopped_table == MEASUREMENTS:
@@ -49,7 +52,8 @@ def test_a_stopped_load_ends_like_an_uninterrupted_one(stocked, delivery, stoppi
     assert tuples(stocked.read(SESSIONS), "subject_id") == [("done",), ("half",), ("new",)]
 
 
-def test_a_stopped_merge_replaces_only_series_that_were_delivered_with_samples(stocked, delivery, stopping):
+def test_a_stopped_merge_replaces_only_series_that_were_delivered_with_samples(warehouse, delivery, stopping):
+    stocked = stock(warehouse)
     with stopping(stocked, MEASUREMENTS, "after"):
         loading.upsert_series(stocked, delivery)
     assert set(values_in(stocked)) >= {1, 2, 3, 4}
@@ -57,7 +61,8 @@ def test_a_stopped_merge_replaces_only_series_that_were_delivered_with_samples(s
     assert values_in(stocked) == [3, 4, 4, 10, 20, 21, 30]
 
 
-def test_a_plain_append_adds_rows_and_register_rows_each_time(stocked, delivery):
+def test_a_plain_append_adds_rows_and_register_rows_each_time(warehouse, delivery):
+    stocked = stock(warehouse)
     loading.append_sessions(stocked, delivery)
     report = loading.append_load(stocked, delivery)
     assert tuples(report.where("session_id = 'half_STRESS'"), *report.columns[1:]) == [(5, 7, 4, 2, 2 / 60)]

@@ -21,6 +21,8 @@ from tests import awkward_study
 from tests.builders import by, deliver, sample, series, table, tuples
 from tests.comparison import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 HELD_OUT = "subject_id RLIKE '[258]$'"
 
 

@@ -21,6 +21,8 @@ from tests import awkward_study
 from tests.builders import DAY, START, at, by, deliver, sample, series, session, table
 from tests.comparison import assert_same_rows, defined_result, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAILY_PARTS = DAILY_SUMMARIES.table.parts
 FIRST_ROWS = series("HR", [1, 2, None, 4], start=-89 * DAY, step=20 * DAY)
 
@@ -113,7 +115,7 @@ def test_a_small_arrival_writes_as_little_into_a_large_warehouse_as_into_a_small
             refresh_stress_indicators(warehouse, fact, sessions)
 
         take([row for subject in subjects for row in series("EDA", [2] * 5, step=60, subject=subject)])
-        with rows_written() as counts:
+        with rows_written(tmp_path) as counts:
             take([sample("EDA", 1, 3, subject) for subject in subjects[:20]])
         return counts
 
@@ -128,8 +130,8 @@ def test_updates_leave_every_table_as_a_fresh_build_would_even_if_stopped(spark,
     first_build = defined_result(data_dir, "user_segments").select(["subject_id", "user_segment"])
     assert_same_rows(overview.selectExpr("subject_id", "previous_segment AS user_segment").dropna(), first_build)
     roster = defined_result(data_dir, "prepare_subjects")
-    everyone = run_sql(data_dir, "SELECT subject_id FROM dim_subjects UNION SELECT subject_id FROM roster", roster=roster)
-    assert_same_rows(overview.select("subject_id"), everyone)
+    everyone = "SELECT subject_id FROM dim_subjects UNION SELECT subject_id FROM roster"
+    assert_same_rows(overview.select("subject_id"), run_sql(data_dir, everyone, roster=roster))
 
     arrive(warehouse, series("HR", [190, 150, 80], subject="f24", kind="AEROBIC"))
     with stopping(warehouse, revisions_of(derived.ZONE_SUMMARY), "after"):

@@ -7,6 +7,8 @@ from pulseloom.queries import analytics, costs, features, measurements, uploads
 from tests.builders import DAY, EPOCH, at, by, deliver, only, records, sample, series, session, table, tuples, upload
 from tests.comparison import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 GB, TB = 2**30, 2**40
 YEARS = 365 * DAY
 
@@ -22,7 +24,8 @@ def job(job_id, billed, seconds=0, **others):
 
 def test_cohorts_weigh_durations_by_rows_and_the_null_cohort_gets_no_responses(spark, tmp_path):
     rows = [*series("EDA", [2, 2, 3], step=150, subject="a"), sample("HR", 0, 60, "a", "AEROBIC")]
-    rows += [*series("EDA", [1, 1], step=119, subject="b"), sample("HR", 0, 60, "unknown"), sample("HR", -20 * YEARS, 6, "a")]
+    rows += [*series("EDA", [1, 1], step=119, subject="b"), sample("HR", 0, 60, "unknown")]
+    rows += [sample("HR", -20 * YEARS, 6, "a")]
     subjects = [{"subject_id": "a", "cohort": "V2"}, {"subject_id": "b"}, {"subject_id": "idle", "cohort": "V1"}]
     data_dir = deliver(tmp_path, measurements=rows, dim_subjects=subjects, dim_sessions=[session("a"), session("b")])
     coverage = analytics.cohort_coverage(spark, data_dir)
@@ -70,13 +73,14 @@ def test_summaries_of_files_count_null_lines_and_use_their_own_or_the_nominal_ra
     ]
     data_dir = deliver(tmp_path, sensor_files=files)
     columns = ("signal_type", "total_samples", "duration_minutes", "mean_value", "max_value")
-    assert tuples(uploads.signal_summary(spark, data_dir), *columns) == [("EDA", 0, 0, None, None), ("HR", 3, 0.1, 63, 66)]
+    with_headers = tuples(uploads.signal_summary(spark, data_dir), *columns)
+    assert with_headers == [("EDA", 0, 0, None, None), ("HR", 3, 0.1, 63, 66)]
     assert tuples(uploads.headerless_signal_summary(spark, data_dir), *columns) == [("TEMP", 6, 0.025, 32, 34)]
 
 
 def test_ranges_include_their_ends_and_every_series_weighs_the_same_in_its_protocol(spark, tmp_path):
-    rows = series("HR", [39, 40, 200, 201, None]) + series("HR", [70] * 95, subject="S2") + series("BVP", [9], subject="f3")
-    data_dir = deliver(tmp_path, measurements=rows)
+    rows = series("HR", [39, 40, 200, 201, None]) + series("HR", [70] * 95, subject="S2")
+    data_dir = deliver(tmp_path, measurements=rows + series("BVP", [9], subject="f3"))
     ranges = measurements.signal_range_check(spark, data_dir)
     assert tuples(ranges, *ranges.columns) == [("S1_STRESS", "HR", 4, 1, 1, 50), ("S2_STRESS", "HR", 95, 0, 0, 0)]
     protocols = measurements.protocol_data_quality(spark, data_dir)
@@ -169,8 +173,9 @@ def test_the_audit_prices_and_flags_recent_queries_that_succeeded(spark, tmp_pat
 
 
 def test_each_user_is_held_against_a_personal_quota_for_this_month(spark, tmp_path):
-    jobs = [job("1", 3 * TB, user_email="a"), job("2", TB, user_email="a"), job("3", 5 * TB), job("4", None, user_email="b")]
-    data_dir = deliver(tmp_path, job_log=[*jobs, job("last month", 9 * TB, -20 * DAY, user_email="b")])
+    jobs = [job("1", 3 * TB, user_email="a"), job("2", TB, user_email="a"), job("3", 5 * TB)]
+    jobs += [job("4", None, user_email="b"), job("last month", 9 * TB, -20 * DAY, user_email="b")]
+    data_dir = deliver(tmp_path, job_log=jobs)
     found = tuples(costs.user_budget_status(spark, data_dir, quota_tb=5), "user_email", "quota_used_pct", "status")
     assert found == [(None, 100, "ALERT"), ("a", 80, "WARNING"), ("b", 0, "HEALTHY")]
 
@@ -182,8 +187,8 @@ def test_a_day_is_an_anomaly_against_the_thirty_before_it_with_idle_days_as_zero
         costs.query_cost_anomalies(spark, deliver(tmp_path, job_log=jobs)).orderBy("query_date")
     )
     assert [day["is_anomaly"] for day in (*early, steady, bumped, after_silence)] == [None] * 30 + [False, True, True]
-    expected = {"query_count": 2, "baseline_tb": 1, "baseline_stddev_tb": 30**0.5, "is_anomaly": False, "top_job_id": "a"}
-    assert picked(idle, expected) == pytest.approx(expected)
+    expected = {"query_count": 2, "baseline_tb": 1, "baseline_stddev_tb": 30**0.5, "is_anomaly": False}
+    assert picked(idle, expected) == pytest.approx(expected) and idle["top_job_id"] == "a"
 
 
 def test_tables_with_rows_are_priced_and_get_advice_on_their_layout(spark, tmp_path):

@@ -19,6 +19,8 @@ from tests.awkward_study import MIDNIGHT
 from tests.builders import DAY, EPOCH, at, by, deliver, sample, series, session, tuples, upload
 from tests.comparison import assert_same_rows, defined_result, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # Each stream with its input, and the write at which its second batch is stopped.
 STOPS = {
     "stream_minute_signals": ("measurements", minutes.LIVE_MINUTES.parts, "after"),
@@ -142,7 +144,8 @@ def test_files_reach_the_register_the_scores_and_the_live_minutes_once(spark, wh
     loaded = {"measurements": defined_result(whole, "load_sensor_files")}
     loaded["dim_sessions"] = defined_result(whole, "session_dimension", **loaded)
     assert_same_rows(warehouse.read(SESSIONS), loaded["dim_sessions"])
-    assert_same_rows(streams.stream_minute_signals(spark, root, root), defined_result(whole, "minute_signals", **loaded))
+    live_minutes = streams.stream_minute_signals(spark, root, root)
+    assert_same_rows(live_minutes, defined_result(whole, "minute_signals", **loaded))
     expected = """
         SELECT d.* EXCLUDE (session_date, duration_minutes), row_count, count(time_window) AS scored_minutes,
             count(*) FILTER (stress_state = 'STRESSED') AS stressed_minutes, avg(stress_index) AS avg_stress_index,
@@ -159,8 +162,8 @@ def test_files_reach_the_register_the_scores_and_the_live_minutes_once(spark, wh
 def test_a_stream_on_a_warehouse_follows_its_loads_and_not_its_rewrites(spark, warehouse, tmp_path):
     root = str(warehouse.root)
     for subject in ("a", "b", "c"):
-        data_dir = deliver(tmp_path, sensor_files=[upload(f"STRESS/{subject}/HR.csv", EPOCH, 1, 60, 64)], known_issues=[])
-        loading.load_sensor_files(spark, data_dir, root)
+        file = upload(f"STRESS/{subject}/HR.csv", EPOCH, 1, 60, 64)
+        loading.load_sensor_files(spark, deliver(tmp_path, sensor_files=[file], known_issues=[]), root)
         streams.stream_minute_signals(spark, root, root)
         commands.compact(spark, root, tolerated_files=1)
     live = commands.sql(spark, root, "SELECT subject_id, hr_std * hr_std AS variance FROM live_minute_signals")
@@ -186,7 +189,7 @@ def test_a_small_batch_writes_as_little_into_a_large_warehouse_as_into_a_small_o
                 list(pool.map(lambda name: getattr(streams, name)(spark, data_dir, str(folder / name)), names))
 
         take(recordings(subjects, 0))
-        with rows_written() as counts:
+        with rows_written(tmp_path) as counts:
             take(recordings(subjects[:20], 60))
         return counts
 
