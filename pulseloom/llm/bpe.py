@@ -12,9 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.expressions import or_empty
 from pulseloom.llm.pair_index import PairIndex
-from pulseloom.llm.tasks import MEGABYTE, binary_array, bytes_and_offsets, map_batches, portions, spread, text_portions
+from pulseloom.llm.tasks import (
+    MEGABYTE,
+    binary_array,
+    bytes_and_offsets,
+    map_batches,
+    portions,
+    spread,
+    task_text,
+    text_portions,
+)
 from pulseloom.llm.vocabulary import Vocabulary
 
 _PACKED_ID = np.dtype("<u4")
@@ -55,7 +63,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, index_
         for portion in text_portions(batch, index_bytes):
             yield from _encode_portion(portion, vocabulary, packed)
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), task_text("text")))
     return map_batches(texts, encode_batch, f"doc_id long, token_ids {'binary' if packed else 'array<int>'}")
 
 

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # What the markup declares a block to be, from least to most likely the page's own text.
 FURNITURE, UNDECLARED, MAIN, ARTICLE = range(4)
+# A header is furniture, but for the headings in that of an article or of the main part.
+_HEADER = -1
 
 # HTML elements by how they affect the text.
 _INLINE = frozenset(
@@ -25,7 +27,7 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
     "comments consent cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar".split()
+    "sponsored subscribe toolbar topbar trending".split()
 )
 
 _MARKUP = re.compile(
@@ -56,7 +58,8 @@ class _Element(NamedTuple):
     block_tag: str
     zone: int
     container: int
-    muted: bool
+    muted: bool = False
+    in_header: bool = False
 
 
 def _declared_zone(tag: str, attribute_text: str) -> int:
@@ -67,15 +70,18 @@ def _declared_zone(tag: str, attribute_text: str) -> int:
     if "main" in (tag, role):
         return MAIN
     names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    name_words = set(map(str.lower, _NAME_WORD.findall(names)))
     if (
         tag in _FURNITURE
         or role in _FURNITURE_ROLES
-        or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        or name_words & _FURNITURE_WORDS
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _INVISIBLE.search(attributes.get("style", ""))
     ):
         return FURNITURE
+    if tag == "header" or "header" in name_words and tag not in _HEADINGS:
+        return _HEADER
     return ARTICLE if "article" in (tag, role) or attributes.get("itemprop") == "articleBody" else UNDECLARED
 
 
@@ -84,7 +90,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", "body", UNDECLARED, 0, False)]
+        self._open = [_Element("", "body", UNDECLARED, 0)]
         self._n_open: Counter[str] = Counter()
         self._n_containers = 0
         self._pieces: list[str] = []
@@ -97,9 +103,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            _, tag, zone, container, _ = self._open[-1]
-            # Of a header, only the headings of an article or the main part are its text.
-            in_header = self._n_open["header"] and not (zone >= MAIN and tag in _HEADINGS)
+            _, tag, zone, container, _, in_header = self._open[-1]
+            in_header = in_header and not (zone >= MAIN and tag in _HEADINGS)
             mostly_links = zone != ARTICLE and tag != "h1" and 3 * self._linked_chars > 2 * len(text)
             self.blocks.append(Block(tag, text, FURNITURE if in_header or mostly_links else zone, container))
         self._pieces, self._linked_chars = [], 0
@@ -114,7 +119,7 @@ class _Reader:
             self.close("p")
         if tag in _CLOSED_BY_SIBLING and tag in self._open[-1][:2]:
             self.close(tag)
-        _, block_tag, zone, container, muted = self._open[-1]
+        _, block_tag, zone, container, muted, in_header = self._open[-1]
         declared = _declared_zone(tag, attribute_text)
         if inline:
             muted = muted or declared == FURNITURE
@@ -124,7 +129,7 @@ class _Reader:
             block_tag, zone = tag, FURNITURE
         if tag in _CONTAINERS:
             container = self._n_containers = self._n_containers + 1
-        self._open.append(_Element(tag, block_tag, zone, container, muted))
+        self._open.append(_Element(tag, block_tag, zone, container, muted, in_header or declared == _HEADER))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:

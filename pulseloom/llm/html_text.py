@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pulseloom.llm.expressions import indexes, or_empty
 from pulseloom.llm.host_streams import HostStreams, Repeats
 from pulseloom.llm.html_blocks import read_blocks
-from pulseloom.llm.tasks import MEGABYTE, map_batches, text_portions
+from pulseloom.llm.tasks import MEGABYTE, map_batches, task_text, text_portions
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.skew import attach
 
@@ -45,7 +45,7 @@ def _parse(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _sharded_pages(pages: DataFrame, repeats: Repeats, shard_bytes: int) -> DataFrame:
     """The parsed pages with their shard and the figures of their host."""
-    keyed = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("text")).withColumns(
+    keyed = pages.select(F.col("page_id").cast("long"), "url", task_text("html")).withColumns(
         {"page_key": F.xxhash64("page_id", "url"), "host": host_of("url")}
     )
     # With fewer pages in a shard, any passage on just one of them would be nominated.

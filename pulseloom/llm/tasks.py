@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseloom.llm.expressions import or_empty
 from pulseloom.plans.sizing import input_bytes
 
 MEGABYTE = 1 << 20
@@ -25,6 +27,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * 4 * MEGABYTE else rows
 
 
+def task_text(text: Column | str) -> Column:
+    """``text`` as Arrow needs it, under the name ``text``: empty if null, and with U+FFFD for invalid UTF-8."""
+    return F.make_valid_utf8(or_empty(text)).alias("text")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

@@ -12,9 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.expressions import or_empty
 from pulseloom.llm.pair_index import PairIndex
-from pulseloom.llm.tasks import MEGABYTE, map_batches, offsets_of, spread, text_portions
+from pulseloom.llm.tasks import MEGABYTE, map_batches, offsets_of, spread, task_text, text_portions
 from pulseloom.llm.vocabulary import Vocabulary
 
 
@@ -60,5 +59,5 @@ def count_tokens(
     def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_count_portion(portion, vocabulary, proven) for portion in text_portions(batch, portion_bytes))
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), task_text("text")))
     return map_batches(texts, count_batch, "doc_id long, n_bytes long, n_tokens long, n_whole_tokens long")

@@ -10,7 +10,6 @@ prepares the features; only the matrix of a bounded sample and a bounded vocabul
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.llm import logistic
-from pulseloom.llm.expressions import or_empty
 from pulseloom.llm.identity_terms import IDENTITY_GROUPS, TermSwapper
 from pulseloom.llm.logistic import sigmoid
-from pulseloom.llm.tasks import MEGABYTE, map_batches, spread, text_portions
+from pulseloom.llm.tasks import MEGABYTE, map_batches, spread, task_text, text_portions
 from pulseloom.llm.word_features import occurrences
 from pulseloom.plans.scratch import materialize, scratch_scope
 
-_PAIRS_AT_ONCE = 2048
+# About what the features of a counterfactual pair take in memory, besides its sentences.
+_PAIR_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ class ToxicityModel:
             parts = text_portions(pa.record_batch({"text": texts}), 8 * MEGABYTE)
             return pa.array(sigmoid(np.concatenate([logits(part["text"]) for part in parts])))
 
-        return toxicity(or_empty(text))
+        return toxicity(task_text(text))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -77,7 +76,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     drawn = known.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.max_examples)
     # The broadcast has at most max_examples rows, and spares the texts of all other documents a shuffle.
-    sample = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = docs.select("doc_id", task_text("text")).join(F.broadcast(drawn), "doc_id")
     sample = sample.withColumn("text_hash", F.xxhash64("text"))
     for once in ("doc_id", "text_hash"):
         repeats = Window.partitionBy(once).orderBy(F.desc("toxic"), "doc_id", "text_hash")
@@ -140,9 +139,14 @@ def _pairing_matrix(examples: DataFrame, swapper: TermSwapper, features: pa.Arra
     """
 
     def products(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for text in batch["text"] for pair in swapper.pairs(text.as_py()))
-        while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-            yield _pair_products(some, features)
+        pairs, size = [], 0
+        for pair in (pair for text in batch["text"] for pair in swapper.pairs(text.as_py())):
+            pairs.append(pair)
+            if (size := size + sum(map(len, pair)) + _PAIR_BYTES) > 4 * MEGABYTE:
+                yield _pair_products(pairs, features)
+                pairs, size = [], 0
+        if pairs:
+            yield _pair_products(pairs, features)
 
     cells = map_batches(examples.select("text"), products, "first long, second long, product long")
     first, second, total = cells.groupBy("first", "second").sum("product").toArrow().columns

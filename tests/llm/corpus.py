@@ -24,7 +24,7 @@ def prose(seed: int, n_words: int = 60) -> str:
     return " ".join("".join(chance.choices("ilmnorstu", k=chance.randint(2, 7))) for _ in range(n_words))
 
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï çödé 😀 İ\x00 x", prose(1), prose(1), prose(2, 30_000)]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï\u00a0çödé 😀 İ\x00\u2028x", prose(1), prose(1), prose(2, 30_000)]
 
 
 def words_of(text: str | None) -> list[str]:

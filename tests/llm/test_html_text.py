@@ -17,6 +17,8 @@ from pulseloom.sources.literals import literal_table
 from tests.builders import by
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def extracted(spark, rows, **options):
     pages = with_clashing_columns(literal_table(spark, rows, queries.SCHEMAS["pages"]))
@@ -40,19 +42,20 @@ def test_suffixes_are_sorted_and_substrings_counted_by_distinct_owner(tokens, le
         ('<title>t</title><SCRIPT>x="</p>"</SCRIPT ><style>p{}</style><!-- <p>no -->yes<!-- open', ["yes"]),
         ("<p title='a > b'>kept<span class=\"ad-slot\">buy</span><button>ok</button>.</p><div cla", ["kept."]),
         ("<nav><ul><li>a<li>b</nav><div id=cookieNotice>c</div><div class='load has-sidebar'>d</div>", ["d"]),
-        ("<header><h1>site</h1></header><article><header><h1>title</h1>by me</header>text</article>", ["title", "text"]),
+        ("<header><h1>site</h1></header><article><header><h1>head</h1>by me</header>text</article>", ["head", "text"]),
+        ("<div id=site-header><h1>site</h1></div><h2 class=header>head</h2>text", ["head", "text"]),
         ("<section class=comments><article>rude</article></section><form>name</form><p hidden>x<p>y", ["y"]),
         ("<div><a href=/>Home</a> | <a href='/b'>Archive</a></div><p>See <a href=/c>this</a> too.", ["See this too."]),
         ("<b><div class=ad></b>buy</div>" + "<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_leniently(html, texts):
     assert [block.text for block in read_blocks(html) if block.zone != FURNITURE] == texts
 
 
-@pytest.mark.parametrize(("session", "shard_bytes"), [("spark", 2**22), ("wide_spark", 1)])
-def test_unmarked_boilerplate_goes_by_exact_counts_however_the_host_is_sharded(request, session, shard_bytes):
+@pytest.mark.parametrize(("size", "shard_bytes"), [("small", 2**22), ("large", 1)])
+def test_unmarked_boilerplate_goes_by_exact_counts_however_the_host_is_sharded(sessions, size, shard_bytes):
     slogan, offer, rare_offer, quotation = (prose(-seed, 12) for seed in range(1001, 1005))
     rows, expected = [], Counter()
     for n in range(100):
@@ -64,13 +67,13 @@ def test_unmarked_boilerplate_goes_by_exact_counts_however_the_host_is_sharded(r
     rows.append((100, "http://other.example/", f"<div>{slogan}</div><div>{prose(100)}</div>"))
     expected[100, f"{slogan}\n{prose(100)}"] += 1
     options = {"repeats": Repeats(recurring_share=0.2), "shard_bytes": shard_bytes}
-    assert extracted(request.getfixturevalue(session), rows, **options) == expected
+    assert extracted(sessions[size], rows, **options) == expected
 
 
 def test_articles_lose_only_the_template_and_odd_pages_have_a_result(spark):
     plea, shared, long = prose(1001, 12), prose(1002), prose(1003, 50_000)
     pages = [
-        (n, f"http://a.example/{n}", f"<p>{prose(n + 50)}<article><p>{prose(n)}<p>{plea}<p>{shared * (n < 4)}</article>")
+        (n, f"//a.example/{n}", f"<p>{prose(n + 50)}<article><p>{prose(n)}<p>{plea}<p>{shared * (n < 4)}</article>")
         for n in range(6)
     ]
     copies = [(n, f"http://mirror.example/{n}", f"<div>{plea}</div><div>{shared}</div>") for n in range(10, 17)]

@@ -9,6 +9,8 @@ from pulseloom.sources.literals import literal_table
 from tests.builders import by, records
 from tests.llm.corpus import bag, doc, documents, odd_docs, prose, with_clashing_columns, words_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 WEIGHTS = "source STRING, weight DOUBLE"
 
 
@@ -42,7 +44,8 @@ def test_the_mix_meets_its_targets_and_agrees_with_its_account_under_any_plan(sp
         return with_clashing_columns(documents(session, rows)), literal_table(session, weights, WEIGHTS)
 
     account = records(mixing.takings(*inputs(spark)))
-    assert Counter((row["doc_id"], row["size"]) for row in account) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    counted = Counter((row["doc_id"], row["size"]) for row in account)
+    assert counted == Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in rows)
     targets = {row["source"]: row["target"] for row in account}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in account))
     assert targets["unlisted"] == 0 and targets["web"] == pytest.approx(2 * targets["big"])

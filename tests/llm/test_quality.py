@@ -13,6 +13,8 @@ from pulseloom.sources.literals import literal_table
 from tests.builders import by, records
 from tests.llm.corpus import bag, doc, documents, odd_docs, prose, with_clashing_columns, words_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SYMBOLS = [quality.Rule("symbol_share", "n_symbols", "word_chars", loosest=0.5, strictest=0.01)]
 MEASURES = "doc_id LONG, stratum STRING, n_symbols LONG, word_chars LONG, text_hash LONG, base_failed BOOLEAN"
 
@@ -63,7 +65,10 @@ def test_binomial_tails_and_bounds_equal_exact_sums(spark):
     )
     for events, trials, tail, bound in computed.collect():
         assert tail == pytest.approx(exact_tail(events, trials, 0.2), rel=1e-9)
-        assert bound == 1 if events == trials else exact_tail(events, trials, round(bound, 7)) == pytest.approx(0.05, 1e-4)
+        if events == trials:
+            assert bound == 1
+        else:
+            assert exact_tail(events, trials, round(bound, 7)) == pytest.approx(0.05, 1e-4)
 
 
 def test_each_stratum_gets_its_own_cutoff_if_its_labels_suffice(spark):

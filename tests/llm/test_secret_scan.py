@@ -12,6 +12,8 @@ from pulseloom.llm.secret_scan import RULES, Rule
 from tests.builders import by
 from tests.llm.corpus import bag, doc, documents, odd_docs, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # Made-up credentials in the shapes that the rules know, and near misses.
 TEXTS = [
     'é😀 Token = "0123456789abcdef0123" and API_KEY:\'made/up+value=\', apikey=short',
@@ -46,8 +48,9 @@ def holds(term, text):
     return (all if term.needs_all else any)(holds(inner, text) for inner in term.terms)
 
 
-PATTERNS = [rule.pattern for rule in RULES if "+" * 2 not in rule.pattern and "*+" not in rule.pattern and "}+" not in rule.pattern]
-PATTERNS += ["ab(cd)?ef", "a(bc|de)+f[gh]i", "(abc){2,}x{3}y{0,2}z", "abc|d", "ab[^c]def.ghi", "[a-c][d-f][g-i]jk", "aéb"]
+# Hypothesis cannot make up matches for possessive quantifiers.
+PATTERNS = [rule.pattern for rule in RULES if not re.search(r"[+*}]\+", rule.pattern)]
+PATTERNS += r"ab(cd)?ef a(bc|de)+f[gh]i (abc){2,}x{3}y{0,2}z abc|d ab[^c]def.ghi [a-c][d-f][g-i]jk aéb".split()
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -66,7 +69,8 @@ def test_queries_are_selective_where_trigrams_are_mandatory():
 
 
 def test_only_documents_with_the_trigrams_become_candidates(spark):
-    docs = documents(spark, [doc(0, "a TOKEN"), doc(1, "tok ken"), doc(3, "toke oken"), doc(127, "secret"), doc(200, "tok")])
+    texts = {0: "a TOKEN", 1: "tok ken", 3: "toke oken", 127: "secret", 200: "tok"}
+    docs = documents(spark, [doc(*numbered) for numbered in texts.items()])
     wanted = [trigrams.query_for("token"), trigrams.query_for("secret")]
     assert by(trigrams.candidates(trigrams.build_index(docs), wanted), "block", "candidates") == {
         0: [0b1001, 0],
@@ -74,9 +78,9 @@ def test_only_documents_with_the_trigrams_become_candidates(spark):
     }
 
 
-@pytest.mark.parametrize("session", ["spark", "wide_spark"])
-def test_spans_are_those_of_a_full_scan(request, session):
-    docs = with_clashing_columns(documents(request.getfixturevalue(session), ROWS))
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_spans_are_those_of_a_full_scan(sessions, size):
+    docs = with_clashing_columns(documents(sessions[size], ROWS))
     assert found_spans(secret_scan.find_secrets(docs)) == Counter((row[0], plain_spans(row[1])) for row in ROWS)
     assert {kind for text in TEXTS for *_, kind in plain_spans(text)} == {rule.kind for rule in RULES}
 
@@ -91,7 +95,7 @@ def test_a_kept_index_serves_a_new_rule_as_a_fresh_one_does(spark, pattern):
 
 def test_redaction_masks_overlapping_secrets_once_and_leaves_all_else(spark):
     changed = {
-        f"﻿😀 token={'a1' * 10}﻿, {'b' * 16}": "﻿😀 [REDACTED]﻿, [REDACTED]",
+        f"\ufeff😀 token={'a1' * 10}\ufeff, {'b' * 16}": "\ufeff😀 [REDACTED]\ufeff, [REDACTED]",
         TEXTS[-1]: "[REDACTED] " * 5000,
     }
     before, after = ([*odd_docs(), *(doc(1, text) for text in texts)] for texts in (changed, changed.values()))
@@ -102,5 +106,5 @@ def test_redaction_masks_overlapping_secrets_once_and_leaves_all_else(spark):
 
 def test_the_query_lists_the_spans_of_every_document(spark, study_dir):
     texts = by(queries.read_table(spark, study_dir, "documents"), "doc_id", "text")
-    listed = {n: ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_spans(text)) for n, text in texts.items()}
+    listed = {n: ",".join("{2}:{0}:{1}".format(*span) for span in plain_spans(text)) for n, text in texts.items()}
     assert by(queries.secret_spans(spark, study_dir), "doc_id", "spans") == listed and any(listed.values())

@@ -11,6 +11,8 @@ from pulseloom.llm.expressions import indexes
 from pulseloom.sources.literals import literal_table
 from tests.llm.corpus import bag, doc, documents, odd_docs, prose, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_tracing_the_swaps_gives_the_result_of_making_them(spark):
     cases = literal_table(spark, [(n, seed) for n in (0, 1, 2, 3, 8, 9, 3000) for seed in range(6)], "n INT, seed LONG")
@@ -31,10 +33,12 @@ def test_all_orders_are_equally_likely(spark):
 def test_written_shards_hold_every_row_once_in_slot_order(spark, tmp_path):
     rows = [doc(number, prose(number)) for number in range(200)] + odd_docs() + [doc(7, "again")] * 5000
     docs = with_clashing_columns(documents(spark, rows))
-    written = sharding.write_shards(docs.withColumn("slot", F.lit("old")), str(tmp_path / "out"), 5, bucket_bytes=300_000)
+    slotted = docs.withColumn("slot", F.lit("old"))
+    written = sharding.write_shards(slotted, str(tmp_path / "out"), 5, bucket_bytes=300_000)
     assert written.columns == [*docs.columns, "slot", "shard"] and bag(written.drop("shard", "slot")) == bag(docs)
     for shard in range(5):
-        stored = [row for file in sorted(tmp_path.glob(f"out/shard={shard}/*.parquet")) for row in pq.read_table(file).to_pylist()]
+        files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
+        stored = [row for file in files for row in pq.read_table(file).to_pylist()]
         assert [row["slot"] for row in stored] == list(range(len(stored)))
         assert len(stored) in (len(rows) // 5, len(rows) // 5 + 1)
         assert 20 < sum(row["text"] != "again" for row in stored) < 65, "the repeated row was not scattered"

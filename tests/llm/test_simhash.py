@@ -13,6 +13,8 @@ from pulseloom.sources.literals import literal_table
 from tests.builders import by
 from tests.llm.corpus import bag, doc, documents, odd_docs, prose, with_clashing_columns, words_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 NEAR_COPIES = [doc(500 - n, f"{prose(10, 900)} {prose(n, n % 4)}") for n in range(20)]
 ROWS = [*odd_docs(), *NEAR_COPIES, doc(1, "Two WORDS"), doc(2, "two\twords "), doc(3, "É"), doc(4, "é"), doc(None, "é")]
 
@@ -83,10 +85,10 @@ def test_a_fingerprint_leaves_out_the_partition_in_which_it_is_crowded(spark):
     assert links >= {frozenset(pair) for pair in twins.items() if pair[0] != pair[1]}
 
 
-@pytest.mark.parametrize(("session", "distance", "max_bucket"), [("wide_spark", 2, 40), ("spark", 3, 4096)])
-def test_components_are_those_of_comparing_all_pairs(request, session, distance, max_bucket):
+@pytest.mark.parametrize(("size", "distance", "max_bucket"), [("large", 2, 40), ("small", 3, 4096)])
+def test_components_are_those_of_comparing_all_pairs(sessions, size, distance, max_bucket):
     values = clustered_fingerprints(distance)
-    table = literal_table(request.getfixturevalue(session), zip(values), "fingerprint LONG")
+    table = literal_table(sessions[size], zip(values), "fingerprint LONG")
     roots = by(components.roots(hamming.spanning_links(table, distance, max_bucket)), "node", "root")
     assert roots == {value: min(group) for value, group in plain_groups(values, distance).items() if value > min(group)}
 

@@ -20,8 +20,13 @@ from pulseloom.sources.literals import literal_table
 from tests.builders import by
 from tests.llm.corpus import bag, doc, documents, odd_docs, with_clashing_columns
 
-FRAGMENTS = [*"'''   \n\tstmdarevl1².!é😀中  \u0085\x1ć", "'re", "'ll", "'S", "<|endoftext|>", "<|end", "oftext|>"]
-TEXTS = ["It's  done,\n\n they'll say<|endoftext|> 12,5 €  ", "a" * 20_001, " " * 999 + "=" * 777, "x<|end", "oftext|>'", "s"]
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
+FRAGMENTS = [*"'''   \n\tstmdarevl1².!é😀中\u00a0\u2003\u0085\x1c\u0301"]
+FRAGMENTS += ["'re", "'ll", "'S", "<|endoftext|>", "<|end", "oftext|>"]
+TEXTS = ["It's  done,\n\n they'll say<|endoftext|> 12,5 €  ", "a" * 20_001, " " * 999 + "=" * 777]
+# Neither a special string nor a contraction may reach from one text into the next.
+TEXTS += ["x<|end", "oftext|>'", "s"]
 ROWS = [*(doc(*numbered) for numbered in enumerate(TEXTS)), *odd_docs()]
 
 
@@ -77,6 +82,11 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, librar
     assert by(decoded, "doc_id", "text") == {1: library.decode(cut), 2: "ab", 3: "", 4: ""}
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, library, vocabulary):
+    corrupted = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert by(bpe.encode(corrupted, vocabulary), "doc_id", "token_ids") == {1: list(ids_of(library, "a\ufffdb"))}
+
+
 def test_odd_documents_are_counted_as_by_the_library(spark, library, vocabulary):
     counts = token_counts.count_tokens(with_clashing_columns(documents(spark, ROWS)), vocabulary, portion_bytes=500)
     expected = Counter((n, len((text or "").encode()), len(ids_of(library, text))) for n, text, *_ in ROWS)

@@ -13,6 +13,8 @@ from pulseloom.sources.literals import literal_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import bag, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 VECTORS = "vec_id LONG, embedding ARRAY<DOUBLE>"
 
 
@@ -55,5 +57,6 @@ def test_ties_copies_and_odd_vectors_rank_as_by_brute_force(spark, k, shard_rows
 
 
 def test_the_query_equals_its_sql(spark, study_dir):
-    expected = run_sql(study_dir, queries.NEAREST_VECTORS_SQL, embeddings=pq.read_table(f"{study_dir}/embeddings.parquet"))
+    embeddings = pq.read_table(f"{study_dir}/embeddings.parquet")
+    expected = run_sql(study_dir, queries.NEAREST_VECTORS_SQL, embeddings=embeddings)
     assert_same_rows(queries.nearest_vectors(spark, study_dir), expected)
