@@ -17,7 +17,7 @@ from pulseloom.plans.scratch import materialize
 from pulseloom.plans.sizing import input_bytes, is_small
 
 BLOCK_SECONDS = 10 * MINUTE
-_BLOCK, _SALT, _COPIES = "_block", "_salt", "_copies"
+_BLOCK, _SALT = "_block", "_salt"
 _FEWEST_COPIES = 64
 # Copies are hashed to partitions, so it takes several each to fill those evenly.
 _COPIES_PER_PARTITION = 16
@@ -29,6 +29,18 @@ def time_block(time: Column | str) -> Column:
     return floor_time(time, BLOCK_SECONDS)
 
 
+def _copies_by_weight(lookup: DataFrame, keys: Sequence[str], weight: str, n_shares: int) -> Column:
+    """How many of ``n_shares`` equal shares of the ``weight`` a row's key holds, rounded up to a power of two.
+
+    Fewer than ``n_shares`` keys can each hold more than one, so their hashes fit in the expression.
+    """
+    key_hash, total = f"xxhash64({', '.join(keys)})", lookup.agg(F.sum(weight)).first()[0] or 1
+    doublings = F.ceil(F.log2(F.col(weight) / total * n_shares))
+    heavy = lookup.where(doublings > 0).groupBy(doublings).agg(F.expr(f"listagg(string({key_hash}), ', ')"))
+    tiers = (F.when(F.expr(f"{key_hash} IN ({hashes})"), 1 << times) for times, hashes in heavy.collect())
+    return F.coalesce(*tiers, F.lit(1))
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -44,7 +56,8 @@ def attach(
     ``spread_by`` over copies of its lookup row. Pass no ``spread_by`` if every key has few rows.
 
     ``weight`` names a column of the lookup that grows with the key's rows. Then only heavy keys are
-    copied. Without it all are, as often as keeps the copies a small part of the shuffle.
+    copied, and both sides must have the same key types. Without it all are copied, as often as keeps the
+    copies a small part of the shuffle.
     """
     if not is_small(lookup):
         lookup = materialize(lookup)
@@ -56,16 +69,11 @@ def attach(
     if weight is None:
         affordable = input_bytes(rows) // (4 * input_bytes(lookup) + 1)
         copies = F.lit(min(max(affordable, _FEWEST_COPIES), most_copies))
-        rows = rows.withColumn(_COPIES, copies)
     else:
-        total = lookup.agg(F.sum(weight)).first()[0] or 1
-        copies = F.greatest(F.ceil(F.col(weight) / total * most_copies), F.lit(1))
-        # The broadcast is bounded: fewer than most_copies keys can each hold more than one such share of the weight.
-        heavy = lookup.select(*keys, copies.alias(_COPIES)).where(F.col(_COPIES) > 1)
-        rows = rows.join(F.broadcast(heavy), list(keys), "left")
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.coalesce(_COPIES, F.lit(1))))
+        copies = _copies_by_weight(lookup, keys, weight, most_copies)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT, _COPIES)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def restrict(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:

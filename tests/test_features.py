@@ -112,7 +112,9 @@ def test_a_response_is_a_rise_from_trough_to_peak_inside_one_stage(spark):
     rows += [sample(axis, 0, g) for axis, g in (("ACC_X", 2), ("ACC_X", 1), ("ACC_Y", 3), ("ACC_Z", 6))]
     rows += [sample("ACC_X", 1, 9)]
     three_stages = cut_at(spark, 0, 1800, 1900, 2000)
-    figures = stage_metrics.stage_eda_and_movement(three_stages, table(spark, "measurements", rows))
+    fact = table(spark, "measurements", rows)
+    samples = stage_metrics.placed_samples(three_stages, fact, *stage_metrics.RESPONSE_SIGNALS)
+    figures = stage_metrics.stage_eda_and_movement(three_stages, samples)
     assert [
         (stage["eda_peaks_count"], stage["eda_auc"], stage["total_movement_magnitude"])
         for stage in records(figures.orderBy("stage_order"))
