@@ -98,7 +98,7 @@ def usage_totals(daily: DataFrame) -> DataFrame:
 def query_cost_anomalies(jobs: DataFrame, days: int = 30, deviations: float = 3) -> DataFrame:
     """Per day with queries: its volume, its costliest job, and whether it departs sharply from the ``days`` before.
 
-    Days without queries count as zero. There is no verdict until the log reaches that far back. Only one row per
+    Days without queries count as zero. Nothing is flagged until the log reaches that far back. Only one row per
     calendar day reaches the window.
     """
     billed = F.coalesce("total_bytes_billed", F.lit(0)).cast("decimal(28,0)")

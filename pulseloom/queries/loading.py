@@ -16,7 +16,7 @@ from pulseloom.operators import samples
 from pulseloom.operators.stress import MINUTE_KEY
 from pulseloom.operators.timeseries import DAILY_KEY, SAMPLE_COLUMNS
 from pulseloom.plans.concurrency import concurrently
-from pulseloom.plans.scratch import materialize
+from pulseloom.plans.scratch import materialize, scratch_folder
 from pulseloom.queries import AS_OF
 from pulseloom.sources.inputs import has_table, read_known_issues, read_roster, read_sensor_files, read_table, sql_name
 from pulseloom.warehouse import Table, Warehouse
@@ -159,7 +159,7 @@ def archive_old_measurements(
 
 def _arrivals(spark: SparkSession, data_dir: str, cut: datetime) -> Iterator[DataFrame]:
     """A fact of its own as it stood at ``cut``, and then with all later rows added."""
-    arriving, measurements = Warehouse(spark), read_table(spark, data_dir, "measurements")
+    arriving, measurements = Warehouse(spark, str(scratch_folder(spark))), read_table(spark, data_dir, "measurements")
     for arrived in (F.col("loaded_at") < cut, F.col("loaded_at") >= cut):
         arriving.append(MEASUREMENTS, measurements.where(arrived))
         yield arriving.scan(MEASUREMENTS)

@@ -37,9 +37,13 @@ def stream_sensor_load(
     """Admit, validate, load and register each arriving file on its own, without waiting for its siblings.
 
     A file's rows carry its arrival time, by which a replayed batch finds and replaces its own leftovers.
-    With ``score``, each batch also brings the stress scores of its subjects up to date.
+    With ``score``, the stress scores are brought up to date at the start and after each batch.
     """
 
+    def update_scores() -> None:
+        if score and warehouse.exists(MEASUREMENTS):
+            refresh_stress_indicators(warehouse, warehouse.scan(MEASUREMENTS), warehouse.read(SESSIONS))
+
     def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         files = prepare_delivery(arrived, issues).files
         rejected, samples = files.where(F.col("status") != "OK"), expand_samples(files)
@@ -50,7 +54,7 @@ def stream_sensor_load(
         warehouse.append(MEASUREMENTS, samples, gathered=True)
         feed.publish(warehouse, samples, (*SERIES_KEY, "loaded_at") if batch.replayed else ())
         _register(warehouse, files, issues)
-        if score:
-            refresh_stress_indicators(warehouse, warehouse.scan(MEASUREMENTS), warehouse.read(SESSIONS))
+        update_scores()
 
+    update_scores()
     return start_stream(warehouse, "sensor_load", uploads, apply_batch, interval)

@@ -164,7 +164,11 @@ class Warehouse:
         """
         self.create(table)
         folder = OwnFolder(self.root / f"_rewrites/{table.name}")
-        table.conform(rows).write.parquet(str(folder / "rows"))
+        try:
+            table.conform(rows).write.parquet(str(folder / "rows"))
+        except Exception:
+            folder.remove()
+            raise
         (folder / "partitions.json").write_text(json.dumps(None if partitions is None else _as_text(partitions)))
         with self._publishing[table.name]:
             (folder / "STAGED").touch()
@@ -232,8 +236,9 @@ class Warehouse:
         self._insert(_OVERWRITE_ALL if listed is None else _OVERWRITE_PARTITIONS, table, staged, gathered)
         if listed:
             self._drop(table, set(listed) - set(_as_text(table.partition.values_in(staged))))
-        elif listed is None and (last := self.last_revision(table)):
-            self.drop_partitions(revisions_of(table), range(1, last + 1))
+        elif listed is None and self.last_revision(table):
+            self.create(revisions := revisions_of(table))
+            self._insert(_OVERWRITE_ALL, revisions, literal_table(self.spark, [], revisions.columns))
 
     def _finish_rewrites(self, table: Table) -> None:
         for folder in (self.root / f"_rewrites/{table.name}").children():

@@ -78,6 +78,7 @@ def test_revisions_replace_whole_subjects_until_they_are_merged(spark, warehouse
     expected = [("a", 7), ("a", 7), ("c", 4), ("d", 6)]
     assert tuples(reopened.read(EFFORT), "subject_id", "points") == expected
     maintenance.merge_revisions(reopened, EFFORT)
+    assert reopened.last_revision(EFFORT) == 0
     for rows in (reopened.scan(EFFORT), reattached(warehouse, "later").read(EFFORT)):
         assert tuples(rows, "subject_id", "points") == expected
 
