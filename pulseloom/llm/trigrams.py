@@ -100,13 +100,23 @@ def query_for(pattern: str) -> Query:
     return _as_query(_sequence(map(_analyse, parsed)))
 
 
-def _alternatives(strings: Iterable[str]) -> str:
-    """A pattern for any of the equally long ``strings``, nested so that it tests each character once."""
+def _one_of(characters: Iterable[str]) -> str:
+    return "[" + "".join(rf"\x{ord(character):02x}" for character in sorted(set(characters))) + "]"
+
+
+def _trie(strings: Iterable[str]) -> str:
     branches = []
     for first, group in groupby(sorted(strings), key=operator.itemgetter(0)):
         rests = [string[1:] for string in group if string[1:]]
-        branches.append(rf"\x{ord(first):02x}" + (_alternatives(rests) if rests else ""))
-    return f"(?:{'|'.join(branches) or '(?!)'})"
+        branches.append(_one_of(first) + (_trie(rests) if rests else ""))
+    return f"(?:{'|'.join(branches)})"
+
+
+def _alternatives(trigrams: Iterable[str]) -> str:
+    """A pattern for any of ``trigrams``. Branches are tried in turn, so three quick tests guard each dozen of them."""
+    ordered = sorted(trigrams)
+    dozens = (ordered[start : start + 12] for start in range(0, len(ordered), 12))
+    return "|".join(f"(?={''.join(map(_one_of, zip(*some)))}){_trie(some)}" for some in dozens) or "(?!)"
 
 
 def block_of(doc_id: Column | str) -> Column:
