@@ -13,6 +13,8 @@ from pulseloom.llm.suffix_array import substring_spread
 from pulseloom.llm.tasks import offsets_of, run_starts
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# In finding the article, recurring text counts for this much: little, but a copied article still outweighs an advert.
+_RECURRING_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ def _own_text(
     """Which blocks of one page are its own text.
 
     They lie in the most telling zone that the page has. Unique blocks stay, and recurring ones only within the
-    article; if none is declared, that is the container with the most unique text. A page that is all template
+    article; if none is declared, that is the container with the most text. A page that is all template
     is a copy on a host of copies, and keeps its article.
     """
     eligible = zones == max(zones.max(), UNDECLARED)
@@ -123,6 +125,5 @@ def _own_text(
         eligible &= ~template
     if zones.max() == ARTICLE:
         return eligible
-    unique = eligible & ~recurring
-    article = np.bincount(containers, sizes * (unique if unique.any() else eligible)).argmax()
-    return unique | eligible & (containers == article)
+    article = np.bincount(containers, sizes * eligible * np.where(recurring, _RECURRING_WEIGHT, 1)).argmax()
+    return eligible & (~recurring | (containers == article))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pulseloom.llm import html_text, queries
 from pulseloom.llm.host_streams import Repeats
@@ -85,11 +86,24 @@ def test_articles_lose_only_the_template_and_odd_pages_have_a_result(spark):
     )
 
 
-def test_the_query_returns_the_article_of_every_page(spark, study_dir):
+def articles_of(pages):
     def article(html):
         blocks = re.split("</?(?:h1|p|b|br)>", re.search("(?s)<article>(.*)</article>", html)[1])
         return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
 
-    pages = by(queries.read_table(spark, study_dir, "pages"), "page_id", "html")
-    expected = Counter((n, article(html), len(article(html))) for n, html in pages.items())
+    return {page_id: article(html) for page_id, html in by(pages, "page_id", "html").items()}
+
+
+def test_the_query_returns_the_article_of_every_page(spark, study_dir):
+    articles = articles_of(queries.read_table(spark, study_dir, "pages"))
+    expected = Counter((page_id, text, len(text)) for page_id, text in articles.items())
     assert bag(queries.page_texts(spark, study_dir), "page_id", "text", "n_chars") == expected
+
+
+def test_on_a_large_host_repeats_alone_find_the_articles(spark, data_root):
+    pages = queries.read_table(spark, str(data_root / "sf0.1"), "pages")
+    moved = F.replace("html", html_text.host_of("url"), F.lit("one.example"))
+    unmarked = F.regexp_replace(moved, "<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>")
+    one_site = pages.withColumns({"html": unmarked, "url": F.lit("//one.example")})
+    found = by(html_text.extract_text(one_site, Repeats(recurring_share=0.01)), "page_id", "text")
+    assert len(found.items() & articles_of(pages).items()) > 0.98 * len(found)
