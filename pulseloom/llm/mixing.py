@@ -8,7 +8,7 @@ ticket are shuffled, and the sources stay in Spark however many there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.expressions import WORD, group_key, indexes, or_empty
@@ -78,11 +78,11 @@ def plan_mix(
     targets = water_fill(materialize(sources.fillna({"weight": 0})), budget, max_epochs)
     targets = targets.withColumn("whole_epochs", epochs)
 
-    halfway = F.sum("size").over(Window.partitionBy("key").orderBy("ticket")) - F.col("size") / 2
+    in_order = with_running_total(tickets, ["key"], "ticket", F.shiftright("ticket", 7), F.col("size"), "so_far")
     rest = F.col("target") - F.col("whole_epochs") * F.col("source_size")
     return materialize(
-        tickets.join(targets, "key")
-        .withColumn("drawn", halfway < rest)
+        attach(in_order, targets, ["key"], "ticket", weight="source_size")
+        .withColumn("drawn", F.col("so_far") - F.col("size") / 2 < rest)
         .groupBy(*targets.columns)
         .agg(F.max(F.when(F.col("drawn"), F.col("ticket")).otherwise(-1)).alias("last_ticket"))
         .withColumns({"source": F.col("key.value"), "seed": seeded})
