@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,22 @@ def create_quality_view(warehouse: Warehouse, fact_name: str) -> DataFrame:
     return warehouse.create_view(derived.QUALITY_VIEW, query)
 
 
-def derive_subject_tables(
-    store: Callable[[Table, DataFrame], DataFrame], fact: DataFrame, subjects: DataFrame, sessions: DataFrame
+def replace_cohorts(warehouse: Warehouse, volumes: DataFrame, subjects: DataFrame) -> None:
+    """Compare the cohorts, which pool all subjects, from their sessions' volumes and the stored minutes."""
+    minutes = map(warehouse.read, (derived.STRESS_INDICATORS, derived.HRV))
+    warehouse.replace(derived.COHORTS, cohort_comparison(volumes, subjects, *minutes))
+
+
+def derive_tables(
+    fact: DataFrame,
+    subjects: DataFrame,
+    sessions: DataFrame,
+    store: Callable[[Table, DataFrame], DataFrame],
+    compare_cohorts: Callable[[], None],
 ) -> None:
-    """Derive the four feature tables and, from them, the four analytics tables that have rows per subject.
+    """Derive the four feature tables and then the five analytics tables, for some or all subjects.
 
-    ``store`` writes rows to a table and reads them back.
+    ``store`` writes those subjects' rows to a table and reads them back.
     """
 
     def score_stress() -> DataFrame:
@@ -63,7 +73,7 @@ def derive_subject_tables(
             registered_effort(sessions, subjects, zone_summary), scores, hrv, session_heart_rate(fact)
         ),
     }
-    concurrently(fact.sparkSession, *(lambda t=table: store(t, plans[t]()) for table in plans))
+    concurrently(fact.sparkSession, compare_cohorts, *(lambda t=table: store(t, plans[t]()) for table in plans))
 
 
 def rebuild_from(warehouse: Warehouse, fact_name: str, subjects: DataFrame, sessions: DataFrame) -> None:
@@ -73,9 +83,8 @@ def rebuild_from(warehouse: Warehouse, fact_name: str, subjects: DataFrame, sess
     """
     fact = warehouse.spark.table(fact_name)
     with scratch_scope():
-        derive_subject_tables(warehouse.replace, fact, subjects, sessions)
-        minutes = map(warehouse.read, (derived.STRESS_INDICATORS, derived.HRV))
-        warehouse.replace(derived.COHORTS, cohort_comparison(session_volumes(fact), subjects, *minutes))
+        compare_cohorts = partial(replace_cohorts, warehouse, session_volumes(fact), subjects)
+        derive_tables(fact, subjects, sessions, warehouse.replace, compare_cohorts)
     create_quality_view(warehouse, fact_name)
 
 

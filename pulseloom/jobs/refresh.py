@@ -8,19 +8,18 @@ refresh is simply done again. A ``fact`` is a ``Warehouse.scan`` of measurements
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.domain import TIMESTAMP
-from pulseloom.jobs.rebuild import derive_subject_tables
+from pulseloom.jobs.rebuild import derive_tables, replace_cohorts
 from pulseloom.jobs.rollups import DAILY_SUMMARIES, MINUTE_TOTALS, SESSION_DAYS
-from pulseloom.operators.cohorts import cohort_comparison
 from pulseloom.operators.stress import stress_scores
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize, scratch_scope
-from pulseloom.plans.skew import restrict
+from pulseloom.plans.skew import restriction
 from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse import derived_tables as derived
 from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS, SUBJECTS
@@ -35,20 +34,27 @@ SCORED_SUBJECTS = replace(DERIVED_SUBJECTS, name="stress_scored_subjects")
 
 @dataclass(frozen=True)
 class Changes:
-    """The ``subjects`` whose rows must be derived anew. In a ``first`` build that is all of them."""
+    """The ``subjects`` whose rows must be derived anew, and everyone's session ``days``.
+
+    In a ``first`` build that is all subjects.
+    """
 
     warehouse: Warehouse
     subjects: DataFrame
+    days: DataFrame
     first: bool
 
+    @cached_property
+    def _theirs(self) -> Callable[..., DataFrame]:
+        return restriction(self.subjects.select("subject_id"))
+
     def own(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """Those subjects' ``rows``. Of a table stored by date, only the dates on which they recorded are read."""
         if self.first:
             return rows
-        keys, days = self.subjects.select("subject_id"), MEASUREMENTS.partition
-        if days.name in rows.columns:
-            rows = rows.where(days.is_in(days.values_in(restrict(self.warehouse.scan(SESSION_DAYS.table.parts), keys))))
-        return restrict(rows, keys, time)
+        if (dates := MEASUREMENTS.partition).name in rows.columns:
+            rows = rows.where(dates.is_in(dates.values_in(self._theirs(self.days))))
+        return self._theirs(rows, time)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` all that ``table`` has on those subjects, and read them back."""
@@ -56,7 +62,8 @@ class Changes:
 
 
 def _fingerprints(*inputs: DataFrame) -> DataFrame:
-    hashed = (rows.select("subject_id", F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in inputs)
+    # A hash skips nulls, so it is told which columns they are in.
+    hashed = (r.select("subject_id", F.xxhash64(*r.columns, *map(F.isnull, r.columns)).alias("hash")) for r in inputs)
     return reduce(DataFrame.union, hashed).distinct().groupBy("subject_id").agg(F.bit_xor("hash").alias("fingerprint"))
 
 
@@ -76,20 +83,28 @@ def _with_sharers(subjects: DataFrame, *users_of_ids: DataFrame) -> DataFrame:
 
 
 def _on_changes(
-    warehouse: Warehouse, known: Table, derive: Callable[[Changes], object], sessions: DataFrame, *others: DataFrame
+    warehouse: Warehouse, known: Table, derive: Callable[..., None], fact: DataFrame, *dimensions: DataFrame
 ) -> None:
-    """Call ``derive`` if any subject's fingerprint is not the ``known`` one, and then store the new ones."""
-    days, first = SESSION_DAYS.table.read(warehouse), warehouse.needs_fill(known)
+    """Call ``derive`` if any subject's fingerprint is not the ``known`` one, and then store the new ones.
+
+    It gets the ``Changes`` and the ``dimensions``, the register first, just as they were fingerprinted.
+    """
+
+    def session_days() -> DataFrame:
+        SESSION_DAYS.catch_up(warehouse, fact)
+        return materialize(SESSION_DAYS.table.read(warehouse))
+
     with scratch_scope():
-        subjects = current = materialize(_fingerprints(days, sessions, *others))
-        if not first:
+        days, *dimensions = concurrently(warehouse.spark, session_days, *(partial(materialize, d) for d in dimensions))
+        subjects = current = materialize(_fingerprints(days, *dimensions))
+        if not (first := warehouse.needs_fill(known)):
             both = current.join(warehouse.read(known).toDF("subject_id", "known"), "subject_id", "full")
             subjects = materialize(both.where("NOT fingerprint <=> known").select("subject_id"))
             if subjects.isEmpty():
                 return
-            subjects = _with_sharers(subjects, days, sessions)
-        changes = Changes(warehouse, subjects, first)
-        derive(changes)
+            subjects = _with_sharers(subjects, days, dimensions[0])
+        changes = Changes(warehouse, subjects, days, first)
+        derive(changes, *dimensions)
         changes.store(known, changes.own(current))
 
 
@@ -106,13 +121,13 @@ def refresh_stress_indicators(warehouse: Warehouse, fact: DataFrame, sessions: D
     scores. Such subjects are rescored whole, from stored minute totals rather than from their samples.
     """
 
-    def rescore(changes: Changes) -> None:
+    def rescore(changes: Changes, register: DataFrame) -> None:
+        MINUTE_TOTALS.catch_up(warehouse, fact)
         totals = MINUTE_TOTALS.table
         minutes = totals.current(changes.own(warehouse.scan(totals.parts), "time_window"))
-        changes.store(derived.STRESS_INDICATORS, stress_scores(minutes, sessions))
+        changes.store(derived.STRESS_INDICATORS, stress_scores(materialize(minutes), register))
 
-    concurrently(warehouse.spark, *(lambda r=r: r.catch_up(warehouse, fact) for r in (MINUTE_TOTALS, SESSION_DAYS)))
-    _on_changes(warehouse, SCORED_SUBJECTS, rescore, sessions)
+    _on_changes(warehouse, SCORED_SUBJECTS, rescore, fact, sessions)
     return warehouse.read(derived.STRESS_INDICATORS)
 
 
@@ -121,15 +136,13 @@ def refresh_derived_tables(warehouse: Warehouse) -> None:
 
     The cohorts pool all subjects, so their few rows are worked out again, from stored totals and minutes.
     """
-    fact, subjects, sessions = warehouse.scan(MEASUREMENTS), warehouse.read(SUBJECTS), warehouse.read(SESSIONS)
+    fact = warehouse.scan(MEASUREMENTS)
 
-    def derive(changes: Changes) -> None:
-        derive_subject_tables(changes.store, changes.own(fact, TIMESTAMP), changes.own(subjects), sessions)
-        minutes = map(warehouse.read, (derived.STRESS_INDICATORS, derived.HRV))
-        warehouse.replace(derived.COHORTS, cohort_comparison(SESSION_DAYS.table.read(warehouse), subjects, *minutes))
+    def derive(changes: Changes, sessions: DataFrame, subjects: DataFrame) -> None:
+        compare_cohorts = partial(replace_cohorts, warehouse, changes.days, subjects)
+        derive_tables(changes.own(fact, TIMESTAMP), changes.own(subjects), sessions, changes.store, compare_cohorts)
 
-    SESSION_DAYS.catch_up(warehouse, fact)
-    _on_changes(warehouse, DERIVED_SUBJECTS, derive, sessions, subjects)
+    _on_changes(warehouse, DERIVED_SUBJECTS, derive, fact, warehouse.read(SESSIONS), warehouse.read(SUBJECTS))
 
 
 def refresh_warehouse(warehouse: Warehouse, as_of: datetime) -> None:

@@ -7,7 +7,7 @@ one or two rows per block, so it is bounded by the calendar and not by the volum
 Key columns must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,16 +76,22 @@ def attach(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def restrict(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """The ``rows`` that have a value of the one column of ``keys``.
+def restriction(keys: DataFrame) -> Callable[..., DataFrame]:
+    """A function of ``rows`` and ``spread_by`` that keeps the rows with a value of the one column of ``keys``.
 
     Up to a thousand values become a filter, by which files sorted on that column skip all other row groups.
     """
     (name,), keys = keys.columns, keys.distinct()
     values = [value for (value,) in keys.limit(_MAX_FILTER_VALUES + 1).collect()]
-    if len(values) <= _MAX_FILTER_VALUES:
-        return rows.where(F.col(name).isin(values))
-    return attach(rows, keys, [name], spread_by, "left_semi")
+    if len(values) > _MAX_FILTER_VALUES:
+        return lambda rows, spread_by=None: attach(rows, keys, [name], spread_by, "left_semi")
+    is_wanted = F.col(name).isin(values)
+    return lambda rows, spread_by=None: rows.where(is_wanted)
+
+
+def restrict(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Apply the ``restriction`` to ``keys`` once."""
+    return restriction(keys)(rows, spread_by)
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseloom.domain import SESSION_KEY, TIMESTAMP
 from pulseloom.operators.hrv import BEAT_SERIES_KEY, hrv_windows, plausible_beats, with_hrv_labels
 from pulseloom.plans.scratch import materialize
-from pulseloom.plans.skew import restrict, time_block
+from pulseloom.plans.skew import restriction, time_block
 from pulseloom.streaming.batches import Batch, append_batch, start_stream
 from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
 from pulseloom.warehouse.derived_tables import HRV, SESSION_COLUMNS
@@ -84,11 +84,11 @@ def stream_hrv_metrics(warehouse: Warehouse, measurements: DataFrame, interval:
         append_batch(warehouse, BEATS, beats, batch)
         append_batch(warehouse, index, occupied, batch)
 
-        subjects = occupied.select("subject_id")
-        known = restrict(warehouse.scan(index, index.partition.values_in(subjects)), subjects, "block")
+        of_the_batch = restriction(occupied.select("subject_id"))
+        known = of_the_batch(warehouse.scan(index, index.partition.values_in(occupied)), "block")
         blocks = materialize(_blocks_to_read(known, batch.number))
         dates = BEATS.partition.values_in(blocks.withColumnRenamed("block", TIMESTAMP))
-        nearby = _in_blocks(restrict(warehouse.scan(BEATS, dates), subjects, TIMESTAMP), TIMESTAMP, blocks)
+        nearby = _in_blocks(of_the_batch(warehouse.scan(BEATS, dates), TIMESTAMP), TIMESTAMP, blocks)
         fresh = _in_blocks(with_hrv_labels(hrv_windows(nearby)), "window_start", blocks.where("stale"))
         append_batch(warehouse, LIVE_HRV.parts, fresh, batch)
 
