@@ -29,13 +29,17 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
-def _identity() -> list[Column]:
-    """What tells rows apart even if ids repeat or are null. It sorts by id, null last."""
-    return [group_key(F.col("doc_id").cast("long")).alias("id"), F.xxhash64("text").alias("text_hash")]
+def _row_hash() -> Column:
+    """With the id, what tells rows apart even if ids repeat or are null."""
+    return F.xxhash64(F.isnull("doc_id"), "text").alias("row_hash")
+
+
+def _id_key(doc_id: str) -> Column:
+    return F.zeroifnull(F.col(doc_id).cast("long")).alias("id")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the 64 bits of ``fingerprint`` for every row.
+    """``doc_id``, ``row_hash`` and the 64 bits of ``fingerprint`` for every row.
 
     Words are split at ASCII white space, with A to Z in lower case. A bit is set if it is in over half of the
     XXH64 hashes of all shingles, repeats included. A text with too few words is one shingle, and one without
@@ -49,13 +53,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         yield batch.drop_columns("text").append_column("fingerprint", np.frombuffer(found, np.int64))
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "text": or_empty("text").cast("binary")})
-    return map_batches(texts, of_batch, "doc_id long, text_hash long, fingerprint long")
+    texts = texts.withColumns({"row_hash": _row_hash(), "text": or_empty("text").cast("binary")})
+    return map_batches(texts, of_batch, "doc_id long, row_hash long, fingerprint long")
 
 
 def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct ``fingerprint`` its ``n_rows``, its ``first`` row and the ``root`` that its component shares."""
-    row = F.struct(group_key("doc_id").alias("id"), "text_hash")
+    row = F.struct(group_key("doc_id").alias("id"), "row_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min(row).alias("first")))
     links = hamming.spanning_links(distinct.select("fingerprint"), max_distance)
     roots = components.roots(links).withColumnRenamed("node", "fingerprint")
@@ -81,11 +85,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each component, with all its columns: the one with the smallest id, even if it repeats."""
     classes = _classes(fingerprints(docs, shingle_words), max_distance)
-    keepers = materialize(classes.groupBy("root").agg(F.min("first").alias("first")).select("first.*"))
-    same_row = Window.partitionBy("id", "text_hash").orderBy(F.to_json(F.col("record").dropFields("text")))
+    firsts = classes.groupBy("root").agg(F.min("first").alias("first"))
+    keepers = materialize(firsts.select(_id_key("first.id.value"), "first.row_hash"))
+    # The window and the join have the same keys, so the texts are shuffled once.
+    same_row = Window.partitionBy("id", "row_hash").orderBy(F.to_json(F.col("record").dropFields("text")))
     once = (
-        docs.select(F.struct("*").alias("record"), *_identity())
+        docs.select(F.struct("*").alias("record"), _id_key("doc_id"), _row_hash())
         .withColumn("repeat", F.row_number().over(same_row))
         .where(F.col("repeat") == 1)
     )
-    return once.join(keepers, ["id", "text_hash"]).select("record.*")
+    return once.join(keepers, ["id", "row_hash"]).select("record.*")
