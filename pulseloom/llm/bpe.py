@@ -5,6 +5,7 @@ occurrence index, which applies each merge to all of its positions at once.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pulseloom.llm.tasks import (
 )
 from pulseloom.llm.vocabulary import Vocabulary
 
+INDEX_BYTES = 8 * MEGABYTE
 _PACKED_ID = np.dtype("<u4")
 
 
@@ -51,20 +53,26 @@ def _encode_portion(portion: pa.RecordBatch, vocabulary: Vocabulary, packed: boo
         yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, index_bytes: int = 8 * MEGABYTE) -> DataFrame:
+def _encode_batch(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, packed: bool, index_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for portion in text_portions(batch, index_bytes):
+        yield from _encode_portion(portion, vocabulary, packed)
+
+
+def _id_and_text(docs: DataFrame) -> DataFrame:
+    return spread(docs.select(F.col("doc_id").cast("long"), task_text("text")))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, repeated or not. Nothing is added, truncated or padded.
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in a binary value. Null and
     empty texts have none. One index covers ``index_bytes`` of text, or one text if that is longer; the setting
     trades memory for speed and does not change the result.
     """
-
-    def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for portion in text_portions(batch, index_bytes):
-            yield from _encode_portion(portion, vocabulary, packed)
-
-    texts = spread(docs.select(F.col("doc_id").cast("long"), task_text("text")))
-    return map_batches(texts, encode_batch, f"doc_id long, token_ids {'binary' if packed else 'array<int>'}")
+    work = partial(_encode_batch, vocabulary=vocabulary, packed=packed, index_bytes=index_bytes)
+    return map_batches(_id_and_text(docs), work, f"doc_id long, token_ids {'binary' if packed else 'array<int>'}")
 
 
 def _id_lists(ids: pa.Array) -> pa.ListArray:
@@ -84,17 +92,27 @@ def _texts(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
     return pa.array([text.decode(errors="replace") for text in encoded.to_pylist()], pa.string())
 
 
+def _decode_batch(batch: pa.RecordBatch, tokens: pa.BinaryArray) -> Iterator[pa.RecordBatch]:
+    ids = _id_lists(batch["token_ids"])
+    for part in portions(ids.value_lengths().to_numpy(), MEGABYTE // 4):
+        yield batch[part].append_column("text", _texts(ids[part], tokens))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and the ``text`` that they spell, special tokens included. Ids may be packed.
 
     Null and unknown ids are skipped, a null sequence is empty, and bytes that are not UTF-8 become U+FFFD.
     """
-    tokens = vocabulary.tokens
+    sequences = encoded.select("doc_id", "token_ids")
+    work = partial(_decode_batch, tokens=vocabulary.tokens)
+    return map_batches(sequences, work, f"{sequences.schema.toDDL()}, text string")
 
-    def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids = _id_lists(batch["token_ids"])
-        for part in portions(ids.value_lengths().to_numpy(), MEGABYTE // 4):
-            yield batch[part].append_column("text", _texts(ids[part], tokens))
 
-    sequences = encoded.select("doc_id", "token_ids")
-    return map_batches(sequences, decode_batch, f"{sequences.schema.toDDL()}, text string")
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The ``decode`` of a packed ``encode``, in one Python process per task instead of two."""
+
+    def both(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for encoded in _encode_batch(batch, vocabulary, True, index_bytes):
+            yield from _decode_batch(encoded, vocabulary.tokens)
+
+    return map_batches(_id_and_text(docs), both, "doc_id long, token_ids binary, text string")

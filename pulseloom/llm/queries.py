@@ -70,7 +70,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_digest(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Packed ``token_ids`` with their number, their SHA-256 and that of the text which they decode to."""
-    return bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary).select(
+    return bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

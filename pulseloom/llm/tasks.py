@@ -40,6 +40,8 @@ def map_batches(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from work(batch)
+            # Workers outlive their tasks, and Arrow would keep what it has freed for itself.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(over_partition, schema)
 

@@ -65,7 +65,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            parts = text_portions(pa.record_batch({"text": texts}), 8 * MEGABYTE)
+            pa.default_memory_pool().release_unused()
+            parts = text_portions(pa.record_batch({"text": texts}), 2 * MEGABYTE)
             return pa.array(sigmoid(np.concatenate([logits(part["text"]) for part in parts])))
 
         return toxicity(task_text(text))

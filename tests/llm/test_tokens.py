@@ -18,6 +18,7 @@ from pulseloom.llm.pair_index import PairIndex
 from pulseloom.llm.vocabulary import load_vocabulary
 from pulseloom.sources.literals import literal_table
 from tests.builders import by
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import bag, doc, documents, odd_docs, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -75,6 +76,12 @@ def test_odd_documents_encode_as_by_the_library_and_decode_to_themselves(spark,
     assert found == Counter((row[0], ids_of(library, row[1]), row[1] or "") for row in ROWS)
 
 
+def test_packed_ids_decode_alike_in_one_step_or_two(spark, vocabulary):
+    docs = documents(spark, ROWS)
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
+    assert_same_rows(in_two_steps, bpe.encode_and_decode(docs, vocabulary))
+
+
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, library, vocabulary):
     cut = list(ids_of(library, "a😀"))[:-1]
     rows = [(1, cut), (2, [64, None, -1, 99_999, 65]), (3, None), (4, [])]
