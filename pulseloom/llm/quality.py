@@ -116,10 +116,9 @@ def _rejections_by_level(measures: DataFrame, labels: DataFrame, rules: Sequence
 
     first_level = LEVELS - F.size(F.filter(indexes(F.lit(LEVELS)), rejected_at))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    judged = measures.where(~F.col("base_failed")).select("doc_id", "stratum", "text_hash", first_level.alias("level"))
     return (
-        attach(judged, known, ["doc_id"], None)
-        .groupBy("stratum", "level", "text_hash")
+        attach(measures.where(~F.col("base_failed")), known, ["doc_id"], None)
+        .groupBy("stratum", first_level.alias("level"), "text_hash")
         .agg((F.max("quality") == 1).alias("good"))
         .groupBy("stratum", "level")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
@@ -187,7 +186,7 @@ def apply_cutoffs(measures: DataFrame, calibration: DataFrame, rules: Sequence[R
     )
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Measure, calibrate and decide with the usual settings: a verdict for every row, repeated or not."""
+def assess(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Measure, calibrate and decide with the usual settings: a decision for every row, repeated or not."""
     measures = materialize(measure(docs, stratum))
     return apply_cutoffs(measures, calibrate(measures, labels))

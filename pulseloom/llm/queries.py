@@ -56,10 +56,10 @@ def read_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text measures and a verdict per document, with cutoffs certified to reject few good ones in any language."""
-    verdicts = quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    """Text measures and a decision per document, with cutoffs certified to reject few good ones in any language."""
+    decisions = quality.assess(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *measures, "base_failed", "kept", "broken_rules", "risk_bound")
+    return decisions.select("doc_id", *measures, "base_failed", "kept", "broken_rules", "risk_bound")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,9 @@ def test_measures_are_exact_and_without_labels_only_the_base_rules_reject(spark)
         prose(9, 20),
     ]
     rows = [*odd_docs(), *(doc(*numbered) for numbered in enumerate(texts))]
-    verdicts = quality.judge(with_clashing_columns(documents(spark, rows)), labelled(spark, [])[1])
+    decisions = quality.assess(with_clashing_columns(documents(spark, rows)), labelled(spark, [])[1])
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    assert bag(verdicts, "doc_id", *columns) == Counter((row[0], *plain_measures(row[1])) for row in rows)
+    assert bag(decisions, "doc_id", *columns) == Counter((row[0], *plain_measures(row[1])) for row in rows)
 
 
 def test_binomial_tails_and_bounds_equal_exact_sums(spark):
