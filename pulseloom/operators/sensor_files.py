@@ -25,7 +25,7 @@ from pulseloom.functions.text import (
 )
 from pulseloom.functions.time import MINUTE, seconds_between, try_add_seconds
 from pulseloom.operators.inventory import in_session_folders
-from pulseloom.plans.sizing import on_all_cores
+from pulseloom.plans.sizing import is_small, on_all_cores
 
 FILE_SIGNALS = ("BVP", "EDA", "TEMP", "ACC", "HR", "IBI")
 SINGLE_VALUE_SIGNALS = ("BVP", "EDA", "TEMP", "HR")
@@ -143,6 +143,7 @@ def check_files(
 
     Line 2 counts as header in every file. Beats have no rate, so ``keep_first_beat`` reads theirs as data.
     A rate or an offset that would put a sample outside the years 1 to 9999 is a fault of its file.
+    Unless the whole input is small, long files are checked in chunks.
     """
 
     def texts(wanted: Column) -> DataFrame:
@@ -152,7 +153,10 @@ def check_files(
 
     header = ("path", *FOLDER_KEY, "signal", "modified_at", "start_time", "sample_rate_hz")
     is_long, rate, is_beats = F.octet_length("content") > long_file_bytes, F.col("sample_rate_hz"), _is_beat_file()
-    found = _with_findings(texts(~is_long)).unionByName(_with_findings_by_chunk(texts(is_long), lines_per_chunk))
+    if is_small(files):
+        found = _with_findings(texts(F.lit(True)))
+    else:
+        found = _with_findings(texts(~is_long)).unionByName(_with_findings_by_chunk(texts(is_long), lines_per_chunk))
     offsets = {
         "first_time": F.when(is_beats, F.col("least_offset")).otherwise(0.0),
         "last_time": F.when(is_beats, F.col("greatest_offset")).otherwise(F.try_divide(F.col("lines") - 1, rate)),

@@ -60,8 +60,8 @@ def test_a_sample_keeps_its_exact_time_or_else_its_file_is_rejected(spark):
     assert [time for time, *_ in samples_of(spark, *uploads)] == [at(0), at(last_second)]
 
 
-def test_checking_a_long_file_in_chunks_gives_the_same_findings(spark):
-    files = table(spark, "sensor_files", awkward_study.sensor_files())
+def test_checking_a_long_file_in_chunks_gives_the_same_findings(wide_spark):
+    files = table(wide_spark, "sensor_files", awkward_study.sensor_files())
     assert_same_rows(check_files(files, long_file_bytes=0, lines_per_chunk=2), check_files(files))
 
 
