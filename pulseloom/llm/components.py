@@ -1,11 +1,13 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.expressions import group_key
 from pulseloom.plans.scratch import materialize
+from pulseloom.plans.skew import attach
 
 LINK_COLUMNS = "node long, parent long"
 
@@ -23,33 +25,25 @@ def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
     return nodes[linked], nodes[root[linked]]
 
 
-def _with_lowest(links: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``: the smallest of the link's ``end`` and that node's neighbours.
-
-    The minimum is pre-aggregated. It is joined back on a derived key, so that both sides are plain shuffles
-    and adaptive execution can split a node with very many links over tasks.
-    """
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest")).select(group_key("node").alias("key"), "lowest")
-    joined = links.withColumn("key", group_key(end)).join(lowest, "key", "left")
-    return joined.select("node", "parent", F.coalesce("lowest", end).alias("lowest"))
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other link, with their ``lowest`` parent and their ``n_links``."""
+    as_parent = F.struct(F.col("parent").alias("node"), F.lit(None).cast("long").alias("parent"))
+    ends = links.select(F.inline(F.array(F.struct("node", "parent"), as_parent)))
+    nodes = ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("n_links"))
+    return nodes.where(F.isnotnull("lowest") & (F.col("n_links") > 1))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return _with_lowest(links, "node").select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
+    joined = attach(links, unsettled, ["node"], "parent", "left", weight="n_links")
+    moved = F.when(F.col("lowest") < F.col("parent"), F.col("parent")).otherwise(F.col("node"))
+    return joined.select(moved.alias("node"), F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest of itself and its neighbours."""
-    return _with_lowest(links, "parent").select("node", F.col("lowest").alias("parent")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether each node with a parent takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
-    roles = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.bool_or(F.col("end") == 0).alias("has_parent"))
-    return roles.where(F.col("has_parent") & (F.col("n_links") > 1)).count() == 0
+    joined = attach(links, unsettled.withColumnRenamed("node", "parent"), ["parent"], "node", "left", weight="n_links")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -57,9 +51,13 @@ def roots(links: DataFrame) -> DataFrame:
 
     Each of ``links`` leads from a ``node`` to a smaller ``parent``. Small-star and large-star steps (Kiveris et
     al., 2014) alternate until only stars are left. They never add links, and long chains halve in every turn.
-    Each turn is written to the shared folder, so lost executors set the job back by one turn at most.
+    A step looks up just the nodes that are not yet in a star, and salts those with very many links. Each is
+    written to the shared folder, so lost executors set the job back by one step at most.
     """
-    links = materialize(links.hint("rebalance"))
-    while not _only_stars(links):
-        links = materialize(_large_star(_small_star(links)))
-    return links.withColumnRenamed("parent", "root")
+    steps = cycle((_small_star, _large_star))
+    while True:
+        links = materialize(links.distinct())
+        unsettled = materialize(_unsettled(links))
+        if unsettled.count() == 0:
+            return links.withColumnRenamed("parent", "root")
+        links = next(steps)(links, unsettled)

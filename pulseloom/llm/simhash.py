@@ -74,10 +74,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     component whose ids are all null has a null id.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    classes = _classes(prints, max_distance).withColumn("root", group_key("root"))
-    smallest = classes.groupBy("root.value").agg(F.min("first.id.value").alias("component_id"))
-    by_root = smallest.select(group_key("value").alias("root"), "component_id")
-    labels = classes.join(by_root, "root").select("fingerprint", "n_rows", "component_id")
+    classes = materialize(_classes(prints, max_distance).select("fingerprint", "n_rows", "root", "first.id.value"))
+    groups = classes.groupBy("root").agg(F.min("value").alias("component_id"), F.count("*").alias("n_classes"))
+    labels = attach(classes, groups, ["root"], "fingerprint", weight="n_classes")
+    labels = labels.select("fingerprint", "n_rows", "component_id")
     labelled = attach(prints, labels, ["fingerprint"], "doc_id", weight="n_rows")
     return labelled.select("doc_id", "fingerprint", "component_id")
 

@@ -93,6 +93,14 @@ def test_components_are_those_of_comparing_all_pairs(sessions, size, distance, m
     assert roots == {value: min(group) for value, group in plain_groups(values, distance).items() if value > min(group)}
 
 
+def test_nodes_with_a_third_of_all_links_are_salted_without_losing_any(wide_spark):
+    to_hub, from_hub = [(n, 500) for n in range(1000, 2000)], [(9000, n) for n in range(3000, 4000)]
+    pairs = [(n + 1, n) for n in range(5000, 7000, 2)]
+    links = literal_table(wide_spark, [*to_hub, (500, -7), *from_hub, *pairs, *pairs[:9]], components.LINK_COLUMNS)
+    expected = [(n, -7) for n in (500, *range(1000, 2000))] + [(n, 3000) for n in (9000, *range(3001, 4000))]
+    assert bag(components.roots(links), "node", "root") == Counter(expected + pairs)
+
+
 def test_odd_documents_get_their_fingerprints_and_components(wide_spark):
     found = simhash.near_duplicates(with_clashing_columns(documents(wide_spark, ROWS))).collect()
     assert Counter((n, value % 2**64, component) for n, value, component in found) == plain_result(ROWS)
