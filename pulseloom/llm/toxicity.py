@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that the name is abus
 that group. Here each labelled sentence that names a group is paired with the same sentence about the other groups,
 and training pays for any difference in their logits (counterfactual logit pairing, Garg et al., 2019).
 
-The model is linear in which words occur, so one insult counts as much in a long text as in a short one. Spark
-prepares the features; only the matrix of a bounded sample and a bounded vocabulary is fitted in one process.
+The model is linear in which words occur and recur, so an insult counts as much in a long text as in a short one.
+Spark prepares the features; only the matrix of a bounded sample and a bounded vocabulary is fitted in one process.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +20,7 @@ from pulseloom.llm import logistic
 from pulseloom.llm.identity_terms import IDENTITY_GROUPS, TermSwapper
 from pulseloom.llm.logistic import sigmoid
 from pulseloom.llm.tasks import MEGABYTE, map_batches, spread, task_text, text_portions
-from pulseloom.llm.word_features import occurrences
+from pulseloom.llm.word_features import REPEATED, occurrences, terms_of
 from pulseloom.plans.scratch import materialize, scratch_scope
 
 # About what the features of a counterfactual pair take in memory, besides its sentences.
@@ -93,7 +93,7 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"feature": features, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _telling_features(examples: DataFrame, training: Training) -> list[str]:
+def _telling_features(examples: DataFrame, training: Training, barred: Sequence[str]) -> list[str]:
     """The features that point to toxicity most significantly, by the likelihood ratio of their documents' labels."""
     base_rate = examples.agg((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     counts = map_batches(examples, _count_features, "feature string, n_toxic long, n_clean long")
@@ -101,8 +101,9 @@ def _telling_features(examples: DataFrame, training: Training) -> list[str]:
     rate = (toxic + base_rate) / (toxic + clean + 1)
     evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
     ranked = counts.groupBy("feature").agg(F.when((toxic > 1) & (rate > base_rate), evidence).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
-    return [row.feature for row in best.limit(training.max_features).collect()]
+    telling = ranked.where((F.col("evidence") >= training.min_evidence) & ~F.col("feature").isin(*barred))
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features)
+    return [row.feature for row in best.collect()]
 
 
 def _design(examples: DataFrame, features: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -163,10 +164,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Without any toxic example the model calls every text clean.
     """
     swapper = TermSwapper(training.identity_groups)
-    identity_features = occurrences(pa.array(swapper.terms, pa.string()))[2]
+    identity_features = terms_of(swapper.terms)
+    # Pairs of single sentences could not hold down a weight for naming a group twice in a text.
+    barred = [term + REPEATED for term in identity_features.to_pylist()]
     with scratch_scope():
         examples = spread(materialize(_examples(docs, labels, training)))
-        names = dict.fromkeys([*identity_features.to_pylist(), *_telling_features(examples, training)])
+        names = dict.fromkeys([*identity_features.to_pylist(), *_telling_features(examples, training, barred)])
         rows_with, toxic = _design(examples, pa.array(names, pa.string()))
         ties = 2 * training.pairing * _pairing_matrix(examples, swapper, identity_features)
     # One more example, an empty and clean one, settles the bias where there are no others.

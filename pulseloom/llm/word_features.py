@@ -1,9 +1,12 @@
 """The words and word beginnings that occur in texts, as features of a classifier.
 
 Words are runs of letters and digits, in lower case. A beginning is written with a hyphen, as in ``idio-``, and
-lets a model recognise forms of a word that it has not seen.
+lets a model recognise forms of a word that it has not seen. Either is a term. A term that a text uses twice or more
+gives a second feature, as in ``idio-+``, which tells a habit from a chance match.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,10 +14,11 @@ import pyarrow.compute as pc
 from pulseloom.llm.tasks import offsets_of, ranges, run_starts
 
 PREFIX_LENGTHS = (4, 5, 6, 7)
+REPEATED = "+"
 
 
-def _token_features(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """All features of the space-free ``tokens``, and the token that each comes from."""
+def _token_terms(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All terms of the space-free ``tokens``, and the token that each comes from."""
     by_token = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")
     words, owners = by_token.flatten(), by_token.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
@@ -25,24 +29,45 @@ def _token_features(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([owner for owner, _ in found]), pa.concat_arrays([names for _, names in found])
 
 
+def _uses(by_text: pa.ListArray, tokens: pa.DictionaryArray, owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Every use of a term as ``text << 32 | term``, sorted. Token ``owners[i]`` has term ``numbers[i]``, unless -1."""
+    owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
+    sizes, tokens = np.bincount(owners, minlength=len(tokens.dictionary)), tokens.indices.to_numpy()
+    telling = sizes.astype(bool)[tokens].nonzero()[0]
+    tokens, text_numbers = tokens[telling], offsets_of(by_text.value_lengths()).searchsorted(telling, "right") - 1
+    by_token = numbers[owners.argsort(kind="stable")]
+    uses = np.repeat(text_numbers << 32, sizes[tokens]) | by_token[ranges(offsets_of(sizes)[tokens], sizes[tokens])]
+    uses.sort()
+    return uses
+
+
+def _places(names: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(names, among).fill_null(-1).to_numpy()
+
+
+def terms_of(words: Sequence[str]) -> pa.Array:
+    """These words and their beginnings, each once."""
+    return _token_terms(pa.array(words, pa.string()))[1].unique()
+
+
 def occurrences(texts: pa.Array, features: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Which text has which feature, each pair once and sorted, followed by the features that the numbers stand for.
+    """Which text has which feature, each pair once, followed by the features that the numbers stand for.
 
     Those are the given ``features``, or else all that occur. Each distinct token is analysed once.
     """
     by_text = pc.ascii_split_whitespace(texts)
-    numbered = by_text.flatten().dictionary_encode()
-    owners, names = _token_features(numbered.dictionary)
-    features = names.unique() if features is None else features
-    numbers = pc.index_in(names, features).fill_null(-1).to_numpy()
-    owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
-    sizes = np.bincount(owners, minlength=len(numbered.dictionary))
+    tokens = by_text.flatten().dictionary_encode()
+    owners, names = _token_terms(tokens.dictionary)
+    terms = (names if features is None else pc.utf8_rtrim(features, REPEATED)).unique()
+    uses = _uses(by_text, tokens, owners, _places(names, terms))
+    starts = run_starts(uses)
+    used, reused = uses[starts], uses[starts[np.diff(starts, append=len(uses)) > 1]]
 
-    tokens = numbered.indices.to_numpy()
-    telling = sizes.astype(bool)[tokens].nonzero()[0]
-    tokens, text_numbers = tokens[telling], offsets_of(by_text.value_lengths()).searchsorted(telling, "right") - 1
-    by_token = numbers[owners.argsort(kind="stable")]
-    pairs = np.repeat(text_numbers << 32, sizes[tokens]) | by_token[ranges(offsets_of(sizes)[tokens], sizes[tokens])]
-    pairs.sort()
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs.astype(np.int32), features
+    reused_terms, reused_numbers = np.unique(reused.astype(np.int32), return_inverse=True)
+    found = pa.concat_arrays([terms, pc.binary_join_element_wise(terms.take(reused_terms), REPEATED, "")])
+    rows = np.concatenate([used, reused]) >> 32
+    numbers = np.concatenate([used.astype(np.int32), reused_numbers.astype(np.int32) + len(terms)])
+    if features is None:
+        return rows, numbers, found
+    numbers = _places(found, features)[numbers]
+    return rows[numbers >= 0], numbers[numbers >= 0], features

@@ -18,10 +18,25 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 LABELS = "doc_id LONG, toxic INT"
 
 
-def test_features_are_the_words_and_their_beginnings_once_per_text():
+def test_features_are_the_words_and_their_beginnings_and_their_repeats():
     rows, numbers, features = occurrences(pa.array(["ÉCLAT!! éclat,a", "", " a\n"]))
     found = sorted(zip(rows.tolist(), features.take(numbers).to_pylist()))
-    assert found == [(0, "a"), (0, "écla-"), (0, "éclat"), (0, "éclat-"), (2, "a")]
+    repeated = [(0, term + mark) for term in ("écla-", "éclat", "éclat-") for mark in ("", "+")]
+    assert found == sorted([(0, "a"), *repeated, (2, "a")])
+
+
+def test_given_features_are_found_by_their_places():
+    rows, numbers, _ = occurrences(pa.array(["a b", "b a b", ""]), pa.array(["c", "b+", "a"]))
+    assert sorted(zip(rows.tolist(), numbers.tolist())) == [(0, 2), (1, 1), (1, 2)]
+
+
+def test_a_repeated_insult_is_learned_but_not_a_repeated_mention_of_a_group(spark):
+    endings = ["rat. Mexican rat. Mexican", "rat. Mexican", "rat. European. European", ""]
+    docs = documents(spark, [doc(number, f"{prose(number, 6)} {endings[number % 4]}") for number in range(240)])
+    labels = literal_table(spark, [(number, int(number % 4 == 0)) for number in range(240)], LABELS)
+    probes = ["I saw a rat.", "She is Mexican. He is Mexican too.", "You rat, you rat!"]
+    scores = toxicity.classify(documents(spark, [doc(*one) for one in enumerate(probes)]), toxicity.train(docs, labels))
+    assert by(scores, "doc_id", "predicted") == {0: 0, 1: 0, 2: 1}
 
 
 def test_only_sentences_with_a_whole_identity_term_get_counterfactuals():
