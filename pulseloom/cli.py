@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from pulseloom.session import build_session, local_settings
 log = logging.getLogger(__name__)
 
 QUERY_MODULES = (uploads, loading, measurements, features, analytics, costs, streams, models)
+MODULES = (commands, *QUERY_MODULES)
+PURPOSE = "Wrist-sensor analytics on Apache Spark."
 
 
 def public_functions(*modules) -> dict[str, Callable]:
@@ -60,11 +62,11 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
             parser.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each command and query."""
-    parser = argparse.ArgumentParser(prog="pulseloom", description="Wrist-sensor analytics on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES, purpose: str = PURPOSE) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each public function of ``modules``, named after the first one's package."""
+    parser = argparse.ArgumentParser(prog=modules[0].__package__, description=purpose)
     subcommands = parser.add_subparsers(metavar="command", required=True)
-    for name, function in public_functions(commands, *QUERY_MODULES).items():
+    for name, function in public_functions(*modules).items():
         summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         _add_parameters(subcommand, function)
@@ -86,9 +88,9 @@ def _deliver(result: DataFrame | dict[str, DataFrame] | None, output: str | None
         result.show(shown_rows, truncate=80)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one subcommand and return the exit status, which is 1 on a budget alert."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, output, shown_rows, cores = map(options.pop, ("function", "output", "show", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pulseloom").setLevel(logging.INFO)
