@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from pulseloom.llm.html_blocks import ARTICLE, UNDECLARED
 from pulseloom.llm.suffix_array import substring_spread
-from pulseloom.llm.tasks import offsets_of, run_starts
+from pulseloom.llm.tasks import offsets_of
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # In finding the article, recurring text counts for this much: little, but a copied article still outweighs an advert.
@@ -21,13 +21,12 @@ _RECURRING_WEIGHT = 0.25
 class Repeats:
     """When a passage of ``min_tokens`` counts as boilerplate, by the distinct pages of its host that have it.
 
-    A recurring passage is removed outside the article. Within it, articles quote and copy each other, so only
-    the site's template is, which nearly all pages have.
+    A passage on ``recurring_pages`` is removed outside the article, however large the host. Within it, articles
+    quote and copy each other, so only the site's template is, which nearly all pages have.
     """
 
     min_tokens: int = 6
     recurring_pages: int = 2
-    recurring_share: float = 0.02
     template_pages: int = 5
     template_share: float = 0.8
 
@@ -67,23 +66,18 @@ class HostStreams:
             cut_short[np.maximum(page_ends - step, 0)] = True
         return pa.array(hashes.view(np.int64), mask=cut_short)
 
-    def common_passages(self, min_pages: float) -> pa.Int64Array:
-        """The passages that the suffix array finds on at least ``min_pages`` distinct pages."""
+    def count_pages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every distinct passage, and on how many distinct pages the suffix array finds it."""
         starts, n_pages = substring_spread(self._tokens, self._owners, self._length)
-        return self._passages.take(starts[n_pages >= min_pages]).drop_null()
+        passages = self._passages.take(starts)
+        return passages.drop_null().to_numpy(), n_pages[passages.is_valid().to_numpy(zero_copy_only=False)]
 
-    def _locate(self, passages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    def _locate(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of ``passages`` starts, and which of them does."""
-        numbers = pc.index_in(self._passages, passages).fill_null(-1).to_numpy()
+        numbers = pc.index_in(self._passages, pa.array(passages)).fill_null(-1).to_numpy()
         starts = (numbers >= 0).nonzero()[0]
         return starts, numbers[starts].astype(np.int64)
 
-    def count_pages(self, passages: pa.ChunkedArray) -> np.ndarray:
-        """On how many distinct pages each of ``passages`` occurs."""
-        starts, numbers = self._locate(passages)
-        holdings = np.sort(numbers << 32 | self._owners[starts])
-        return np.bincount(holdings[run_starts(holdings)] >> 32, minlength=len(passages))
-
     def _covered_blocks(self, starts: np.ndarray) -> np.ndarray:
         """Which blocks have most of their words in the passages that begin at ``starts``."""
         covered = np.zeros(len(self._tokens), bool)
@@ -93,7 +87,7 @@ class HostStreams:
         n_covered = so_far[self._block_starts + self._block_sizes] - so_far[self._block_starts + 1]
         return 2 * n_covered >= self._block_sizes
 
-    def main_texts(self, passages: pa.ChunkedArray, is_template: np.ndarray) -> pa.Table:
+    def main_texts(self, passages: np.ndarray, is_template: np.ndarray) -> pa.Table:
         """Per page its ``text``, its ``n_blocks`` and how many of those the recurring ``passages`` cover."""
         starts, numbers = self._locate(passages)
         recurring, template = self._covered_blocks(starts), self._covered_blocks(starts[is_template[numbers]])

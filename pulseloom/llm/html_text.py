@@ -4,12 +4,14 @@ The token streams of a host's pages are concatenated, a suffix array finds the l
 share, and the blocks that those cover are removed. What the markup itself calls a menu, an advert or a comment
 goes too, repeated or not.
 
-A large host is dealt into shards of bounded size, each with its own suffix array. A passage on some share of the
-host's pages is on that share in at least one shard, so the shards nominate passages and then all count them
-exactly. The result does not depend on the sharding. The pages are shuffled once, without their markup.
+A large host is dealt into shards of bounded size, each with its own suffix array, and their page counts are summed
+by host and passage. Most passages are unique, so the counts are first summed by a short prefix of the hash. That can
+only count too many, so no repeat is lost, and just the passages that pass are counted exactly by their whole hash.
+The result does not depend on the sharding. The pages are shuffled once, compressed and without their markup.
 """
 
-import math
+import json
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pulseloom.llm.expressions import indexes, or_empty
+from pulseloom.llm.expressions import or_empty
 from pulseloom.llm.host_streams import HostStreams, Repeats
 from pulseloom.llm.html_blocks import read_blocks
+from pulseloom.llm.passage_counts import COUNT_COLUMNS, host_totals, pack_counts, unpack_counts
 from pulseloom.llm.tasks import MEGABYTE, map_batches, task_text, text_portions
 from pulseloom.plans.scratch import materialize
 from pulseloom.plans.skew import attach
 
 _SHARD = ["host", "shard"]
-_HOST = ["host", "host_pages", "n_shards"]
-_HOST_COLUMNS = "host string, host_pages long, n_shards long"
 _BLOCK_TYPE = pa.struct({"tag": pa.string(), "text": pa.string(), "zone": pa.int8(), "container": pa.int32()})
-_BLOCK_COLUMN = "blocks array<struct<tag: string, text: string, zone: tinyint, container: int>>"
+# Prefixes have this many bits more than it takes to number the bytes of their host, so few are shared by chance.
+_SPARE_PREFIX_BITS = 3
 
 
 def host_of(url: Column | str) -> Column:
@@ -39,25 +41,30 @@ def host_of(url: Column | str) -> Column:
 
 def _parse(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for part in text_portions(batch, MEGABYTE):
-        blocks = pa.array([read_blocks(html) for html in part["text"].to_pylist()], pa.list_(_BLOCK_TYPE))
+        fields = (json.dumps(list(zip(*read_blocks(html))), ensure_ascii=False) for html in part["text"].to_pylist())
+        blocks = pa.array([zlib.compress(page.encode()) for page in fields], pa.binary())
         yield part.drop_columns("text").append_column("blocks", blocks)
 
 
-def _sharded_pages(pages: DataFrame, repeats: Repeats, shard_bytes: int) -> DataFrame:
+def _streams(shard: pa.Table, length: int) -> HostStreams:
+    blocks = [list(zip(*json.loads(zlib.decompress(page)))) for page in shard["blocks"].to_pylist()]
+    pages = pa.table({"page_key": shard["page_key"], "blocks": pa.array(blocks, pa.list_(_BLOCK_TYPE))})
+    return HostStreams(pages, length)
+
+
+def _sharded_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """The parsed pages with their shard and the figures of their host."""
     keyed = pages.select(F.col("page_id").cast("long"), "url", task_text("html")).withColumns(
         {"page_key": F.xxhash64("page_id", "url"), "host": host_of("url")}
     )
-    # With fewer pages in a shard, any passage on just one of them would be nominated.
-    most_shards = F.floor(F.col("host_pages") / math.ceil(3 / repeats.recurring_share))
-    n_shards = F.greatest(F.least(F.ceil(F.col("n_bytes") / shard_bytes), most_shards), F.lit(1))
+    n_shards = F.least(F.ceil(F.col("n_bytes") / shard_bytes), F.col("host_pages"))
     hosts = materialize(
         keyed.groupBy("host")
         .agg(F.count_distinct("page_key").alias("host_pages"), F.sum(F.octet_length("text")).alias("n_bytes"))
         .select("host", "host_pages", n_shards.alias("n_shards"))
         .where(F.col("n_shards") > 1)
     )
-    parsed = map_batches(keyed, _parse, f"page_id long, url string, page_key long, host string, {_BLOCK_COLUMN}")
+    parsed = map_batches(keyed, _parse, "page_id long, url string, page_key long, host string, blocks binary")
     return (
         attach(parsed, hosts, ["host"], "page_key", "left", weight="n_shards")
         .fillna({"n_shards": 1})
@@ -65,17 +72,6 @@ def _sharded_pages(pages: DataFrame, repeats: Repeats, shard_bytes: int) -> Data
     )
 
 
-def _for_host(pages: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
-    """``columns`` beside the figures of the host that ``pages`` belong to. A host in one shard is counted here."""
-    host = pages.select(_HOST).slice(0, 1).to_pylist()[0]
-    host["host_pages"] = host["host_pages"] or pc.count_distinct(pages["page_key"]).as_py()
-    return pa.table({name: pa.repeat(value, len(columns["passage"])) for name, value in host.items()} | columns)
-
-
-def _to_every_shard(passages: DataFrame) -> GroupedData:
-    return passages.withColumn("shard", F.explode(indexes(F.col("n_shards")))).groupBy(_SHARD)
-
-
 def extract_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = 4 * MEGABYTE) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``, which has those two and ``html``.
 
@@ -84,33 +80,34 @@ def extract_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: in
     site. Rows with the same id and URL are all returned, but count as one page.
     """
 
-    def nominate(shard: pa.Table) -> pa.Table:
-        least = repeats.recurring_share * pc.count_distinct(shard["page_key"]).as_py()
-        least = max(least, repeats.recurring_pages) if shard["n_shards"][0].as_py() == 1 else math.floor(least)
-        return _for_host(shard, passage=HostStreams(shard, repeats.min_tokens).common_passages(least))
+    def prefixes(shard: pa.Table, passages: np.ndarray) -> np.ndarray:
+        n_bits = (shard["n_shards"][0].as_py() * shard_bytes).bit_length() + _SPARE_PREFIX_BITS
+        return passages & (-1 << max(64 - n_bits, 0))
+
+    def count_prefixes(shard: pa.Table) -> pa.Table:
+        passages, n_pages = _streams(shard, repeats.min_tokens).count_pages()
+        may_recur = n_pages >= (repeats.recurring_pages if shard["n_shards"][0].as_py() == 1 else 1)
+        return pack_counts(shard, prefixes(shard, passages[may_recur]), n_pages[may_recur])
 
-    def count(shard: pa.Table, nominated: pa.Table) -> pa.Table:
-        n_pages = HostStreams(shard, repeats.min_tokens).count_pages(nominated["passage"])
-        return nominated.drop_columns("shard").append_column("n_pages", [n_pages]).filter(n_pages > 0)
+    def count_passages(shard: pa.Table, common: pa.Table) -> pa.Table:
+        passages, n_pages = _streams(shard, repeats.min_tokens).count_pages()
+        common_prefixes, _, _ = unpack_counts(common)
+        may_recur = pc.is_in(prefixes(shard, passages), pa.array(common_prefixes)).to_numpy(zero_copy_only=False)
+        return pack_counts(shard, passages[may_recur], n_pages[may_recur])
 
     def strip(shard: pa.Table, recurring: pa.Table) -> pa.Table:
-        streams = HostStreams(shard, repeats.min_tokens)
-        texts = streams.main_texts(recurring["passage"], recurring["is_template"].to_numpy())
+        passages, n_pages, sizes = unpack_counts(recurring)
+        host_pages = np.repeat(recurring["host_pages"].to_numpy(), sizes)
+        is_template = n_pages >= np.maximum(repeats.template_pages, repeats.template_share * host_pages)
+        texts = _streams(shard, repeats.min_tokens).main_texts(passages, is_template)
         return texts.add_column(0, "page_id", shard["page_id"]).add_column(1, "url", shard["url"])
 
-    def on_at_least(n_pages: int, share: float) -> Column:
-        return F.col("n_pages") >= F.greatest(F.lit(n_pages), share * F.col("host_pages"))
-
-    shards = _sharded_pages(pages, repeats, shard_bytes).groupBy(_SHARD)
-    nominated = shards.applyInArrow(nominate, f"{_HOST_COLUMNS}, passage long").distinct()
-    recurring = (
-        shards.cogroup(_to_every_shard(nominated))
-        .applyInArrow(count, f"{_HOST_COLUMNS}, passage long, n_pages long")
-        .groupBy(*_HOST, "passage")
-        .agg(F.sum("n_pages").alias("n_pages"))
-        .where(on_at_least(repeats.recurring_pages, repeats.recurring_share))
-        .withColumn("is_template", on_at_least(repeats.template_pages, repeats.template_share))
-    )
-    return shards.cogroup(_to_every_shard(recurring)).applyInArrow(
+    def recurring_by_shard(counts: DataFrame) -> GroupedData:
+        return host_totals(counts, repeats.recurring_pages).groupBy(_SHARD)
+
+    shards = _sharded_pages(pages, shard_bytes).groupBy(_SHARD)
+    by_prefix = shards.applyInArrow(count_prefixes, COUNT_COLUMNS)
+    by_passage = shards.cogroup(recurring_by_shard(by_prefix)).applyInArrow(count_passages, COUNT_COLUMNS)
+    return shards.cogroup(recurring_by_shard(by_passage)).applyInArrow(
         strip, "page_id long, url string, text string, n_blocks long, n_recurring_blocks long"
     )

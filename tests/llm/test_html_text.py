@@ -67,10 +67,24 @@ def test_unmarked_boilerplate_goes_by_exact_counts_however_the_host_is_sharded(s
         expected[n, "\n".join(own + [rare_offer] * (beside == rare_offer))] += 1
     rows.append((100, "http://other.example/", f"<div>{slogan}</div><div>{prose(100)}</div>"))
     expected[100, f"{slogan}\n{prose(100)}"] += 1
-    options = {"repeats": Repeats(recurring_share=0.2), "shard_bytes": shard_bytes}
+    options = {"repeats": Repeats(recurring_pages=20), "shard_bytes": shard_bytes}
     assert extracted(sessions[size], rows, **options) == expected
 
 
+@pytest.mark.parametrize(("size", "shard_bytes"), [("small", 2**22), ("small", 2**16), ("large", 2**12)])
+def test_two_pages_make_a_repeat_however_large_the_host(sessions, size, shard_bytes):
+    adverts, remark = [prose(1000 + n // 2, 12) for n in range(400)], prose(2000, 12)
+    rows = [(n, f"//big.example/{n}", f"<div>{prose(n)}</div><div>{advert}</div>") for n, advert in enumerate(adverts)]
+    loaded_twice = (400, "//big.example/400", f"<div>{remark}</div><div>{prose(400)}</div><div>{remark}</div>")
+    elsewhere = (401, "//other.example/", f"<div>{prose(401)}</div><div>{remark}</div>")
+    rows += [loaded_twice, loaded_twice, elsewhere, (402, "//big.example/402", None), (403, "//blank.example/", " ")]
+    assert extracted(sessions[size], rows, shard_bytes=shard_bytes) == Counter(
+        [(n, prose(n)) for n in range(400)]
+        + [(400, f"{remark}\n{prose(400)}\n{remark}")] * 2
+        + [(401, f"{prose(401)}\n{remark}"), (402, ""), (403, "")]
+    )
+
+
 def test_articles_lose_only_the_template_and_odd_pages_have_a_result(spark):
     plea, shared, long = prose(1001, 12), prose(1002), prose(1003, 50_000)
     pages = [
@@ -105,5 +119,5 @@ def test_on_a_large_host_repeats_alone_find_the_articles(spark, data_root):
     moved = F.replace("html", html_text.host_of("url"), F.lit("one.example"))
     unmarked = F.regexp_replace(moved, "<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>")
     one_site = pages.withColumns({"html": unmarked, "url": F.lit("//one.example")})
-    found = by(html_text.extract_text(one_site, Repeats(recurring_share=0.01)), "page_id", "text")
+    found = by(html_text.extract_text(one_site), "page_id", "text")
     assert len(found.items() & articles_of(pages).items()) > 0.98 * len(found)
