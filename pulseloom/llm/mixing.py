@@ -2,8 +2,9 @@
 
 Water-filling turns the weights into a target of words per source. Every document of a source is then taken a
 whole number of times, and a seeded lottery takes some once more. The lottery draws tickets in order until
-their words make up the rest of the target, so the mix misses it by half a ticket's words at most. Only sums per
-ticket are shuffled, and the sources stay in Spark however many there are.
+their words make up the rest of the target. The last ticket is settled document by document, so the mix misses
+the target by half a document at most. The lottery shuffles only sums per ticket and the sizes on that last one, and
+the sources stay in Spark however many there are.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,13 @@ from pulseloom.plans.skew import attach, with_running_total
 TICKETS = 1 << 14
 
 
-def _ticket(doc_id: Column | str, seed: Column) -> Column:
-    return F.pmod(F.xxhash64(seed, doc_id), F.lit(TICKETS))
+def _lot(doc_id: Column | str, seed: Column) -> Column:
+    """The seeded hash that gives a document its ticket and its place on that ticket."""
+    return F.xxhash64(seed, doc_id)
+
+
+def _ticket(lot: Column) -> Column:
+    return F.pmod(lot, F.lit(TICKETS))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -59,18 +65,36 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
         level, n_clamped = state.to_share / state.open_weight, state.n_clamped
 
 
+def _settle_last_ticket(plan: DataFrame, lots: DataFrame) -> DataFrame:
+    """Add the ``last_lot`` that brings a source closest to the words still ``owed`` at its ``last_ticket``."""
+    last_tickets = plan.select("key", F.col("last_ticket").alias("ticket"), "owed")
+    undecided = attach(lots, last_tickets, ["key", "ticket"], None)
+    undecided = materialize(undecided.groupBy("key", "owed", "lot").agg(F.sum("size").alias("size")))
+    last_lots = (
+        with_running_total(undecided, ["key"], "lot", F.shiftright("lot", 57), F.col("size"), "so_far")
+        .where(F.col("so_far") - F.col("size") / 2 < F.col("owed"))
+        .groupBy("key")
+        .agg(F.max("lot").alias("last_lot"))
+    )
+    return plan.join(last_lots, "key", "left")
+
+
 def plan_mix(
     sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """Per source its ``source_size``, ``weight``, ``target``, ``whole_epochs`` and the lottery's ``last_ticket``.
+    """Per source its ``source_size``, ``weight``, ``target``, ``whole_epochs`` and the lottery's outcome.
+
+    Drawn are all tickets before ``last_ticket``, and on that one the lots up to ``last_lot``, or none if it is null.
 
     ``weights`` has ``source`` and ``weight``; repeated rows add up. Null is a source like any other. A source
-    without words or without a positive weight gets nothing.
+    without words or without a positive weight gets nothing. ``sizes`` is read twice.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative.")
     key, seeded = group_key("source").alias("key"), F.lit(seed).cast("long")
-    tickets = sizes.groupBy("source", _ticket("doc_id", seeded).alias("ticket")).agg(F.sum("size").alias("size"))
+    lot = _lot("doc_id", seeded)
+    lots = sizes.select("source", _ticket(lot).alias("ticket"), lot.alias("lot"), "size")
+    tickets = lots.groupBy("source", "ticket").agg(F.sum("size").alias("size"))
     tickets = materialize(tickets.select(key, "ticket", "size"))
     wanted = weights.where(F.col("weight") > 0).groupBy(key).agg(F.sum("weight").cast("double").alias("weight"))
     sources = tickets.groupBy("key").agg(F.sum("size").alias("source_size")).join(wanted, "key", "left")
@@ -80,21 +104,26 @@ def plan_mix(
 
     in_order = with_running_total(tickets, ["key"], "ticket", F.shiftright("ticket", 7), F.col("size"), "so_far")
     rest = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    return materialize(
+    owed = rest - (F.col("so_far") - F.col("size"))
+    plan = materialize(
         attach(in_order, targets, ["key"], "ticket", weight="source_size")
-        .withColumn("drawn", F.col("so_far") - F.col("size") / 2 < rest)
         .groupBy(*targets.columns)
-        .agg(F.max(F.when(F.col("drawn"), F.col("ticket")).otherwise(-1)).alias("last_ticket"))
-        .withColumns({"source": F.col("key.value"), "seed": seeded})
-        .drop("key")
+        .agg(
+            F.max(F.when(owed > 0, F.col("ticket")).otherwise(-1)).alias("last_ticket"),
+            F.min(F.when(owed > 0, owed)).alias("owed"),
+        )
     )
+    settled = _settle_last_ticket(plan, lots.select(key, "ticket", "lot", "size"))
+    return materialize(settled.withColumns({"source": F.col("key.value"), "seed": seeded}).drop("key", "owed"))
 
 
 def _with_repeats(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as a ``record``, beside the plan of its source and its number of ``repeats``."""
     records = rows.select(F.struct("*").alias("record"), group_key("source").alias("key"))
     lookup = plan.withColumn("key", group_key("source"))
-    drawn = _ticket("record.doc_id", F.col("seed")) <= F.col("last_ticket")
+    lot = _lot("record.doc_id", F.col("seed"))
+    on_last_ticket = (_ticket(lot) == F.col("last_ticket")) & F.coalesce(lot <= F.col("last_lot"), F.lit(False))
+    drawn = (_ticket(lot) < F.col("last_ticket")) | on_last_ticket
     planned = attach(records, lookup, ["key"], "record.doc_id", weight="source_size")
     return planned.withColumn("repeats", F.col("whole_epochs") + drawn.cast("long"))
 
@@ -114,7 +143,7 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: fl
     """The mixed corpus: every row of ``docs``, with all its columns, as often as the mix takes it.
 
     The result depends on the rows and the seed alone. Rows with the same ``doc_id``, null included, each
-    count towards their source and share a ticket. Empty texts are repeated like the others.
+    count towards their source and are drawn as one document. Empty texts are repeated like the others.
     """
-    plan = plan_mix(document_sizes(docs), weights, budget, max_epochs, seed)
+    plan = plan_mix(materialize(document_sizes(docs)), weights, budget, max_epochs, seed)
     return _with_repeats(docs, plan).select("record", F.explode(indexes(F.col("repeats")))).select("record.*")

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseloom.llm import mixing
 from pulseloom.sources.literals import literal_table
@@ -60,3 +61,14 @@ def test_the_mix_meets_its_targets_and_agrees_with_its_account_under_any_plan(sp
     assert mixed.columns == docs.columns
     assert bag(mixed, "doc_id") == Counter((row["doc_id"],) for row in account for _ in range(row["repeats"]))
     assert bag(mixing.mix(docs, weights, seed=1), "doc_id") != bag(mixed, "doc_id")
+
+
+@pytest.mark.parametrize(("size", "source", "target"), [("small", "hot", 5), ("large", None, 250_000)])
+def test_a_source_with_many_documents_to_a_ticket_is_within_half_a_document(sessions, size, source, target):
+    n_docs, n_words = 400_000, 3
+    columns = F.lit(source).cast("string").alias("source"), F.lit(prose(1, n_words)).alias("text")
+    docs = sessions[size].range(n_docs).select(F.col("id").alias("doc_id"), *columns)
+    weights, budget = literal_table(sessions[size], [(source, 1)], WEIGHTS), target / (n_docs * n_words)
+    taken = mixing.takings(docs, weights, budget).agg(F.sum("taken")).first()[0]
+    assert abs(taken - target) <= n_words / 2
+    assert mixing.mix(docs, weights, budget).count() * n_words == taken
