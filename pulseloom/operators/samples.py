@@ -45,9 +45,11 @@ def expand_samples(
     return (
         gather_by(chunks, "start_date", "chunk")
         .withColumn("session_id", session_id())
-        .select("*", F.posexplode(split_lines("data")).alias("place", "line"))
-        .withColumn(TIMESTAMP, try_add_seconds("start_time", offset))
         .select("*", F.posexplode(signal_types()).alias("axis", "signal_type"))
+        .select("*", F.posexplode(split_lines("data")).alias("place", "line"))
+        # As a plain column, the offset would be parsed anew for each of its uses in a filter on the time.
+        .withColumn("offset", F.explode(F.array(offset)))
+        .withColumn(TIMESTAMP, try_add_seconds("start_time", F.col("offset")))
         .select(
             F.concat_ws("_", "session_id", "signal_type", index.cast("string")).alias("measurement_id"),
             "subject_id",

@@ -82,6 +82,7 @@ MEASUREMENTS = Table(
     Partition.by_date("measurement_date", TIMESTAMP),
     sort_by=("subject_id", "session_type", "signal_type", TIMESTAMP),
     time=TIMESTAMP,
+    per_sample=True,
 )
 
 STAGE_METRICS = Table(

@@ -5,6 +5,7 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection
+from functools import cached_property
 from hashlib import sha256
 from secrets import randbelow
 from threading import Lock
@@ -12,8 +13,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.plans.bulk import TASK, bulk_session, in_session
 from pulseloom.plans.scratch import materialize, shared_folder
-from pulseloom.plans.sizing import gather_by
+from pulseloom.plans.sizing import gather_by, is_small
 from pulseloom.plans.skew import attach
 from pulseloom.sources.literals import literal_table
 from pulseloom.sources.paths import OwnFolder, SharedPath, unique_name
@@ -36,6 +38,10 @@ def _as_text(partitions: Collection) -> list[str | None]:
     return [None if value is None else str(value) for value in partitions]
 
 
+def _is_bulk(table: Table, rows: DataFrame) -> bool:
+    return table.per_sample and not is_small(rows)
+
+
 class Warehouse:
     """A database in Spark's catalog whose tables lie under ``root``.
 
@@ -138,6 +144,9 @@ class Warehouse:
         if self.needs_fill(table):
             self._fill_mark(table, "started").touch()
             self.create(table)
+            if not gathered and _is_bulk(table, rows):
+                placed, tasks = table.with_write_task(rows)
+                rows, gathered = placed.repartitionById(tasks, TASK), True
             self._insert(_OVERWRITE_ALL, table, rows, gathered)
             self._fill_mark(table, "finished").touch()
 
@@ -165,7 +174,7 @@ class Warehouse:
         self.create(table)
         folder = OwnFolder(self.root / f"_rewrites/{table.name}")
         try:
-            table.conform(rows).write.parquet(str(folder / "rows"))
+            self._to_write(table, table.conform(rows)).write.parquet(str(folder / "rows"))
         except Exception:
             folder.remove()
             raise
@@ -182,33 +191,54 @@ class Warehouse:
         Only partitions with a match are rewritten. Rows for other partitions are appended first, so a stop
         loses nothing and a rerun replaces what it left.
         """
-        stale, found, kept = self._matches(table, keys)
+        stale, found = self._matches(table, keys)
         rows, in_stale = table.conform(rows), F.coalesce(table.partition.is_in(stale), F.lit(False))
         self.append(table, rows.where(~in_stale), gathered)
         if stale:
-            self.rewrite(table, kept.unionByName(rows.where(in_stale)), stale)
+            kept, by_file = self._others(table, stale, found)
+            self.rewrite(table, kept.unionByName(rows.where(in_stale)), stale, gathered and by_file)
         return found
 
     def remove(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that match a row of ``keys``, rewriting only the partitions that have any."""
-        stale, _, kept = self._matches(table, keys)
+        stale, found = self._matches(table, keys)
         if stale:
+            kept, _ = self._others(table, stale, found)
             self.rewrite(table, kept, stale)
 
-    def _matches(self, table: Table, keys: DataFrame) -> tuple[list, DataFrame, DataFrame]:
-        """The partitions in which a row matches one of ``keys``, the keys found, and those partitions' other rows."""
+    def _matches(self, table: Table, keys: DataFrame) -> tuple[list, DataFrame]:
+        """The partitions in which a row matches one of ``keys``, and the keys found."""
         names, partition, stored = keys.columns, table.partition, self.scan(table)
         if stored.isEmpty():
-            return [], keys.limit(0), stored
+            return [], keys.limit(0)
         matches = materialize(stored.select(*names, partition.name).distinct().join(keys, names, "left_semi"))
-        stale, found = partition.values_in(matches), matches.select(*names).distinct()
-        return stale, found, attach(self.scan(table, stale), found, names, table.time, "left_anti")
+        return partition.values_in(matches), matches.select(*names).distinct()
+
+    def _others(self, table: Table, partitions: Collection, keys: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows of ``partitions`` that match none of ``keys``, and whether they are still gathered as stored.
+
+        Many samples pass file by file, without a shuffle, unless the keys are too many to broadcast.
+        """
+        stored = self.scan(table, partitions)
+        if not is_small(keys):
+            keys = materialize(keys.hint("rebalance"))
+        if by_file := _is_bulk(table, stored) and is_small(keys):
+            self._bulk.catalog.refreshTable(self.qualified(table.name))
+            stored = self._bulk.table(self.qualified(table.name)).where(table.partition.is_in(partitions))
+        return attach(stored, keys, keys.columns, table.time, "left_anti"), by_file
+
+    @cached_property
+    def _bulk(self) -> SparkSession:
+        return bulk_session(self.spark)
+
+    def _to_write(self, table: Table, rows: DataFrame) -> DataFrame:
+        return in_session(rows, self._bulk) if _is_bulk(table, rows) else rows
 
     def _fill_mark(self, table: Table, step: str) -> SharedPath:
         return self.root / f"_fills/{table.name}.{step}"
 
     def _insert(self, statement: str, table: Table, rows: DataFrame, gathered: bool = False) -> None:
-        rows = table.conform(rows)
+        rows = self._to_write(table, table.conform(rows))
         order = list(table.sort_by)
         if table.partition:
             rows = rows if gathered else gather_by(rows, table.partition.name)
@@ -217,6 +247,8 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*order)
         target = statement.format(table=self.qualified(table.name), attempt=randbelow(2**31))
         rows.sparkSession.sql(target + " BY NAME SELECT * FROM {rows}", rows=rows)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.qualified(table.name))
 
     def _drop(self, table: Table, partitions: Collection) -> None:
         if not partitions:
@@ -231,7 +263,8 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
     def _publish(self, table: Table, folder: SharedPath, gathered: bool = False) -> None:
-        staged = self.spark.read.schema(table.stored_columns).parquet(str(folder / "rows"))
+        session = self._bulk if gathered and table.per_sample else self.spark
+        staged = session.read.schema(table.stored_columns).parquet(str(folder / "rows"))
         listed = json.loads((folder / "partitions.json").read_text())
         self._insert(_OVERWRITE_ALL if listed is None else _OVERWRITE_PARTITIONS, table, staged, gathered)
         if listed:

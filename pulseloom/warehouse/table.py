@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseloom.functions.time import utc_date
+from pulseloom.plans.bulk import with_write_task
+from pulseloom.plans.skew import time_block
 
 SUBJECT_BUCKETS = 16
 
@@ -55,6 +57,7 @@ class Table:
 
     Rows are sorted by ``sort_by`` within each file, so that filters on those columns skip row groups.
     ``time`` names the timestamp by which the rows of a frequent key can be spread in a join.
+    A table with a row ``per_sample`` is written with the settings of ``plans.bulk``.
     """
 
     name: str
@@ -63,6 +66,7 @@ class Table:
     partition: Partition | None = None
     sort_by: tuple[str, ...] = ()
     time: str | None = None
+    per_sample: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -87,3 +91,8 @@ class Table:
         if self.partition and self.partition.derive:
             return checked.withColumn(self.partition.name, self.partition.derive())
         return checked
+
+    def with_write_task(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored columns of ``rows`` with their task, and the number of tasks. A series is cut only by time."""
+        stretch = [time_block(name) if name == self.time else name for name in self.sort_by]
+        return with_write_task(self.conform(rows), self.partition.name, stretch)
