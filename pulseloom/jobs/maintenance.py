@@ -5,20 +5,41 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.timeseries import dated, latest_versions
+from pulseloom.operators.timeseries import latest_versions
+from pulseloom.plans.bulk import TASK
+from pulseloom.plans.scratch import materialize
+from pulseloom.plans.sizing import is_small
 from pulseloom.warehouse import MergedTable, Table, Warehouse
 from pulseloom.warehouse.base_tables import ARCHIVE, MEASUREMENTS
 
 SMALL_FILE_BYTES = 4 * 2**20
 
 
+def _with_one_task_per_id(placed: DataFrame, tasks: int) -> DataFrame:
+    """Settle the ids whose copies would be written by different tasks, as when a resent sample has another time.
+
+    They are found by their hashes. A collision only adds a candidate, since the ids themselves are compared next.
+    """
+    hashed = placed.withColumn("id_hash", F.xxhash64("measurement_id"))
+    by_hash = hashed.select("id_hash", TASK).repartition(tasks, "id_hash").groupBy("id_hash")
+    found = by_hash.agg((F.min(TASK) < F.max(TASK)).alias("scattered")).where("scattered")
+    scattered = materialize(found.select("id_hash").hint("rebalance"))
+    if scattered.isEmpty():
+        return placed
+    if not is_small(scattered):
+        return latest_versions(placed.repartition(tasks, "measurement_id"))
+    together, apart = (hashed.join(F.broadcast(scattered), "id_hash", how) for how in ("left_anti", "left_semi"))
+    return together.unionByName(latest_versions(apart)).drop("id_hash")
+
+
 def compacted(measurements: DataFrame) -> DataFrame:
     """The latest version of each measurement, gathered for writing.
 
-    Finding the copies scatters a session over all tasks. Ranges of the fact's order bring it back into
-    one file, however many files its date needs.
+    Copies that agree in series and time meet in the task that writes them, so one shuffle serves both ends.
     """
-    return dated(latest_versions(measurements)).repartitionByRange("measurement_date", *MEASUREMENTS.sort_by)
+    placed, tasks = MEASUREMENTS.with_write_task(measurements)
+    gathered = _with_one_task_per_id(placed, tasks).repartitionById(tasks, TASK)
+    return latest_versions(gathered, within=[TASK]).drop(TASK)
 
 
 def compact_fact(warehouse: Warehouse) -> None:

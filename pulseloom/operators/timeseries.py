@@ -140,12 +140,13 @@ def series_overview(measurements: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(measurements: DataFrame) -> DataFrame:
+def latest_versions(measurements: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``measurement_id``: the one loaded last, with the other columns settling ties.
 
     Spark keeps only the best copy of an id in each task before it shuffles, so many copies cost little.
+    Rows that differ in the columns ``within`` are not compared; rows partitioned by those need no shuffle.
     """
     ties = ("value", TIMESTAMP, "subject_id", "session_id", "signal_type", "session_type", "data_quality_flag")
     precedence = [F.desc_nulls_last(name) for name in ("loaded_at", *ties)]
-    place = F.row_number().over(Window.partitionBy("measurement_id").orderBy(*precedence))
+    place = F.row_number().over(Window.partitionBy("measurement_id", *within).orderBy(*precedence))
     return measurements.withColumn("place", place).where(F.col("place") == 1).drop("place")

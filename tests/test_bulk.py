@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.jobs import loading
+from pulseloom.queries.loading import compact_measurements
 from pulseloom.sources.inputs import read_table
 from pulseloom.sources.paths import unique_name
 from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import MEASUREMENTS
-from tests.builders import EPOCH, by, deliver, series, upload
+from tests.builders import DAY, EPOCH, at, by, deliver, series, upload
 
 TASK_ROWS = 500
 SUBJECTS = [f"S{number}" for number in range(40)]
@@ -70,3 +71,21 @@ def test_a_merge_does_not_shuffle_the_series_that_it_keeps(scaled, tmp_path):
         counts = by(loading.upsert_series(warehouse, delivery), "session_id", "row_count")
     assert counts == {f"{subject}_AEROBIC": 100 for subject in SUBJECTS} | {"S0_AEROBIC": 2}
     assert 0 < sum(work.shuffled) < len(SAMPLES) / 4
+
+
+def test_compaction_writes_a_busy_date_in_small_tasks(scaled, tmp_path):
+    data_dir = deliver(tmp_path / "data", measurements=SAMPLES + SAMPLES[:200])
+    compact_measurements(scaled, data_dir, str(tmp_path / "warehouse"))
+    sizes = [footer.num_rows for footer in footers(tmp_path)]
+    assert sum(sizes) == len(SAMPLES) and max(sizes) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("moved", [3, 3000])
+def test_compaction_settles_few_or_many_ids_resent_under_another_date(scaled, tmp_path, moved):
+    resent = [
+        row | {"measurement_timestamp": at(DAY), "value": None, "loaded_at": at(1 if place % 2 else -1)}
+        for place, row in enumerate(SAMPLES[:moved])
+    ]
+    compacted = compact_measurements(scaled, deliver(tmp_path, measurements=SAMPLES + resent + resent))
+    expected = {row["measurement_id"]: row["value"] for row in SAMPLES + resent[1::2]}
+    assert by(compacted, "measurement_id", "value") == expected
