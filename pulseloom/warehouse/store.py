@@ -203,8 +203,8 @@ class Warehouse:
         """Take out the rows that match a row of ``keys``, rewriting only the partitions that have any."""
         stale, found = self._matches(table, keys)
         if stale:
-            kept, _ = self._others(table, stale, found)
-            self.rewrite(table, kept, stale)
+            kept, by_file = self._others(table, stale, found)
+            self.rewrite(table, kept, stale, by_file)
 
     def _matches(self, table: Table, keys: DataFrame) -> tuple[list, DataFrame]:
         """The partitions in which a row matches one of ``keys``, and the keys found."""

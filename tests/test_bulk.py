@@ -89,3 +89,11 @@ def test_compaction_settles_few_or_many_ids_resent_under_another_date(scaled, tm
     compacted = compact_measurements(scaled, deliver(tmp_path, measurements=SAMPLES + resent + resent))
     expected = {row["measurement_id"]: row["value"] for row in SAMPLES + resent[1::2]}
     assert by(compacted, "measurement_id", "value") == expected
+
+
+def test_a_repair_does_not_shuffle_the_other_sessions_of_its_dates(scaled, tmp_path):
+    warehouse, delivery = filled(scaled, tmp_path, [upload("AEROBIC/S0/EDA.csv", EPOCH, 4, 1, 2, 3)])
+    with measured(scaled) as work:
+        counts = by(loading.resume_load(warehouse, delivery), "session_id", "rows_after")
+    assert counts == {f"{subject}_AEROBIC": 100 for subject in SUBJECTS} | {"S0_AEROBIC": 3}
+    assert 0 < sum(work.shuffled) < len(SAMPLES) / 4
