@@ -19,6 +19,7 @@ from pulseloom.operators import inventory
 from pulseloom.operators.samples import delivered_series, expand_samples, file_spans, register_rows
 from pulseloom.operators.sensor_files import check_files, sensor_file_status
 from pulseloom.operators.timeseries import series_overview
+from pulseloom.plans.bulk import per_member
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize
 from pulseloom.warehouse import Table, Warehouse
@@ -113,10 +114,11 @@ def append_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Run ``append_sessions`` and tell for every session what the fact and the register hold before and after."""
     before = materialize(_rows_per_session(warehouse, MEASUREMENTS, "rows_before"))
     append_sessions(warehouse, delivery)
-    ids = F.count_distinct("measurement_id").alias("distinct_ids")
+    ids = per_member(warehouse.read(MEASUREMENTS), "session_id", "measurement_id", F.count("*").alias("copies"))
+    after = ids.groupBy("session_id").agg(F.sum("copies").alias("rows_after"), F.count("*").alias("distinct_ids"))
     minutes = F.sum("duration_minutes").alias("registered_minutes")
     return (
-        before.join(_rows_per_session(warehouse, MEASUREMENTS, "rows_after", ids), "session_id", "full")
+        before.join(after, "session_id", "full")
         .join(_rows_per_session(warehouse, SESSIONS, "register_rows", minutes), "session_id", "full")
         .fillna(0, ["rows_before", "rows_after", "distinct_ids", "register_rows"])
     )

@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.plans.scratch import materialize
+from pulseloom.plans.sizing import is_small
 from pulseloom.sources.literals import literal_table
 
 ROWS_PER_TASK_SETTING = "spark.pulseloom.rowsPerTask"
@@ -17,6 +19,8 @@ TASK = "_task"
 
 _ROWS_PER_TASK = 1_000_000
 _SHUFFLED_BYTES_PER_ROW = 16
+# Slices are hashed to tasks, so it takes several each to fill those evenly.
+_SLICES_PER_TASK = 8
 _BULK_SETTINGS = {
     # Version 2 stores ids and times as differences from the row before, which INT96 timestamps do not allow.
     "parquet.writer.version": "v2",
@@ -83,3 +87,25 @@ def with_write_task(
     placed = rows.join(F.broadcast(lookup), F.xxhash64(partition) == F.col("_partition"), "left")
     task = F.coalesce(F.col("_first") + F.pmod(F.hash(*spread_by), "_needed"), F.lit(0))
     return placed.select(*rows.columns, task.alias(TASK)), max(tasks, 1)
+
+
+def per_member(rows: DataFrame, group: str, member: str, *figures: Column) -> DataFrame:
+    """``rows.groupBy(group, member).agg(*figures)``, for members that mostly have a single row.
+
+    Aggregating those ahead of the shuffle saves nothing and spills them all. They are shuffled as they are, and by
+    group, which keeps like rows together for compression. A large group is sliced by the hash of its members.
+    There can be only a few of those per task, so their list is broadcast.
+    """
+    if is_small(rows):
+        return rows.groupBy(group, member).agg(*figures)
+    spark, sizes = rows.sparkSession, materialize(rows.groupBy(group).count())
+    tasks = task_count(spark, sizes.agg(F.sum("count")).first()[0] or 0)
+    slices = F.ceil(F.col("count") * _SLICES_PER_TASK / rows_per_task(spark)).alias("_slices")
+    return (
+        rows.join(F.broadcast(sizes.select(group, slices).where("_slices > 1")), group, "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(member), F.coalesce("_slices", F.lit(1))))
+        .repartition(tasks, group, "_slice")
+        .groupBy(group, member, "_slice")
+        .agg(*figures)
+        .drop("_slice")
+    )

@@ -30,7 +30,7 @@ def scaled(spark):
 
 @contextmanager
 def measured(spark):
-    """Gives the rows that each stage run inside the block has ``shuffled``."""
+    """Gives the rows that each stage run inside the block has ``shuffled``, and those ``received`` per task."""
     context, tag, work = spark.sparkContext, unique_name(), SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", tag)
     try:
@@ -40,7 +40,9 @@ def measured(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
-    work.shuffled = [history.lastStageAttempt(s).shuffleWriteRecords() for s in stages if tracker.getStageInfo(s)]
+    attempts = [history.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
+    work.received = [attempt.shuffleReadRecords() / max(attempt.numTasks(), 1) for attempt in attempts]
 
 
 def filled(spark, folder, uploads=()):
@@ -97,3 +99,12 @@ def test_a_repair_does_not_shuffle_the_other_sessions_of_its_dates(scaled, tmp_p
         counts = by(loading.resume_load(warehouse, delivery), "session_id", "rows_after")
     assert counts == {f"{subject}_AEROBIC": 100 for subject in SUBJECTS} | {"S0_AEROBIC": 3}
     assert 0 < sum(work.shuffled) < len(SAMPLES) / 4
+
+
+def test_an_append_counts_the_ids_of_a_long_session_in_small_tasks(scaled, tmp_path):
+    warehouse, delivery = filled(scaled, tmp_path, [upload("AEROBIC/S0/HR.csv", EPOCH, 1, *[70] * 2000)])
+    with measured(scaled) as work:
+        report = loading.append_load(warehouse, delivery).collect()
+    counts = {row.session_id: (row.rows_before, row.rows_after, row.distinct_ids) for row in report}
+    assert counts == {f"{subject}_AEROBIC": (100, 100, 100) for subject in SUBJECTS} | {"S0_AEROBIC": (100, 2100, 2000)}
+    assert 0 < max(work.received) <= 1.2 * TASK_ROWS
