@@ -75,7 +75,7 @@ def _log_counts(counts: list[Row]) -> None:
 def _store_and_register(
     warehouse: Warehouse, delivery: Delivery, files: DataFrame, fed_once_per: Sequence[str] = ()
 ) -> None:
-    samples = expand_samples(files)
+    samples = expand_samples(files, counted=True)
     _, sessions, counts = concurrently(
         warehouse.spark,
         lambda: warehouse.append(MEASUREMENTS, samples, gathered=True),
@@ -151,7 +151,7 @@ def resume_load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def upsert_series(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Replace every redelivered series whole, add the new ones, and describe all series afterwards."""
-    delivered, samples = delivered_series(delivery.files), expand_samples(delivery.files)
+    delivered, samples = delivered_series(delivery.files), expand_samples(delivery.files, counted=True)
     replaced, counts = concurrently(
         warehouse.spark,
         lambda: warehouse.upsert(MEASUREMENTS, samples, delivered, gathered=True),

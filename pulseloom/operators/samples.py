@@ -10,7 +10,8 @@ from pulseloom.functions.rules import protocol_version, session_id
 from pulseloom.functions.text import field, line_chunks, parse_checked_number, split_lines
 from pulseloom.functions.time import MINUTE, seconds_between, try_add_seconds, utc_date
 from pulseloom.operators.sensor_files import LINES_PER_CHUNK
-from pulseloom.plans.sizing import gather_by
+from pulseloom.plans.bulk import TASK, with_write_task
+from pulseloom.plans.sizing import gather_by, is_small
 
 ACCELERATION_STEPS_PER_G = 64
 
@@ -21,13 +22,23 @@ def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     return files.select(*(name for name in files.columns if name != "data"), pieces)
 
 
+def _chunks_by_date(files: DataFrame, lines_per_chunk: int, counted: bool) -> DataFrame:
+    dated = files.withColumn("start_date", utc_date("start_time"))
+    chunks = _chunks(dated, lines_per_chunk)
+    if not counted or is_small(files):
+        return gather_by(chunks, "start_date", "chunk")
+    sizes = dated.groupBy("start_date").agg(F.sum("sample_count"))
+    placed, tasks = with_write_task(chunks, "start_date", [*FOLDER_KEY, "signal", "chunk"], sizes)
+    return placed.repartitionById(tasks, TASK)
+
+
 def signal_types() -> Column:
     """The signals in a file, in the order of their fields."""
     return F.when(F.col("signal") == "ACC", F.lit(list(ACCELERATION_AXES))).otherwise(F.array("signal"))
 
 
 def expand_samples(
-    files: DataFrame, keep: Sequence[str] = (), lines_per_chunk: int = LINES_PER_CHUNK
+    files: DataFrame, keep: Sequence[str] = (), lines_per_chunk: int = LINES_PER_CHUNK, counted: bool = False
 ) -> DataFrame:
     """One fact row per sample of checked files, plus the files' columns in ``keep``.
 
@@ -35,15 +46,15 @@ def expand_samples(
     file's arrival, so loading a file twice gives identical rows.
 
     The text is shuffled by date before it is expanded, while it is some twenty times smaller than its
-    rows. The result can be written by date without another shuffle.
+    rows. The result can be written by date without another shuffle. A write sorts each task's rows, so ask for
+    ``counted`` tasks ahead of one: they are sized by ``sample_count``, which takes one more pass over the files.
     """
-    chunks = _chunks(files.withColumn("start_date", utc_date("start_time")), lines_per_chunk)
     line, index, signal = F.col("line"), F.col("chunk") * lines_per_chunk + F.col("place"), F.col("signal")
     is_beat = signal == "IBI"
     offset = F.when(is_beat, parse_checked_number(field(line, 1))).otherwise(index / F.col("sample_rate_hz"))
     reading = parse_checked_number(field(line, F.when(is_beat, 2).otherwise(F.col("axis") + 1)))
     return (
-        gather_by(chunks, "start_date", "chunk")
+        _chunks_by_date(files, lines_per_chunk, counted)
         .withColumn("session_id", session_id())
         .select("*", F.posexplode(signal_types()).alias("axis", "signal_type"))
         .select("*", F.posexplode(split_lines("data")).alias("place", "line"))

@@ -46,7 +46,7 @@ def stream_sensor_load(
 
     def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         files = prepare_delivery(arrived, issues).files
-        rejected, samples = files.where(F.col("status") != "OK"), expand_samples(files)
+        rejected, samples = files.where(F.col("status") != "OK"), expand_samples(files, counted=True)
         if batch.replayed:
             warehouse.remove(LIVE_REJECTED_FILES, rejected.select("path"))
             warehouse.remove(MEASUREMENTS, delivered_series(files, F.col("modified_at").alias("loaded_at")))

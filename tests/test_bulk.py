@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.jobs import loading
-from pulseloom.queries.loading import compact_measurements
+from pulseloom.queries.loading import compact_measurements, register_sessions
 from pulseloom.sources.inputs import read_table
 from pulseloom.sources.paths import unique_name
 from pulseloom.warehouse import Warehouse
@@ -108,3 +108,13 @@ def test_an_append_counts_the_ids_of_a_long_session_in_small_tasks(scaled, tmp_p
     counts = {row.session_id: (row.rows_before, row.rows_after, row.distinct_ids) for row in report}
     assert counts == {f"{subject}_AEROBIC": (100, 100, 100) for subject in SUBJECTS} | {"S0_AEROBIC": (100, 2100, 2000)}
     assert 0 < max(work.received) <= 1.2 * TASK_ROWS
+
+
+def test_uploads_of_one_date_are_written_by_as_many_tasks_as_their_samples_need(scaled, tmp_path):
+    scaled.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    uploads = [upload(f"STRESS/{subject}/HR.csv", EPOCH, 1, *[70] * 121) for subject in SUBJECTS]
+    data_dir = deliver(tmp_path / "data", sensor_files=uploads, known_issues=[])
+    register = register_sessions(scaled, data_dir, str(tmp_path / "warehouse"))
+    assert by(register, "subject_id", "duration_minutes") == dict.fromkeys(SUBJECTS, 2)
+    sizes = [footer.num_rows for footer in footers(tmp_path)]
+    assert sum(sizes) == 121 * len(SUBJECTS) and max(sizes) <= 3 * TASK_ROWS
