@@ -11,6 +11,7 @@ from pulseloom.functions.rules import first_match, mapped, protocol_version
 from pulseloom.functions.time import MINUTE, floor_time, seconds_between
 from pulseloom.operators.outliers import OUTLIER_DEVIATIONS
 from pulseloom.operators.timeseries import since, valid_samples
+from pulseloom.plans.bulk import per_member
 from pulseloom.plans.skew import with_neighbours
 
 _RANGED_SIGNALS = [signal for signal in SIGNALS if signal.normal_range_min is not None]
@@ -180,8 +181,8 @@ def reconcile_loads(measurements: DataFrame, subjects: DataFrame, sessions: Data
     """Per session id, how the fact and the dimensions disagree: half-loaded, empty, doubled or orphaned."""
     values = F.count("value")
     conflicting = (values > 0) & ((values < F.count("*")) | (F.min("value") < F.max("value")))
-    ids = measurements.groupBy("session_id", "measurement_id").agg(
-        F.count("*").alias("copies"), conflicting.alias("conflicting")
+    ids = per_member(
+        measurements, "session_id", "measurement_id", F.count("*").alias("copies"), conflicting.alias("conflicting")
     )
     owners = measurements.select("session_id", "subject_id").union(sessions.select("session_id", "subject_id"))
     orphans = owners.distinct().join(subjects, "subject_id", "left_anti")

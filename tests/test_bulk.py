@@ -8,6 +8,7 @@ import pytest
 
 from pulseloom.jobs import loading
 from pulseloom.queries.loading import compact_measurements, register_sessions
+from pulseloom.queries.measurements import reconcile_loads
 from pulseloom.sources.inputs import read_table
 from pulseloom.sources.paths import unique_name
 from pulseloom.warehouse import Warehouse
@@ -118,3 +119,13 @@ def test_uploads_of_one_date_are_written_by_as_many_tasks_as_their_samples_need(
     assert by(register, "subject_id", "duration_minutes") == dict.fromkeys(SUBJECTS, 2)
     sizes = [footer.num_rows for footer in footers(tmp_path)]
     assert sum(sizes) == 121 * len(SUBJECTS) and max(sizes) <= 3 * TASK_ROWS
+
+
+def test_a_long_session_is_reconciled_exactly_in_small_tasks(scaled, tmp_path):
+    long = series("HR", [70] * 2000) + series("HR", [70] * 30 + [71] * 20 + [None] * 10)
+    data_dir = deliver(tmp_path, measurements=SAMPLES + long, dim_subjects=[], dim_sessions=[])
+    with measured(scaled) as work:
+        report = reconcile_loads(scaled, data_dir).collect()
+    counts = {row.session_id: (row.fact_rows, row.distinct_ids, row.conflicting_ids) for row in report}
+    assert counts == {f"{subject}_AEROBIC": (100, 100, 0) for subject in SUBJECTS} | {"S1_STRESS": (2060, 2000, 30)}
+    assert 0 < max(work.received) <= 1.2 * TASK_ROWS
