@@ -40,6 +40,7 @@ ZONES = Table(
     Partition.by_date("measurement_date", "measurement_timestamp"),
     sort_by=("subject_id", "session_id", "measurement_timestamp"),
     time="measurement_timestamp",
+    per_sample=True,
 )
 
 ZONE_SUMMARY = Table(

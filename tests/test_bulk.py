@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.jobs import loading
+from pulseloom.queries.features import exercise_zones
 from pulseloom.queries.loading import compact_measurements, register_sessions
 from pulseloom.queries.measurements import reconcile_loads
 from pulseloom.sources.inputs import read_table
 from pulseloom.sources.paths import unique_name
 from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import MEASUREMENTS
+from pulseloom.warehouse.derived_tables import ZONES
 from tests.builders import DAY, EPOCH, at, by, deliver, series, upload
 
 TASK_ROWS = 500
@@ -129,3 +131,13 @@ def test_a_long_session_is_reconciled_exactly_in_small_tasks(scaled, tmp_path):
     counts = {row.session_id: (row.fact_rows, row.distinct_ids, row.conflicting_ids) for row in report}
     assert counts == {f"{subject}_AEROBIC": (100, 100, 0) for subject in SUBJECTS} | {"S1_STRESS": (2060, 2000, 30)}
     assert 0 < max(work.received) <= 1.2 * TASK_ROWS
+
+
+def test_the_zones_of_a_busy_date_are_sorted_in_small_tasks(scaled, tmp_path):
+    data_dir = deliver(tmp_path / "data", dim_subjects=[{"subject_id": subject, "age": 30} for subject in SUBJECTS])
+    for first in range(0, len(SAMPLES), TASK_ROWS):
+        deliver(tmp_path / "data", measurements=SAMPLES[first : first + TASK_ROWS])
+    scaled.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    exercise_zones(scaled, data_dir, str(tmp_path / "warehouse"))
+    sizes = [footer.num_rows for footer in footers(tmp_path, ZONES)]
+    assert sum(sizes) == len(SAMPLES) and max(sizes) <= 3 * TASK_ROWS
