@@ -44,10 +44,12 @@ def derive_tables(
     sessions: DataFrame,
     store: Callable[[Table, DataFrame], DataFrame],
     compare_cohorts: Callable[[], None],
+    fact_by_file: DataFrame | None = None,
 ) -> None:
     """Derive the four feature tables and then the five analytics tables, for some or all subjects.
 
-    ``store`` writes those subjects' rows to a table and reads them back.
+    ``store`` writes those subjects' rows to a table and reads them back. The zones have a row per sample, so they
+    are made from ``fact_by_file`` if that is given: the same rows as ``fact``, in tasks small enough to write.
     """
 
     def score_stress() -> DataFrame:
@@ -55,7 +57,7 @@ def derive_tables(
         return store(derived.STRESS_INDICATORS, stress.stress_scores(minutes, sessions))
 
     def assign_zones() -> tuple[DataFrame, DataFrame]:
-        samples = store(derived.ZONES, zones.exercise_zones(fact, subjects))
+        samples = store(derived.ZONES, zones.exercise_zones(fact if fact_by_file is None else fact_by_file, subjects))
         return samples, store(derived.ZONE_SUMMARY, zones.session_zone_summary(samples))
 
     scores, (zoned, zone_summary), hrv = concurrently(

@@ -5,9 +5,9 @@ stored, the subject's rows are derived anew and written as a revision. The finge
 refresh is simply done again. A ``fact`` is a ``Warehouse.scan`` of measurements.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.domain import TIMESTAMP
 from pulseloom.jobs.rebuild import derive_tables, replace_cohorts
-from pulseloom.jobs.rollups import DAILY_SUMMARIES, MINUTE_TOTALS, SESSION_DAYS
+from pulseloom.jobs.rollups import DAILY_SUMMARIES, FIRST_VALID_DAY, MINUTE_TOTALS, SESSION_DAYS, Rollup, catch_up
 from pulseloom.operators.stress import stress_scores
 from pulseloom.plans.concurrency import concurrently
 from pulseloom.plans.scratch import materialize, scratch_scope
@@ -24,6 +24,8 @@ from pulseloom.warehouse import Table, Warehouse
 from pulseloom.warehouse import derived_tables as derived
 from pulseloom.warehouse.base_tables import MEASUREMENTS, SESSIONS, SUBJECTS
 
+SUMMARISED_DAYS = 90
+
 DERIVED_SUBJECTS = Table(
     "derived_subject_fingerprints",
     "A fingerprint of the inputs from which the stored rows of each subject were derived",
@@ -48,17 +50,27 @@ class Changes:
     def _theirs(self) -> Callable[..., DataFrame]:
         return restriction(self.subjects.select("subject_id"))
 
+    @cached_property
+    def dates(self) -> list[date]:
+        """The dates on which those subjects recorded."""
+        return MEASUREMENTS.partition.values_in(self.days if self.first else self._theirs(self.days))
+
     def own(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """Those subjects' ``rows``. Of a table stored by date, only the dates on which they recorded are read."""
         if self.first:
             return rows
-        if (dates := MEASUREMENTS.partition).name in rows.columns:
-            rows = rows.where(dates.is_in(dates.values_in(self._theirs(self.days))))
+        if MEASUREMENTS.partition.name in rows.columns:
+            rows = rows.where(MEASUREMENTS.partition.is_in(self.dates))
         return self._theirs(rows, time)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` all that ``table`` has on those subjects, and read them back."""
-        return self.warehouse.replace(table, rows) if self.first else self.warehouse.revise(table, rows, self.subjects)
+        """Make ``rows`` all that ``table`` has on those subjects, and read them back.
+
+        Rows per sample come from the fact's files, which are gathered by date already.
+        """
+        if self.first:
+            return self.warehouse.replace(table, rows, gathered=table.per_sample)
+        return self.warehouse.revise(table, rows, self.subjects)
 
 
 def _fingerprints(*inputs: DataFrame) -> DataFrame:
@@ -83,15 +95,21 @@ def _with_sharers(subjects: DataFrame, *users_of_ids: DataFrame) -> DataFrame:
 
 
 def _on_changes(
-    warehouse: Warehouse, known: Table, derive: Callable[..., None], fact: DataFrame, *dimensions: DataFrame
+    warehouse: Warehouse,
+    known: Table,
+    derive: Callable[..., None],
+    fact: DataFrame,
+    *dimensions: DataFrame,
+    rollups: Mapping[Rollup, date] | None = None,
 ) -> None:
     """Call ``derive`` if any subject's fingerprint is not the ``known`` one, and then store the new ones.
 
     It gets the ``Changes`` and the ``dimensions``, the register first, just as they were fingerprinted.
+    Any ``rollups`` are caught up, each from its first day, in the pass that fingerprints the new samples.
     """
 
     def session_days() -> DataFrame:
-        SESSION_DAYS.catch_up(warehouse, fact)
+        catch_up(warehouse, fact, {SESSION_DAYS: FIRST_VALID_DAY, **(rollups or {})})
         return materialize(SESSION_DAYS.table.read(warehouse))
 
     with scratch_scope():
@@ -108,9 +126,15 @@ def _on_changes(
         changes.store(known, changes.own(current))
 
 
-def refresh_daily_summaries(warehouse: Warehouse, fact: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+def _days_before(as_of: datetime, days: int) -> date:
+    return as_of.astimezone(UTC).date() - timedelta(days=days)
+
+
+def refresh_daily_summaries(
+    warehouse: Warehouse, fact: DataFrame, as_of: datetime, days: int = SUMMARISED_DAYS
+) -> DataFrame:
     """Build or update the summaries of the whole days from ``days`` before ``as_of`` on, and read them back."""
-    DAILY_SUMMARIES.catch_up(warehouse, fact, as_of.astimezone(UTC).date() - timedelta(days=days))
+    DAILY_SUMMARIES.catch_up(warehouse, fact, _days_before(as_of, days))
     return DAILY_SUMMARIES.table.read(warehouse)
 
 
@@ -131,8 +155,8 @@ def refresh_stress_indicators(warehouse: Warehouse, fact: DataFrame, sessions: D
     return warehouse.read(derived.STRESS_INDICATORS)
 
 
-def refresh_derived_tables(warehouse: Warehouse) -> None:
-    """Build or update the nine derived tables from the warehouse's own star schema.
+def refresh_derived_tables(warehouse: Warehouse, rollups: Mapping[Rollup, date] | None = None) -> None:
+    """Build or update the nine derived tables, and any ``rollups``, from the warehouse's own star schema.
 
     The cohorts pool all subjects, so their few rows are worked out again, from stored totals and minutes.
     """
@@ -140,19 +164,17 @@ def refresh_derived_tables(warehouse: Warehouse) -> None:
 
     def derive(changes: Changes, sessions: DataFrame, subjects: DataFrame) -> None:
         compare_cohorts = partial(replace_cohorts, warehouse, changes.days, subjects)
-        derive_tables(changes.own(fact, TIMESTAMP), changes.own(subjects), sessions, changes.store, compare_cohorts)
+        by_file = changes.own(warehouse.scan_by_file(MEASUREMENTS, changes.dates), TIMESTAMP)
+        samples = changes.own(fact, TIMESTAMP)
+        derive_tables(samples, changes.own(subjects), sessions, changes.store, compare_cohorts, by_file)
 
-    _on_changes(warehouse, DERIVED_SUBJECTS, derive, fact, warehouse.read(SESSIONS), warehouse.read(SUBJECTS))
+    dimensions = warehouse.read(SESSIONS), warehouse.read(SUBJECTS)
+    _on_changes(warehouse, DERIVED_SUBJECTS, derive, fact, *dimensions, rollups=rollups)
 
 
 def refresh_warehouse(warehouse: Warehouse, as_of: datetime) -> None:
     """Bring the derived tables and the daily summaries up to date."""
-    fact = warehouse.scan(MEASUREMENTS)
-    concurrently(
-        warehouse.spark,
-        lambda: refresh_derived_tables(warehouse),
-        lambda: refresh_daily_summaries(warehouse, fact, as_of),
-    )
+    refresh_derived_tables(warehouse, {DAILY_SUMMARIES: _days_before(as_of, SUMMARISED_DAYS)})
 
 
 def subject_overview(warehouse: Warehouse) -> DataFrame:

@@ -5,9 +5,13 @@ rows of any age. Files written since the last run are summarised and appended. I
 give its checksum, because some were rewritten, removed or committed late, that date is summarised afresh.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
+from functools import partial, reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +20,15 @@ from pulseloom.domain import EARLIEST_VALID_TIME, TIMESTAMP
 from pulseloom.operators import cohorts, stress
 from pulseloom.operators.minute_totals import merged_totals, minute_figures, totals_of_samples
 from pulseloom.operators.timeseries import DAILY_KEY, dated, since
+from pulseloom.plans.concurrency import concurrently
+from pulseloom.plans.scratch import materialize, scratch_scope
 from pulseloom.sources.literals import literal_table
+from pulseloom.sources.paths import literal_pattern
 from pulseloom.warehouse import MergedTable, Partition, Table, Warehouse
 from pulseloom.warehouse.derived_tables import MINUTE_TOTAL_COLUMNS, SESSION_COLUMNS
 
+FIRST_VALID_DAY = EARLIEST_VALID_TIME.date()
+
 _DAYS = Partition("measurement_date")
 _PROGRESS_COLUMNS = "measurement_date DATE, file_checksum BIGINT, written_until BIGINT, batch_id BIGINT"
 
@@ -36,45 +45,93 @@ class Rollup:
     def progress(self) -> Table:
         return Table(f"{self.table.name}_progress", f"The fact files counted in {self.table.name}", _PROGRESS_COLUMNS)
 
-    def catch_up(self, warehouse: Warehouse, fact: DataFrame, first_day: date = EARLIEST_VALID_TIME.date()) -> None:
-        """Make the table summarise ``fact`` from ``first_day`` on. The fact must be a plain scan of Parquet files.
+    def catch_up(self, warehouse: Warehouse, fact: DataFrame, first_day: date = FIRST_VALID_DAY) -> None:
+        """Make the table summarise ``fact`` from ``first_day`` on. The fact must be a plain scan of Parquet files."""
+        catch_up(warehouse, fact, {self: first_day})
+
+
+def _written_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _files(fact: DataFrame) -> DataFrame:
+    """Each ``day`` and ``file`` of the fact. Files stored by date are not opened; others are dated by their rows."""
+    file = (F.xxhash64("_metadata.file_name", _written_at()).alias("file"), _written_at().alias("written_at"))
+    if _DAYS.name not in fact.columns:
+        return dated(fact).select(F.col(_DAYS.name).alias("day"), *file).distinct()
+    patterns = [literal_pattern(unquote(uri)) for uri in fact.inputFiles()]
+    day = F.regexp_extract("path", f".*/{_DAYS.name}=([^/]+)/", 1).try_cast("date")
+    return fact.sparkSession.read.format("binaryFile").load(patterns).select(day.alias("day"), *file)
+
+
+class _Backlog:
+    """What a rollup lacks of the fact's ``files``: all of ``outdated`` days, and the new ones of ``grown`` days."""
 
-        If it is stored by date, its files are listed from their footers, and else from their timestamps.
-        """
-        stands_for_its_file = F.expr("_metadata.row_index = 0") if _DAYS.name in fact.columns else F.lit(True)
-        parts, fact = self.table.parts, dated(since(fact, datetime.combine(first_day, time(), UTC)))
-        progress = warehouse.read(self.progress).collect() if warehouse.exists(self.progress) else []
+    def __init__(self, warehouse: Warehouse, rollup: Rollup, files: DataFrame):
+        self.warehouse, self.rollup, self.parts = warehouse, rollup, rollup.table.parts
+        progress = warehouse.read(rollup.progress).collect() if warehouse.exists(rollup.progress) else []
         counted = {row.measurement_date: row.file_checksum for row in progress}
-        batch_id = 1 + max((row.batch_id for row in progress), default=0)
-        written_at = F.unix_micros("_metadata.file_modification_time")
-        is_new = written_at > max((row.written_until for row in progress), default=-1)
-        listing = (
-            fact.where(stands_for_its_file)
-            .select(_DAYS.name, F.xxhash64("_metadata.file_name", written_at), written_at, is_new)
-            .toDF("day", "file", "written_at", "is_new")
-            .distinct()
-            .groupBy("day")
-            .agg(F.bit_xor("file"), F.max("written_at"), F.bit_xor(F.when(~F.col("is_new"), F.col("file"))))
-            .collect()
-        )
-        older = {day: checksum for day, *_, checksum in listing}
-        outdated = {day for day in older.keys() | counted.keys() if older.get(day) != counted.get(day)}
-        if warehouse.exists(parts):
-            left_by_a_stop = warehouse.scan(parts).where(F.col("batch_id") >= batch_id)
-            outdated |= set(_DAYS.values_in(left_by_a_stop))
-        grown = {day for day, checksum, *_ in listing if checksum != counted.get(day)} - outdated
-
-        def summarised(rows: DataFrame) -> DataFrame:
-            groups = self.samples(rows).groupBy(*parts.sort_by)
-            return groups.agg(*self.of_samples(), F.lit(batch_id).cast("long").alias("batch_id"))
-
-        if outdated:
-            warehouse.rewrite(parts, summarised(fact.where(_DAYS.is_in(outdated))), outdated)
-        if grown:
-            warehouse.append(parts, summarised(fact.where(_DAYS.is_in(grown) & is_new)))
-        if outdated or grown:
-            reached = literal_table(warehouse.spark, [(*row[:3], batch_id) for row in listing], _PROGRESS_COLUMNS)
-            warehouse.replace(self.progress, reached.coalesce(1))
+        self.batch_id = 1 + max((row.batch_id for row in progress), default=0)
+        self.counted_until = max((row.written_until for row in progress), default=None)
+        older_file = F.when(~self.is_new(F.col("written_at")), F.col("file"))
+        self.listing = files.groupBy("day").agg(F.bit_xor("file"), F.max("written_at"), F.bit_xor(older_file)).collect()
+        older = {day: checksum for day, *_, checksum in self.listing}
+        self.outdated = {day for day in older.keys() | counted.keys() if older.get(day) != counted.get(day)}
+        if warehouse.exists(self.parts):
+            left_by_a_stop = warehouse.scan(self.parts).where(F.col("batch_id") >= self.batch_id)
+            self.outdated |= set(_DAYS.values_in(left_by_a_stop))
+        self.grown = {day for day, checksum, *_ in self.listing if checksum != counted.get(day)} - self.outdated
+
+    def is_new(self, written_at: Column) -> Column:
+        return F.lit(True) if self.counted_until is None else written_at > self.counted_until
+
+    def store(self, rows: DataFrame, is_new: Column, figures: list[Column]) -> None:
+        """Summarise the lacking ones among ``rows`` by the aggregates in ``figures``, and then note the progress."""
+
+        def summarised(lacking: Column) -> DataFrame:
+            groups = rows.where(lacking).groupBy(*self.parts.sort_by)
+            return groups.agg(*figures, F.lit(self.batch_id).cast("long").alias("batch_id"))
+
+        if self.outdated:
+            self.warehouse.rewrite(self.parts, summarised(_DAYS.is_in(self.outdated)), self.outdated)
+        if self.grown:
+            self.warehouse.append(self.parts, summarised(_DAYS.is_in(self.grown) & is_new))
+        reached = [(*row[:3], self.batch_id) for row in self.listing]
+        progress = literal_table(self.warehouse.spark, reached, _PROGRESS_COLUMNS)
+        self.warehouse.replace(self.rollup.progress, progress.coalesce(1))
+
+
+def _work_off(samples: DataFrame, backlogs: list[_Backlog]) -> None:
+    """Store ``backlogs`` from one pass over ``samples``. Several are merged from totals by the keys of them all."""
+    if len(backlogs) == 1:
+        (backlog,) = backlogs
+        backlog.store(samples, backlog.is_new(_written_at()), backlog.rollup.of_samples())
+        return
+    by_flag = {f"new_to_{backlog.parts.name}": backlog for backlog in backlogs}
+    flags = {flag: backlog.is_new(_written_at()) for flag, backlog in by_flag.items()}
+    outdated = {day for backlog in backlogs for day in backlog.outdated}
+    grown = {day for backlog in backlogs for day in backlog.grown} - outdated
+    # As one condition these could not skip the older files of grown days.
+    conditions = (_DAYS.is_in(outdated), _DAYS.is_in(grown) & reduce(or_, flags.values()))
+    lacking = reduce(DataFrame.union, (samples.where(condition).withColumns(flags) for condition in conditions))
+    keys = dict.fromkeys(key for backlog in backlogs for key in backlog.parts.sort_by)
+    figures = (figure for backlog in backlogs for figure in backlog.rollup.of_samples())
+    with scratch_scope():
+        totals = materialize(lacking.groupBy(*keys, *flags).agg(*figures))
+        steps = (partial(b.store, totals, F.col(flag), b.rollup.table.totals()) for flag, b in by_flag.items())
+        concurrently(samples.sparkSession, *steps)
+
+
+def catch_up(warehouse: Warehouse, fact: DataFrame, first_days: Mapping[Rollup, date]) -> None:
+    """Make each rollup summarise ``fact`` from its first day on. Those made of the same samples read them once."""
+    fact = since(fact, datetime.combine(min(first_days.values()), time(), UTC))
+    files, by_samples = _files(fact), defaultdict(list)
+    checks = (partial(_Backlog, warehouse, r, files.where(F.col("day") >= day)) for r, day in first_days.items())
+    for backlog in concurrently(warehouse.spark, *checks):
+        if backlog.outdated or backlog.grown:
+            by_samples[backlog.rollup.samples].append(backlog)
+    for samples, backlogs in by_samples.items():
+        _work_off(samples(dated(fact)), backlogs)
 
 
 def _sums(*names: str) -> list[Column]:

@@ -103,6 +103,11 @@ class Warehouse:
         rows = self.spark.table(self.qualified(table.name))
         return rows if partitions is None else rows.where(table.partition.is_in(partitions))
 
+    def scan_by_file(self, table: Table, partitions: Collection) -> DataFrame:
+        """A ``scan`` whose rows stay ``gathered`` as they were written. Many samples get a task for each file."""
+        rows = self.scan(table, partitions)
+        return in_session(self._by_file(table, partitions), self.spark) if _is_bulk(table, rows) else rows
+
     def read(self, table: Table) -> DataFrame:
         """The table with just its declared columns, and with its revisions in effect."""
         rows, revisions = self.scan(table).selectExpr(*table.schema.names), revisions_of(table)
@@ -223,10 +228,13 @@ class Warehouse:
         if not is_small(keys):
             keys = materialize(keys.hint("rebalance"))
         if by_file := _is_bulk(table, stored) and is_small(keys):
-            self._bulk.catalog.refreshTable(self.qualified(table.name))
-            stored = self._bulk.table(self.qualified(table.name)).where(table.partition.is_in(partitions))
+            stored = self._by_file(table, partitions)
         return attach(stored, keys, keys.columns, table.time, "left_anti"), by_file
 
+    def _by_file(self, table: Table, partitions: Collection) -> DataFrame:
+        self._bulk.catalog.refreshTable(self.qualified(table.name))
+        return self._bulk.table(self.qualified(table.name)).where(table.partition.is_in(partitions))
+
     @cached_property
     def _bulk(self) -> SparkSession:
         return bulk_session(self.spark)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.jobs import loading
+from pulseloom.jobs import loading, refresh
 from pulseloom.queries.features import exercise_zones
 from pulseloom.queries.loading import compact_measurements, register_sessions
 from pulseloom.queries.measurements import reconcile_loads
@@ -14,8 +14,9 @@ from pulseloom.sources.inputs import read_table
 from pulseloom.sources.paths import unique_name
 from pulseloom.warehouse import Warehouse
 from pulseloom.warehouse.base_tables import MEASUREMENTS
+from pulseloom.warehouse.base_tables import SUBJECTS as ROSTER
 from pulseloom.warehouse.derived_tables import ZONES
-from tests.builders import DAY, EPOCH, at, by, deliver, series, upload
+from tests.builders import DAY, EPOCH, START, at, by, deliver, series, table, upload
 
 TASK_ROWS = 500
 SUBJECTS = [f"S{number}" for number in range(40)]
@@ -33,7 +34,7 @@ def scaled(spark):
 
 @contextmanager
 def measured(spark):
-    """Gives the rows that each stage run inside the block has ``shuffled``, and those ``received`` per task."""
+    """Gives the rows that each stage run in the block has ``read`` and ``shuffled``, and those ``received`` per task."""
     context, tag, work = spark.sparkContext, unique_name(), SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", tag)
     try:
@@ -44,6 +45,7 @@ def measured(spark):
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
     attempts = [history.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    work.read = [attempt.inputRecords() for attempt in attempts]
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
     work.received = [attempt.shuffleReadRecords() / max(attempt.numTasks(), 1) for attempt in attempts]
 
@@ -141,3 +143,25 @@ def test_the_zones_of_a_busy_date_are_sorted_in_small_tasks(scaled, tmp_path):
     exercise_zones(scaled, data_dir, str(tmp_path / "warehouse"))
     sizes = [footer.num_rows for footer in footers(tmp_path, ZONES)]
     assert sum(sizes) == len(SAMPLES) and max(sizes) <= 3 * TASK_ROWS
+
+
+def test_summaries_find_new_files_without_reading_the_stored_samples(scaled, tmp_path):
+    warehouse, _ = filled(scaled, tmp_path)
+    refresh.refresh_daily_summaries(warehouse, warehouse.scan(MEASUREMENTS), START)
+    warehouse.append(MEASUREMENTS, table(scaled, "measurements", SAMPLES[:2]))
+    with measured(scaled) as work:
+        summaries = refresh.refresh_daily_summaries(warehouse, warehouse.scan(MEASUREMENTS), START)
+    assert by(summaries, "subject_id", "measurement_count") == dict.fromkeys(SUBJECTS, 100) | {"S0": 102}
+    assert 0 < sum(work.read) < len(SAMPLES) / 4
+
+
+def test_a_first_refresh_reads_the_samples_five_times_and_shuffles_none(scaled, tmp_path):
+    warehouse, _ = filled(scaled, tmp_path)
+    warehouse.append(ROSTER, table(scaled, "dim_subjects", [{"subject_id": name, "age": 30} for name in SUBJECTS]))
+    with measured(scaled) as work:
+        refresh.refresh_warehouse(warehouse, START)
+    passes_over_the_zones = 3
+    assert sum(rows >= len(SAMPLES) for rows in work.read) <= 5 + passes_over_the_zones
+    assert max(work.shuffled) < len(SAMPLES)
+    sizes = [footer.num_rows for footer in footers(tmp_path, ZONES)]
+    assert sum(sizes) == len(SAMPLES) and max(sizes) <= 3 * TASK_ROWS

@@ -9,7 +9,7 @@ import pytest
 from pulseloom import commands
 from pulseloom.jobs import refresh
 from pulseloom.jobs.refresh import refresh_daily_summaries, refresh_stress_indicators
-from pulseloom.jobs.rollups import DAILY_SUMMARIES, MINUTE_TOTALS
+from pulseloom.jobs.rollups import DAILY_SUMMARIES, FIRST_VALID_DAY, MINUTE_TOTALS, SESSION_DAYS, catch_up
 from pulseloom.operators import stress
 from pulseloom.operators.timeseries import daily_summaries
 from pulseloom.queries import loading
@@ -158,3 +158,22 @@ def test_refreshed_scores_are_shown_beside_those_of_the_first_build(spark, study
         old=defined_result(study_dir, "stress_indicators", measurements=earlier),
     )
     assert_same_rows(loading.refresh_stress_indicators(spark, study_dir), expected)
+
+
+def test_rollups_that_lack_different_rows_catch_up_together(spark, warehouse):
+    first_days = {SESSION_DAYS: FIRST_VALID_DAY, DAILY_SUMMARIES: at(-90 * DAY).date()}
+    catch_up(warehouse, warehouse.scan(MEASUREMENTS), first_days)
+    SESSION_DAYS.catch_up(warehouse, arrive(warehouse, FIRST_ROWS))
+    warehouse.rewrite(MEASUREMENTS, table(spark, "measurements", [FIRST_ROWS[1] | {"value": 50}] * 2))
+    refresh_daily_summaries(warehouse, arrive(warehouse, FIRST_ROWS), START)
+    fact = arrive(warehouse, [*FIRST_ROWS, *series("EDA", [1, 2], start=-100 * DAY, step=20 * DAY)])
+    catch_up(warehouse, fact, first_days)
+    assert_same_rows(DAILY_SUMMARIES.table.read(warehouse), daily_summaries(fact, START))
+    counts = by(fact.groupBy("measurement_date").count(), "measurement_date", "count")
+    assert by(SESSION_DAYS.table.read(warehouse), "measurement_date", "rows") == counts
+
+
+def test_summaries_find_the_files_of_a_warehouse_with_an_awkward_path(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "50% of a+b"))
+    fact = arrive(warehouse, FIRST_ROWS)
+    assert_same_rows(refresh_daily_summaries(warehouse, fact, START), daily_summaries(fact, START))
